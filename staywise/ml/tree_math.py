@@ -1,0 +1,204 @@
+"""The arithmetic that the tasks of the random forest job share: count, choose a split, follow splits.
+
+A row is a short vector of *codes*, one per number (its quantile bin) and per category (its level).
+A split is a single code: rows in that bin or a lower one, or with that level, go left. All counts are
+integers and all randomness is hashed from the row, tree and node, so a node gets the same split whether
+its rows are counted in one task or across the cluster.
+"""
+
+from __future__ import annotations
+
+from dataclasses import dataclass
+from typing import NamedTuple
+
+import numpy as np
+import pandas as pd
+
+LEAF = -1
+# The code of a category value that has no matrix column; it is never split on.
+NO_LEVEL = 0
+
+# Cumulative Poisson(1) probabilities as 64-bit thresholds: how often a bootstrap sample draws a row.
+_DRAW_THRESHOLDS = (np.cumsum(np.exp(-1) / np.cumprod([1, *range(1, 12)])) * 2.0**64).astype(np.uint64)
+
+
+class CodeLayout(NamedTuple):
+    """Per code: its place in a row, its matrix column, and the lowest code of that column."""
+
+    field: np.ndarray
+    column: np.ndarray
+    first: np.ndarray
+
+    def goes_right(self, codes: np.ndarray, rows: np.ndarray, splits: np.ndarray) -> np.ndarray:
+        """For each of ``rows``, whether its own entry of ``splits`` sends it to the right."""
+        found = codes[rows, self.field[splits]]
+        return (found > splits) | (found < self.first[splits])
+
+
+class Sample(NamedTuple):
+    """The distinct rows of a bootstrap sample, with how often each was drawn."""
+
+    codes: np.ndarray
+    labels: np.ndarray
+    draws: np.ndarray
+
+    def take(self, rows: np.ndarray) -> Sample:
+        """Some of the rows."""
+        return Sample(*(column.take(rows, axis=0) for column in self))
+
+
+class Tree(NamedTuple):
+    """Nodes level by level; the children of the i-th split node are nodes 2i+1 and 2i+2.
+
+    A row of ``counts`` has the node's bootstrap draws per class, then its number of distinct rows.
+    """
+
+    splits: np.ndarray
+    counts: np.ndarray
+
+    def descend(
+        self, layout: CodeLayout, codes: np.ndarray, steps: float = np.inf, nodes: np.ndarray | None = None
+    ) -> np.ndarray:
+        """The node that each row reaches from the root, or from ``nodes``, in at most ``steps`` steps."""
+        nodes = np.zeros(len(codes), np.int64) if nodes is None else nodes.copy()
+        left_child = 2 * np.cumsum(self.splits != LEAF) - 1
+        rows = np.arange(len(codes))
+        while steps > 0 and len(rows := rows[self.splits[nodes[rows]] != LEAF]):
+            here = nodes[rows]
+            nodes[rows] = left_child[here] + layout.goes_right(codes, rows, self.splits[here])
+            steps -= 1
+        return nodes
+
+    def places(self, root_seed: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The depth and the random seed of every node."""
+        levels, start = [root_seed], 0
+        while len(seeds := levels[-1]):
+            levels.append(child_seeds(seeds[self.splits[start : start + len(seeds)] != LEAF]))
+            start += len(seeds)
+        return np.repeat(np.arange(len(levels)), [len(level) for level in levels]), np.concatenate(levels)
+
+
+def scramble(values: np.ndarray) -> np.ndarray:
+    """The SplitMix64 mixing function (Steele, Lea and Flood, 2014)."""
+    mixed = values.astype(np.uint64) + np.uint64(0x9E3779B97F4A7C15)
+    mixed = (mixed ^ (mixed >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
+    mixed = (mixed ^ (mixed >> np.uint64(27))) * np.uint64(0x94D049BB133111EB)
+    return mixed ^ (mixed >> np.uint64(31))
+
+
+def child_seeds(seeds: np.ndarray) -> np.ndarray:
+    """The seeds of the left and right child of each node."""
+    return scramble(np.column_stack([seeds, ~seeds]).ravel())
+
+
+def bootstrap_draws(row_seeds: np.ndarray, tree_seed: np.ndarray) -> np.ndarray:
+    """How often a tree's bootstrap sample holds each row."""
+    return np.searchsorted(_DRAW_THRESHOLDS, scramble(row_seeds.astype(np.uint64) ^ tree_seed))
+
+
+def tally(groups: np.ndarray, size: int, labels: np.ndarray, draws: np.ndarray, classes: int) -> np.ndarray:
+    """A column of counts per group: the draws of each class, then the distinct rows."""
+    counts = np.bincount(labels * size + groups, draws, (classes + 1) * size).reshape(classes + 1, size)
+    counts[-1] = np.bincount(groups, minlength=size)
+    return counts
+
+
+@dataclass(frozen=True)
+class SplitRule:
+    """How nodes are split. Each row of ``orders`` ranks the codes by a random order of their columns."""
+
+    layout: CodeLayout
+    class_weights: np.ndarray
+    orders: np.ndarray
+    inputs_per_split: int
+    max_depth: float
+    min_split_rows: int
+    min_leaf_rows: int
+
+    def may_split(self, counts: np.ndarray, depth: int) -> np.ndarray:
+        """Which nodes are mixed, large and shallow enough to look for a split."""
+        enough = max(self.min_split_rows, 2 * self.min_leaf_rows)
+        return (np.count_nonzero(counts[:-1], axis=0) > 1) & (counts[-1] >= enough) & (depth < self.max_depth)
+
+    def purity(self, counts: np.ndarray) -> np.ndarray:
+        """Weight times one minus Gini impurity; a split's gain is what it adds to the sum of this."""
+        weights = counts[:-1] * self.class_weights[:, None]
+        return (weights * weights).sum(axis=0) / np.maximum(weights.sum(axis=0), 1e-300)
+
+    def order_of(self, seeds: np.ndarray) -> np.ndarray:
+        """The row of ``orders`` that each node uses."""
+        return (seeds % np.uint64(len(self.orders))).astype(np.int64)
+
+    def count_cells(
+        self, sample: Sample, nodes: np.ndarray, is_pending: np.ndarray, seeds: np.ndarray, is_retry: bool
+    ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The distinct pairs of pending node and code, in order, and the :func:`tally` of each.
+
+        Only the first columns in a node's random order are counted; a retry counts all the others.
+        """
+        rows = np.flatnonzero(is_pending[nodes])
+        codes, width = sample.codes.take(rows, axis=0), len(self.layout.field)
+        rank = self.orders.take((self.order_of(seeds) * width)[nodes[rows], None] + codes)
+        entries = np.flatnonzero((rank < self.inputs_per_split) != is_retry)
+        rows = rows[entries // codes.shape[1]]
+        cell_of, cells = pd.factorize(nodes[rows] * width + codes.take(entries), sort=True)
+        counts = tally(cell_of, len(cells), sample.labels[rows], sample.draws[rows], len(self.class_weights))
+        return *np.divmod(cells, width), counts
+
+    def choose(
+        self, nodes: np.ndarray, codes: np.ndarray, counts: np.ndarray, totals: np.ndarray, seeds: np.ndarray
+    ) -> np.ndarray:
+        """The split of each node, or ``LEAF``, from the result of :meth:`count_cells`.
+
+        It is the best split on the first ``inputs_per_split`` columns in the node's random order. If none
+        of these can split the node, it is the best on the next column that can.
+        """
+        splits = np.full(len(seeds), LEAF)
+        if not len(nodes):
+            return splits
+        starts, column_of = _runs(nodes * len(self.layout.field) + self.layout.first[codes])
+        running = counts.cumsum(axis=1)
+        left = running - (running[:, starts] - counts[:, starts]).take(column_of, axis=1)
+        right = totals.take(nodes, axis=1) - left
+        rank = self.orders[self.order_of(seeds)[nodes], codes]
+        criteria = (np.maximum(rank, self.inputs_per_split - 1), -(self.purity(left) + self.purity(right)), rank, codes)
+        best = np.flatnonzero((np.minimum(left[-1], right[-1]) >= self.min_leaf_rows) & (codes != NO_LEVEL))
+        for criterion in criteria if len(best) else ():
+            starts, node_of = _runs(nodes[best])
+            values = criterion[best]
+            best = best[values == np.minimum.reduceat(values, starts)[node_of]]
+        splits[nodes[best]] = codes[best]
+        return splits
+
+    def grow(self, sample: Sample, depth: int, seeds: np.ndarray) -> Tree:
+        """The whole subtree below one node, given its rows, depth and seed."""
+        nodes, levels = np.zeros(len(sample.labels), np.int64), []
+        while len(seeds):
+            totals = tally(nodes, len(seeds), sample.labels, sample.draws, len(self.class_weights))
+            splits, is_pending = np.full(len(seeds), LEAF), self.may_split(totals, depth + len(levels))
+            for is_retry in (False, True):
+                if is_pending.any():
+                    cells = self.count_cells(sample, nodes, is_pending, seeds, is_retry)
+                    splits = np.maximum(splits, self.choose(*cells, totals, seeds))
+                    is_pending &= splits == LEAF
+            levels.append(Tree(splits, totals.T))
+
+            is_split = splits != LEAF
+            rows = np.flatnonzero(is_split[nodes])
+            parents = nodes[rows]
+            nodes = 2 * (is_split.cumsum() - 1)[parents] + self.layout.goes_right(sample.codes, rows, splits[parents])
+            sample, seeds = sample.take(rows), child_seeds(seeds[is_split])
+        return Tree(*map(np.concatenate, zip(*levels)))
+
+    def gains(self, tree: Tree) -> np.ndarray:
+        """A tree's total weighted decrease in Gini impurity per matrix column."""
+        purity, is_split = self.purity(tree.counts.T), tree.splits != LEAF
+        gain = np.maximum(purity[1::2] + purity[2::2] - purity[is_split], 0.0)
+        return np.bincount(self.layout.column[tree.splits[is_split]], gain, self.layout.column.max() + 1).astype(float)
+
+
+def _runs(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where each run of equal keys starts, and the run of every key."""
+    is_start = np.ones(len(keys), bool)
+    is_start[1:] = keys[1:] != keys[:-1]
+    return np.flatnonzero(is_start), is_start.cumsum() - 1
