@@ -1,0 +1,26 @@
+"""What the queries compute, restated in plain DuckDB SQL over the input tables, for tests to compare with.
+
+Each file is one ``SELECT``. A line ``-- uses: a, b`` names other files that it reads as tables.
+"""
+
+from __future__ import annotations
+
+from importlib.resources import files
+
+_USES = "-- uses:"
+
+
+def statement(name: str) -> str:
+    """The file of that name as one statement, with the files that it uses as common table expressions."""
+    steps = ",\n".join(f"{step} AS (\n{text})" for step, text in _with_dependencies(name).items())
+    return f"WITH {steps}\nSELECT * FROM {name}"
+
+
+def _with_dependencies(name: str) -> dict[str, str]:
+    text = files(__name__).joinpath(f"{name}.sql").read_text(encoding="utf-8")
+    steps: dict[str, str] = {}
+    for line in text.splitlines():
+        if line.startswith(_USES):
+            for used in line.removeprefix(_USES).split(","):
+                steps |= _with_dependencies(used.strip())
+    return steps | {name: text}
