@@ -6,7 +6,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from staywise.functions.numbers import bin_label, flag
-from staywise.functions.text import WHITE_SPACE_PATTERN, ColumnOrName, category, first_mentioned, is_filled
+from staywise.functions.text import WHITE_SPACE_PATTERN, ColumnOrName, first_mentioned, is_filled
 from staywise.schema import UNKNOWN
 
 # Days in each unit that an age may be given in.
@@ -17,8 +17,10 @@ AGE_GROUPS = ("baby", "young", "adult", "senior")
 
 _SPACE = WHITE_SPACE_PATTERN
 _AGE = rf"(?i)\A{_SPACE}*+([0-9]++){_SPACE}++(?:{'|'.join(DAYS_PER_UNIT)})s?{_SPACE}*+\z"
-# The look-behind keeps the search linear in a long run of white space.
-_MIX_SUFFIX = rf"(?i)(?<!{_SPACE}){_SPACE}++mix\z"
+# Text up to the first slash, ending in a character that is not white space.
+_LISTED = rf"[^/]*[^/{_SPACE}]"
+_FIRST_COLOR = rf"\A{_SPACE}*+({_LISTED})"
+_FIRST_BREED = rf"(?i)\A{_SPACE}*+({_LISTED}(?={_SPACE}++mix{_SPACE}*+(?:/|\z))|{_LISTED})"
 
 
 def has_name(name: ColumnOrName) -> Column:
@@ -53,12 +55,12 @@ def neuter_status(sex_text: ColumnOrName, merge_spayed: bool = False) -> Column:
 
 def primary_color(color: ColumnOrName) -> Column:
     """The first of the colors in ``Black/White``, ``Unknown`` if there is none."""
-    return _first_listed(color)
+    return _extract_or_unknown(color, _FIRST_COLOR)
 
 
 def primary_breed(breed: ColumnOrName) -> Column:
     """The first of the breeds in ``Beagle Mix/Pug`` without its final word ``Mix``; ``Unknown`` if none."""
-    return F.regexp_replace(_first_listed(breed), _MIX_SUFFIX, "")
+    return _extract_or_unknown(breed, _FIRST_BREED)
 
 
 def is_mixed_breed(breed: ColumnOrName) -> Column:
@@ -66,5 +68,5 @@ def is_mixed_breed(breed: ColumnOrName) -> Column:
     return F.coalesce(flag(F.rlike(breed, F.lit("(?i)/|mix"))), F.lit(0))
 
 
-def _first_listed(values: ColumnOrName) -> Column:
-    return category(F.substring_index(values, "/", 1))
+def _extract_or_unknown(text: ColumnOrName, pattern: str) -> Column:
+    return F.coalesce(F.nullif(F.regexp_extract(text, pattern, 1), F.lit("")), F.lit(UNKNOWN))

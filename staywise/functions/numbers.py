@@ -7,7 +7,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from staywise.functions.text import ColumnOrName, as_column
+from staywise.functions.text import ColumnOrName, as_column, constant
 
 
 def flag(condition: Column) -> Column:
@@ -38,22 +38,21 @@ def bin_label(value: ColumnOrName, upper_edges: Sequence[float], labels: Sequenc
 
 def value_for(key: ColumnOrName, values: Mapping[str, object], data_type: str) -> Column:
     """The constant that a small dictionary gives the row's key; null for any other key."""
-    if not values:
-        return F.lit(None).cast(data_type)
-    table = F.map_from_arrays(F.lit(list(values)), F.lit(list(values.values())))
-    return F.try_element_at(table, key).cast(data_type)
+    return F.try_element_at(constant(values, f"map<string, {data_type}>"), key)
 
 
-def one_hot(value: ColumnOrName, levels: Sequence[str]) -> Column:
-    """An array with 1.0 at the value's place among ``levels``; all zeros for null and unseen values.
+def level_number(value: ColumnOrName, levels: Sequence[str]) -> Column:
+    """The value's place among ``levels``, counting from 1; 0 for null and for any other value."""
+    return F.coalesce(F.array_position(constant(levels), as_column(value)), F.lit(0)).cast("int")
 
-    The array is a window on one constant strip, so the generated code does not grow with the levels.
+
+def one_hot(number: Column, width: int) -> Column:
+    """An array of ``width`` zeros with 1.0 at a :func:`level_number`; number 0 sets no entry.
+
+    The array is a window on one constant strip, so the generated code does not grow with the width.
     """
-    zeros = F.array_repeat(F.lit(0.0), len(levels))
-    if not levels:
-        return zeros
-    place = F.coalesce(F.array_position(F.lit(list(levels)), as_column(value)), F.lit(0)).cast("int")
-    return F.slice(F.concat(zeros, F.array(F.lit(1.0)), zeros), len(levels) + 2 - place, len(levels))
+    zeros = F.array_repeat(F.lit(0.0), width)
+    return F.slice(F.concat(zeros, F.array(F.lit(1.0)), zeros), width + 2 - number, width)
 
 
 def arg_max_label(scores: ColumnOrName, labels: Sequence[str], tolerance: float = 0.0) -> Column:
@@ -63,7 +62,7 @@ def arg_max_label(scores: ColumnOrName, labels: Sequence[str], tolerance: float
         place = F.array_position(F.transform(scores, lambda score: score >= best - tolerance), True)
     else:
         place = F.array_position(scores, best)
-    return F.get(F.lit(list(labels)), place.cast("int") - 1)
+    return F.get(constant(labels), place.cast("int") - 1)
 
 
 def uniform_draw(key: ColumnOrName, purpose: str, seed: int) -> Column:

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import json
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -20,15 +21,17 @@ WHITE_SPACE = (
 WHITE_SPACE_PATTERN = r"\p{IsWhite_Space}"
 HEADER_SEPARATOR_PATTERN = "[^a-z0-9]+"
 
+_UNPADDED = rf"(?s)\A(?!{WHITE_SPACE_PATTERN}).++(?<!{WHITE_SPACE_PATTERN})"
+
 
 def as_column(column: ColumnOrName) -> Column:
     """The column itself, or the column of that name."""
     return F.col(column) if isinstance(column, str) else column
 
 
-def trim(text: ColumnOrName) -> Column:
-    """Remove white space from both ends."""
-    return F.btrim(text, F.lit(WHITE_SPACE))
+def constant(values: Sequence | Mapping, data_type: str = "array<string>") -> Column:
+    """An array or map literal. ``lit`` builds one expression per element; this folds a single one."""
+    return F.from_json(F.lit(json.dumps(values)), data_type)
 
 
 def is_filled(text: ColumnOrName) -> Column:
@@ -37,8 +40,12 @@ def is_filled(text: ColumnOrName) -> Column:
 
 
 def trim_to_null(text: ColumnOrName) -> Column:
-    """The trimmed text, or null if nothing is left. This is the form in which ids are matched."""
-    return F.when(is_filled(text), trim(text))
+    """The text without white space at its ends, or null if nothing is left.
+
+    Most values are not padded, and finding that out is much cheaper than trimming.
+    """
+    unpadded = F.when(F.rlike(text, F.lit(_UNPADDED)), as_column(text))
+    return unpadded.when(is_filled(text), F.btrim(text, F.lit(WHITE_SPACE)))
 
 
 def category(text: ColumnOrName) -> Column:

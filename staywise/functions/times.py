@@ -6,7 +6,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from staywise.functions.numbers import bin_label, flag
-from staywise.functions.text import ColumnOrName, as_column, trim
+from staywise.functions.text import ColumnOrName, as_column, constant, trim_to_null
 from staywise.schema import UNKNOWN
 
 SECONDS_PER_DAY = 86_400
@@ -31,10 +31,11 @@ def parse_time(text: ColumnOrName) -> Column:
     Readable, after trimming, are ``2023-05-17``, ``2023-05-17 14:05:00`` (also with ``T`` and up to
     six fraction digits) and ``05/17/2023 02:05:00 PM``.
     """
-    trimmed = trim(text)
+    trimmed = trim_to_null(text)
     twelve_hour = F.regexp_extract(trimmed, _TWELVE_HOUR_TIME, 0)
     # Rewritten as the same time of the morning in ISO form, where twelve o'clock is hour 00.
-    morning = F.regexp_replace(F.regexp_replace(twelve_hour, " 12:", " 00:"), r"(..)/(..)/(....) (.+) .M", "$3-$1-$2 $4")
+    reordered = F.regexp_replace(twelve_hour, r"(..)/(..)/(....) (.+) .M", "$3-$1-$2 $4")
+    morning = F.regexp_replace(reordered, " 12:", " 00:")
     half_day = F.make_dt_interval(hours=flag(F.endswith(twelve_hour, F.lit("PM"))) * 12)
     return F.coalesce(
         F.regexp_extract(trimmed, _ISO_TIME, 0).try_cast("timestamp_ntz"),
@@ -55,7 +56,7 @@ def epoch_seconds(time: ColumnOrName) -> Column:
 def season(month: ColumnOrName) -> Column:
     """The season of a month number, ``Unknown`` for null."""
     by_month = [SEASONS[number % 12 // 3] for number in range(1, 13)]
-    return F.coalesce(F.try_element_at(F.lit(by_month), month), F.lit(UNKNOWN))
+    return F.coalesce(F.try_element_at(constant(by_month), month), F.lit(UNKNOWN))
 
 
 def calendar_features(time: ColumnOrName, prefix: str = "intake_") -> dict[str, Column]:

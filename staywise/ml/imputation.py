@@ -16,7 +16,7 @@ from staywise.functions.numbers import flag
 from staywise.operators.frequencies import summarise_counts, value_counts
 from staywise.operators.reshape import melt
 from staywise.operators.lookup import Lookup
-from staywise.operators.quantiles import QUARTILES, exact_quantiles, histogram, named_quantiles
+from staywise.operators.quantiles import QUARTILES, Histogram, exact_quantiles
 
 MEDIAN = {"median": 0.5}
 
@@ -59,13 +59,13 @@ def robust_scales(frame: DataFrame, group: str, columns: Sequence[str], weight:
     keeps a nearly constant flag as it is. The rows are read once; the rest works on their histogram.
     """
     keys = [group, "column_name"]
-    counts = histogram(melt(frame, [group, weight] if weight else [group], columns, "double"), keys, "value", weight)
-    gaps = counts.where(F.isnull("value"))
-    if not gaps.isEmpty():
-        filled = gaps.drop("value").join(named_quantiles(counts, keys, {"value": 0.5}), keys)
-        counts = histogram(counts.unionByName(filled), keys, "value", "weight")
+    counts = Histogram.of(melt(frame, [group, weight] if weight else [group], columns, "double"), keys, "value", weight)
+    if counts.has_nulls:
+        gaps = counts.table.where(F.isnull("value")).drop("value")
+        filled = gaps.join(counts.named_quantiles({"value": 0.5}), keys)
+        counts = Histogram.of(counts.table.unionByName(filled), keys, "value", "weight")
     spread = F.col("q3") - F.col("q1")
-    return named_quantiles(counts, keys, QUARTILES).select(
+    return counts.named_quantiles(QUARTILES).select(
         *keys, F.col("q2").alias("median"), F.when(spread > 0, spread).otherwise(1.0).alias("spread")
     )
 

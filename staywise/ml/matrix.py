@@ -8,16 +8,15 @@ from collections.abc import Mapping, Sequence
 from typing import NamedTuple
 
 from pyspark.ml import Estimator, Model
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from staywise.functions.numbers import flag, one_hot, value_for
-from staywise.ml.imputation import MEDIAN
+from staywise.functions.numbers import level_number, one_hot, value_for
 from staywise.ml.target_encoding import TargetEncoder, TargetEncoderModel
+from staywise.operators.quantiles import Histogram
 from staywise.operators.reshape import melt
-from staywise.operators.quantiles import histogram, named_quantiles
 from staywise.schema import forbid_leaking_inputs, require_columns
-from staywise.session import side_by_side
+from staywise.session import computed_once, side_by_side
 from staywise.sources import files
 from staywise.sources.scratch import collect_bounded, local_table
 
@@ -25,14 +24,20 @@ from staywise.sources.scratch import collect_bounded, local_table
 MAX_LEVELS = 10_000
 # A column with a smaller deviation is constant, and is centred but not scaled.
 MIN_DEVIATION = 1e-12
+# Trees split a number only between this many equally filled bins.
+QUANTILE_BINS = 128
 
 
 class Scaling(NamedTuple):
-    """How one number enters the matrix: nulls become ``fill``, then ``(value - mean) / scale``."""
+    """How one number enters the matrix: nulls become ``fill``, then ``(value - mean) / scale``.
+
+    ``cuts`` are its distinct quantiles, which trees use as candidate split points.
+    """
 
     fill: float = 0.0
     mean: float = 0.0
     scale: float = 1.0
+    cuts: Sequence[float] = ()
 
 
 class MatrixEncoder(Estimator):
@@ -62,7 +67,8 @@ class MatrixEncoderModel(Model):
     """Adds ``features``, an array of finite numbers, and ``unseen_features``.
 
     The array has the scaled numbers, then one entry per level of each category. A value that was not
-    seen in fitting leaves its category's entries 0 and is counted in ``unseen_features``.
+    seen in fitting leaves its category's entries 0 and is counted in ``unseen_features``. The arrays
+    ``numbers`` and ``levels`` hold the same row in compact form; only the form that is used is computed.
     """
 
     def __init__(
@@ -77,7 +83,7 @@ class MatrixEncoderModel(Model):
 
     def describe(self) -> DataFrame:
         """The fitted state: one row per matrix column with its source, fill value, mean and scale."""
-        states = [(name, *scaling) for name, scaling in self.scalings.items()]
+        states = [(name, fill, mean, scale) for name, (fill, mean, scale, _) in self.scalings.items()]
         states += [(name, None, None, None) for name, levels in self.levels.items() for _ in levels]
         return local_table(
             self.target.counts.table.sparkSession,
@@ -95,7 +101,7 @@ class MatrixEncoderModel(Model):
             "scalings": self.scalings,
             "levels": self.levels,
         }
-        files.write_text(counts.sparkSession, f"{path}/state.json", json.dumps(state, indent=2))
+        files.write_text(counts.sparkSession, f"{path}/state.json", json.dumps(state))
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> MatrixEncoderModel:
@@ -106,15 +112,18 @@ class MatrixEncoderModel(Model):
         return cls(TargetEncoder(*state["target"]).from_counts(counts), scalings, state["levels"])
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
-        numbers = [(F.coalesce(name, F.lit(fill)) - mean) / scale for name, (fill, mean, scale) in self.scalings.items()]
-        indicators = [one_hot(name, levels) for name, levels in self.levels.items()]
-        features = F.concat(F.array(*numbers), *indicators)
-        unseen = sum((flag(~F.array_contains(entries, 1.0)) for entries in indicators), F.lit(0))
-        return self.target.transform(dataset).select(
-            *dataset.columns,
-            features.alias("features", metadata={"column_names": self.column_names()}),
-            unseen.alias("unseen_features"),
-        )
+        compact, expanded = self._added_columns
+        return self.target.transform(dataset).select(*dataset.columns, *compact).select("*", *expanded)
+
+    @computed_once
+    def _added_columns(self) -> tuple[list[Column], list[Column]]:
+        numbers = [(F.coalesce(name, F.lit(by.fill)) - by.mean) / by.scale for name, by in self.scalings.items()]
+        levels = [level_number(name, values) for name, values in self.levels.items()]
+        indicators = [one_hot(F.get("levels", place), len(values)) for place, values in enumerate(self.levels.values())]
+        features = F.concat("numbers", *indicators).alias("features", metadata={"column_names": self.column_names()})
+        unseen = (len(levels) - F.size(F.array_remove("levels", 0))).alias("unseen_features")
+        compact = [F.array(*numbers).alias("numbers"), F.array(*levels).cast("array<int>").alias("levels")]
+        return compact, [features, unseen]
 
 
 def fit_scalings(frame: DataFrame, columns: Sequence[str]) -> dict[str, Scaling]:
@@ -123,16 +132,18 @@ def fit_scalings(frame: DataFrame, columns: Sequence[str]) -> dict[str, Scaling]
     The rows are read once, into a histogram. Moments are taken about the median, which avoids
     cancellation and makes the deviation of a constant column exactly 0.
     """
-    counts = histogram(melt(frame, [], columns, "double"), ["column_name"], "value")
-    medians = dict(named_quantiles(counts, ["column_name"], MEDIAN).collect())
+    counts = Histogram.of(melt(frame, [], columns, "double"), ["column_name"], "value")
+    quantiles = dict(counts.quantiles([step / QUANTILE_BINS for step in range(QUANTILE_BINS)]).collect())
+    medians = {name: values[QUANTILE_BINS // 2] for name, values in quantiles.items()}
     offset = F.coalesce(F.col("value") - value_for("column_name", medians, "double"), F.lit(0.0))
-    moments = counts.groupBy("column_name").agg(
+    moments = counts.table.groupBy("column_name").agg(
         *[F.sum(F.col("weight") * offset**power) / F.sum("weight") for power in (1, 2)]
     )
     scalings = dict.fromkeys(columns, Scaling())
     for name, shift, mean_square in moments.collect():
         median, deviation = medians.get(name, 0.0), math.sqrt(max(mean_square - shift * shift, 0.0))
-        scalings[name] = Scaling(median, median + shift, deviation if deviation >= MIN_DEVIATION else 1.0)
+        scale = deviation if deviation >= MIN_DEVIATION else 1.0
+        scalings[name] = Scaling(median, median + shift, scale, sorted(set(quantiles.get(name, ()))))
     return scalings
 
 

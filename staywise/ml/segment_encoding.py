@@ -9,11 +9,11 @@ from pyspark.ml import Estimator, Model
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from staywise.functions.numbers import one_hot
+from staywise.functions.numbers import level_number, one_hot
 from staywise.ml.imputation import robust_scales
 from staywise.ml.matrix import MAX_LEVELS
 from staywise.operators.reshape import melt
-from staywise.session import in_parallel
+from staywise.session import computed_once, in_parallel
 from staywise.sources.scratch import collect_bounded
 
 
@@ -30,7 +30,8 @@ class SegmentEncoding(NamedTuple):
     def vector(self) -> Column:
         """The scaled numbers, then one entry per level; an unseen value leaves its category's entries 0."""
         scaled = [(F.coalesce(name, F.lit(median)) - median) / spread for name, (median, spread) in self.scales.items()]
-        return F.concat(F.array(*scaled), *[one_hot(name, levels) for name, levels in self.levels.items()])
+        indicators = [one_hot(level_number(name, levels), len(levels)) for name, levels in self.levels.items()]
+        return F.concat(F.array(*scaled), *indicators)
 
 
 class SegmentEncoder(Estimator):
@@ -72,8 +73,12 @@ class SegmentEncoderModel(Model):
         self.segment, self.encodings = segment, dict(encodings)
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
+        return dataset.select("*", self._features)
+
+    @computed_once
+    def _features(self) -> Column:
         features = F.lit(None).cast("array<double>")
         for name, encoding in self.encodings.items():
             features = F.when(F.col(self.segment) == name, encoding.vector()).otherwise(features)
         names = {name: encoding.column_names() for name, encoding in self.encodings.items()}
-        return dataset.select("*", features.alias("features", metadata={"column_names": names}))
+        return features.alias("features", metadata={"column_names": names})

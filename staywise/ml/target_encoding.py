@@ -9,9 +9,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from staywise.operators.frequencies import crosstab
-from staywise.operators.lookup import Lookup
+from staywise.operators.lookup import Lookup, size_in_memory
 from staywise.schema import forbid_leaking_inputs
-from staywise.sources.scratch import materialize
+from staywise.session import computed_once
+from staywise.sources.scratch import materialize, materialize_measured
 
 # A value's rates are pulled towards the class priors as if it had this many further, typical rows.
 SMOOTHING = 50.0
@@ -42,9 +43,10 @@ class TargetEncoder(Estimator):
         return crosstab(frame, [self.key, *by], self.label, dict(zip(self.classes, self.count_columns)))
 
     def from_counts(self, counts: DataFrame) -> TargetEncoderModel:
-        """The model for a stored table of :meth:`count`."""
-        class_rows = counts.agg(*[F.sum(name) for name in self.count_columns]).first()
-        return TargetEncoderModel(self, Lookup.measure(counts, [self.key]), [rows or 0 for rows in class_rows])
+        """The model for a table of :meth:`count`."""
+        totals = [F.sum(name) for name in self.count_columns]
+        table, (size, *class_rows) = materialize_measured(counts, "target-counts", size_in_memory(counts), *totals)
+        return TargetEncoderModel(self, Lookup(table, (self.key,), size), [rows or 0 for rows in class_rows])
 
     def out_of_fold(self, frame: DataFrame, fold: str) -> DataFrame:
         """Encode training rows with counts and priors from the other folds, so no row sees its own label.
@@ -79,7 +81,7 @@ class TargetEncoder(Estimator):
         raise NotFittedError(f"the encoding of {self.key} must be fitted before it is applied")
 
     def _fit(self, dataset: DataFrame) -> TargetEncoderModel:
-        return self.from_counts(materialize(self.count(dataset), "target-counts"))
+        return self.from_counts(self.count(dataset))
 
 
 class TargetEncoderModel(Model):
@@ -94,13 +96,14 @@ class TargetEncoderModel(Model):
         return self.counts.table.withColumns(self.encoder.rates(self._prior_columns()))
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
+        return self.counts.join(dataset).select(*dataset.columns, *self._added_columns)
+
+    @computed_once
+    def _added_columns(self) -> list[Column]:
         priors = self._prior_columns()
         rates = self.encoder.rates(priors)
-        return self.counts.join(dataset).select(
-            *dataset.columns,
-            F.isnotnull("row_count").alias("is_seen"),
-            *[F.coalesce(rate, prior).alias(name) for (name, rate), prior in zip(rates.items(), priors)],
-        )
+        encoded = [F.coalesce(rate, prior).alias(name) for (name, rate), prior in zip(rates.items(), priors)]
+        return [F.isnotnull("row_count").alias("is_seen"), *encoded]
 
     def _prior_columns(self) -> list[Column]:
         total = sum(self.class_rows)

@@ -8,11 +8,11 @@ its rows are counted in one task or across the cluster.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
 import numpy as np
-import pandas as pd
 
 LEAF = -1
 # The code of a category value that has no matrix column; it is never split on.
@@ -31,7 +31,7 @@ class CodeLayout(NamedTuple):
 
     def goes_right(self, codes: np.ndarray, rows: np.ndarray, splits: np.ndarray) -> np.ndarray:
         """For each of ``rows``, whether its own entry of ``splits`` sends it to the right."""
-        found = codes[rows, self.field[splits]]
+        found = codes.take(rows * codes.shape[1] + self.field[splits])
         return (found > splits) | (found < self.first[splits])
 
 
@@ -61,11 +61,12 @@ class Tree(NamedTuple):
     ) -> np.ndarray:
         """The node that each row reaches from the root, or from ``nodes``, in at most ``steps`` steps."""
         nodes = np.zeros(len(codes), np.int64) if nodes is None else nodes.copy()
-        left_child = 2 * np.cumsum(self.splits != LEAF) - 1
-        rows = np.arange(len(codes))
-        while steps > 0 and len(rows := rows[self.splits[nodes[rows]] != LEAF]):
-            here = nodes[rows]
-            nodes[rows] = left_child[here] + layout.goes_right(codes, rows, self.splits[here])
+        splits = self.splits.astype(np.int64)
+        left_child = 2 * np.cumsum(splits != LEAF) - 1
+        rows, here = np.arange(len(codes)), nodes
+        while steps > 0 and len(moving := np.flatnonzero(splits[here] != LEAF)):
+            rows, here = rows[moving], here[moving]
+            nodes[rows] = here = left_child[here] + layout.goes_right(codes, rows, splits[here])
             steps -= 1
         return nodes
 
@@ -115,6 +116,11 @@ class SplitRule:
     min_split_rows: int
     min_leaf_rows: int
 
+    @property
+    def classes(self) -> int:
+        """The number of classes, present or not."""
+        return len(self.class_weights)
+
     def may_split(self, counts: np.ndarray, depth: int) -> np.ndarray:
         """Which nodes are mixed, large and shallow enough to look for a split."""
         enough = max(self.min_split_rows, 2 * self.min_leaf_rows)
@@ -136,14 +142,19 @@ class SplitRule:
 
         Only the first columns in a node's random order are counted; a retry counts all the others.
         """
-        rows = np.flatnonzero(is_pending[nodes])
-        codes, width = sample.codes.take(rows, axis=0), len(self.layout.field)
-        rank = self.orders.take((self.order_of(seeds) * width)[nodes[rows], None] + codes)
-        entries = np.flatnonzero((rank < self.inputs_per_split) != is_retry)
-        rows = rows[entries // codes.shape[1]]
-        cell_of, cells = pd.factorize(nodes[rows] * width + codes.take(entries), sort=True)
-        counts = tally(cell_of, len(cells), sample.labels[rows], sample.draws[rows], len(self.class_weights))
-        return *np.divmod(cells, width), counts
+        pending, rows, width = np.flatnonzero(is_pending), np.flatnonzero(is_pending[nodes]), len(self.layout.field)
+        codes, places = sample.codes.take(rows, axis=0), (is_pending.cumsum() - 1)[nodes[rows]]
+        is_tried = (self.orders.take(self.order_of(seeds[pending]), axis=0) < self.inputs_per_split) != is_retry
+        pairs = (places * width)[:, None] + codes
+        entries = np.flatnonzero(is_tried.take(pairs))
+        pairs, rows = pairs.take(entries), rows.take(entries // codes.shape[1])
+
+        occurs, cell_of = np.zeros(is_tried.size, bool), np.empty(is_tried.size, np.int32)
+        occurs[pairs] = True
+        cells = np.flatnonzero(occurs)
+        cell_of[cells] = np.arange(len(cells))
+        counts = tally(cell_of.take(pairs), len(cells), sample.labels[rows], sample.draws[rows], self.classes)
+        return pending[cells // width], cells % width, counts
 
     def choose(
         self, nodes: np.ndarray, codes: np.ndarray, counts: np.ndarray, totals: np.ndarray, seeds: np.ndarray
@@ -156,49 +167,52 @@ class SplitRule:
         splits = np.full(len(seeds), LEAF)
         if not len(nodes):
             return splits
-        starts, column_of = _runs(nodes * len(self.layout.field) + self.layout.first[codes])
-        running = counts.cumsum(axis=1)
-        left = running - (running[:, starts] - counts[:, starts]).take(column_of, axis=1)
-        right = totals.take(nodes, axis=1) - left
-        rank = self.orders[self.order_of(seeds)[nodes], codes]
-        criteria = (np.maximum(rank, self.inputs_per_split - 1), -(self.purity(left) + self.purity(right)), rank, codes)
-        best = np.flatnonzero((np.minimum(left[-1], right[-1]) >= self.min_leaf_rows) & (codes != NO_LEVEL))
-        for criterion in criteria if len(best) else ():
-            starts, node_of = _runs(nodes[best])
-            values = criterion[best]
-            best = best[values == np.minimum.reduceat(values, starts)[node_of]]
+        columns = nodes * len(self.layout.field) + self.layout.first[codes]
+        starts = np.flatnonzero(np.diff(columns, prepend=-1))
+        running = np.zeros((len(counts), len(codes) + 1))
+        counts.cumsum(axis=1, out=running[:, 1:])
+        before = np.repeat(starts, np.diff(starts, append=len(codes)))
+
+        left_rows = running[-1, 1:] - running[-1].take(before)
+        smaller_side = np.minimum(left_rows, totals[-1].take(nodes) - left_rows)
+        valid = np.flatnonzero((smaller_side >= self.min_leaf_rows) & (codes != NO_LEVEL))
+        nodes, codes = nodes[valid], codes[valid]
+        left = running.take(valid + 1, axis=1) - running.take(before[valid], axis=1)
+        purity = self.purity(left) + self.purity(totals.take(nodes, axis=1) - left)
+        rank = self.orders[self.order_of(seeds)[nodes], codes].astype(float)
+
+        best = np.arange(len(valid))
+        for criterion in (np.maximum(rank, self.inputs_per_split - 1), -purity, rank * len(self.layout.field) + codes):
+            values, owners, lowest = criterion[best], nodes[best], np.full(len(seeds), np.inf)
+            np.minimum.at(lowest, owners, values)
+            best = best[np.flatnonzero(values == lowest[owners])]
         splits[nodes[best]] = codes[best]
         return splits
 
-    def grow(self, sample: Sample, depth: int, seeds: np.ndarray) -> Tree:
-        """The whole subtree below one node, given its rows, depth and seed."""
-        nodes, levels = np.zeros(len(sample.labels), np.int64), []
+    def grow(self, samples: Sequence[Sample], depth: int, seeds: np.ndarray) -> list[Tree]:
+        """The whole subtrees below some nodes of one depth, given the rows and the seed of each."""
+        sample, owners = Sample(*map(np.concatenate, zip(*samples))), np.arange(len(samples))
+        nodes, levels = np.repeat(owners, [len(rows.labels) for rows in samples]), []
         while len(seeds):
-            totals = tally(nodes, len(seeds), sample.labels, sample.draws, len(self.class_weights))
+            totals = tally(nodes, len(seeds), sample.labels, sample.draws, self.classes)
             splits, is_pending = np.full(len(seeds), LEAF), self.may_split(totals, depth + len(levels))
             for is_retry in (False, True):
                 if is_pending.any():
                     cells = self.count_cells(sample, nodes, is_pending, seeds, is_retry)
                     splits = np.maximum(splits, self.choose(*cells, totals, seeds))
                     is_pending &= splits == LEAF
-            levels.append(Tree(splits, totals.T))
+            levels.append((owners, splits, totals.T))
 
             is_split = splits != LEAF
             rows = np.flatnonzero(is_split[nodes])
             parents = nodes[rows]
             nodes = 2 * (is_split.cumsum() - 1)[parents] + self.layout.goes_right(sample.codes, rows, splits[parents])
-            sample, seeds = sample.take(rows), child_seeds(seeds[is_split])
-        return Tree(*map(np.concatenate, zip(*levels)))
+            sample, seeds, owners = sample.take(rows), child_seeds(seeds[is_split]), owners[is_split].repeat(2)
+        owners, splits, counts = map(np.concatenate, zip(*levels))
+        return [Tree(splits[owners == owner], counts[owners == owner]) for owner in range(len(samples))]
 
     def gains(self, tree: Tree) -> np.ndarray:
         """A tree's total weighted decrease in Gini impurity per matrix column."""
         purity, is_split = self.purity(tree.counts.T), tree.splits != LEAF
         gain = np.maximum(purity[1::2] + purity[2::2] - purity[is_split], 0.0)
         return np.bincount(self.layout.column[tree.splits[is_split]], gain, self.layout.column.max() + 1).astype(float)
-
-
-def _runs(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Where each run of equal keys starts, and the run of every key."""
-    is_start = np.ones(len(keys), bool)
-    is_start[1:] = keys[1:] != keys[:-1]
-    return np.flatnonzero(is_start), is_start.cumsum() - 1

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
@@ -9,6 +10,7 @@ from pyspark.sql import functions as F
 
 from staywise.functions.numbers import percent
 from staywise.operators.lookup import Lookup, with_group_total
+from staywise.operators.ranking import top_per_group
 from staywise.operators.reshape import melt
 from staywise.schema import OTHER, UNKNOWN
 from staywise.sources.scratch import materialize
@@ -93,13 +95,16 @@ def rare_value_buckets(frame: DataFrame, group: str, column: str, min_share: flo
 def pool_rare_values(frame: DataFrame, group: str, column: str, min_share: float) -> DataFrame:
     """Replace ``column`` by its bucket from :func:`rare_value_buckets`; rows without a group keep theirs.
 
-    Only the kept values are joined back, and a group has at most ``1 / min_share + 2`` of them.
+    At most ``1 / min_share`` values of a group can be kept, so only its commonest are compared with its
+    total, and only those that pass are joined back.
     """
-    value = F.col(column)
-    buckets = rare_value_buckets(frame, group, column, min_share)
-    kept = Lookup.build(buckets.where(F.col("bucket") == value).select(group, column, "bucket"), [group, column])
-    pooled = F.coalesce(F.when(F.isnull(group), value), "bucket", F.lit(OTHER))
-    return kept.join(frame.fillna(UNKNOWN, [column])).withColumn(column, pooled).select(*frame.columns)
+    filled, value = frame.fillna(UNKNOWN, [column]), F.col(column)
+    counts = filled.where(F.isnotnull(group)).groupBy(group, column).count()
+    totals = counts.groupBy(group).agg(F.sum("count").alias("total"))
+    commonest = top_per_group(counts, [group], [F.desc("count"), column], math.ceil(1 / min_share)).join(totals, group)
+    kept = commonest.where(F.col("count") / F.col("total") >= min_share).select(group, column, F.lit(True).alias("_kept"))
+    pooled = F.when(F.col("_kept") | F.isnull(group) | (value == UNKNOWN), value).otherwise(OTHER)
+    return Lookup.build(kept, [group, column]).join(filled).withColumn(column, pooled).select(*frame.columns)
 
 
 def category_shares(counts: DataFrame, scope: Sequence[str], group: str) -> DataFrame:

@@ -5,13 +5,13 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 from staywise.operators.skew import TASK_ROWS, hot_key_filter
 from staywise.session import shuffle_partitions
-from staywise.sources.scratch import materialize
+from staywise.sources.scratch import materialize_measured
 
 MAX_BROADCAST_BYTES = 64 << 20
 
@@ -22,24 +22,17 @@ _STREAM_SALTS = 16
 
 @dataclass(frozen=True)
 class Lookup:
-    """A stored table of narrow rows, one per key, and whether it was measured to be small."""
+    """A stored table of narrow rows, one per key, and its measured size in bytes."""
 
     table: DataFrame
     keys: tuple[str, ...]
-    is_small: bool
+    size: int
 
     @classmethod
-    def build(cls, frame: DataFrame, keys: Sequence[str], max_bytes: int = MAX_BROADCAST_BYTES) -> Lookup:
-        """Compute ``frame`` once and measure it."""
-        return cls.measure(materialize(frame, "lookup"), keys, max_bytes)
-
-    @classmethod
-    def measure(cls, table: DataFrame, keys: Sequence[str], max_bytes: int = MAX_BROADCAST_BYTES) -> Lookup:
-        """Measure the uncompressed size of a table that is already stored."""
-        fields = table.schema.fields
-        texts = [field.name for field in fields if isinstance(field.dataType, StringType)]
-        size = table.agg(F.sum(F.octet_length(F.concat_ws("", *texts)) + _FIELD_BYTES * len(fields))).first()[0]
-        return cls(table, tuple(keys), (size or 0) <= max_bytes)
+    def build(cls, frame: DataFrame, keys: Sequence[str]) -> Lookup:
+        """Compute ``frame`` once, measuring it on the way."""
+        table, (size,) = materialize_measured(frame, "lookup", size_in_memory(frame))
+        return cls(table, tuple(keys), size)
 
     def join(self, facts: DataFrame, how: str = "left", task_rows: int = TASK_ROWS) -> DataFrame:
         """Attach the lookup's columns to ``facts`` by a left or inner join.
@@ -49,7 +42,7 @@ class Lookup:
         A stream cannot be sampled beforehand, so there every key is dealt over a few tasks.
         """
         keys = list(self.keys)
-        if self.is_small:
+        if self.size <= MAX_BROADCAST_BYTES:
             return facts.join(F.broadcast(self.table), keys, how)
         if facts.isStreaming:
             salts = F.lit(_STREAM_SALTS)
@@ -62,6 +55,13 @@ class Lookup:
         return salted.join(replicated, [*keys, _SALT], how).drop(_SALT)
 
 
+def size_in_memory(frame: DataFrame) -> Column:
+    """An aggregate that gives the uncompressed bytes of a frame's rows."""
+    fields = frame.schema.fields
+    texts = [field.name for field in fields if isinstance(field.dataType, StringType)]
+    return F.coalesce(F.sum(F.octet_length(F.concat_ws("", *texts)) + _FIELD_BYTES * len(fields)), F.lit(0))
+
+
 def with_group_total(counts: DataFrame, by: Sequence[str], weight: str, total: str) -> DataFrame:
     """Add the sum of ``weight`` over each group of non-null keys, without gathering a group in one task."""
     return Lookup.build(counts.groupBy(*by).agg(F.sum(weight).alias(total)), by).join(counts)

@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from staywise.operators.lookup import Lookup
 from staywise.operators.skew import SLICE, TASK_ROWS, range_slices
-from staywise.sources.scratch import materialize
+from staywise.sources.scratch import materialize_measured
 
 QUARTILES = {"q1": 0.25, "q2": 0.5, "q3": 0.75}
 WHISKER_REACH = 1.5
@@ -17,62 +18,64 @@ WHISKER_REACH = 1.5
 _WHISKER_TOLERANCE = 1e-9
 
 
-def histogram(frame: DataFrame, by: Sequence[str], value: str, weight: str | None = None) -> DataFrame:
-    """A stored table of ``by``, ``value`` and ``weight``: how often each number, or null, occurs per group.
-
-    This is the only pass over the rows; equal values are combined before the shuffle.
-    """
-    rows = F.sum(weight) if weight else F.count("*")
-    counts = frame.groupBy(*by, F.col(value).cast("double").alias("value")).agg(rows.alias("weight"))
-    return materialize(counts, "histogram")
-
-
-def histogram_quantiles(
-    counts: DataFrame, by: Sequence[str], probabilities: Sequence[float], task_rows: int = TASK_ROWS
-) -> DataFrame:
-    """``by`` and the array ``quantiles`` for every group of a :func:`histogram` that has a number.
-
-    The quantile at ``p`` is the value at position ``p * (n - 1)`` of the sorted values, interpolated
-    linearly. Spark's ``percentile`` holds a group's distinct values in one task, so it is used only if
-    the whole histogram fits there; otherwise the positions are located in range slices.
-    """
-    numbers = counts.where(F.isnotnull("value"))
-    wanted = f"array({', '.join(f'{float(p)!r}D' for p in probabilities)})"
-    if counts.count() <= task_rows:
-        quantiles = numbers.groupBy(*by).agg(F.expr(f"percentile(value, {wanted}, weight) AS quantiles"))
-        return quantiles.where(F.isnotnull("quantiles"))
-
-    # A value stands at positions first..last; it matters to the positions less than one away from these.
-    position = F.col("position")
-    neighbours = (
-        _with_positions(numbers, by)
-        .select("*", F.expr(f"posexplode({wanted}) AS (slot, p)"))
-        .withColumn("position", F.col("p") * (F.col("total") - 1))
-        .where((position > F.col("first") - 1) & (position < F.col("last") + 1))
-    )
-    interpolated = F.min("value") + (F.max("value") - F.min("value")) * (position - F.floor(position))
-    return (
-        neighbours.groupBy(*by, "slot", "position")
-        .agg(interpolated.alias("quantile"))
-        .groupBy(*by)
-        .agg(F.sort_array(F.collect_list(F.struct("slot", "quantile")))["quantile"].alias("quantiles"))
-        .where(F.size("quantiles") > 0)
-    )
-
+@dataclass(frozen=True)
+class Histogram:
+    """A stored table of ``by``, ``value`` and ``weight``: how often each number, or null, occurs per group."""
+
+    table: DataFrame
+    by: tuple[str, ...]
+    rows: int
+    has_nulls: bool
+
+    @classmethod
+    def of(cls, frame: DataFrame, by: Sequence[str], value: str, weight: str | None = None) -> Histogram:
+        """The only pass over the rows; equal values are combined before the shuffle."""
+        total = F.sum(weight) if weight else F.count("*")
+        counts = frame.groupBy(*by, F.col(value).cast("double").alias("value")).agg(total.alias("weight"))
+        table, (rows, numbers) = materialize_measured(counts, "histogram", F.count("*"), F.count("value"))
+        return cls(table, tuple(by), rows, numbers < rows)
+
+    def quantiles(self, probabilities: Sequence[float], task_rows: int = TASK_ROWS) -> DataFrame:
+        """``by`` and the array ``quantiles`` for every group that has a number.
+
+        The quantile at ``p`` is the value at position ``p * (n - 1)`` of the sorted values, interpolated
+        linearly. Spark's ``percentile`` holds a group's distinct values in one task, so it is used only
+        if the whole histogram fits there; otherwise the positions are located in range slices.
+        """
+        by, numbers = self.by, self.table.where(F.isnotnull("value"))
+        wanted = f"array({', '.join(f'{float(p)!r}D' for p in probabilities)})"
+        if self.rows <= task_rows:
+            quantiles = numbers.groupBy(*by).agg(F.expr(f"percentile(value, {wanted}, weight) AS quantiles"))
+            return quantiles.where(F.isnotnull("quantiles"))
+
+        # A value stands at positions first..last; it matters to the positions less than one away from these.
+        position = F.col("position")
+        neighbours = (
+            _with_positions(numbers, by)
+            .select("*", F.expr(f"posexplode({wanted}) AS (slot, p)"))
+            .withColumn("position", F.col("p") * (F.col("total") - 1))
+            .where((position > F.col("first") - 1) & (position < F.col("last") + 1))
+        )
+        interpolated = F.min("value") + (F.max("value") - F.min("value")) * (position - F.floor(position))
+        return (
+            neighbours.groupBy(*by, "slot", "position")
+            .agg(interpolated.alias("quantile"))
+            .groupBy(*by)
+            .agg(F.sort_array(F.collect_list(F.struct("slot", "quantile")))["quantile"].alias("quantiles"))
+            .where(F.size("quantiles") > 0)
+        )
 
-def named_quantiles(
-    counts: DataFrame, by: Sequence[str], probabilities: Mapping[str, float], task_rows: int = TASK_ROWS
-) -> DataFrame:
-    """Like :func:`histogram_quantiles`, with one named column per quantile."""
-    quantiles = histogram_quantiles(counts, by, list(probabilities.values()), task_rows)
-    return quantiles.select(*by, *[F.get("quantiles", slot).alias(name) for slot, name in enumerate(probabilities)])
+    def named_quantiles(self, probabilities: Mapping[str, float], task_rows: int = TASK_ROWS) -> DataFrame:
+        """Like :meth:`quantiles`, with one named column for each."""
+        named = [F.get("quantiles", slot).alias(name) for slot, name in enumerate(probabilities)]
+        return self.quantiles(list(probabilities.values()), task_rows).select(*self.by, *named)
 
 
 def exact_quantiles(
     frame: DataFrame, by: Sequence[str], value: str, probabilities: Mapping[str, float], task_rows: int = TASK_ROWS
 ) -> DataFrame:
     """Exact, linearly interpolated quantiles of ``value`` per group, ignoring nulls."""
-    return named_quantiles(histogram(frame, by, value), by, probabilities, task_rows)
+    return Histogram.of(frame, by, value).named_quantiles(probabilities, task_rows)
 
 
 def approximate_quantiles(
@@ -92,13 +95,13 @@ def box_statistics(frame: DataFrame, by: Sequence[str], value: str, task_rows: i
 
     A whisker ends at the outermost value within 1.5 interquartile ranges of the box, and never inside it.
     """
-    counts = histogram(frame.where(F.isnotnull(value)), by, value)
-    boxes = Lookup.build(named_quantiles(counts, by, QUARTILES, task_rows), by)
+    counts = Histogram.of(frame.where(F.isnotnull(value)), by, value)
+    boxes = Lookup.build(counts.named_quantiles(QUARTILES, task_rows), by)
     number, q1, q3 = F.col("value"), F.col("q1"), F.col("q3")
     reach = (q3 - q1) * WHISKER_REACH + _WHISKER_TOLERANCE
     inside = F.when(number.between(q1 - reach, q3 + reach), number)
     return (
-        boxes.join(counts, "inner")
+        boxes.join(counts.table, "inner")
         .groupBy(*by, *QUARTILES)
         .agg(
             F.sum("weight").alias("row_count"),

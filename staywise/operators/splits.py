@@ -7,6 +7,7 @@ are ordered or partitioned, and when tasks are retried.
 from __future__ import annotations
 
 import math
+from bisect import bisect_right
 from collections.abc import Mapping, Sequence
 from fractions import Fraction
 from itertools import accumulate
@@ -18,6 +19,7 @@ from staywise.functions.numbers import uniform_draw, value_for
 from staywise.operators.ranking import top_per_group
 from staywise.schema import SEED
 from staywise.session import shuffle_partitions
+from staywise.sources.scratch import local_table
 
 TRAIN, TEST = "train", "test"
 TEST_SHARE = Fraction(1, 5)
@@ -42,6 +44,51 @@ def holdout_quotas(counts: Mapping[str, int], test_share: Fraction = TEST_SHARE)
     return {name: whole + (name in favoured) for name, (whole, _) in claims.items()}
 
 
+class Shuffle:
+    """The rows of each class in a random order, which can be cut at exact places without sorting or moving them.
+
+    Draws are uniform, so equal ranges of them are balanced buckets. One pass counts the buckets, of which
+    a class has at most 65,536. Only the few buckets in which a cut falls are sorted, to find the rows
+    at the cuts, and every row's part then follows from comparing its draw with theirs.
+    """
+
+    def __init__(self, frame: DataFrame, row_id: str, label: str, classes: Sequence[str], draw: Column) -> None:
+        self.rows, self._label = frame.where(F.col(label).isin(*classes)), label
+        self._order = F.struct(draw.alias("draw"), F.col(row_id).alias("id"))
+        buckets = min(16 * shuffle_partitions(frame.sparkSession), _MAX_BUCKETS)
+        self._drawn = self.rows.select(label, F.floor(draw * buckets).alias("bucket"), self._order.alias("order"))
+        sizes = {name: [0] * buckets for name in classes}
+        for name, bucket, rows in self._drawn.groupBy(label, "bucket").count().collect():
+            sizes[name][bucket] = rows
+        self._starts = {name: list(accumulate(rows, initial=0)) for name, rows in sizes.items()}
+        self.counts = {name: starts[-1] for name, starts in self._starts.items()}
+
+    def cut(self, sizes: Mapping[str, Sequence[int]]) -> Column:
+        """The part of each row, from 0, when every class is cut into consecutive parts of the given sizes."""
+        cuts = []
+        for name, starts in self._starts.items():
+            for place in accumulate(sizes[name]):
+                bucket = bisect_right(starts, place) - 1
+                cuts.append((name, bucket, place - starts[bucket] + 1))
+        keys = [self._label, "bucket"]
+        wanted = local_table(self.rows.sparkSession, cuts, f"`{self._label}` string, bucket bigint, place int")
+        first_of_parts = (
+            self._drawn.join(F.broadcast(wanted), keys, "left_semi")
+            .withColumn("place", F.row_number().over(Window.partitionBy(*keys).orderBy("order")))
+            .join(F.broadcast(wanted), [*keys, "place"])
+            .select(self._label, "order.*")
+            .collect()
+        )
+        part, order_type = F.lit(0), self._drawn.schema["order"].dataType.simpleString()
+        bounds = {name: [] for name in sizes}
+        for name, draw, row_id in sorted(first_of_parts):
+            bounds[name].append({"draw": draw, "id": row_id})
+        own_bounds = value_for(self._label, bounds, f"array<{order_type}>")
+        for number in range(max(map(len, bounds.values()))):
+            part += F.when(self._order >= F.get(own_bounds, number), 1).otherwise(0)
+        return part
+
+
 def stratified_holdout(
     frame: DataFrame,
     row_id: str,
@@ -51,12 +98,11 @@ def stratified_holdout(
     seed: int = SEED,
 ) -> DataFrame:
     """Add ``split`` and ``class_test_rows`` to the rows of ``classes``; every class meets its quota exactly."""
-    quotas = holdout_quotas(class_counts(frame, label, classes), test_share)
-    return (
-        _with_shuffled_place(frame, row_id, label, classes, uniform_draw(row_id, "holdout", seed))
-        .withColumn("class_test_rows", value_for(label, quotas, "bigint"))
-        .withColumn("split", F.when(F.col("_place") < F.col("class_test_rows"), TEST).otherwise(TRAIN))
-        .drop("_place")
+    shuffle = Shuffle(frame, row_id, label, classes, uniform_draw(row_id, "holdout", seed))
+    quotas = holdout_quotas(shuffle.counts, test_share)
+    is_test = shuffle.cut({name: [quota] for name, quota in quotas.items()}) == 0
+    return shuffle.rows.withColumns(
+        {"class_test_rows": value_for(label, quotas, "bigint"), "split": F.when(is_test, TEST).otherwise(TRAIN)}
     )
 
 
@@ -65,16 +111,16 @@ def stratified_folds(
 ) -> DataFrame:
     """Add ``fold`` and ``class_rows``; fold sizes differ by at most one, within each class and overall.
 
-    The shuffled rows are dealt like cards, each class going on where the one before it stopped.
+    The sizes are those of dealing the rows like cards, each class going on where the one before stopped.
     """
-    counts = class_counts(frame, label, classes)
-    dealt_before = dict(zip(counts, accumulate(counts.values(), initial=0)))
-    fold = (F.col("_place") + value_for(label, dealt_before, "bigint")) % folds
-    return (
-        _with_shuffled_place(frame, row_id, label, classes, uniform_draw(row_id, "folds", seed))
-        .withColumns({"class_rows": value_for(label, counts, "bigint"), "fold": fold.cast("int")})
-        .drop("_place")
-    )
+    shuffle = Shuffle(frame, row_id, label, classes, uniform_draw(row_id, "folds", seed))
+    dealt_before = accumulate(shuffle.counts.values(), initial=0)
+    sizes = {
+        name: [len(range((fold - dealt) % folds, rows, folds)) for fold in range(folds)]
+        for (name, rows), dealt in zip(shuffle.counts.items(), dealt_before)
+    }
+    class_rows = value_for(label, shuffle.counts, "bigint")
+    return shuffle.rows.withColumns({"class_rows": class_rows, "fold": shuffle.cut(sizes)})
 
 
 def stable_holdout(frame: DataFrame, key: str, test_share: Fraction = TEST_SHARE, seed: int = SEED) -> DataFrame:
@@ -96,23 +142,3 @@ def uniform_sample(
     draw = uniform_draw(row_id, "sample", seed)
     candidates = frame.where(draw < value_for(group, cut_offs, "double"))
     return top_per_group(candidates, [group], [draw, row_id], size, "_place").drop("_place")
-
-
-def _with_shuffled_place(frame: DataFrame, row_id: str, label: str, classes: Sequence[str], draw: Column) -> DataFrame:
-    """Number each class's rows from 0 in the order of ``draw``, without sorting a class in one task.
-
-    Draws are uniform, so equal ranges of them are balanced buckets. A row's place is its place in its
-    bucket plus the rows in earlier buckets; that table has at most classes times 65,536 rows.
-    """
-    buckets = min(4 * shuffle_partitions(frame.sparkSession), _MAX_BUCKETS)
-    rows = frame.where(F.col(label).isin(*classes)).withColumns({"_draw": draw, "_bucket": F.floor(draw * buckets)})
-    earlier = Window.partitionBy(label).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = (
-        rows.groupBy(label, "_bucket")
-        .count()
-        .select(label, "_bucket", F.coalesce(F.sum("count").over(earlier), F.lit(0)).alias("_offset"))
-    )
-    in_bucket = F.row_number().over(Window.partitionBy(label, "_bucket").orderBy("_draw", row_id))
-    return rows.join(F.broadcast(offsets), [label, "_bucket"]).select(
-        *frame.columns, (F.col("_offset") + in_bucket - 1).alias("_place")
-    )

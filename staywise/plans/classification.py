@@ -122,11 +122,10 @@ def breed_only_report(examples: DataFrame) -> DataFrame:
 
 
 class Holdout:
-    """One stratified 80/20 split, with the preprocessing fitted on its training side alone."""
+    """One stratified 80/20 split of stored examples, with the preprocessing fitted on its training side alone."""
 
     def __init__(self, examples: DataFrame) -> None:
-        split = stratified_holdout(examples, ROW_ID, "label", CLASSES).drop("class_test_rows")
-        self.rows = materialize(split, "holdout")
+        self.rows = stratified_holdout(examples, ROW_ID, "label", CLASSES).drop("class_test_rows")
         self.train, self.test = (self.rows.where(F.col("split") == side) for side in (TRAIN, TEST))
 
     @computed_once

@@ -21,7 +21,7 @@ from staywise.operators.splits import uniform_sample
 from staywise.plans import features, profiles
 from staywise.plans.features import CLUSTER_CATEGORIES, CLUSTER_FLAG, CLUSTER_INPUTS
 from staywise.schema import OTHER, UNKNOWN
-from staywise.session import computed_once
+from staywise.session import computed_once, side_by_side
 from staywise.sources.scratch import local_table, materialize
 
 CLUSTER_COUNTS = (2, 3, 4, 5, 6)
@@ -47,8 +47,14 @@ class StayPatterns:
 
     def __init__(self, stays: DataFrame) -> None:
         self.spark, self.stays = stays.sparkSession, stays
-        self._patterns = materialize(_count_patterns(stays), "patterns")
-        self.encoder = SegmentEncoder("species", [CLUSTER_FLAG], CLUSTER_CATEGORIES, "weight").fit(self._patterns)
+        patterns = materialize(_count_patterns(stays), "patterns")
+        self.encoder, counted = side_by_side(
+            self.spark,
+            lambda: SegmentEncoder("species", [CLUSTER_FLAG], CLUSTER_CATEGORIES, "weight").fit(patterns),
+            lambda: Points.of(patterns.withColumnRenamed("species", "segment")),
+        )
+        # A point's ``weight`` counts the stays of its pattern, and ``point_id`` is their first ``outcome_row``.
+        self.points = replace(counted, frame=self.encode(patterns))
         self.column_names = {name: encoding.column_names() for name, encoding in self.encoder.encodings.items()}
         self._lock = Lock()
         self._clusterings: dict[Fit, Clustering | None] = {}
@@ -59,11 +65,6 @@ class StayPatterns:
         """The patterns of all cat and dog stays in the raw tables."""
         return cls(features.cat_and_dog_stays(outcomes, intakes))
 
-    @computed_once
-    def points(self) -> Points:
-        """One point per pattern: ``weight`` counts its stays and ``point_id`` is their first ``outcome_row``."""
-        return Points.of(self.encode(self._patterns))
-
     @computed_once
     def sample(self) -> Points:
         """The patterns of a uniform sample of each species' stays, on which fits are scored."""
@@ -245,8 +246,7 @@ class ProductionClusters:
         breed = F.col("primary_breed")
         is_kept = (breed == UNKNOWN) | F.array_contains(value_for("species", known, "array<string>"), breed)
         described = (
-            arrivals.where(F.col("animal_type").isin(list(self.chosen)))
-            .withColumns({"species": F.col("animal_type"), **features.cluster_inputs("breed")})
+            features.with_cluster_inputs(arrivals.where(F.col("animal_type").isin(list(self.chosen))))
             .withColumn("primary_breed", F.when(is_kept, breed).otherwise(OTHER))
             .select("arrival_id", *_PATTERN)
         )

@@ -5,12 +5,12 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.ml import Transformer
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from staywise import schema
 from staywise.functions import animals
-from staywise.functions.text import ColumnOrName, category
+from staywise.functions.text import category
 from staywise.functions.times import calendar_features, long_stay_flags, parse_time
 from staywise.operators.frequencies import pool_rare_values
 from staywise.plans.stays import enrich_outcomes
@@ -104,34 +104,40 @@ def once_per_arrival(frame: DataFrame) -> DataFrame:
     return frame.dropDuplicates(["arrival_id"]) if frame.isStreaming else frame.distinct()
 
 
-def cluster_inputs(breed: ColumnOrName, intake_prefix: str = "") -> dict[str, Column]:
-    """The six clustering inputs, breeds not yet pooled, from a name and the columns of an intake."""
-    return {
+def with_cluster_inputs(frame: DataFrame, intake_prefix: str = "") -> DataFrame:
+    """Add ``species``, ``intake_age_days`` and the six clustering inputs, with breeds not yet pooled."""
+    inputs = {
+        "species": F.col("animal_type"),
         "has_name": animals.has_name("animal_name"),
-        "primary_breed": animals.primary_breed(breed),
+        "primary_breed": animals.primary_breed("breed"),
         "intake_type": category(f"{intake_prefix}intake_type"),
         "intake_condition": category(f"{intake_prefix}intake_condition"),
         "neuter_status": animals.neuter_status(f"{intake_prefix}sex_upon_intake", merge_spayed=True),
-        "intake_age_group": animals.age_group(animals.age_days(f"{intake_prefix}age_upon_intake")),
+        "intake_age_days": animals.age_days(f"{intake_prefix}age_upon_intake"),
     }
+    return frame.withColumns(inputs).withColumn("intake_age_group", animals.age_group("intake_age_days"))
 
 
 def describe_stays(enriched: DataFrame) -> DataFrame:
-    """The features of every matched row of the stay table, with breeds not yet pooled."""
-    breed = F.coalesce("intake_breed", "breed")
-    features = {
-        "species": F.col("animal_type"),
-        "outcome_type": F.col("outcome_type"),
-        **cluster_inputs(breed, "intake_"),
-        "intake_age_days": animals.age_days("intake_age_upon_intake"),
-        "sex": animals.sex("intake_sex_upon_intake"),
-        "primary_color": animals.primary_color(F.coalesce("intake_color", "color")),
-        "is_mixed_breed": animals.is_mixed_breed(breed),
-        "length_of_stay_days": F.col("length_of_stay_days"),
-        "duration_category": F.col("length_of_stay_bin"),
-        **long_stay_flags("length_of_stay_days"),
-    }
-    return enriched.where(F.isnotnull("intake_row")).withColumns(features).select("outcome_row", *features)
+    """The features of every matched row of the stay table, with breeds not yet pooled.
+
+    Breed and color are those noted at intake, or on leaving where the intake has none.
+    """
+    looks = {name: F.coalesce(f"intake_{name}", name) for name in ("breed", "color")}
+    matched = enriched.where(F.isnotnull("intake_row")).withColumns(looks)
+    return with_cluster_inputs(matched, "intake_").select(
+        "outcome_row",
+        "species",
+        "outcome_type",
+        *CLUSTER_INPUTS,
+        "intake_age_days",
+        animals.sex("intake_sex_upon_intake").alias("sex"),
+        animals.primary_color("color").alias("primary_color"),
+        animals.is_mixed_breed("breed").alias("is_mixed_breed"),
+        "length_of_stay_days",
+        F.col("length_of_stay_bin").alias("duration_category"),
+        *[is_long.alias(name) for name, is_long in long_stay_flags("length_of_stay_days").items()],
+    )
 
 
 def unpooled_stays(outcomes: DataFrame, intakes: DataFrame) -> DataFrame:

@@ -35,7 +35,7 @@ def out_of_fold_breed_encoding(spark: SparkSession, data_dir: str) -> DataFrame:
     """The breed encoding of each labelled animal, learned from the other four folds only."""
     animals = materialize(_examples(spark, data_dir).select(ROW_ID, "label", "primary_breed"), "breeds")
     dealt = splits.stratified_folds(animals, ROW_ID, "label", CLASSES).drop("class_rows")
-    return breed_encoder().out_of_fold(materialize(dealt, "folds"), "fold")
+    return breed_encoder().out_of_fold(dealt, "fold")
 
 
 def model_matrix_columns(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,7 +7,7 @@ import uuid
 from collections.abc import Iterable, Sequence
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, Row, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -48,6 +48,13 @@ def materialize(frame: DataFrame, name: str) -> DataFrame:
     return spark.read.schema(frame.schema).parquet(path)
 
 
+def materialize_measured(frame: DataFrame, name: str, *measures: Column) -> tuple[DataFrame, list]:
+    """Like :func:`materialize`, also returning aggregates of all rows, which are taken during the write."""
+    observation = Observation()
+    named = [measure.alias(f"measure_{place}") for place, measure in enumerate(measures)]
+    return materialize(frame.observe(observation, *named), name), list(observation.get.values())
+
+
 def checkpoint(frame: DataFrame) -> DataFrame:
     """Like :func:`materialize`, for frames whose partitions and row order must stay as they are."""
     spark = frame.sparkSession
