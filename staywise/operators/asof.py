@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from staywise.operators.skew import SLICE, TASK_ROWS, hot_key_filter, range_slices
+from staywise.operators.skew import SLICE, TASK_ROWS, Slices, even_slices, find_hot_keys
 
 _TIME, _IS_LEFT, _ID, _MATCH = "_time", "_is_left", "_id", "_match"
 # At equal times right rows come first, which makes the join inclusive. Null times come before all.
@@ -54,10 +54,11 @@ def asof_join(
     events = requests.unionByName(offers, allowMissingColumns=True)
 
     timeline_of = list(on)
-    is_hot = hot_key_filter(events.select(*on), on, task_rows)
-    if is_hot is not None:
-        ordinary = events.where(~is_hot).withColumn(SLICE, F.lit(0))
-        events = ordinary.unionByName(_self_contained_slices(events.where(is_hot), on))
+    if hot := find_hot_keys([left, right], on, task_rows):
+        positions = [side.select(*on, *_TIMELINE) for side in (requests, offers)]
+        slices = even_slices(positions, _TIMELINE, hot.condition, hot.rows, task_rows)
+        openers = _openers(offers.where(hot.condition), on, slices)
+        events = slices.number(events, hot.condition).unionByName(openers, allowMissingColumns=True)
         timeline_of.append(SLICE)
 
     so_far = Window.partitionBy(*timeline_of).orderBy(*_TIMELINE).rowsBetween(Window.unboundedPreceding, 0)
@@ -68,14 +69,14 @@ def asof_join(
     )
 
 
-def _self_contained_slices(events: DataFrame, on: Sequence[str]) -> DataFrame:
-    """Slice long timelines, opening each slice with the last right row of the slices before it."""
-    sliced = range_slices(events, [*on, *_TIMELINE])
-    position = F.when(F.isnotnull(_MATCH), F.struct(_TIME, _ID))
-    earlier = Window.partitionBy(*on).orderBy(SLICE).rowsBetween(Window.unboundedPreceding, -1)
-    openers = (
-        sliced.groupBy(*on, SLICE)
-        .agg(F.max_by(_MATCH, position).alias(_MATCH))
-        .withColumns({_MATCH: F.last(_MATCH, ignorenulls=True).over(earlier), _IS_LEFT: F.lit(False)})
+def _openers(offers: DataFrame, on: Sequence[str], slices: Slices) -> DataFrame:
+    """For every slice of a key, the last right row of the slices before it; having no time, it sorts first."""
+    next_with_offer = F.lead(SLICE, 1, slices.last).over(Window.partitionBy(*on).orderBy(SLICE))
+    return (
+        slices.number(offers)
+        .groupBy(*on, SLICE)
+        .agg(F.max_by(_MATCH, F.when(F.isnotnull(_MATCH), F.struct(_TIME, _ID))).alias(_MATCH))
+        .where(F.isnotnull(_MATCH))
+        .withColumn("_opened", F.array_remove(F.sequence(SLICE, next_with_offer), F.col(SLICE)))
+        .select(*on, F.explode("_opened").alias(SLICE), _MATCH, F.lit(False).alias(_IS_LEFT))
     )
-    return sliced.unionByName(openers, allowMissingColumns=True)

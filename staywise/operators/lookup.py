@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
-from staywise.operators.skew import TASK_ROWS, hot_key_filter
+from staywise.operators.skew import TASK_ROWS, find_hot_keys
 from staywise.session import shuffle_partitions
 from staywise.sources.scratch import materialize_measured
 
@@ -46,8 +46,8 @@ class Lookup:
             return facts.join(F.broadcast(self.table), keys, how)
         if facts.isStreaming:
             salts = F.lit(_STREAM_SALTS)
-        elif (is_hot := hot_key_filter(facts.select(*keys), keys, task_rows)) is not None:
-            salts = F.when(is_hot, shuffle_partitions(facts.sparkSession)).otherwise(1)
+        elif hot := find_hot_keys([facts], keys, task_rows):
+            salts = F.when(hot.condition, shuffle_partitions(facts.sparkSession)).otherwise(1)
         else:
             return facts.join(self.table, keys, how)
         salted = facts.withColumn(_SALT, F.pmod(F.hash(*facts.columns), salts))

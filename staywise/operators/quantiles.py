@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from staywise.operators.lookup import Lookup
-from staywise.operators.skew import SLICE, TASK_ROWS, range_slices
+from staywise.operators.skew import SLICE, TASK_ROWS, even_slices
 from staywise.sources.scratch import materialize_measured
 
 QUARTILES = {"q1": 0.25, "q2": 0.5, "q3": 0.75}
@@ -48,10 +48,11 @@ class Histogram:
             quantiles = numbers.groupBy(*by).agg(F.expr(f"percentile(value, {wanted}, weight) AS quantiles"))
             return quantiles.where(F.isnotnull("quantiles"))
 
+        slices = even_slices([numbers], [*by, "value"], F.lit(True), self.rows, task_rows)
         # A value stands at positions first..last; it matters to the positions less than one away from these.
         position = F.col("position")
         neighbours = (
-            _with_positions(numbers, by)
+            _with_positions(slices.number(numbers), by)
             .select("*", F.expr(f"posexplode({wanted}) AS (slot, p)"))
             .withColumn("position", F.col("p") * (F.col("total") - 1))
             .where((position > F.col("first") - 1) & (position < F.col("last") + 1))
@@ -112,13 +113,12 @@ def box_statistics(frame: DataFrame, by: Sequence[str], value: str, task_rows: i
     )
 
 
-def _with_positions(counts: DataFrame, by: Sequence[str]) -> DataFrame:
+def _with_positions(sliced: DataFrame, by: Sequence[str]) -> DataFrame:
     """Add the ``first`` and ``last`` sorted position of each value and its group's ``total`` weight.
 
     Every range slice is opened by a row that carries the weight of all slices before it, so a running
     sum within the slice gives positions within the whole group.
     """
-    sliced = range_slices(counts, [*by, "value"])
     group = Window.partitionBy(*by).orderBy(SLICE)
     earlier = group.rowsBetween(Window.unboundedPreceding, -1)
     whole = group.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)

@@ -1,13 +1,20 @@
-"""Tools for keys and groups that hold too many rows for one task."""
+"""Tools for keys and groups that hold too many rows for one task.
+
+Samples decide only how work is spread. A poor sample can cost time, but never changes a result.
+"""
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
+from functools import reduce
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from staywise.sources.scratch import materialize
+from staywise.functions.text import constant
+from staywise.session import shuffle_partitions
 
 # A key or group with more rows than this is split over several tasks.
 TASK_ROWS = 100_000
@@ -15,20 +22,49 @@ SLICE = "_slice"
 
 _SAMPLED_ROWS_OF_HOT_KEY = 100
 _MAX_HOT_KEYS = 10_000
+_SAMPLED_ROWS_OF_SLICE = 10
+_MAX_SLICES = 20_000
+
+
+class HotKeys(NamedTuple):
+    """A condition that holds for the rows of hot keys, and about how many such rows there are."""
+
+    condition: Column
+    rows: int
+
+
+class Slices(NamedTuple):
+    """Consecutive ranges of an order, numbered from 0 to ``last``: a row's position, and the sorted bounds."""
 
+    position: Column
+    cuts: Column
+    last: int
 
-def hot_key_filter(frame: DataFrame, keys: Sequence[str], task_rows: int = TASK_ROWS) -> Column | None:
-    """A condition that holds for the rows of keys with more than about ``task_rows`` rows, if any.
+    def number(self, frame: DataFrame, among: Column | None = None) -> DataFrame:
+        """Add each row's range as ``SLICE``; rows for which ``among`` does not hold get 0.
+
+        This is a binary search with one projection per step, which keeps it within generated code.
+        """
+        position = self.position if among is None else F.when(among, self.position)
+        frame = frame.withColumns({"_position": position, SLICE: F.lit(0)})
+        for power in reversed(range(self.last.bit_length())):
+            further = F.col(SLICE) + (1 << power)
+            is_reached = F.col("_position") >= F.try_element_at(self.cuts, further)
+            frame = frame.withColumn(SLICE, F.when(is_reached, further).otherwise(F.col(SLICE)))
+        return frame.drop("_position")
+
+
+def find_hot_keys(frames: Sequence[DataFrame], keys: Sequence[str], task_rows: int = TASK_ROWS) -> HotKeys | None:
+    """The keys that have more than about ``task_rows`` rows in all of ``frames`` together, if any.
 
     Keys are counted in a thin sample and known by a 64-bit hash, so the condition stays small. It
-    names the 10,000 largest at most; any other key has under a ten-thousandth of the rows. The answer
-    only steers how work is spread, so a key judged wrongly costs time but never changes a result.
+    names the 10,000 largest at most; any other key has under a ten-thousandth of the rows.
     """
     fingerprint = f"xxhash64({', '.join(f'`{key}`' for key in keys)})"
     fraction = min(1.0, _SAMPLED_ROWS_OF_HOT_KEY / task_rows)
     hottest = (
-        frame.sample(fraction=fraction, seed=0)
-        .groupBy(F.expr(fingerprint).alias("fingerprint"))
+        _sample(frames, keys, fraction)
+        .groupBy(F.expr(fingerprint))
         .count()
         .where(F.col("count") > task_rows * fraction)
         .orderBy(F.desc("count"))
@@ -36,12 +72,28 @@ def hot_key_filter(frame: DataFrame, keys: Sequence[str], task_rows: int = TASK_
     )
     if not hottest:
         return None
-    return F.expr(f"{fingerprint} IN ({', '.join(f'{row.fingerprint}L' for row in hottest)})")
+    hashes, counts = zip(*hottest)
+    condition = F.expr(f"{fingerprint} IN ({', '.join(f'{value}L' for value in hashes)})")
+    return HotKeys(condition, int(sum(counts) / fraction))
 
 
-def range_slices(frame: DataFrame, order: Sequence[str]) -> DataFrame:
-    """Cut a frame into balanced, consecutive slices of the given order, numbered in column ``SLICE``.
+def even_slices(
+    frames: Sequence[DataFrame], order: Sequence[str], among: Column, rows: int, task_rows: int = TASK_ROWS
+) -> Slices:
+    """Cut an order into ranges that share evenly the roughly ``rows`` rows for which ``among`` holds.
 
-    The cut points come from a sample, so the result is stored: every reader then sees the same slices.
+    The cut points are constants in the plan, so every scan and every retried task sees the same slices.
     """
-    return materialize(frame.repartitionByRange(*order).withColumn(SLICE, F.spark_partition_id()), "slices")
+    count = min(max(4 * shuffle_partitions(frames[0].sparkSession), math.ceil(rows / task_rows)), _MAX_SLICES)
+    wanted = count * _SAMPLED_ROWS_OF_SLICE
+    sample = _sample(frames, frames[0].columns, min(1.0, wanted / rows)).where(among).select(*order)
+    drawn = sample.orderBy(*order).limit(2 * wanted).select([F.col(name).cast("string") for name in order]).collect()
+    cuts = [row.asDict() for row in drawn[:: max(1, len(drawn) // count)]]
+    as_text = constant(cuts, f"array<struct<{', '.join(f'`{name}`: string' for name in order)}>>")
+    row_type = sample.schema.simpleString()
+    return Slices(F.struct(*order).cast(row_type), F.sort_array(as_text.cast(f"array<{row_type}>")), len(cuts))
+
+
+def _sample(frames: Sequence[DataFrame], columns: Sequence[str], fraction: float) -> DataFrame:
+    """Sampling each frame by itself lets Spark skip most expressions for the rows that are not drawn."""
+    return reduce(DataFrame.union, [frame.select(*columns).sample(fraction=fraction, seed=0) for frame in frames])
