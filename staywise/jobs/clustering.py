@@ -134,7 +134,7 @@ def _report_comparison(outputs: Outputs, grid: DataFrame) -> DataFrame:
 def _report_validation(outputs: Outputs, patterns: StayPatterns, grid: DataFrame) -> DataFrame:
     focus = materialize(experiments.focus_profiles(patterns), "focus")
     sections = {
-        "rivals": Section("The two rival dog clusterings", lambda: experiments.focus_comparison(grid, focus), _FIT),
+        "rivals": Section("The two rival dog clusterings", lambda: experiments.focus_comparison(grid), _FIT),
         "records": Section(
             "All evidence", lambda: experiments.validation_records(patterns, grid, focus), ["record_type", *_FIT]
         ),

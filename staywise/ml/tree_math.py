@@ -101,7 +101,7 @@ def tally(groups: np.ndarray, size: int, labels: np.ndarray, draws: np.ndarray,
     """A column of counts per group: the draws of each class, then the distinct rows."""
     counts = np.bincount(labels * size + groups, draws, (classes + 1) * size).reshape(classes + 1, size)
     counts[-1] = np.bincount(groups, minlength=size)
-    return counts
+    return counts.astype(float, copy=False)
 
 
 @dataclass(frozen=True)

@@ -11,6 +11,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from staywise.functions.numbers import level_number, value_for
 from staywise.ml.kmeans import Fit, cluster_labels
 from staywise.ml.points import Space
 from staywise.operators.ranking import top_per_group
@@ -287,9 +288,11 @@ def plane_variance(patterns: StayPatterns) -> DataFrame:
     return local_table(patterns.spark, rows, fields)
 
 
-def focus_comparison(grid: DataFrame, focus: DataFrame) -> DataFrame:
+def focus_comparison(grid: DataFrame) -> DataFrame:
     """The two rival fits with their silhouettes and how far apart their clusters' mean stays lie."""
-    return dual_silhouettes(grid).join(focus.select(*_FIT_NAME, "mean_spread_days").distinct(), list(_FIT_NAME))
+    rival_k = value_for("pca_setting", {reduction.setting: k for reduction, k in FOCUS_FITS}, "int")
+    rivals = grid.where((F.col("species") == FOCUS_SPECIES) & (F.col("k") == rival_k))
+    return rivals.select(*_FIT_NAME, "explained_variance_ratio_sum", *_SILHOUETTES, "mean_spread_days")
 
 
 def validation_records(patterns: StayPatterns, grid: DataFrame, focus: DataFrame) -> DataFrame:
@@ -312,4 +315,4 @@ def _is_balanced() -> Column:
 
 
 def _listed_place() -> Column:
-    return F.array_position(F.lit([reduction.setting for reduction in COMPARED_REDUCTIONS]), F.col("pca_setting"))
+    return level_number("pca_setting", [reduction.setting for reduction in COMPARED_REDUCTIONS])

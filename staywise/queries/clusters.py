@@ -72,6 +72,11 @@ def cluster_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return profiles.trait_profile(_production(spark, data_dir).stays, "cluster_id")
 
 
+def cluster_profile_text(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The cluster profiles for a report, each commonest value written with its share as ``Stray (61.3%)``."""
+    return profiles.readable_profile(cluster_profile(spark, data_dir))
+
+
 def cluster_distributions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The shares of stay-length bins and of outcomes in each production cluster."""
     return profiles.stay_distributions(_production(spark, data_dir).stays, "cluster_id")

@@ -29,6 +29,12 @@ def focus_cluster_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return experiments.focus_profiles(_patterns(spark, data_dir))
 
 
+def focus_fit_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The two rival dog clusterings in one row each: both silhouettes, and the spread of their mean stays."""
+    reductions = [reduction for reduction, _ in experiments.FOCUS_FITS]
+    return experiments.focus_comparison(experiments.scored_grid(_patterns(spark, data_dir), reductions))
+
+
 def threshold_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each variance threshold deserves consideration over no reduction."""
     return experiments.threshold_verdicts(_swept(spark, data_dir))

@@ -15,6 +15,24 @@ from staywise.sources.scratch import materialize
 from staywise.sources.tables import INTAKES, OUTCOMES
 
 
+def table_layouts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The columns and types of the raw outcomes and of the classification table, with each one's row count."""
+    datasets = {
+        "outcomes": OUTCOMES.read(spark, data_dir).select(*OUTCOME_COLUMNS),
+        "merged": latest_intake_per_animal(spark, data_dir),
+    }
+    layouts = {
+        name: inspection.column_types(frame).withColumn("total_rows", inspection.shape(frame)[["total_rows"]].scalar())
+        for name, frame in datasets.items()
+    }
+    return stack("dataset", layouts)
+
+
+def merged_preview(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five rows of the classification table with the lowest row numbers, for a first look."""
+    return inspection.preview(latest_intake_per_animal(spark, data_dir), "outcome_row")
+
+
 def missing_value_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The columns with nulls in the raw outcomes and in the classification table."""
     gaps = {

@@ -10,6 +10,11 @@ from importlib.resources import files
 _USES = "-- uses:"
 
 
+def names() -> set[str]:
+    """The names of all files."""
+    return {file.name.removesuffix(".sql") for file in files(__name__).iterdir() if file.name.endswith(".sql")}
+
+
 def statement(name: str) -> str:
     """The file of that name as one statement, with the files that it uses as common table expressions."""
     steps = ",\n".join(f"{step} AS (\n{text})" for step, text in _with_dependencies(name).items())

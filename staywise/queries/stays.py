@@ -37,6 +37,11 @@ def segment_stay_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return profiles.trait_profile(_pooled(spark, data_dir).withColumn("segment", F.col("intake_type")), "segment")
 
 
+def age_group_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cats and dogs by life stage: how long they stay and how their stays end, which singles out the seniors."""
+    return profiles.outcome_profile(_pooled(spark, data_dir), "intake_age_group")
+
+
 def segment_distributions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The shares of stay-length bins and of outcomes in each age group of cats and dogs."""
     return profiles.stay_distributions(_unpooled(spark, data_dir), "intake_age_group")

@@ -7,6 +7,7 @@ from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from staywise import schema
 from staywise.functions.text import HEADER_SEPARATOR_PATTERN
@@ -43,6 +44,8 @@ def read_intake_csv(spark: SparkSession, pattern: str) -> DataFrame:
 
 def read_delivery_folders(spark: SparkSession, root: str) -> DataFrame:
     """The ``data_files`` table of all files directly within the folders under ``root``."""
+    if not files.exists(spark, root):
+        raise FileNotFoundError(f"delivery folder not found at {root}")
     path = F.col("path")
     return spark.read.load(f"{files.escape_glob(root)}/*/*", format="binaryFile").select(
         F.monotonically_increasing_id().alias("file_id"),
@@ -62,13 +65,17 @@ def _read_export(
     spell_header: Callable[[str], str],
 ) -> DataFrame:
     """Read every field as text. Row numbers rise through each file; store the result to fix them."""
-    raw = spark.read.csv(pattern, header=True, multiLine=True, escape='"', enforceSchema=False)
-    first_spelled: dict[str, str] = {}
-    for header in raw.columns:
-        first_spelled.setdefault(spell_header(header), header.replace("`", "``"))
-    named = raw.select(
-        *[F.col(f"`{header}`").alias(name) for name, header in first_spelled.items() if name in columns],
-        F.col("_metadata.file_modification_time").cast("timestamp_ntz").alias("received_at"),
+    header = [name or "" for name in spark.read.csv(pattern, escape='"').first() or ()]
+    # Spark can check that all files have this header only if its names are distinct.
+    is_distinct = len({name.lower() for name in header if name}) == len(header)
+    fields = [StructField(name if is_distinct else f"_c{place}", StringType()) for place, name in enumerate(header)]
+    raw = spark.read.csv(
+        pattern, StructType(fields), header=True, multiLine=True, escape='"', enforceSchema=not is_distinct
+    )
+    spelled = [spell_header(name) for name in header]
+    first_of = {spelled.index(name): name for name in columns if name in spelled}
+    named = raw.select("*", F.col("_metadata.file_modification_time").cast("timestamp_ntz")).toDF(
+        *[first_of.get(place, f"_unused{place}") for place in range(len(header))], "received_at"
     )
     return schema.with_optional_columns(schema.require_columns(named, required, pattern), columns).select(
         F.monotonically_increasing_id().alias(row_number),

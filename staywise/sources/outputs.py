@@ -14,7 +14,7 @@ from staywise.sources.scratch import scratch_path
 # A report shows this many rows of a table; the stored table always has them all.
 REPORT_ROWS = 150
 
-# With these options any text, and any time down to the microsecond, is read back as it was written.
+# With these options text, and times down to the microsecond, are read back as they were written.
 CSV_OPTIONS = {
     "header": True,
     "multiLine": True,
@@ -24,6 +24,8 @@ CSV_OPTIONS = {
     "ignoreTrailingWhiteSpace": False,
     "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS",
 }
+# Null is written as nothing and empty text as "". The reader tells them apart only if null has another name.
+CSV_READ_OPTIONS = {**CSV_OPTIONS, "nullValue": "\0"}
 
 
 @dataclass(frozen=True)
@@ -57,7 +59,7 @@ class Outputs:
     def write_csv(self, name: str, frame: DataFrame) -> DataFrame:
         """Write a table as CSV files with a header and return it as read back from them."""
         frame.write.options(**CSV_OPTIONS).csv(self.path(name), mode="overwrite")
-        return self.spark.read.schema(frame.schema).options(**CSV_OPTIONS).csv(files.escape_glob(self.path(name)))
+        return self.spark.read.options(**CSV_READ_OPTIONS).csv(files.escape_glob(self.path(name)), frame.schema)
 
     def publish(self, name: str, title: str, sections: Mapping[str, Section]) -> dict[str, DataFrame]:
         """Write each section as the table ``name/key``, side by side, and all of them as ``name.md``."""
