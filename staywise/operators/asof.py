@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from staywise.operators.skew import SLICE, TASK_ROWS, Slices, even_slices, find_hot_keys
+from staywise.operators.skew import SLICE, TASK_ROWS, HotKeys, even_slices, find_hot_keys
 
 _TIME, _IS_LEFT, _ID, _MATCH = "_time", "_is_left", "_id", "_match"
 # At equal times right rows come first, which makes the join inclusive. Null times come before all.
@@ -50,33 +50,32 @@ def asof_join(
         F.col(right_id).alias(_ID),
         F.when(can_match, F.struct(*payload)).alias(_MATCH),
     )
-    requests = left.withColumns({_TIME: F.col(left_time), _IS_LEFT: F.lit(True), _ID: F.col(left_id)})
-    events = requests.unionByName(offers, allowMissingColumns=True)
+    requests = left.withColumnsRenamed({left_time: _TIME, left_id: _ID}).withColumn(_IS_LEFT, F.lit(True))
 
     timeline_of = list(on)
     if hot := find_hot_keys([left, right], on, task_rows):
-        positions = [side.select(*on, *_TIMELINE) for side in (requests, offers)]
-        slices = even_slices(positions, _TIMELINE, hot.condition, hot.rows, task_rows)
-        openers = _openers(offers.where(hot.condition), on, slices)
-        events = slices.number(events, hot.condition).unionByName(openers, allowMissingColumns=True)
+        requests, offers = _slice_hot_keys(requests, offers, on, hot, task_rows)
         timeline_of.append(SLICE)
 
     so_far = Window.partitionBy(*timeline_of).orderBy(*_TIMELINE).rowsBetween(Window.unboundedPreceding, 0)
     return (
-        events.withColumn(_MATCH, F.last(_MATCH, ignorenulls=True).over(so_far))
+        requests.unionByName(offers, allowMissingColumns=True)
+        .withColumn(_MATCH, F.last(_MATCH, ignorenulls=True).over(so_far))
         .where(F.col(_IS_LEFT))
+        .withColumnsRenamed({_TIME: left_time, _ID: left_id})
         .select(*left.columns, f"{_MATCH}.*")
     )
 
 
-def _openers(offers: DataFrame, on: Sequence[str], slices: Slices) -> DataFrame:
-    """For every slice of a key, the last right row of the slices before it; having no time, it sorts first."""
-    next_with_offer = F.lead(SLICE, 1, slices.last).over(Window.partitionBy(*on).orderBy(SLICE))
-    return (
-        slices.number(offers)
-        .groupBy(*on, SLICE)
-        .agg(F.max_by(_MATCH, F.when(F.isnotnull(_MATCH), F.struct(_TIME, _ID))).alias(_MATCH))
-        .where(F.isnotnull(_MATCH))
-        .withColumn("_opened", F.array_remove(F.sequence(SLICE, next_with_offer), F.col(SLICE)))
-        .select(*on, F.explode("_opened").alias(SLICE), _MATCH, F.lit(False).alias(_IS_LEFT))
+def _slice_hot_keys(
+    requests: DataFrame, offers: DataFrame, on: Sequence[str], hot: HotKeys, task_rows: int
+) -> tuple[DataFrame, DataFrame]:
+    """Add ``SLICE`` to both sides; it is 0 for the rows of all other keys.
+
+    A match may lie before its slice, but not before the last *sampled* right row. The few right rows
+    from that one on are therefore copied into the slice, which makes it complete without another pass.
+    """
+    slices = even_slices(
+        [requests, offers], [*on, *_TIMELINE], hot.rows, task_rows, among=hot.condition, is_anchor=~F.col(_IS_LEFT)
     )
+    return slices.number(requests), slices.overlap(offers)

@@ -48,7 +48,7 @@ class Histogram:
             quantiles = numbers.groupBy(*by).agg(F.expr(f"percentile(value, {wanted}, weight) AS quantiles"))
             return quantiles.where(F.isnotnull("quantiles"))
 
-        slices = even_slices([numbers], [*by, "value"], F.lit(True), self.rows, task_rows)
+        slices = even_slices([numbers], [*by, "value"], self.rows, task_rows)
         # A value stands at positions first..last; it matters to the positions less than one away from these.
         position = F.col("position")
         neighbours = (

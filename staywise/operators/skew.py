@@ -7,13 +7,14 @@ from __future__ import annotations
 
 import math
 from collections.abc import Sequence
+from dataclasses import dataclass
 from functools import reduce
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, StructType
 
-from staywise.functions.text import constant
 from staywise.session import shuffle_partitions
 
 # A key or group with more rows than this is split over several tasks.
@@ -23,7 +24,15 @@ SLICE = "_slice"
 _SAMPLED_ROWS_OF_HOT_KEY = 100
 _MAX_HOT_KEYS = 10_000
 _SAMPLED_ROWS_OF_SLICE = 10
+_SLICES_PER_TASK = 8
 _MAX_SLICES = 20_000
+# With these formats a time comes back from JSON exactly as it went in.
+_EXACT_JSON = {
+    "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXXXX",
+    "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
+}
+# A position whose fields are all null, which sorts before any other.
+_START = "{}"
 
 
 class HotKeys(NamedTuple):
@@ -33,25 +42,46 @@ class HotKeys(NamedTuple):
     rows: int
 
 
-class Slices(NamedTuple):
-    """Consecutive ranges of an order, numbered from 0 to ``last``: a row's position, and the sorted bounds."""
+@dataclass(frozen=True)
+class Slices:
+    """Consecutive ranges of the order of some columns, numbered from 0; each of ``cuts`` begins the next.
 
-    position: Column
-    cuts: Column
-    last: int
+    A cut's entry in ``anchors`` is the last sampled anchor row at or before it. Both are JSON rows that
+    become constants in the plan, so every scan and every retried task sees the same slices. Rows for
+    which ``among`` does not hold are in slice 0.
+    """
+
+    order: StructType
+    among: Column
+    cuts: Sequence[str]
+    anchors: Sequence[str]
+
+    def number(self, frame: DataFrame) -> DataFrame:
+        """Add ``SLICE``, the slice in which each row lies."""
+        return self._count_reached(frame, self.cuts, SLICE)
 
-    def number(self, frame: DataFrame, among: Column | None = None) -> DataFrame:
-        """Add each row's range as ``SLICE``; rows for which ``among`` does not hold get 0.
+    def overlap(self, frame: DataFrame) -> DataFrame:
+        """Repeat each row for every ``SLICE`` in which it lies once the slices reach back to their anchors."""
+        ranges = self._count_reached(self.number(frame), self.anchors, "_last")
+        return ranges.withColumn(SLICE, F.explode(F.sequence(SLICE, "_last"))).drop("_last")
+
+    def _count_reached(self, frame: DataFrame, positions: Sequence[str], count: str) -> DataFrame:
+        """Add as ``count`` how many of the sorted ``positions`` are at or before the row.
 
         This is a binary search with one projection per step, which keeps it within generated code.
         """
-        position = self.position if among is None else F.when(among, self.position)
-        frame = frame.withColumns({"_position": position, SLICE: F.lit(0)})
-        for power in reversed(range(self.last.bit_length())):
-            further = F.col(SLICE) + (1 << power)
-            is_reached = F.col("_position") >= F.try_element_at(self.cuts, further)
-            frame = frame.withColumn(SLICE, F.when(is_reached, further).otherwise(F.col(SLICE)))
-        return frame.drop("_position")
+        searched = frame.withColumns(
+            {
+                "_row": F.when(self.among, F.struct(*self.order.names).cast(self.order)),
+                "_bounds": F.from_json(F.lit(f"[{','.join(positions)}]"), ArrayType(self.order), _EXACT_JSON),
+                count: F.lit(0),
+            }
+        )
+        for power in reversed(range(len(positions).bit_length())):
+            further = f"{count} + {1 << power}"
+            step = f"IF(_row >= try_element_at(_bounds, {further}), {further}, {count})"
+            searched = searched.withColumn(count, F.expr(step))
+        return searched.drop("_row", "_bounds")
 
 
 def find_hot_keys(frames: Sequence[DataFrame], keys: Sequence[str], task_rows: int = TASK_ROWS) -> HotKeys | None:
@@ -78,20 +108,39 @@ def find_hot_keys(frames: Sequence[DataFrame], keys: Sequence[str], task_rows: i
 
 
 def even_slices(
-    frames: Sequence[DataFrame], order: Sequence[str], among: Column, rows: int, task_rows: int = TASK_ROWS
+    frames: Sequence[DataFrame],
+    order: Sequence[str],
+    rows: int,
+    task_rows: int = TASK_ROWS,
+    *,
+    among: Column | None = None,
+    is_anchor: Column | None = None,
 ) -> Slices:
-    """Cut an order into ranges that share evenly the roughly ``rows`` rows for which ``among`` holds.
+    """Cut an order into ranges that evenly share the roughly ``rows`` rows for which ``among`` holds.
 
-    The cut points are constants in the plan, so every scan and every retried task sees the same slices.
+    The cuts come from a sample of ten rows per slice, and there are at most 20,000 slices.
     """
-    count = min(max(4 * shuffle_partitions(frames[0].sparkSession), math.ceil(rows / task_rows)), _MAX_SLICES)
+    tasks = shuffle_partitions(frames[0].sparkSession)
+    count = min(max(_SLICES_PER_TASK * tasks, math.ceil(rows / task_rows)), _MAX_SLICES)
     wanted = count * _SAMPLED_ROWS_OF_SLICE
-    sample = _sample(frames, frames[0].columns, min(1.0, wanted / rows)).where(among).select(*order)
-    drawn = sample.orderBy(*order).limit(2 * wanted).select([F.col(name).cast("string") for name in order]).collect()
-    cuts = [row.asDict() for row in drawn[:: max(1, len(drawn) // count)]]
-    as_text = constant(cuts, f"array<struct<{', '.join(f'`{name}`: string' for name in order)}>>")
-    row_type = sample.schema.simpleString()
-    return Slices(F.struct(*order).cast(row_type), F.sort_array(as_text.cast(f"array<{row_type}>")), len(cuts))
+    among = F.lit(True) if among is None else among
+    sample = _sample(frames, order, min(1.0, wanted / rows))
+    drawn = (
+        sample.where(among)
+        .orderBy(*order)
+        .limit(2 * wanted)
+        .select(F.to_json(F.struct(*order), _EXACT_JSON), F.lit(True) if is_anchor is None else is_anchor)
+        .collect()
+    )
+    step = max(1, len(drawn) // count)
+    cuts, anchors, last_anchor = [], [], _START
+    for place, (position, can_anchor) in enumerate(drawn):
+        if can_anchor:
+            last_anchor = position
+        if place % step == 0:
+            cuts.append(position)
+            anchors.append(last_anchor)
+    return Slices(sample.schema.toNullable(), among, cuts, anchors)
 
 
 def _sample(frames: Sequence[DataFrame], columns: Sequence[str], fraction: float) -> DataFrame:
