@@ -6,7 +6,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from staywise.functions.numbers import bin_label, flag
-from staywise.functions.text import WHITE_SPACE_PATTERN, ColumnOrName, first_mentioned, is_filled
+from staywise.functions.text import WHITE_SPACE_PATTERN, ColumnOrName, first_mentioned, is_filled, padded
 from staywise.schema import UNKNOWN
 
 # Days in each unit that an age may be given in.
@@ -16,7 +16,7 @@ AGE_GROUP_EDGES = (180, 730, 2555)
 AGE_GROUPS = ("baby", "young", "adult", "senior")
 
 _SPACE = WHITE_SPACE_PATTERN
-_AGE = rf"(?i)\A{_SPACE}*+([0-9]++){_SPACE}++(?:{'|'.join(DAYS_PER_UNIT)})s?{_SPACE}*+\z"
+_AGE = padded(rf"([0-9]++){_SPACE}++(?i)(?:{'|'.join(DAYS_PER_UNIT)})s?")
 # Text up to the first slash, ending in a character that is not white space.
 _LISTED = rf"[^/]*[^/{_SPACE}]"
 _FIRST_COLOR = rf"\A{_SPACE}*+({_LISTED})"
@@ -31,7 +31,7 @@ def has_name(name: ColumnOrName) -> Column:
 def age_days(age: ColumnOrName) -> Column:
     """Days in an age such as ``3 weeks``; null unless the text is one whole number and one unit."""
     unit_days = [F.when(F.rlike(age, F.lit(f"(?i){unit}")), days) for unit, days in DAYS_PER_UNIT.items()]
-    return F.regexp_extract(age, _AGE, 1).try_cast("double") * F.coalesce(*unit_days)
+    return _extract(age, _AGE).cast("double") * F.coalesce(*unit_days)
 
 
 def age_group(days: ColumnOrName) -> Column:
@@ -55,12 +55,12 @@ def neuter_status(sex_text: ColumnOrName, merge_spayed: bool = False) -> Column:
 
 def primary_color(color: ColumnOrName) -> Column:
     """The first of the colors in ``Black/White``, ``Unknown`` if there is none."""
-    return _extract_or_unknown(color, _FIRST_COLOR)
+    return F.coalesce(_extract(color, _FIRST_COLOR), F.lit(UNKNOWN))
 
 
 def primary_breed(breed: ColumnOrName) -> Column:
     """The first of the breeds in ``Beagle Mix/Pug`` without its final word ``Mix``; ``Unknown`` if none."""
-    return _extract_or_unknown(breed, _FIRST_BREED)
+    return F.coalesce(_extract(breed, _FIRST_BREED), F.lit(UNKNOWN))
 
 
 def is_mixed_breed(breed: ColumnOrName) -> Column:
@@ -68,5 +68,6 @@ def is_mixed_breed(breed: ColumnOrName) -> Column:
     return F.coalesce(flag(F.rlike(breed, F.lit("(?i)/|mix"))), F.lit(0))
 
 
-def _extract_or_unknown(text: ColumnOrName, pattern: str) -> Column:
-    return F.coalesce(F.nullif(F.regexp_extract(text, pattern, 1), F.lit("")), F.lit(UNKNOWN))
+def _extract(text: ColumnOrName, pattern: str) -> Column:
+    """The pattern's first group, or null if the text does not match."""
+    return F.nullif(F.regexp_extract(text, pattern, 1), F.lit(""))

@@ -21,8 +21,6 @@ WHITE_SPACE = (
 WHITE_SPACE_PATTERN = r"\p{IsWhite_Space}"
 HEADER_SEPARATOR_PATTERN = "[^a-z0-9]+"
 
-_UNPADDED = rf"(?s)\A(?!{WHITE_SPACE_PATTERN}).++(?<!{WHITE_SPACE_PATTERN})"
-
 
 def as_column(column: ColumnOrName) -> Column:
     """The column itself, or the column of that name."""
@@ -42,10 +40,16 @@ def is_filled(text: ColumnOrName) -> Column:
 def trim_to_null(text: ColumnOrName) -> Column:
     """The text without white space at its ends, or null if nothing is left.
 
-    Most values are not padded, and finding that out is much cheaper than trimming.
+    Most values begin and end with printable ASCII, and finding that out is much cheaper than trimming.
     """
-    unpadded = F.when(F.rlike(text, F.lit(_UNPADDED)), as_column(text))
-    return unpadded.when(is_filled(text), F.btrim(text, F.lit(WHITE_SPACE)))
+    value = as_column(text)
+    is_unpadded = value.between("!", "~") & F.substring(value, -1, 1).between("!", "~")
+    return F.when(is_unpadded, value).when(is_filled(value), F.btrim(value, F.lit(WHITE_SPACE)))
+
+
+def padded(pattern: str) -> str:
+    """A pattern for a whole text that is ``pattern`` with any white space around it."""
+    return rf"\A{WHITE_SPACE_PATTERN}*+{pattern}{WHITE_SPACE_PATTERN}*+\z"
 
 
 def category(text: ColumnOrName) -> Column:

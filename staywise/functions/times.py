@@ -6,7 +6,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from staywise.functions.numbers import bin_label, flag
-from staywise.functions.text import ColumnOrName, as_column, constant, trim_to_null
+from staywise.functions.text import ColumnOrName, as_column, constant, padded, trim_to_null
 from staywise.schema import UNKNOWN
 
 SECONDS_PER_DAY = 86_400
@@ -14,15 +14,16 @@ SECONDS_PER_DAY = 86_400
 # Upper edges, in days, and labels of the stay-length bins.
 STAY_BIN_EDGES = (1, 7, 30, 90, 180)
 STAY_BINS = ("<=1 day", "1-7 days", "7-30 days", "30-90 days", "90-180 days", ">180 days")
-# Stays above these numbers of days are flagged as long.
-LONG_STAY_DAYS = (30, 60, 90)
+# The flags of long stays, and the days above which each is set.
+LONG_STAY_FLAGS = {f"long_stay_{days}": days for days in (30, 60, 90)}
 # Seasons of three months each, the first starting in December.
 SEASONS = ("winter", "spring", "summer", "fall")
 
 # The years 1678 to 2261; anything outside is a placeholder rather than a time.
 _YEAR = r"(?:167[89]|16[89]\d|1[7-9]\d\d|2[01]\d\d|22[0-5]\d|226[01])"
-_ISO_TIME = rf"\A{_YEAR}-\d\d-\d\d(?:[ T]\d\d:[0-5]\d:[0-5]\d(?:\.\d{{1,6}})?)?\z"
-_TWELVE_HOUR_TIME = rf"\A\d\d/\d\d/{_YEAR} (?:0[1-9]|1[0-2]):[0-5]\d:[0-5]\d [AP]M\z"
+_MINUTES_AND_SECONDS = r":[0-5]\d:[0-5]\d"
+_ISO_TIME = padded(rf"{_YEAR}-\d\d-\d\d(?:[ T]\d\d{_MINUTES_AND_SECONDS}(?:\.\d{{1,6}})?)?")
+_TWELVE_HOUR_TIME = padded(rf"(\d\d)/(\d\d)/({_YEAR}) ((?:0[1-9]|1[0-2]){_MINUTES_AND_SECONDS}) [AP]M")
 
 
 def parse_time(text: ColumnOrName) -> Column:
@@ -31,16 +32,12 @@ def parse_time(text: ColumnOrName) -> Column:
     Readable, after trimming, are ``2023-05-17``, ``2023-05-17 14:05:00`` (also with ``T`` and up to
     six fraction digits) and ``05/17/2023 02:05:00 PM``.
     """
-    trimmed = trim_to_null(text)
-    twelve_hour = F.regexp_extract(trimmed, _TWELVE_HOUR_TIME, 0)
+    value = as_column(text)
+    iso = trim_to_null(value).try_cast("timestamp_ntz")
     # Rewritten as the same time of the morning in ISO form, where twelve o'clock is hour 00.
-    reordered = F.regexp_replace(twelve_hour, r"(..)/(..)/(....) (.+) .M", "$3-$1-$2 $4")
-    morning = F.regexp_replace(reordered, " 12:", " 00:")
-    half_day = F.make_dt_interval(hours=flag(F.endswith(twelve_hour, F.lit("PM"))) * 12)
-    return F.coalesce(
-        F.regexp_extract(trimmed, _ISO_TIME, 0).try_cast("timestamp_ntz"),
-        morning.try_cast("timestamp_ntz") + half_day,
-    )
+    morning = F.replace(F.regexp_replace(value, _TWELVE_HOUR_TIME, "$3-$1-$2 $4"), F.lit(" 12:"), F.lit(" 00:"))
+    twelve_hour = morning.try_cast("timestamp_ntz") + F.make_dt_interval(hours=flag(value.contains("PM")) * 12)
+    return F.when(value.rlike(_ISO_TIME), iso).when(value.rlike(_TWELVE_HOUR_TIME), twelve_hour)
 
 
 def elapsed_seconds(start: ColumnOrName, end: ColumnOrName) -> Column:
@@ -85,4 +82,4 @@ def stay_lengths(start: ColumnOrName, end: ColumnOrName) -> dict[str, Column]:
 def long_stay_flags(days: ColumnOrName) -> dict[str, Column]:
     """One flag per long-stay limit, by column name."""
     length = as_column(days)
-    return {f"long_stay_{limit}": flag(length > limit) for limit in LONG_STAY_DAYS}
+    return {name: flag(length > limit) for name, limit in LONG_STAY_FLAGS.items()}

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from staywise.jobs.inspection import report_outcomes
 from staywise.plans import experiments, profiles
 from staywise.plans.clustering import ProductionClusters, StayPatterns, long_stay_clusters
-from staywise.plans.features import cats_and_dogs, describe_stays, pool_rare_breeds
+from staywise.plans.features import DAYS, cats_and_dogs, describe_stays, pool_rare_breeds
 from staywise.plans.stays import enrich_outcomes, stay_coverage
 from staywise.session import side_by_side
 from staywise.sources.outputs import Outputs, Section
@@ -50,12 +50,12 @@ def long_stay_clustering_job(spark: SparkSession, data_dir: str, output_dir: str
         lambda: _report_validation(outputs, clusters.patterns, compared),
         lambda: _report_thresholds(outputs, clusters.patterns),
     )
-    return stays.select("outcome_row", "species", profiles.DAYS, "n_components", "k", "cluster_id")
+    return stays.select("outcome_row", "species", DAYS, "n_components", "k", "cluster_id")
 
 
 def final_profile_job(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write who is in each production cluster, how long they stay and how their stays end, with chart tables."""
-    clusters = ProductionClusters(_patterns(spark, data_dir))
+    clusters = ProductionClusters(_patterns(spark, data_dir, "outcome_type", "duration_category"))
     return _report_final_profile(Outputs(spark, output_dir), clusters, clusters.stays)
 
 
@@ -77,8 +77,8 @@ def threshold_comparison_job(spark: SparkSession, data_dir: str, output_dir: str
     return _report_thresholds(Outputs(spark, output_dir), _patterns(spark, data_dir))
 
 
-def _patterns(spark: SparkSession, data_dir: str) -> StayPatterns:
-    return StayPatterns.from_records(*read_history(spark, data_dir))
+def _patterns(spark: SparkSession, data_dir: str, *profiled: str) -> StayPatterns:
+    return StayPatterns.from_records(*read_history(spark, data_dir), *profiled)
 
 
 def _report_clusters(outputs: Outputs, enriched: DataFrame, clusters: ProductionClusters, stays: DataFrame) -> None:

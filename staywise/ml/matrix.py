@@ -93,9 +93,9 @@ class MatrixEncoderModel(Model):
         )
 
     def save(self, path: str) -> None:
-        """Store the fitted state under ``path``."""
+        """Store the fitted state in the new folder ``path``."""
         encoder, counts = self.target.encoder, self.target.counts.table
-        counts.write.parquet(f"{path}/target_counts", mode="overwrite")
+        counts.write.parquet(f"{path}/target_counts")
         state = {
             "target": [encoder.key, encoder.label, encoder.classes, encoder.prefix, encoder.smoothing],
             "scalings": self.scalings,

@@ -6,12 +6,15 @@ the same for one segment at a time, but takes no weights and does not centre wha
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Mapping
+from collections.abc import Mapping
 from dataclasses import dataclass
 
 import numpy as np
+import pyarrow.compute as pc
+from pyspark.sql import functions as F
 
-from staywise.ml.points import Points, Space
+from staywise.ml.points import MAX_SUMMED_CELLS, Points, Space
+from staywise.sources.scratch import TooLargeError
 
 # A component with no more than this share of the variance carries none.
 MIN_VARIANCE_RATIO = 1e-10
@@ -65,16 +68,8 @@ def rank_loadings(axis: np.ndarray, n: int) -> list[int]:
 
 def fit_components(points: Points, widths: Mapping[str, int]) -> dict[str, Components]:
     """The components of every segment whose points are not all equal."""
-    segments = list(widths)
-
-    def second_moments(segment: str, vectors: np.ndarray, weights: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
-        # With a leading 1 on each vector, the first row of the product holds the count and the sums.
-        padded = np.column_stack([np.ones(len(vectors)), vectors])
-        yield segments.index(segment), padded.T @ (padded * weights[:, None])
-
     fitted = {}
-    shapes = [(width + 1, width + 1) for width in widths.values()]
-    for segment, moments in zip(segments, points.add_up(second_moments, shapes)):
+    for segment, moments in _second_moments(points, widths).items():
         rows = moments[0, 0]
         mean = moments[0, 1:] / rows
         covariance = moments[1:, 1:] / rows - np.outer(mean, mean)
@@ -83,3 +78,26 @@ def fit_components(points: Points, widths: Mapping[str, int]) -> dict[str, Compo
             axes = np.array([axis * np.sign(axis[rank_loadings(axis, 1)]) for axis in columns.T[::-1]])
             fitted[segment] = Components(segment, mean, axes, np.maximum(variances[::-1], 0.0))
     return fitted
+
+
+def _second_moments(points: Points, widths: Mapping[str, int]) -> dict[str, np.ndarray]:
+    """Per segment, the weighted sum of every product of two entries; only entries other than 0 are multiplied.
+
+    Each vector gets a leading 1, so the first row of a matrix holds the count and the plain sums.
+    """
+    if sum((width + 1) ** 2 for width in widths.values()) > MAX_SUMMED_CELLS:
+        raise TooLargeError(f"vectors of {max(widths.values())} entries are too wide for principal components")
+    entries = "transform(concat(array(1D), features), (value, place) -> struct(place, value))"
+    cells = (
+        points.frame.selectExpr("segment", "weight", f"filter({entries}, entry -> entry.value != 0) AS entries")
+        .select("*", F.inline_outer("entries").alias("row", "row_value"))
+        .select("*", F.inline_outer("entries").alias("column", "column_value"))
+        .groupBy("segment", "row", "column")
+        .agg(F.expr("sum(weight * row_value * column_value) AS total"))
+        .toArrow()
+    )
+    moments = {segment: np.zeros((width + 1, width + 1)) for segment, width in widths.items()}
+    for segment, matrix in moments.items():
+        own = cells.filter(pc.field("segment") == segment)
+        matrix[own["row"].to_numpy(), own["column"].to_numpy()] = own["total"].to_numpy()
+    return moments

@@ -17,6 +17,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from staywise.functions.text import constant
 from staywise.ml.arrays import from_matrix, to_matrix
 from staywise.sources.scratch import TooLargeError
 
@@ -44,6 +45,12 @@ class Space:
         """The coordinates of full vectors in this space."""
         return vectors if self.axes is None else (vectors - self.origin) @ self.axes.T
 
+    def coordinate(self, axis: int) -> Column:
+        """The coordinate of a row's ``features`` along one of the axes."""
+        loadings = constant(self.axes[axis].tolist(), "array<double>")
+        terms = F.zip_with("features", loadings, lambda entry, loading: entry * loading)
+        return F.aggregate(terms, F.lit(0.0), lambda total, term: total + term) - float(self.origin @ self.axes[axis])
+
 
 @dataclass(frozen=True)
 class Points:

@@ -1,0 +1,12 @@
+"""The Spark jobs behind :mod:`staywise.ml.forest`.
+
+The work on a tree is split at the point where a node's rows fit one task:
+
+* ``binning`` shrinks every row to a few small codes before anything is shuffled.
+* ``growth`` grows the *trunk*, the nodes that are too large for a task, one level per pass: tasks count
+  rows per node and code, Spark sums the counts, and each node's best split is chosen from the sums.
+* ``routing`` then shuffles every row to its trunk leaf, where one task grows the whole *subtree*.
+* ``voting`` routes new rows the same way, co-groups them with the subtrees and sums the trees' votes.
+
+``nodes`` is the arithmetic that these tasks share, and ``table`` the form in which trees are stored.
+"""

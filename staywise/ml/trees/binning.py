@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from staywise.ml.arrays import from_matrix, to_matrix
 from staywise.ml.matrix import MatrixEncoderModel
-from staywise.ml.tree_math import NO_LEVEL, CodeLayout
+from staywise.ml.trees.nodes import NO_LEVEL, CodeLayout
 from staywise.sources.scratch import TooLargeError, materialize_measured
 
 
@@ -45,7 +45,8 @@ class Binning:
         if len(column) >= np.iinfo(np.int16).max:
             raise TooLargeError(f"{len(column)} bins and levels do not fit 16-bit codes")
         first = np.searchsorted(column, column) + 1
-        return CodeLayout(*(np.insert(values, NO_LEVEL, 0) for values in (field, column, first)))
+        per_code = [np.insert(values, NO_LEVEL, 0) for values in (field, column, first)]
+        return CodeLayout(*per_code, number_codes=np.unique(first)[: len(bins)])
 
     def apply(self, matrix: DataFrame, keep: Sequence[str]) -> BinnedRows:
         """Store ``keep`` and ``codes``: two bytes per number and category instead of eight per column."""

@@ -1,0 +1,150 @@
+"""Grow trees: trunks from counts that Spark adds up, then subtrees inside tasks."""
+
+from __future__ import annotations
+
+from collections.abc import Iterator, Mapping, Sequence
+from itertools import batched
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame, Row
+from pyspark.sql import functions as F
+
+from staywise.ml.arrays import from_matrix, in_blocks, to_matrix
+from staywise.ml.trees.nodes import LEAF, Cells, Sample, SplitRule, Tree, bootstrap_draws, rows_within
+from staywise.ml.trees.routing import Trunks, codes_by_field, unpack
+from staywise.ml.trees.table import TREE_SCHEMA, TRUNK, tree_rows
+
+# The value of ``code`` under which a node's total counts travel with its counts per code.
+_TOTAL = -1
+_NODE = ("tree", "node", "depth", "seed")
+_CELL_SCHEMA = "tree bigint, node bigint, depth bigint, seed bigint, code bigint, counts array<double>"
+_DECISION_SCHEMA = "tree bigint, node bigint, is_open boolean, split bigint, counts array<double>"
+# A task grows small subtrees together, about this many rows at a time.
+_ROWS_GROWN_TOGETHER = 50_000
+
+
+def grow_trees(rows: DataFrame, class_rows: Sequence[int], rule: SplitRule, trees: range, task_rows: int) -> DataFrame:
+    """The table of some trees, grown on a stored table of ``row_seed``, ``class_no`` and ``codes``."""
+    spark, fits_a_task = rows.sparkSession, sum(class_rows) <= task_rows
+    if fits_a_task:
+        trunks = dict.fromkeys(trees, Tree(np.array([LEAF]), np.array([[*class_rows, sum(class_rows)]])))
+    else:
+        trunks = _grow_trunks(rows, rule, trees, task_rows)
+    subtrees = _grow_subtrees(rows, rule, Trunks.broadcast(spark, trunks, share_rows=fits_a_task), task_rows)
+    return subtrees.union(spark.createDataFrame(tree_rows(rule, TRUNK, trunks), TREE_SCHEMA).coalesce(1))
+
+
+def _grow_trunks(rows: DataFrame, rule: SplitRule, trees: range, task_rows: int) -> dict[int, Tree]:
+    """Split nodes level by level until each is small enough for one task or cannot be split."""
+    trunks = dict.fromkeys(trees, Tree(np.array([LEAF]), np.zeros((0, rule.classes + 1))))
+    while pending := [(tree, node) for tree, trunk in trunks.items() for node in _newest_level(trunk)]:
+        decided = {}
+        for is_retry in (False, True):
+            if pending:
+                found = _split_large_nodes(rows, rule, trunks, pending, is_retry, task_rows).collect()
+                decided.update({(row.tree, row.node): row for row in found})
+                pending = [(row.tree, row.node) for row in found if row.is_open and row.split == LEAF]
+        for tree, trunk in trunks.items():
+            trunks[tree] = _extended(trunk, [decided.get((tree, node)) for node in _newest_level(trunk)])
+    return trunks
+
+
+def _newest_level(trunk: Tree) -> range:
+    """The nodes of a growing trunk that have no counts yet."""
+    return range(len(trunk.counts), len(trunk.splits))
+
+
+def _extended(trunk: Tree, decisions: Sequence[Row | None]) -> Tree:
+    """The trunk with its newest level decided and that level's children added; ``None`` is a node without rows."""
+    splits = [decision.split if decision else LEAF for decision in decisions]
+    counts = [decision.counts if decision else np.zeros(trunk.counts.shape[1]) for decision in decisions]
+    children = [LEAF] * (2 * sum(split != LEAF for split in splits))
+    return Tree(np.array([*trunk.splits[: len(trunk.counts)], *splits, *children]), np.vstack([trunk.counts, *counts]))
+
+
+def _split_large_nodes(
+    rows: DataFrame,
+    rule: SplitRule,
+    trunks: Mapping[int, Tree],
+    pending: Sequence[tuple[int, int]],
+    is_retry: bool,
+    task_rows: int,
+) -> DataFrame:
+    """One pass over the rows that gives each pending (tree, node) its counts and, if it is large, its split."""
+    spark = rows.sparkSession
+    shared, wanted = Trunks.broadcast(spark, trunks), spark.sparkContext.broadcast(np.array(pending).T)
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        trees, nodes = wanted.value
+        for block in in_blocks(batches):
+            codes = codes_by_field(block)
+            for tree in np.unique(trees).tolist():
+                sample, trunk = _bootstrap(codes, block, rule, tree), Tree(*shared.arrays.value[tree])
+                yield from _count_nodes(sample, rule, tree, trunk, nodes[trees == tree], is_retry)
+
+    def split(key: tuple, cells: pa.Table) -> pa.Table:
+        tree, node, depth, seed = (part.as_py() for part in key)
+        cells = cells.sort_by("code")
+        codes, (totals, counts) = cells["code"].to_numpy()[1:], np.hsplit(to_matrix(cells["counts"]).T, [1])
+        is_open, chosen = bool(totals[-1, 0] > task_rows and rule.may_split(totals, depth)[0]), [LEAF]
+        if is_open:
+            chosen = rule.choose(Cells(np.zeros_like(codes), codes, counts), totals, np.array([seed]).astype(np.uint64))
+        decision = {"is_open": [is_open], "split": chosen, "counts": from_matrix(totals.T)}
+        return pa.table({"tree": [tree], "node": [node], **decision})
+
+    return (
+        rows.mapInArrow(count, _CELL_SCHEMA)
+        .groupBy(*_NODE, "code")
+        .agg(F.array(*[F.sum(F.get("counts", place)) for place in range(rule.classes + 1)]).alias("counts"))
+        .groupBy(*_NODE)
+        .applyInArrow(split, _DECISION_SCHEMA)
+    )
+
+
+def _count_nodes(
+    sample: Sample, rule: SplitRule, tree: int, trunk: Tree, pending: np.ndarray, is_retry: bool
+) -> Iterator[pa.RecordBatch]:
+    """What one block of rows adds to the totals, and to the counts per code, of a trunk's pending nodes."""
+    depths, seeds = trunk.places(rule.tree_seed(tree))
+    pending, reached = np.sort(pending), trunk.descend(rule.layout, sample.codes)
+    rows, places = rows_within(np.isin(np.arange(len(seeds)), pending), np.arange(len(reached)), reached)
+    counts = sample.tally(rows, places, len(pending), rule.classes)
+    filled = np.flatnonzero(counts[-1])
+    totals = Cells(filled, np.full(len(filled), _TOTAL), counts[:, filled])
+    for cells in (totals, rule.count_cells(sample, rows, places, seeds[pending], is_retry)):
+        nodes = pending[cells.nodes]
+        named = [np.full(len(nodes), tree), nodes, depths[nodes], seeds[nodes].astype(np.int64)]
+        yield pa.record_batch([*named, cells.codes, from_matrix(cells.counts.T)], [*_NODE, "code", "counts"])
+
+
+def _grow_subtrees(rows: DataFrame, rule: SplitRule, trunks: Trunks, task_rows: int) -> DataFrame:
+    """Shuffle the rows to their trunk leaves, each of at most ``task_rows`` rows, and finish the trees there."""
+
+    def is_needed(block: pa.Table, bundle: Mapping[int, Tree], roots: np.ndarray) -> np.ndarray:
+        """A tree by itself needs only the rows that it drew, and none at a large leaf that could not be split."""
+        if len(bundle) > 1:
+            return np.ones(len(roots), bool)
+        [(tree, trunk)] = bundle.items()
+        is_drawn = bootstrap_draws(block["row_seed"].to_numpy(), rule.tree_seed(tree)) > 0
+        return is_drawn & (trunk.counts[roots, -1] <= task_rows)
+
+    def grow(key: tuple, parcels: pa.Table) -> pa.Table:
+        _, number, root = (part.as_py() for part in key)
+        codes, block = unpack(parcels, "row_seed", "class_no")
+        bundle, grown = trunks.bundle(number), []
+        for trees in batched(bundle, max(1, _ROWS_GROWN_TOGETHER // block.num_rows)):
+            depths, seeds = zip(*(bundle[tree].places(rule.tree_seed(tree)) for tree in trees))
+            samples = [_bootstrap(codes, block, rule, tree) for tree in trees]
+            subtrees = rule.grow(samples, depths[0][root], np.array(seeds)[:, root])
+            grown.append(tree_rows(rule, root, dict(zip(trees, subtrees))))
+        return pa.concat_tables(grown)
+
+    return trunks.gather(trunks.route(rows, rule.layout, is_needed)).applyInArrow(grow, TREE_SCHEMA)
+
+
+def _bootstrap(codes: np.ndarray, block: pa.Table, rule: SplitRule, tree: int) -> Sample:
+    draws = bootstrap_draws(block["row_seed"].to_numpy(), rule.tree_seed(tree))
+    drawn = np.flatnonzero(draws)
+    labels = block["class_no"].to_numpy().astype(np.int16)
+    return Sample(codes.take(drawn, axis=1), labels[drawn], draws[drawn].astype(float))

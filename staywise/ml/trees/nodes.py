@@ -1,0 +1,258 @@
+"""The arithmetic that the tasks of the random forest job share: count, choose a split, follow splits.
+
+A row is a short vector of *codes*, one per *field*: the quantile bin of a number, or the level of a
+category. A split is a single code: rows in that bin or a lower one, or with that level, go left. All
+counts are integers and all randomness is hashed from the row, tree and node, so a node gets the same
+split whether its rows are counted in one task or across the cluster.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+from dataclasses import dataclass
+from typing import NamedTuple
+
+import numpy as np
+
+LEAF = -1
+# The code of a category value that has no matrix column; it is never split on.
+NO_LEVEL = 0
+
+# Cumulative Poisson(1) probabilities as 64-bit thresholds: how often a bootstrap sample draws a row.
+_DRAW_THRESHOLDS = (np.cumsum(np.exp(-1) / np.cumprod([1, *range(1, 12)])) * 2.0**64).astype(np.uint64)
+
+
+class CodeLayout(NamedTuple):
+    """Per code: its field, its matrix column, and the lowest code of that column.
+
+    The numbers are the leading fields, and ``number_codes`` has the lowest code of each.
+    """
+
+    field: np.ndarray
+    column: np.ndarray
+    first: np.ndarray
+    number_codes: np.ndarray
+
+    def goes_right(self, codes: np.ndarray, rows: np.ndarray, splits: np.ndarray) -> np.ndarray:
+        """For each of ``rows``, whether its own entry of ``splits`` sends it to the right."""
+        found = codes.take((self.field * codes.shape[1]).take(splits) + rows)
+        return (found > splits) | (found < self.first.take(splits))
+
+
+class Sample(NamedTuple):
+    """The distinct rows of a bootstrap sample: their codes field by field, classes, and times drawn."""
+
+    codes: np.ndarray
+    labels: np.ndarray
+    draws: np.ndarray
+
+    def tally(self, rows: np.ndarray, groups: np.ndarray, size: int, classes: int) -> np.ndarray:
+        """A column of counts for each of ``size`` groups of rows: the draws per class, then the distinct rows."""
+        cells = self.labels.take(rows) * np.int64(size) + groups
+        counts = np.bincount(cells, self.draws.take(rows), (classes + 1) * size).reshape(classes + 1, size)
+        counts[-1] = np.bincount(groups, minlength=size)
+        return counts.astype(float, copy=False)
+
+
+class Cells(NamedTuple):
+    """Distinct pairs of node and code, in order, and the tally of each."""
+
+    nodes: np.ndarray
+    codes: np.ndarray
+    counts: np.ndarray
+
+
+class Tree(NamedTuple):
+    """Nodes level by level; the children of the i-th split node are nodes 2i+1 and 2i+2.
+
+    A row of ``counts`` has the node's bootstrap draws per class, then its number of distinct rows.
+    """
+
+    splits: np.ndarray
+    counts: np.ndarray
+
+    def descend(
+        self, layout: CodeLayout, codes: np.ndarray, steps: float = np.inf, nodes: np.ndarray | None = None
+    ) -> np.ndarray:
+        """The node that each row reaches from the root, or from ``nodes``, in at most ``steps`` steps."""
+        nodes = np.zeros(codes.shape[1], np.int64) if nodes is None else nodes.copy()
+        splits = self.splits.astype(np.int64)
+        is_split = splits != LEAF
+        left_child = 2 * is_split.cumsum() - 1
+        rows, here = np.arange(len(nodes)), nodes
+        while steps > 0 and len(moving := is_split.take(here).nonzero()[0]):
+            rows, here = rows.take(moving), here.take(moving)
+            nodes[rows] = here = left_child.take(here) + layout.goes_right(codes, rows, splits.take(here))
+            steps -= 1
+        return nodes
+
+    def places(self, root_seed: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The depth and the random seed of every node."""
+        levels, start = [root_seed], 0
+        while len(seeds := levels[-1]):
+            levels.append(child_seeds(seeds[self.splits[start : start + len(seeds)] != LEAF]))
+            start += len(seeds)
+        return np.repeat(np.arange(len(levels)), [len(level) for level in levels]), np.concatenate(levels)
+
+
+def scramble(values: np.ndarray) -> np.ndarray:
+    """The SplitMix64 mixing function (Steele, Lea and Flood, 2014)."""
+    mixed = values.astype(np.uint64) + np.uint64(0x9E3779B97F4A7C15)
+    mixed = (mixed ^ (mixed >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
+    mixed = (mixed ^ (mixed >> np.uint64(27))) * np.uint64(0x94D049BB133111EB)
+    return mixed ^ (mixed >> np.uint64(31))
+
+
+def child_seeds(seeds: np.ndarray) -> np.ndarray:
+    """The seeds of the left and right child of each node."""
+    return scramble(np.column_stack([seeds, ~seeds]).ravel())
+
+
+def bootstrap_draws(row_seeds: np.ndarray, tree_seed: np.ndarray) -> np.ndarray:
+    """How often a tree's bootstrap sample holds each row."""
+    return np.searchsorted(_DRAW_THRESHOLDS, scramble(row_seeds.astype(np.uint64) ^ tree_seed))
+
+
+@dataclass(frozen=True)
+class SplitRule:
+    """How nodes are split. Each row of ``orders`` ranks the codes by a random order of their columns."""
+
+    layout: CodeLayout
+    class_weights: np.ndarray
+    orders: np.ndarray
+    inputs_per_split: int
+    max_depth: float
+    min_split_rows: int
+    min_leaf_rows: int
+    seed: int
+
+    @property
+    def classes(self) -> int:
+        """The number of classes, present or not."""
+        return len(self.class_weights)
+
+    def tree_seed(self, tree: int) -> np.ndarray:
+        """The seed of a tree's bootstrap sample and of its root."""
+        return scramble(scramble(np.array([self.seed])) + np.uint64(tree))
+
+    def may_split(self, counts: np.ndarray, depth: int) -> np.ndarray:
+        """Which nodes are mixed, large and shallow enough to look for a split."""
+        enough = max(self.min_split_rows, 2 * self.min_leaf_rows)
+        return (np.count_nonzero(counts[:-1], axis=0) > 1) & (counts[-1] >= enough) & (depth < self.max_depth)
+
+    def purity(self, counts: np.ndarray) -> np.ndarray:
+        """Weight times one minus Gini impurity; a split's gain is what it adds to the sum of this."""
+        weights = counts[:-1] * self.class_weights[:, None]
+        return (weights * weights).sum(axis=0) / np.maximum(weights.sum(axis=0), 1e-300)
+
+    def count_cells(
+        self, sample: Sample, rows: np.ndarray, nodes: np.ndarray, seeds: np.ndarray, is_retry: bool
+    ) -> Cells:
+        """Count ``rows`` by code and by their ``nodes``, which are places in ``seeds``.
+
+        Only the first columns in a node's random order are counted; a retry counts all the others.
+        """
+        width, number_codes = len(self.layout.field), self.layout.number_codes
+        order_starts = self._order_starts(seeds)
+        row_order_starts, node_starts = order_starts.take(nodes), nodes * width
+
+        def is_tried(places_in_orders: np.ndarray) -> np.ndarray:
+            ranks = self.orders.take(places_in_orders)
+            return ranks >= self.inputs_per_split if is_retry else ranks < self.inputs_per_split
+
+        counted_rows, pairs = [], []
+        for field, codes in enumerate(sample.codes):
+            # A number is one column, so a node tries it for all its rows; each level is a column of its own.
+            if field < len(number_codes):
+                chosen = is_tried(order_starts + number_codes[field]).take(nodes).nonzero()[0]
+            else:
+                chosen = is_tried(row_order_starts + codes.take(rows)).nonzero()[0]
+            counted_rows.append(rows.take(chosen))
+            pairs.append(node_starts.take(chosen) + codes.take(counted_rows[-1]))
+        cells, cell_of_pair = _number_distinct(np.concatenate(pairs), len(seeds) * width)
+        counts = sample.tally(np.concatenate(counted_rows), cell_of_pair, len(cells), self.classes)
+        return Cells(*np.divmod(cells, width), counts)
+
+    def choose(self, cells: Cells, totals: np.ndarray, seeds: np.ndarray) -> np.ndarray:
+        """The split of each node, or ``LEAF``.
+
+        It is the best split on the first ``inputs_per_split`` columns in the node's random order. If none
+        of these can split the node, it is the best on the next column that can.
+        """
+        nodes, codes, counts = cells
+        splits, width = np.full(len(seeds), LEAF), len(self.layout.field)
+        if not len(nodes):
+            return splits
+        # What goes left of a code is a running sum, less its value before the code's column began.
+        running = np.zeros((len(counts), len(codes) + 1))
+        counts.cumsum(axis=1, out=running[:, 1:])
+        column_starts = np.flatnonzero(np.diff(nodes * width + self.layout.first[codes], prepend=-1))
+        before = np.repeat(column_starts, np.diff(column_starts, append=len(codes)))
+
+        left_rows = running[-1, 1:] - running[-1].take(before)
+        smaller_side = np.minimum(left_rows, totals[-1].take(nodes) - left_rows)
+        valid = np.flatnonzero((smaller_side >= self.min_leaf_rows) & (codes != NO_LEVEL))
+        nodes, codes = nodes[valid], codes[valid]
+        rank = self.orders.take(self._order_starts(seeds)[nodes] + codes).astype(float)
+
+        best = _lowest_per_node(np.maximum(rank, self.inputs_per_split - 1), nodes, len(seeds))
+        left = running.take(valid[best] + 1, axis=1) - running.take(before[valid[best]], axis=1)
+        purity = self.purity(left) + self.purity(totals.take(nodes[best], axis=1) - left)
+        best = best[_lowest_per_node(-purity, nodes[best], len(seeds))]
+        best = best[_lowest_per_node(rank[best] * width + codes[best], nodes[best], len(seeds))]
+        splits[nodes[best]] = codes[best]
+        return splits
+
+    def grow(self, samples: Sequence[Sample], depth: int, seeds: np.ndarray) -> list[Tree]:
+        """The whole subtrees below some nodes of one depth, given the rows and the seed of each."""
+        sample, subtrees = Sample(*map(np.hstack, zip(*samples))), np.arange(len(samples))
+        rows, nodes = np.arange(len(sample.labels)), np.repeat(subtrees, [len(part.labels) for part in samples])
+        levels = []
+        while len(seeds):
+            totals = sample.tally(rows, nodes, len(seeds), self.classes)
+            splits, is_pending = np.full(len(seeds), LEAF), self.may_split(totals, depth + len(levels))
+            for is_retry in (False, True):
+                if is_pending.any():
+                    cells = self.count_cells(sample, *rows_within(is_pending, rows, nodes), seeds[is_pending], is_retry)
+                    splits[is_pending] = self.choose(cells, totals.compress(is_pending, axis=1), seeds[is_pending])
+                    is_pending &= splits == LEAF
+            levels.append((subtrees, splits, totals.T))
+
+            is_split = splits != LEAF
+            rows, parents = rows_within(is_split, rows, nodes)
+            nodes = 2 * parents + self.layout.goes_right(sample.codes, rows, splits[is_split].take(parents))
+            seeds, subtrees = child_seeds(seeds[is_split]), subtrees[is_split].repeat(2)
+        subtrees, splits, counts = map(np.concatenate, zip(*levels))
+        return [Tree(splits[subtrees == number], counts[subtrees == number]) for number in range(len(samples))]
+
+    def gains(self, tree: Tree) -> np.ndarray:
+        """A tree's total weighted decrease in Gini impurity per matrix column."""
+        purity, is_split = self.purity(tree.counts.T), tree.splits != LEAF
+        gain = np.maximum(purity[1::2] + purity[2::2] - purity[is_split], 0.0)
+        return np.bincount(self.layout.column[tree.splits[is_split]], gain, self.layout.column.max() + 1).astype(float)
+
+    def _order_starts(self, seeds: np.ndarray) -> np.ndarray:
+        """Where each node's row of ``orders`` begins, counting through all rows."""
+        return (seeds % np.uint64(len(self.orders))).astype(np.int64) * self.orders.shape[1]
+
+
+def rows_within(is_chosen: np.ndarray, rows: np.ndarray, nodes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Those of ``rows`` whose node is chosen, and the place of that node among the chosen ones."""
+    kept = is_chosen.take(nodes).nonzero()[0]
+    return rows.take(kept), (is_chosen.cumsum() - 1).take(nodes.take(kept))
+
+
+def _number_distinct(values: np.ndarray, limit: int) -> tuple[np.ndarray, np.ndarray]:
+    """``np.unique`` with its inverse for values below ``limit``, without a sort."""
+    occurs, number = np.zeros(limit, bool), np.empty(limit, np.int32)
+    occurs[values] = True
+    distinct = occurs.nonzero()[0]
+    number[distinct] = np.arange(len(distinct))
+    return distinct, number.take(values)
+
+
+def _lowest_per_node(values: np.ndarray, nodes: np.ndarray, size: int) -> np.ndarray:
+    """The places of the values that are the lowest of their node."""
+    lowest = np.full(size, np.inf)
+    np.minimum.at(lowest, nodes, values)
+    return np.flatnonzero(values == lowest[nodes])

@@ -1,0 +1,108 @@
+"""Bring rows to the tasks that hold their part of each tree."""
+
+from __future__ import annotations
+
+from collections.abc import Callable, Iterator, Mapping
+from dataclasses import dataclass
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark import Broadcast
+from pyspark.sql import DataFrame, GroupedData, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, StructField, StructType
+
+from staywise.ml.arrays import in_blocks, to_matrix
+from staywise.ml.trees.nodes import CodeLayout, Tree
+from staywise.session import shuffle_partitions
+from staywise.sources.scratch import TooLargeError
+
+# Trunks with this many nodes in all, about 110 MB, may be broadcast.
+MAX_TRUNK_NODES = 2_000_000
+
+
+def waves(trees: int, rows: int, task_rows: int) -> list[range]:
+    """The trees that are worked on together, fewer at a time the larger their trunks will be."""
+    size = max(1, MAX_TRUNK_NODES // (8 * rows // task_rows + 256))
+    return [range(start, min(start + size, trees)) for start in range(0, trees, size)]
+
+
+@dataclass(frozen=True)
+class Trunks:
+    """The broadcast trunks of a wave, dealt into *bundles* of trees that share one copy of the rows.
+
+    Trees can share rows only if their trunks are bare roots; otherwise each is a bundle of its own.
+    """
+
+    arrays: Broadcast
+    bundles: int
+    leaves: int
+
+    @classmethod
+    def broadcast(cls, spark: SparkSession, trunks: Mapping[int, Tree], share_rows: bool = False) -> Trunks:
+        """Send trunks, given by tree number, to the executors once their size is checked."""
+        nodes = sum(len(trunk.splits) for trunk in trunks.values())
+        if nodes > MAX_TRUNK_NODES:
+            raise TooLargeError(f"trunks of {nodes} nodes are too large to broadcast; raise task_rows")
+        context = spark.sparkContext
+        bundles = min(len(trunks), context.defaultParallelism) if share_rows else len(trunks)
+        arrays = context.broadcast({tree: tuple(trunk) for tree, trunk in trunks.items()})
+        return cls(arrays, bundles, leaves=bundles + (nodes - len(trunks)) // 2)
+
+    def bundle(self, number: int) -> dict[int, Tree]:
+        """The trunks of one bundle by tree number."""
+        return {tree: Tree(*trunk) for tree, trunk in self.arrays.value.items() if tree % self.bundles == number}
+
+    def route(
+        self,
+        rows: DataFrame,
+        layout: CodeLayout,
+        is_needed: Callable[[pa.Table, Mapping[int, Tree], np.ndarray], np.ndarray] | None = None,
+    ) -> DataFrame:
+        """The rows once per ``bundle``, with the trunk leaf that they reach as ``root``.
+
+        Rows that leave a task for the same leaf travel as one *parcel*, a row of arrays; see :func:`unpack`.
+        ``is_needed(rows, trunks of the bundle, roots)`` says which of them a bundle needs at all.
+        """
+
+        def parcels(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for block in in_blocks(batches):
+                codes = codes_by_field(block)
+                for number in range(self.bundles):
+                    trunks = self.bundle(number)
+                    roots = next(iter(trunks.values())).descend(layout, codes)
+                    sent = np.flatnonzero(is_needed(block, trunks, roots)) if is_needed else np.arange(len(roots))
+                    sent = sent[np.argsort(roots[sent], kind="stable")]
+                    yield _pack(block.take(sent), len(codes), number, roots[sent])
+
+        packed = [StructField(field.name, ArrayType(field.dataType)) for field in rows.drop("codes").schema]
+        schema = StructType([*StructType.fromDDL("bundle int, root int, codes array<smallint>"), *packed])
+        return rows.mapInArrow(parcels, schema)
+
+    def gather(self, routed: DataFrame, *keys: str, groups_per_leaf: int = 1) -> GroupedData:
+        """Group by task, bundle, root and ``keys``. Bundles go to tasks in turn, since hashing a few would collide."""
+        tasks = max(self.bundles, min(self.leaves * groups_per_leaf, shuffle_partitions(routed.sparkSession)))
+        task = F.pmod(F.pmod(F.hash("root", *keys), F.lit(tasks)) + F.col("bundle"), F.lit(tasks))
+        return routed.withColumn("task", task).repartitionById(tasks, "task").groupBy("task", "bundle", "root", *keys)
+
+
+def codes_by_field(rows: pa.Table) -> np.ndarray:
+    """The ``codes`` of rows as a matrix with one line per field."""
+    return np.ascontiguousarray(to_matrix(rows["codes"]).T)
+
+
+def unpack(parcels: pa.Table, *columns: str) -> tuple[np.ndarray, pa.Table]:
+    """The rows in some parcels: their codes with one line per field, and their ``columns``."""
+    rows = pa.table({name: pc.list_flatten(parcels[name]) for name in columns})
+    codes = pc.list_flatten(parcels["codes"]).to_numpy().reshape(rows.num_rows, -1 if rows.num_rows else 0)
+    return np.ascontiguousarray(codes.T), rows
+
+
+def _pack(rows: pa.Table, fields: int, bundle: int, sorted_roots: np.ndarray) -> pa.RecordBatch:
+    roots, starts = np.unique(sorted_roots.astype(np.int32), return_index=True)
+    offsets = np.append(starts, rows.num_rows).astype(np.int32)
+    columns = {name: rows[name].combine_chunks() for name in rows.column_names}
+    codes = pa.ListArray.from_arrays(offsets * fields, columns.pop("codes").flatten())
+    others = {name: pa.ListArray.from_arrays(offsets, values) for name, values in columns.items()}
+    return pa.record_batch({"bundle": np.full_like(roots, bundle), "root": roots, "codes": codes, **others})

@@ -1,0 +1,44 @@
+"""Trees as rows of a table: one for each trunk, and one for the subtree below each trunk leaf."""
+
+from __future__ import annotations
+
+import io
+from collections.abc import Mapping
+
+import numpy as np
+import pyarrow as pa
+
+from staywise.ml.trees.nodes import SplitRule, Tree
+
+TREE_SCHEMA = "tree int, root int, splits binary, counts binary, gains array<double>"
+# ``root`` is the trunk leaf below which a subtree hangs, and this in the row of the trunk itself.
+TRUNK = -1
+
+
+def tree_rows(rule: SplitRule, root: int, trees: Mapping[int, Tree]) -> pa.Table:
+    """The rows for the parts that several trees, given by number, have at one ``root``."""
+    splits = [tree.splits.astype(np.int16) for tree in trees.values()]
+    counts = [tree.counts.astype(np.min_scalar_type(int(tree.counts.max()))) for tree in trees.values()]
+    return pa.table(
+        {
+            "tree": pa.array(list(trees), pa.int32()),
+            "root": pa.array([root] * len(trees), pa.int32()),
+            "splits": pa.array(map(_to_bytes, splits), pa.binary()),
+            "counts": pa.array(map(_to_bytes, counts), pa.binary()),
+            "gains": pa.array(map(rule.gains, trees.values()), pa.list_(pa.float64())),
+        }
+    )
+
+
+def read_trees(rows: pa.Table) -> dict[int, Tree]:
+    """The inverse of :func:`tree_rows`."""
+    return {
+        row["tree"]: Tree(np.load(io.BytesIO(row["splits"])), np.load(io.BytesIO(row["counts"])))
+        for row in rows.to_pylist()
+    }
+
+
+def _to_bytes(array: np.ndarray) -> bytes:
+    buffer = io.BytesIO()
+    np.save(buffer, array)
+    return buffer.getvalue()

@@ -1,0 +1,100 @@
+"""Score rows with a table of trees."""
+
+from __future__ import annotations
+
+import math
+from collections.abc import Iterator, Sequence
+from itertools import batched
+from typing import NamedTuple
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from staywise.ml.arrays import from_matrix
+from staywise.ml.trees.binning import BinnedRows
+from staywise.ml.trees.nodes import SplitRule, Tree
+from staywise.ml.trees.routing import Trunks, unpack
+from staywise.ml.trees.table import TRUNK, read_trees
+from staywise.operators.lookup import Lookup
+
+# Votes are summed as integers in this unit, so the sum does not depend on the order of tasks.
+_VOTE_UNIT = 1 << 44
+
+
+class Variant(NamedTuple):
+    """A part of a forest that is a forest itself: the first ``trees``, cut at ``max_depth`` if that is given."""
+
+    trees: int
+    max_depth: int | None
+
+
+def cast_votes(
+    rows: BinnedRows, trees: DataFrame, rule: SplitRule, variants: Sequence[Variant], task_rows: int, share_rows: bool
+) -> DataFrame:
+    """One row per scored row and bundle of ``trees``, with the bundle's ``votes`` per variant and class."""
+    keep = rows.table.drop("codes").schema
+    limits = [(size, math.inf if depth is None else depth) for size, depth in variants]
+    stored_trunks = read_trees(trees.where(F.col("root") == TRUNK).drop("gains").toArrow())
+    trunks = Trunks.broadcast(trees.sparkSession, stored_trunks, share_rows)
+
+    def vote(key: tuple, parcels: pa.Table, subtree_rows: pa.Table) -> pa.Table:
+        _, number, root, _ = (part.as_py() for part in key)
+        (codes, scored), subtrees = unpack(parcels, *keep.names), read_trees(subtree_rows)
+        votes = np.zeros((len(limits), scored.num_rows, rule.classes), np.int64)
+        depths = sorted({depth for _, depth in limits}) if scored.num_rows else []
+        for tree, trunk in trunks.bundle(number).items():
+            for depth, shares in zip(depths, _shares_at_depths(codes, rule, trunk, root, subtrees.get(tree), depths)):
+                for variant, limit in enumerate(limits):
+                    if tree < limit[0] and depth == limit[1]:
+                        votes[variant] += shares
+        return scored.append_column("votes", from_matrix(np.hstack(votes)))
+
+    parcels = trunks.route(rows.table, rule.layout)
+    subtrees = trees.where(F.col("root") != TRUNK).withColumn("bundle", F.col("tree") % trunks.bundles).drop("gains")
+    parts, part_rows = F.lit(1), math.ceil(task_rows / len(variants))
+    if rows.count > part_rows:
+        # Any share of the scored rows may reach one subtree: split them and give each part a copy of it.
+        needed = F.ceil(F.sum(F.size(keep.names[0])) / part_rows).cast("int")
+        crowds = Lookup.build(parcels.groupBy("bundle", "root").agg(needed.alias("parts")), ["bundle", "root"])
+        parcels, subtrees, parts = crowds.join(parcels), crowds.join(subtrees, "inner"), F.col("parts")
+    parcels = parcels.withColumn("part", F.pmod(F.hash(*keep.names), parts)).drop("parts")
+    subtrees = subtrees.withColumn("part", F.explode(F.sequence(F.lit(0), parts - 1))).drop("parts")
+    most_parts = math.ceil(rows.count / part_rows)
+    left, right = (trunks.gather(side, "part", groups_per_leaf=most_parts) for side in (parcels, subtrees))
+    return left.cogroup(right).applyInArrow(vote, StructType([*keep, *StructType.fromDDL("votes array<bigint>")]))
+
+
+def count_votes(votes: DataFrame, variants: int, classes: int) -> DataFrame:
+    """Add up :func:`cast_votes` to one row per scored row and ``variant``, with its ``probabilities``."""
+    keep = votes.drop("votes").columns
+    sums = batched((f"sum(votes[{place}])" for place in range(variants * classes)), classes)
+    shares = [f"transform(array({', '.join(totals)}), total -> total / ({' + '.join(totals)}))" for totals in sums]
+    return (
+        votes.groupBy(*keep)
+        .agg(F.expr(f"array({', '.join(shares)}) AS shares"))
+        .select(*keep, F.posexplode("shares").alias("variant", "probabilities"))
+    )
+
+
+def _shares_at_depths(
+    codes: np.ndarray, rule: SplitRule, trunk: Tree, root: int, subtree: Tree | None, depths: Sequence[float]
+) -> Iterator[np.ndarray]:
+    """The votes of one tree, cut at each of the rising ``depths``, for rows that all reach one trunk leaf."""
+    reached, nodes = trunk.places(np.zeros(1, np.uint64))[0][root], None
+    for depth in depths:
+        if subtree is None or depth < reached:
+            yield _class_shares(trunk, trunk.descend(rule.layout, codes[:, :1], depth), rule)
+        else:
+            nodes, reached = subtree.descend(rule.layout, codes, depth - reached, nodes), depth
+            yield _class_shares(subtree, nodes, rule)
+
+
+def _class_shares(tree: Tree, nodes: np.ndarray, rule: SplitRule) -> np.ndarray:
+    """The weighted class shares of ``nodes``, worked out per node or per row, whichever there are fewer of."""
+    is_per_node = len(tree.splits) < len(nodes)
+    weights = (tree.counts if is_per_node else tree.counts[nodes])[:, :-1] * rule.class_weights
+    votes = np.rint(weights / np.maximum(weights.sum(axis=1, keepdims=True), 1e-300) * _VOTE_UNIT).astype(np.int64)
+    return votes.take(nodes, axis=0) if is_per_node else votes

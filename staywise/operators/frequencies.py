@@ -5,7 +5,7 @@ from __future__ import annotations
 import math
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from staywise.functions.numbers import percent
@@ -43,11 +43,13 @@ def top_values(frame: DataFrame, by: Sequence[str], columns: Sequence[str]) -> D
 
     Nulls compete as ``Unknown``; ties go to the smallest value.
     """
-    counts = value_counts(frame.fillna(UNKNOWN, list(columns)), columns, by)
-    tops = summarise_counts(counts, [*by, "column_name"]).withColumn("top_pct", percent("top_count", "total_rows"))
-    wide = tops.groupBy(*by).pivot("column_name", list(columns))
-    names = {f"{name}_value": f"top_{name}" for name in columns} | {f"{name}_pct": f"top_{name}_pct" for name in columns}
-    return wide.agg(F.max("top_value").alias("value"), F.max("top_pct").alias("pct")).withColumnsRenamed(names)
+    commonest_first, figures = F.struct(F.negative("row_count"), "value"), []
+    for name in columns:
+        is_of_column = F.col("column_name") == name
+        rows = F.when(is_of_column, F.col("row_count"))
+        figures.append(F.min_by("value", F.when(is_of_column, commonest_first)).alias(f"top_{name}"))
+        figures.append(percent(F.max(rows), F.sum(rows)).alias(f"top_{name}_pct"))
+    return value_counts(frame.fillna(UNKNOWN, list(columns)), columns, by).groupBy(*by).agg(*figures)
 
 
 def crosstab(frame: DataFrame, by: Sequence[str], column: str, cells: Mapping[str, str]) -> DataFrame:
@@ -99,10 +101,14 @@ def pool_rare_values(frame: DataFrame, group: str, column: str, min_share: float
     total, and only those that pass are joined back.
     """
     filled, value = frame.fillna(UNKNOWN, [column]), F.col(column)
-    counts = filled.where(F.isnotnull(group)).groupBy(group, column).count()
-    totals = counts.groupBy(group).agg(F.sum("count").alias("total"))
-    commonest = top_per_group(counts, [group], [F.desc("count"), column], math.ceil(1 / min_share)).join(totals, group)
-    kept = commonest.where(F.col("count") / F.col("total") >= min_share).select(group, column, F.lit(True).alias("_kept"))
+    # The row without a value has the group's total, and so is always among its commonest.
+    counts = filled.where(F.isnotnull(group)).groupingSets([[group, column], [group]], group, column).count()
+    kept = (
+        top_per_group(counts, [group], [F.desc("count"), column], math.ceil(1 / min_share) + 1)
+        .withColumn("_kept", F.col("count") / F.max("count").over(Window.partitionBy(group)) >= min_share)
+        .where(F.col("_kept") & F.isnotnull(value))
+        .select(group, column, "_kept")
+    )
     pooled = F.when(F.col("_kept") | F.isnull(group) | (value == UNKNOWN), value).otherwise(OTHER)
     return Lookup.build(kept, [group, column]).join(filled).withColumn(column, pooled).select(*frame.columns)
 

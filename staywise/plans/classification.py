@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
+from functools import partial
 from itertools import product
 
 from pyspark.sql import DataFrame, Window
@@ -10,8 +11,10 @@ from pyspark.sql import functions as F
 
 from staywise.functions.numbers import arg_max_label, percent
 from staywise.ml import metrics
-from staywise.ml.classifiers import Classifier, ClassifierModel, DecisionTree, Logistic, Majority
+from staywise.ml.classifiers import Classifier, ClassifierModel, Majority
+from staywise.ml.decision_tree import DecisionTree
 from staywise.ml.forest import Forest, ForestModel
+from staywise.ml.logistic import Logistic
 from staywise.ml.matrix import MatrixEncoder
 from staywise.ml.target_encoding import TargetEncoder
 from staywise.ml.training import TrainingSet
@@ -139,8 +142,8 @@ class Holdout:
 
     def evaluate(self, classifiers: Mapping[str, Classifier]) -> HoldoutResult:
         """Fit several classifiers on the training side, side by side."""
-        spark = self.rows.sparkSession
-        models = in_parallel(spark, lambda settings: ClassifierModel.train(settings, self.training), classifiers.values())
+        train = partial(ClassifierModel.train, training=self.training)
+        models = in_parallel(self.rows.sparkSession, train, classifiers.values())
         return HoldoutResult(self, dict(zip(classifiers, models)))
 
     def with_sizes(self, frame: DataFrame) -> DataFrame:
@@ -208,8 +211,7 @@ def search_grid(
     best = first_per_group(tried, ["model"], [F.desc("cv_macro_f1"), "setting"]).select("model", "setting")
     chosen = dict(best.collect())
     winners = holdout.evaluate({"majority": Majority(), **{model: grid[model][chosen[model]] for model in grid}})
-    tested = best.join(winners.scores(), "model").select(
-        "model", "setting", F.lit(True).alias("is_best"), *[F.col(name).alias(f"test_{name}") for name in metrics.SCORES]
-    )
+    test_scores = [F.col(name).alias(f"test_{name}") for name in metrics.SCORES]
+    tested = best.join(winners.scores(), "model").select("model", "setting", F.lit(True).alias("is_best"), *test_scores)
     table = holdout.with_sizes(tried).select("model", "setting", "train_rows", "test_rows", "cv_macro_f1")
     return table.join(tested, ["model", "setting"], "left").fillna(False, ["is_best"]), winners

@@ -13,13 +13,13 @@ from pyspark.sql import functions as F
 from staywise.functions.numbers import value_for
 from staywise.ml.kmeans import Clustering, Fit, cluster_labels, fit_clusterings, nearest_cluster
 from staywise.ml.pca import Components, fit_components, rank_loadings
-from staywise.ml.points import Points, SegmentSize, Space, map_vectors
+from staywise.ml.points import Points, SegmentSize, Space
 from staywise.ml.segment_encoding import SegmentEncoder
 from staywise.ml.silhouette import Scoring, mean_silhouettes
 from staywise.operators.lookup import Lookup
 from staywise.operators.splits import uniform_sample
 from staywise.plans import features, profiles
-from staywise.plans.features import CLUSTER_CATEGORIES, CLUSTER_FLAG, CLUSTER_INPUTS
+from staywise.plans.features import CLUSTER_CATEGORIES, CLUSTER_FLAG, CLUSTER_INPUTS, DAYS
 from staywise.schema import OTHER, UNKNOWN
 from staywise.session import computed_once, side_by_side
 from staywise.sources.scratch import local_table, materialize
@@ -61,9 +61,12 @@ class StayPatterns:
         self._silhouettes: dict[Fit, Silhouettes] = {}
 
     @classmethod
-    def from_records(cls, outcomes: DataFrame, intakes: DataFrame) -> StayPatterns:
-        """The patterns of all cat and dog stays in the raw tables."""
-        return cls(features.cat_and_dog_stays(outcomes, intakes))
+    def from_records(cls, outcomes: DataFrame, intakes: DataFrame, *profiled: str) -> StayPatterns:
+        """The patterns of all cat and dog stays in the raw tables.
+
+        The stays keep their row number, inputs and length, and any further features that are to be ``profiled``.
+        """
+        return cls(features.cat_and_dog_stays(outcomes, intakes, {"outcome_row", *CLUSTER_INPUTS, DAYS, *profiled}))
 
     @computed_once
     def sample(self) -> Points:
@@ -116,10 +119,12 @@ class StayPatterns:
 
     def plane_coordinates(self, kept: Mapping[str, int] | None = None) -> dict[str, Column]:
         """``pc1`` and ``pc2`` of encoded rows; ``pc2`` is 0 for a species of which one component was ``kept``."""
-        planes = {species: components.space(2) for species, components in self.components.items()}
-        shown = {species: np.arange(2) < (kept or {}).get(species, 2) for species in planes}
-        both = map_vectors(lambda species, vectors: np.where(shown[species], planes[species].project(vectors), 0.0), 2)
-        return {"pc1": both[0], "pc2": both[1]}
+        coordinates = {"pc1": F.lit(0.0), "pc2": F.lit(0.0)}
+        for species, components in self.components.items():
+            is_of_species, plane = F.col("species") == species, components.space(2)
+            for axis, name in enumerate(list(coordinates)[: kept[species] if kept else 2]):
+                coordinates[name] = F.when(is_of_species, plane.coordinate(axis)).otherwise(coordinates[name])
+        return coordinates
 
     def explained_variance(self) -> DataFrame:
         """Variance, share and cumulative share of every component that carries any."""
@@ -282,7 +287,7 @@ def long_stay_clusters(outcome_profile: DataFrame) -> DataFrame:
 
 def _count_patterns(stays: DataFrame) -> DataFrame:
     return stays.groupBy(*_PATTERN).agg(
-        F.count("*").alias("weight"), F.min("outcome_row").alias("point_id"), F.sum(profiles.DAYS).alias("total_days")
+        F.count("*").alias("weight"), F.min("outcome_row").alias("point_id"), F.sum(DAYS).alias("total_days")
     )
 
 

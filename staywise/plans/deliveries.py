@@ -29,35 +29,32 @@ def is_intake_file() -> Column:
     return name.startswith(INTAKE_FILE_PREFIX) & name.endswith(INTAKE_FILE_SUFFIX)
 
 
-def newest_intakes(data_files: DataFrame) -> DataFrame:
-    """The identity of each folder's latest intake download, ties going to the smallest name; reads no text."""
-    downloads = data_files.where(is_intake_file()).select(*FILE_IDENTITY)
-    return first_per_group(downloads, ["folder"], [F.desc("modified_at"), "file_name"])
+def newest_per_folder(files: DataFrame) -> DataFrame:
+    """The row of each folder's latest file, ties going to the smallest name.
 
-
-def newest_intake_files(data_files: DataFrame, seen_before: DataFrame | None = None) -> DataFrame:
-    """The whole rows of the newest downloads, except where a file in ``seen_before`` is newer still."""
-    downloads = data_files.where(is_intake_file())
-    rivals = downloads.select(*FILE_IDENTITY)
-    if seen_before is not None:
-        rivals = rivals.union(seen_before.select(*FILE_IDENTITY))
-    return downloads.join(newest_intakes(rivals).select("file_id"), "file_id", "left_semi")
-
-
-def outcome_files(data_files: DataFrame) -> DataFrame:
-    """The whole rows of the outcome files."""
-    return data_files.where(is_outcome_file())
+    Older files are dropped before the shuffle wherever a task sees a newer one of their folder.
+    """
+    return first_per_group(files, ["folder"], [F.desc("modified_at"), "file_name"])
 
 
 @dataclass(frozen=True)
 class FileKind:
-    """One kind of delivered file: how a folder's file is chosen among ``data_files``, and its layout."""
+    """One kind of delivered file: which rows of ``data_files`` are of it, and their layout."""
 
     name: str
-    choose: Callable[[DataFrame], DataFrame]
+    is_of_kind: Callable[[], Column]
     columns: Mapping[str, str]
     required: tuple[str, ...]
     has_free_spelling: bool
+    has_versions: bool
+
+    def among(self, data_files: DataFrame) -> DataFrame:
+        """All files of this kind, of any age."""
+        return data_files.where(self.is_of_kind())
+
+    def choose(self, files: DataFrame) -> DataFrame:
+        """The one file of this kind that counts in each folder."""
+        return newest_per_folder(self.among(files)) if self.has_versions else self.among(files)
 
     def check_headers(self, files: DataFrame) -> DataFrame:
         """Add ``kind``, ``column_names``, ``missing_columns`` and ``is_valid``; only first records are parsed."""
@@ -78,7 +75,8 @@ class FileKind:
 
     def rejections(self, data_files: DataFrame) -> DataFrame:
         """One row per folder whose file of this kind is absent or lacks required columns."""
-        checked = self.check_headers(self.choose(data_files))
+        # Checking before choosing keeps the text of the files out of the shuffle.
+        checked = self.choose(self.check_headers(data_files))
         problem = F.when(F.isnull("file_name"), "missing_file").otherwise("missing_columns")
         return (
             data_files.select("folder")
@@ -91,17 +89,19 @@ class FileKind:
 
 OUTCOME_FILES = FileKind(
     name="outcomes",
-    choose=outcome_files,
+    is_of_kind=is_outcome_file,
     columns=schema.OUTCOME_HEADERS,
     required=schema.REQUIRED_OUTCOME_HEADERS,
     has_free_spelling=False,
+    has_versions=False,
 )
 INTAKE_FILES = FileKind(
     name="intakes",
-    choose=newest_intake_files,
+    is_of_kind=is_intake_file,
     columns={name: name for name in schema.INTAKE_COLUMNS},
     required=schema.REQUIRED_INTAKE_COLUMNS,
     has_free_spelling=True,
+    has_versions=True,
 )
 
 
@@ -110,13 +110,12 @@ def folder_inventory(data_files: DataFrame) -> DataFrame:
     return (
         data_files.groupBy("folder")
         .agg(F.count_if(is_intake_file()).alias("intake_files"), F.bool_or(is_outcome_file()).alias("has_outcomes"))
-        .join(newest_intakes(data_files), "folder", "left")
+        .join(INTAKE_FILES.choose(data_files), "folder", "left")
         .select("folder", "intake_files", "file_id", "file_name", "modified_at", "has_outcomes")
     )
 
 
 def header_report(data_files: DataFrame) -> DataFrame:
     """The header check of every outcome file and every intake download."""
-    outcomes = OUTCOME_FILES.check_headers(outcome_files(data_files))
-    intakes = INTAKE_FILES.check_headers(data_files.where(is_intake_file()))
+    outcomes, intakes = (kind.check_headers(kind.among(data_files)) for kind in (OUTCOME_FILES, INTAKE_FILES))
     return outcomes.unionByName(intakes).select("file_id", "kind", "column_names", "missing_columns", "is_valid")

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 
 from pyspark.ml import Transformer
 from pyspark.sql import DataFrame
@@ -11,9 +11,9 @@ from pyspark.sql import functions as F
 from staywise import schema
 from staywise.functions import animals
 from staywise.functions.text import category
-from staywise.functions.times import calendar_features, long_stay_flags, parse_time
+from staywise.functions.times import LONG_STAY_FLAGS, calendar_features, long_stay_flags, parse_time
 from staywise.operators.frequencies import pool_rare_values
-from staywise.plans.stays import enrich_outcomes
+from staywise.plans.stays import INTAKE_DETAILS, enrich_outcomes
 from staywise.sources.scratch import materialize
 
 RAW_INPUTS = ("animal_name", "intake_datetime", "animal_type", "sex_upon_intake", "age_upon_intake", "breed", "color")
@@ -37,7 +37,32 @@ CLUSTER_INPUTS = (CLUSTER_FLAG, *CLUSTER_CATEGORIES)
 # Breeds with less than this share of a species' stays are pooled.
 MIN_BREED_SHARE = 0.01
 
-_STAY_DETAILS = ("intake_type", "intake_condition", "sex_upon_intake", "age_upon_intake", "breed", "color")
+DAYS = "length_of_stay_days"
+STAY_FEATURES = (
+    "outcome_row",
+    "species",
+    "outcome_type",
+    *CLUSTER_INPUTS,
+    "intake_age_days",
+    "sex",
+    "primary_color",
+    "is_mixed_breed",
+    DAYS,
+    "duration_category",
+    *LONG_STAY_FLAGS,
+)
+# The intake column behind each stay feature that has one.
+_INTAKE_SOURCES = {
+    "primary_breed": "breed",
+    "is_mixed_breed": "breed",
+    "primary_color": "color",
+    "intake_type": "intake_type",
+    "intake_condition": "intake_condition",
+    "sex": "sex_upon_intake",
+    "neuter_status": "sex_upon_intake",
+    "intake_age_days": "age_upon_intake",
+    "intake_age_group": "age_upon_intake",
+}
 
 
 def engineer_features(raw: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
@@ -85,6 +110,12 @@ def labelled_animals(merged: DataFrame) -> DataFrame:
     return merged.where(F.col("outcome_type").isin(*schema.CLASSES)).withColumnRenamed("outcome_type", "label")
 
 
+def labelled_breeds(merged: DataFrame) -> DataFrame:
+    """``outcome_row``, ``label`` and ``primary_breed`` of every labelled animal."""
+    breed = animals.primary_breed("breed").alias("primary_breed")
+    return labelled_animals(merged).select("outcome_row", "label", breed)
+
+
 def training_examples(merged: DataFrame) -> DataFrame:
     """``outcome_row``, ``label`` and the fourteen features of every labelled animal."""
     return AnimalFeatures(["outcome_row", "label"]).transform(labelled_animals(merged))
@@ -119,30 +150,28 @@ def with_cluster_inputs(frame: DataFrame, intake_prefix: str = "") -> DataFrame:
 
 
 def describe_stays(enriched: DataFrame) -> DataFrame:
-    """The features of every matched row of the stay table, with breeds not yet pooled.
+    """The ``STAY_FEATURES`` of every matched row of the stay table, with breeds not yet pooled.
 
     Breed and color are those noted at intake, or on leaving where the intake has none.
     """
     looks = {name: F.coalesce(f"intake_{name}", name) for name in ("breed", "color")}
     matched = enriched.where(F.isnotnull("intake_row")).withColumns(looks)
-    return with_cluster_inputs(matched, "intake_").select(
-        "outcome_row",
-        "species",
-        "outcome_type",
-        *CLUSTER_INPUTS,
-        "intake_age_days",
-        animals.sex("intake_sex_upon_intake").alias("sex"),
-        animals.primary_color("color").alias("primary_color"),
-        animals.is_mixed_breed("breed").alias("is_mixed_breed"),
-        "length_of_stay_days",
-        F.col("length_of_stay_bin").alias("duration_category"),
-        *[is_long.alias(name) for name, is_long in long_stay_flags("length_of_stay_days").items()],
-    )
-
-
-def unpooled_stays(outcomes: DataFrame, intakes: DataFrame) -> DataFrame:
-    """:func:`describe_stays` straight from the raw tables, shuffling only the intake columns it needs."""
-    return describe_stays(enrich_outcomes(outcomes, intakes, _STAY_DETAILS))
+    profile_only = {
+        "sex": animals.sex("intake_sex_upon_intake"),
+        "primary_color": animals.primary_color("color"),
+        "is_mixed_breed": animals.is_mixed_breed("breed"),
+        "duration_category": F.col("length_of_stay_bin"),
+        **long_stay_flags(DAYS),
+    }
+    return with_cluster_inputs(matched, "intake_").withColumns(profile_only).select(*STAY_FEATURES)
+
+
+def unpooled_stays(outcomes: DataFrame, intakes: DataFrame, needed: Collection[str] = STAY_FEATURES) -> DataFrame:
+    """The ``needed`` columns of :func:`describe_stays`; only the raw columns behind them are read and shuffled."""
+    details = sorted({source for name, source in _INTAKE_SOURCES.items() if name in needed})
+    enriched = enrich_outcomes(outcomes, intakes, details)
+    described = describe_stays(schema.with_optional_columns(enriched, (f"intake_{name}" for name in INTAKE_DETAILS)))
+    return described.select(*[name for name in STAY_FEATURES if name in needed])
 
 
 def pool_rare_breeds(stays: DataFrame) -> DataFrame:
@@ -158,7 +187,6 @@ def cats_and_dogs(outcomes: DataFrame) -> DataFrame:
     return outcomes.where(F.col("animal_type").isin(*schema.CLUSTERED_SPECIES))
 
 
-def cat_and_dog_stays(outcomes: DataFrame, intakes: DataFrame, needed: Sequence[str] = ()) -> DataFrame:
-    """All cat and dog stays, rare breeds pooled; naming the ``needed`` features saves storing the others."""
-    stays = unpooled_stays(cats_and_dogs(outcomes), intakes)
-    return pool_rare_breeds(stays.select(*dict.fromkeys(["species", "primary_breed", *needed])) if needed else stays)
+def cat_and_dog_stays(outcomes: DataFrame, intakes: DataFrame, needed: Collection[str] = STAY_FEATURES) -> DataFrame:
+    """``species``, the pooled ``primary_breed`` and the ``needed`` features of all cat and dog stays."""
+    return pool_rare_breeds(unpooled_stays(cats_and_dogs(outcomes), intakes, {"species", "primary_breed", *needed}))

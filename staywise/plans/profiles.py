@@ -13,17 +13,16 @@ from pyspark.sql import functions as F
 
 from staywise.functions.numbers import percent
 from staywise.functions.text import value_with_percent
-from staywise.functions.times import STAY_BINS
+from staywise.functions.times import LONG_STAY_FLAGS, STAY_BINS
 from staywise.operators.frequencies import category_shares, top_values, value_counts
-from staywise.operators.reshape import melt
 from staywise.operators.quantiles import box_statistics, exact_quantiles
 from staywise.operators.ranking import rank_by_rank_sum
+from staywise.operators.reshape import melt
 from staywise.operators.separation import feature_separation, group_balance, is_balanced
-from staywise.plans.features import CLUSTER_CATEGORIES, CLUSTER_FLAG, CLUSTER_INPUTS
+from staywise.plans.features import CLUSTER_CATEGORIES, CLUSTER_FLAG, CLUSTER_INPUTS, DAYS
 from staywise.schema import CLASSES
 from staywise.sources.scratch import materialize
 
-DAYS = "length_of_stay_days"
 STAY_QUANTILES = {"median_days": 0.5, "p75_days": 0.75, "p90_days": 0.9}
 INTAKE_TRAITS = ("intake_type", "intake_condition", "neuter_status", "intake_age_group", "primary_breed")
 ALL_TRAITS = (*INTAKE_TRAITS, "sex", "primary_color", "duration_category")
@@ -31,26 +30,14 @@ ALL_TRAITS = (*INTAKE_TRAITS, "sex", "primary_color", "duration_category")
 BOX_OFFSET_DAYS = 0.1
 LONG_STAY_CANDIDATES = 2
 
-_FLAGS = ("has_name", "is_mixed_breed", "long_stay_30", "long_stay_60", "long_stay_90")
-_CLASS_PERCENTS = {label: f"{label.lower()}_pct" for label in CLASSES}
+_CLASS_PERCENTS = {f"{label.lower()}_pct": label for label in CLASSES}
+_LONG_STAY_PERCENTS = {f"{name}_pct": days for name, days in LONG_STAY_FLAGS.items()}
 
 
 def trait_profile(stays: DataFrame, group: str) -> DataFrame:
     """Size, eight commonest traits, stay quantiles and long-stay rates of each group."""
-    return _profile(stays, ["species"], group, ALL_TRAITS).select(
-        "species",
-        group,
-        "stays",
-        "ratio_pct",
-        *_top_columns(ALL_TRAITS),
-        "has_name_pct",
-        "is_mixed_breed_pct",
-        "mean_days",
-        *STAY_QUANTILES,
-        "long_stay_30_pct",
-        "long_stay_60_pct",
-        "long_stay_90_pct",
-    )
+    figures = ["has_name_pct", "is_mixed_breed_pct", "mean_days", *STAY_QUANTILES, *_LONG_STAY_PERCENTS]
+    return _profile(stays, ["species"], group, ALL_TRAITS, figures)
 
 
 def outcome_profile(stays: DataFrame, group: str) -> DataFrame:
@@ -58,39 +45,18 @@ def outcome_profile(stays: DataFrame, group: str) -> DataFrame:
 
     Stays with no or a foreign outcome stay in the denominator, so the class shares may not reach 100.
     """
-    return _profile(stays, ["species"], group, (*INTAKE_TRAITS, "outcome_type")).select(
-        "species",
-        group,
-        "stays",
-        "ratio_pct",
-        *_top_columns(INTAKE_TRAITS),
-        "has_name_pct",
-        "mean_days",
-        *STAY_QUANTILES,
-        "long_stay_30_pct",
-        "long_stay_60_pct",
-        *_top_columns(["outcome_type"]),
-        *_CLASS_PERCENTS.values(),
-    )
+    figures = ["has_name_pct", "mean_days", *STAY_QUANTILES, "long_stay_30_pct", "long_stay_60_pct", *_CLASS_PERCENTS]
+    profile = _profile(stays, ["species"], group, (*INTAKE_TRAITS, "outcome_type"), figures)
+    of_outcomes = [*_top_columns(["outcome_type"]), *_CLASS_PERCENTS]
+    return profile.select(*[name for name in profile.columns if name not in of_outcomes], *of_outcomes)
 
 
 def rival_profiles(stays: DataFrame, grouping: Sequence[str], group: str) -> DataFrame:
     """Short profiles of several groupings of the same stays, each with the spread of its mean stays."""
+    figures = ["has_name_pct", "mean_days", "median_days", "long_stay_30_pct", "long_stay_60_pct"]
     same_grouping = Window.partitionBy(*grouping)
     spread = F.max("mean_days").over(same_grouping) - F.min("mean_days").over(same_grouping)
-    return _profile(stays, grouping, group, INTAKE_TRAITS).select(
-        *grouping,
-        group,
-        "stays",
-        "ratio_pct",
-        *_top_columns(INTAKE_TRAITS),
-        "has_name_pct",
-        "mean_days",
-        "median_days",
-        "long_stay_30_pct",
-        "long_stay_60_pct",
-        spread.alias("mean_spread_days"),
-    )
+    return _profile(stays, grouping, group, INTAKE_TRAITS, figures).withColumn("mean_spread_days", spread)
 
 
 def readable_profile(profile: DataFrame) -> DataFrame:
@@ -126,7 +92,7 @@ def stay_boxes(stays: DataFrame, group: str) -> DataFrame:
 
 def long_stay_figures(stays: DataFrame, group: str) -> DataFrame:
     """Size, median stay and percent of stays over 30 days per group."""
-    return _profile(stays, ["species"], group, ()).select("species", group, "stays", "median_days", "long_stay_30_pct")
+    return _profile(stays, ["species"], group, (), ["median_days", "long_stay_30_pct"]).drop("ratio_pct")
 
 
 def rank_long_stay_risk(profiles: DataFrame, group: str) -> DataFrame:
@@ -153,26 +119,34 @@ def input_balance(stays: DataFrame) -> DataFrame:
     )
 
 
-def _profile(stays: DataFrame, scope: Sequence[str], group: str, traits: Sequence[str]) -> DataFrame:
-    """Every profile figure; the optimizer drops those that the caller does not select."""
+def _profile(
+    stays: DataFrame, scope: Sequence[str], group: str, traits: Sequence[str], figures: Sequence[str]
+) -> DataFrame:
+    """Per group: its stays, their percent of the scope, the commonest value of each trait, and ``figures``."""
     keys = [*scope, group]
-
-    def percent_of_group(rows: Column, name: str) -> Column:
-        return percent(rows, F.count("*")).alias(name)
-
-    outcome = F.col("outcome_type")
+    averages = [_average(name).alias(name) for name in figures if name not in STAY_QUANTILES]
     profile = (
         stays.groupBy(*keys)
-        .agg(
-            F.count("*").alias("stays"),
-            F.avg(DAYS).alias("mean_days"),
-            *[percent_of_group(F.sum(name), f"{name}_pct") for name in _FLAGS],
-            *[percent_of_group(F.count_if(outcome == label), name) for label, name in _CLASS_PERCENTS.items()],
-        )
-        .withColumn("ratio_pct", percent("stays", F.sum("stays").over(Window.partitionBy(*scope))))
+        .agg(F.count("*").alias("stays"), *averages)
         .join(exact_quantiles(stays, keys, DAYS, STAY_QUANTILES), keys)
     )
-    return profile.join(top_values(stays, keys, traits), keys) if traits else profile
+    if traits:
+        profile = profile.join(top_values(stays, keys, traits), keys)
+    ratio = percent("stays", F.sum("stays").over(Window.partitionBy(*scope)))
+    return profile.select(*keys, "stays", ratio.alias("ratio_pct"), *_top_columns(traits), *figures)
+
+
+def _average(figure: str) -> Column:
+    """The aggregate behind a figure of a profile: the mean stay, or the percent of stays of some kind."""
+    if figure == "mean_days":
+        return F.avg(DAYS)
+    if figure in _CLASS_PERCENTS:
+        is_counted = F.col("outcome_type") == _CLASS_PERCENTS[figure]
+    elif figure in _LONG_STAY_PERCENTS:
+        is_counted = F.col(DAYS) > _LONG_STAY_PERCENTS[figure]
+    else:
+        is_counted = F.col(figure.removesuffix("_pct")) == 1
+    return percent(F.count_if(is_counted), F.count("*"))
 
 
 def _top_columns(traits: Sequence[str]) -> list[str]:

@@ -75,10 +75,17 @@ class StayTable:
             self.apply(last + 1, outcomes, intakes, note=read_until or before)
 
     def current(self) -> DataFrame:
-        """Every outcome with its best match, and in ``change_kind`` what the latest refresh did to it."""
-        was_refreshed = F.col(BATCH) == max(self.stays.last_batch(), 1)
-        change = F.when(was_refreshed, F.col("change_kind")).otherwise("unchanged")
-        return self.stays.latest(self.stays.versions()).withColumn("change_kind", change).drop(BATCH)
+        """Every outcome with its best match, and in ``change_kind`` what the latest refresh did to it.
+
+        Only rematched outcomes have several versions, so they are looked up instead of sorting the table.
+        """
+        versions, last = self.stays.versions(), self.stays.last_batch()
+        if last > 0:
+            rematches = versions.where("change_kind = 'updated'").groupBy("outcome_row")
+            newest = Lookup.build(rematches.agg(F.max(BATCH).alias("_newest")), ["outcome_row"])
+            versions = newest.join(versions).where(F.col(BATCH) == F.coalesce("_newest", BATCH)).drop("_newest")
+        change = F.when(F.col(BATCH) == max(last, 1), F.col("change_kind")).otherwise("unchanged")
+        return versions.withColumn("change_kind", change).drop(BATCH)
 
     def _affected_history(self, batch: int, outcomes: DataFrame, intakes: DataFrame) -> tuple[DataFrame, DataFrame]:
         """The stored stays that a new intake may change, and the stored intakes of all animals in the batch."""

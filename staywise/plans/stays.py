@@ -82,8 +82,23 @@ def merge_animals(outcomes: DataFrame, intakes: DataFrame) -> DataFrame:
         left_id="outcome_row",
         right_id="intake_row",
     )
-    latest_first = [F.desc("_left_at"), F.desc("outcome_row")]
-    return first_per_group(matched.where(F.isnotnull("intake_row")), ["animal_id"], latest_first).select(*MERGED_COLUMNS)
+    return _last_per_animal(matched.where(F.isnotnull("intake_row"))).select(*MERGED_COLUMNS)
+
+
+def merged_outcomes(outcomes: DataFrame, intakes: DataFrame) -> DataFrame:
+    """The rows of :func:`merge_animals` without the intake's columns, for analyses of labels, breeds and colors.
+
+    An animal is kept if its first intake is no later than its last outcome, so both tables are reduced to
+    one row per animal before they are shuffled.
+    """
+    time = parse_time("datetime")
+    first_intakes = intakes.groupBy("animal_id").agg(F.min(time).alias("_first_came_at"))
+    return (
+        _last_per_animal(outcomes.where(is_filled("animal_id")).withColumn("_left_at", time))
+        .join(first_intakes, "animal_id")
+        .where("_first_came_at <= _left_at")
+        .select("animal_id", "outcome_row", *_MERGED_FROM_OUTCOME)
+    )
 
 
 def merge_coverage(outcomes: DataFrame, merged: DataFrame) -> DataFrame:
@@ -104,3 +119,7 @@ def stay_coverage(enriched: DataFrame) -> DataFrame:
         F.count_if(~is_matched).alias("unmatched_outcomes"),
         F.count_if(is_matched & F.col("animal_type").isin(*CLUSTERED_SPECIES)).alias("cat_dog_stays"),
     )
+
+
+def _last_per_animal(outcomes: DataFrame) -> DataFrame:
+    return first_per_group(outcomes, ["animal_id"], [F.desc("_left_at"), F.desc("outcome_row")])

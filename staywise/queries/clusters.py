@@ -69,7 +69,8 @@ def clustering_settings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cluster_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """The typical animal and the stay lengths of each production cluster."""
-    return profiles.trait_profile(_production(spark, data_dir).stays, "cluster_id")
+    clusters = _production(spark, data_dir, *profiles.ALL_TRAITS, "is_mixed_breed")
+    return profiles.trait_profile(clusters.stays, "cluster_id")
 
 
 def cluster_profile_text(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -79,7 +80,8 @@ def cluster_profile_text(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cluster_distributions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The shares of stay-length bins and of outcomes in each production cluster."""
-    return profiles.stay_distributions(_production(spark, data_dir).stays, "cluster_id")
+    clusters = _production(spark, data_dir, "duration_category", "outcome_type")
+    return profiles.stay_distributions(clusters.stays, "cluster_id")
 
 
 def cluster_stay_boxes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -99,7 +101,8 @@ def cluster_feature_separation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def long_stay_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The two production clusters of each species that are most associated with long stays."""
-    return long_stay_clusters(profiles.outcome_profile(_production(spark, data_dir).stays, "cluster_id"))
+    clusters = _production(spark, data_dir, "outcome_type")
+    return long_stay_clusters(profiles.outcome_profile(clusters.stays, "cluster_id"))
 
 
 def assign_arrival_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -108,9 +111,9 @@ def assign_arrival_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     return _production(spark, data_dir).place_arrivals(arrivals)
 
 
-def _patterns(spark: SparkSession, data_dir: str) -> StayPatterns:
-    return StayPatterns.from_records(*read_history(spark, data_dir))
+def _patterns(spark: SparkSession, data_dir: str, *profiled: str) -> StayPatterns:
+    return StayPatterns.from_records(*read_history(spark, data_dir), *profiled)
 
 
-def _production(spark: SparkSession, data_dir: str) -> ProductionClusters:
-    return ProductionClusters(_patterns(spark, data_dir))
+def _production(spark: SparkSession, data_dir: str, *profiled: str) -> ProductionClusters:
+    return ProductionClusters(_patterns(spark, data_dir, *profiled))

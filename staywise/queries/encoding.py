@@ -8,7 +8,7 @@ from staywise.functions.animals import primary_breed
 from staywise.operators import splits
 from staywise.plans import features
 from staywise.plans.classification import ROW_ID, breed_encoder, matrix_encoder, stored_examples
-from staywise.queries.records import latest_intake_per_animal
+from staywise.plans.stays import merge_animals, merged_outcomes
 from staywise.schema import CLASSES
 from staywise.sources.scratch import materialize
 from staywise.sources.tables import ARRIVALS, read_history
@@ -16,24 +16,24 @@ from staywise.sources.tables import ARRIVALS, read_history
 
 def engineered_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fourteen features of every merged animal, labelled or not."""
-    return features.AnimalFeatures([ROW_ID]).transform(latest_intake_per_animal(spark, data_dir))
+    return features.AnimalFeatures([ROW_ID]).transform(merge_animals(*read_history(spark, data_dir)))
 
 
 def breed_target_encoding(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each primary breed as five smoothed class probabilities."""
     encoder = breed_encoder()
-    return encoder.fit(_examples(spark, data_dir)).table().drop(*encoder.count_columns)
+    return encoder.fit(_breeds(spark, data_dir)).table().drop(*encoder.count_columns)
 
 
 def arrival_breed_encoding(spark: SparkSession, data_dir: str) -> DataFrame:
     """The breed encoding of each new arrival; a breed without history gets the class priors."""
     breeds = ARRIVALS.read(spark, data_dir).select("arrival_id", primary_breed("breed").alias("primary_breed"))
-    return breed_encoder().fit(_examples(spark, data_dir)).transform(features.once_per_arrival(breeds))
+    return breed_encoder().fit(_breeds(spark, data_dir)).transform(features.once_per_arrival(breeds))
 
 
 def out_of_fold_breed_encoding(spark: SparkSession, data_dir: str) -> DataFrame:
     """The breed encoding of each labelled animal, learned from the other four folds only."""
-    animals = materialize(_examples(spark, data_dir).select(ROW_ID, "label", "primary_breed"), "breeds")
+    animals = materialize(_breeds(spark, data_dir), "breeds")
     dealt = splits.stratified_folds(animals, ROW_ID, "label", CLASSES).drop("class_rows")
     return breed_encoder().out_of_fold(dealt, "fold")
 
@@ -72,11 +72,11 @@ def approx_stratified_holdout(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _labelled(spark: SparkSession, data_dir: str) -> DataFrame:
-    return features.labelled_animals(latest_intake_per_animal(spark, data_dir))
+    return features.labelled_animals(merged_outcomes(*read_history(spark, data_dir)))
 
 
-def _examples(spark: SparkSession, data_dir: str) -> DataFrame:
-    return features.training_examples(latest_intake_per_animal(spark, data_dir))
+def _breeds(spark: SparkSession, data_dir: str) -> DataFrame:
+    return features.labelled_breeds(merged_outcomes(*read_history(spark, data_dir)))
 
 
 def _stored_labels(spark: SparkSession, data_dir: str) -> DataFrame:

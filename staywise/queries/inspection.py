@@ -7,12 +7,12 @@ from pyspark.sql import DataFrame, SparkSession
 from staywise.operators import inspection
 from staywise.operators.reshape import stack
 from staywise.plans import classification, quality
-from staywise.plans.features import labelled_animals, training_examples
-from staywise.plans.stays import MERGED_COLUMNS
+from staywise.plans.features import labelled_animals, labelled_breeds
+from staywise.plans.stays import MERGED_COLUMNS, merged_outcomes
 from staywise.queries.records import latest_intake_per_animal
 from staywise.schema import INTAKE_COLUMNS, OUTCOME_COLUMNS
 from staywise.sources.scratch import materialize
-from staywise.sources.tables import INTAKES, OUTCOMES
+from staywise.sources.tables import INTAKES, OUTCOMES, read_history
 
 
 def table_layouts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -68,7 +68,8 @@ def intake_value_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cardinality_flow(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far the clean-up rules shrink the distinct breeds and colors, before and after the merge."""
-    datasets = {"outcomes": OUTCOMES.read(spark, data_dir), "merged": latest_intake_per_animal(spark, data_dir)}
+    outcomes, intakes = read_history(spark, data_dir)
+    datasets = {"outcomes": outcomes, "merged": merged_outcomes(outcomes, intakes)}
     return stack("dataset", {name: quality.cleanup_effect(frame) for name, frame in datasets.items()})
 
 
@@ -79,9 +80,9 @@ def subtype_leakage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def class_balance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows, share and balancing weight of the five outcome classes among the labelled animals."""
-    return classification.class_shares(labelled_animals(latest_intake_per_animal(spark, data_dir)))
+    return classification.class_shares(labelled_animals(merged_outcomes(*read_history(spark, data_dir))))
 
 
 def breed_outcome_crosstab(spark: SparkSession, data_dir: str) -> DataFrame:
     """The labelled animals counted by primary breed and outcome class."""
-    return classification.breed_encoder().count(training_examples(latest_intake_per_animal(spark, data_dir)))
+    return classification.breed_encoder().count(labelled_breeds(merged_outcomes(*read_history(spark, data_dir))))

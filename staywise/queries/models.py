@@ -6,19 +6,19 @@ from pyspark.sql import DataFrame, SparkSession
 
 from staywise.plans import classification
 from staywise.plans.classification import READABLE_TREE, TUNED_MODELS, Holdout, HoldoutResult, stored_examples
-from staywise.plans.features import labelled_animals, training_examples
-from staywise.queries.records import latest_intake_per_animal
+from staywise.plans.features import labelled_animals, labelled_breeds
+from staywise.plans.stays import merged_outcomes
 from staywise.sources.tables import read_history
 
 
 def majority_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
     """The hold-out scores of always predicting the commonest class: the floor that real models must beat."""
-    return classification.majority_scores(labelled_animals(latest_intake_per_animal(spark, data_dir)))
+    return classification.majority_scores(labelled_animals(merged_outcomes(*read_history(spark, data_dir))))
 
 
 def breed_baseline_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Confusion counts and per-class scores of predicting the outcome from the breed alone."""
-    return classification.breed_only_report(training_examples(latest_intake_per_animal(spark, data_dir)))
+    return classification.breed_only_report(labelled_breeds(merged_outcomes(*read_history(spark, data_dir))))
 
 
 def logistic_predictions(spark: SparkSession, data_dir: str) -> DataFrame:

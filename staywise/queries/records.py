@@ -71,5 +71,5 @@ def match_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many outcomes the per-animal merge and the per-stay match each keep and lose."""
     outcomes, intakes = read_history(spark, data_dir)
     per_stay = stays.stay_coverage(stays.enrich_outcomes(outcomes, intakes, details=())).select(F.struct("*"))
-    per_animal = stays.merge_coverage(outcomes, stays.merge_animals(outcomes, intakes))
+    per_animal = stays.merge_coverage(outcomes, stays.merged_outcomes(outcomes, intakes))
     return per_animal.withColumn("stays", per_stay.scalar()).select(*per_animal.columns, "stays.*")

@@ -9,6 +9,7 @@ from staywise.ml.imputation import robust_scale
 from staywise.operators.frequencies import rare_value_buckets
 from staywise.operators.quantiles import approximate_quantiles
 from staywise.plans import features, profiles
+from staywise.plans.features import CLUSTER_INPUTS, DAYS
 from staywise.sources.scratch import materialize
 from staywise.sources.tables import read_history
 
@@ -20,7 +21,7 @@ def stay_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rare_breed_buckets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which breeds each species keeps for clustering, and which it pools as ``Other``."""
-    stays = features.unpooled_stays(*read_history(spark, data_dir))
+    stays = features.unpooled_stays(*read_history(spark, data_dir), ["species", "primary_breed"])
     buckets = rare_value_buckets(stays, "species", "primary_breed", features.MIN_BREED_SHARE)
     return buckets.toDF("species", "breed_before", "stays", "species_share", "breed_after")
 
@@ -28,58 +29,61 @@ def rare_breed_buckets(spark: SparkSession, data_dir: str) -> DataFrame:
 def robust_scaled_stays(spark: SparkSession, data_dir: str) -> DataFrame:
     """Name flag and age of cat and dog stays, scaled within the species by median and interquartile range."""
     outputs = {"has_name": "has_name_scaled", "intake_age_days": "age_scaled"}
-    stays = materialize(_unpooled(spark, data_dir).select("outcome_row", "species", *outputs), "stays")
+    stays = materialize(_unpooled(spark, data_dir, "outcome_row", *outputs), "stays")
     return robust_scale(stays, "species", outputs).drop(*outputs)
 
 
 def segment_stay_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cats and dogs by how they came in: the typical animal, stay quantiles and long-stay rates."""
-    return profiles.trait_profile(_pooled(spark, data_dir).withColumn("segment", F.col("intake_type")), "segment")
+    stays = _pooled(spark, data_dir, *profiles.ALL_TRAITS, "has_name", "is_mixed_breed", DAYS)
+    return profiles.trait_profile(stays.withColumn("segment", F.col("intake_type")), "segment")
 
 
 def age_group_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cats and dogs by life stage: how long they stay and how their stays end, which singles out the seniors."""
-    return profiles.outcome_profile(_pooled(spark, data_dir), "intake_age_group")
+    stays = _pooled(spark, data_dir, *CLUSTER_INPUTS, "outcome_type", DAYS)
+    return profiles.outcome_profile(stays, "intake_age_group")
 
 
 def segment_distributions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The shares of stay-length bins and of outcomes in each age group of cats and dogs."""
-    return profiles.stay_distributions(_unpooled(spark, data_dir), "intake_age_group")
+    stays = _unpooled(spark, data_dir, "intake_age_group", "duration_category", "outcome_type")
+    return profiles.stay_distributions(stays, "intake_age_group")
 
 
 def breed_stay_boxes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Box-plot figures of the length of stay for each common cat and dog breed."""
-    return profiles.stay_boxes(_pooled(spark, data_dir, profiles.DAYS), "primary_breed")
+    return profiles.stay_boxes(_pooled(spark, data_dir, DAYS), "primary_breed")
 
 
 def long_stay_breeds(spark: SparkSession, data_dir: str) -> DataFrame:
     """The common breeds of each species ranked by long-stay risk; the first two are candidates for action."""
-    figures = profiles.long_stay_figures(_pooled(spark, data_dir), "primary_breed")
+    figures = profiles.long_stay_figures(_pooled(spark, data_dir, DAYS), "primary_breed")
     ranked = profiles.rank_long_stay_risk(figures, "primary_breed")
     return ranked.withColumn("is_candidate", F.col("rank_no") <= profiles.LONG_STAY_CANDIDATES)
 
 
 def stay_bin_feature_separation(spark: SparkSession, data_dir: str) -> DataFrame:
     """The six clustering inputs ranked by how much they differ between short and long stays."""
-    stays = _pooled(spark, data_dir, *features.CLUSTER_INPUTS, "duration_category")
+    stays = _pooled(spark, data_dir, *CLUSTER_INPUTS, "duration_category")
     return profiles.input_separation(stays, "duration_category")
 
 
 def grouping_balance(spark: SparkSession, data_dir: str) -> DataFrame:
     """How evenly each clustering input alone would split a species, and how far apart its mean stays lie."""
-    return profiles.input_balance(_pooled(spark, data_dir, *features.CLUSTER_INPUTS, profiles.DAYS))
+    return profiles.input_balance(_pooled(spark, data_dir, *CLUSTER_INPUTS, DAYS))
 
 
 def approx_stay_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sketched median and upper quantiles of the stay per species and intake condition, in a single pass."""
-    groups = ["species", "intake_condition"]
-    quantiles = approximate_quantiles(_unpooled(spark, data_dir), groups, profiles.DAYS, profiles.STAY_QUANTILES)
+    stays = _unpooled(spark, data_dir, "intake_condition", DAYS)
+    quantiles = approximate_quantiles(stays, ["species", "intake_condition"], DAYS, profiles.STAY_QUANTILES)
     return quantiles.withColumnRenamed("row_count", "stays")
 
 
-def _unpooled(spark: SparkSession, data_dir: str) -> DataFrame:
+def _unpooled(spark: SparkSession, data_dir: str, *needed: str) -> DataFrame:
     outcomes, intakes = read_history(spark, data_dir)
-    return features.unpooled_stays(features.cats_and_dogs(outcomes), intakes)
+    return features.unpooled_stays(features.cats_and_dogs(outcomes), intakes, ["species", *needed])
 
 
 def _pooled(spark: SparkSession, data_dir: str, *needed: str) -> DataFrame:

@@ -70,7 +70,8 @@ class ChangeLog:
         return self.latest(self.versions()).drop(BATCH)
 
     def _write(self, folder: str, rows: DataFrame, note: str) -> None:
-        rows.write.parquet(f"{self.path}/{folder}", mode="overwrite")
+        with files.replacing(self.spark, f"{self.path}/{folder}") as path:
+            rows.write.parquet(path)
         files.write_text(self.spark, f"{self.path}/{folder}/{_MARKER}", f"{note}\n")
 
     def _complete(self, kind: str) -> list[int]:

@@ -3,12 +3,21 @@
 from __future__ import annotations
 
 import re
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from datetime import UTC, datetime
 from typing import NamedTuple
 
 from pyspark.sql import SparkSession
 
+# The folder, beside an output, that keeps its earlier versions. Spark's readers skip names with an underscore.
+REPLACED = "_replaced"
+
 
 class FileInfo(NamedTuple):
+    """A file or folder, when it was last changed, and its bytes."""
+
     path: str
     modified_millis: int
     size: int
@@ -32,10 +41,37 @@ def glob(spark: SparkSession, pattern: str) -> list[FileInfo]:
     return [FileInfo(match.getPath().toString(), match.getModificationTime(), match.getLen()) for match in matches]
 
 
+@contextmanager
+def replacing(spark: SparkSession, path: str) -> Iterator[str]:
+    """Yield a free path to write to; once the block has succeeded, what it wrote is at ``path``.
+
+    Whatever was there stays in place until then, so a run that fails destroys nothing. It is then kept
+    under ``_replaced`` for the owner of the folder to expire.
+    """
+    if not exists(spark, path):
+        yield str(path)
+        return
+    parent, separator, name = str(path).rstrip("/").rpartition("/")
+    version = f"{name}-{datetime.now(UTC):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
+    staged = f"{parent}{separator}_writing-{version}"
+    yield staged
+    _move(spark, path, f"{parent}{separator}{REPLACED}/{version}")
+    _move(spark, staged, path)
+
+
+def make_temporary_folder(spark: SparkSession, path: str) -> None:
+    """Make a new folder that is removed when the application exits; fails if there already is one."""
+    file_system, location = _resolve(spark, path)
+    if file_system.exists(location):
+        raise FileExistsError(path)
+    file_system.mkdirs(location)
+    file_system.deleteOnExit(location)
+
+
 def write_text(spark: SparkSession, path: str, text: str) -> None:
-    """Write one small UTF-8 file, such as a report."""
+    """Write one small, new UTF-8 file, such as a report."""
     file_system, location = _resolve(spark, path)
-    stream = file_system.create(location, True)
+    stream = file_system.create(location, False)
     try:
         stream.write(bytearray(text.encode("utf-8")))
     finally:
@@ -52,6 +88,13 @@ def read_text(spark: SparkSession, path: str) -> str:
         stream.close()
 
 
+def _move(spark: SparkSession, source: str, target: str) -> None:
+    file_system, destination = _resolve(spark, target)
+    file_system.mkdirs(destination.getParent())
+    if not file_system.rename(_resolve(spark, source)[1], destination):
+        raise OSError(f"could not move {source} to {target}")
+
+
 def _resolve(spark: SparkSession, path: str):
     location = spark._jvm.org.apache.hadoop.fs.Path(str(path))
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
@@ -9,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from staywise.session import in_parallel
 from staywise.sources import files
-from staywise.sources.scratch import scratch_path
+from staywise.sources.scratch import shared_folder
 
 # A report shows this many rows of a table; the stored table always has them all.
 REPORT_ROWS = 150
@@ -39,12 +40,12 @@ class Section:
 
 
 class Outputs:
-    """An output folder. Writing a name again replaces that table or report and touches nothing else."""
+    """An output folder. Writing a name again replaces that table or report once the new one is complete."""
 
     def __init__(self, spark: SparkSession, folder: str | None = None) -> None:
         """Without a ``folder``, results go to a new one under the cluster's shared folder."""
         self.spark = spark
-        self.folder = str(folder).rstrip("/") if folder else scratch_path(spark, "output")
+        self.folder = str(folder or f"{shared_folder(spark)}/staywise-output-{uuid.uuid4().hex}").rstrip("/")
 
     def path(self, name: str) -> str:
         """Where the output of that name lies."""
@@ -52,13 +53,15 @@ class Outputs:
 
     def write(self, name: str, frame: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         """Write a Parquet table and return it as stored, so that later steps do not compute it again."""
-        frame.write.parquet(self.path(name), mode="overwrite", partitionBy=list(partition_by) or None)
+        with files.replacing(self.spark, self.path(name)) as path:
+            frame.write.parquet(path, partitionBy=list(partition_by) or None)
         stored = self.spark.read.schema(frame.schema).parquet(files.escape_glob(self.path(name)))
         return stored.select(*frame.columns)
 
     def write_csv(self, name: str, frame: DataFrame) -> DataFrame:
         """Write a table as CSV files with a header and return it as read back from them."""
-        frame.write.options(**CSV_OPTIONS).csv(self.path(name), mode="overwrite")
+        with files.replacing(self.spark, self.path(name)) as path:
+            frame.write.options(**CSV_OPTIONS).csv(path)
         return self.spark.read.options(**CSV_READ_OPTIONS).csv(files.escape_glob(self.path(name)), frame.schema)
 
     def publish(self, name: str, title: str, sections: Mapping[str, Section]) -> dict[str, DataFrame]:
@@ -71,7 +74,8 @@ class Outputs:
             return table, f"## {section.heading}\n\nTable `{name}/{key}`\n\n{shown}"
 
         tables, texts = zip(*in_parallel(self.spark, write_section, sections))
-        files.write_text(self.spark, self.path(f"{name}.md"), "\n\n".join([f"# {title}", *texts]) + "\n")
+        with files.replacing(self.spark, self.path(f"{name}.md")) as path:
+            files.write_text(self.spark, path, "\n\n".join([f"# {title}", *texts]) + "\n")
         return dict(zip(sections, tables))
 
 

@@ -5,12 +5,19 @@ from __future__ import annotations
 import tempfile
 import uuid
 from collections.abc import Iterable, Sequence
+from threading import Lock
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Observation, Row, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from staywise.sources import files
+
+# This process's own folder within each shared folder that it has used.
+_own_folders: dict[str, str] = {}
+_own_folders_lock = Lock()
+
 
 class TooLargeError(ValueError):
     """A result that must be small, such as a vocabulary, is not."""
@@ -32,8 +39,14 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def scratch_path(spark: SparkSession, name: str) -> str:
-    """A path that nothing has used yet, under this application's part of the shared folder."""
-    return f"{shared_folder(spark)}/staywise-{spark.sparkContext.applicationId}/{name}-{uuid.uuid4().hex}"
+    """An unused path in this application's own part of the shared folder, which goes when the application exits."""
+    with _own_folders_lock:
+        shared = shared_folder(spark)
+        if shared not in _own_folders:
+            own = f"{shared}/staywise-scratch-{uuid.uuid4().hex}"
+            files.make_temporary_folder(spark, own)
+            _own_folders[shared] = own
+        return f"{_own_folders[shared]}/{name}-{uuid.uuid4().hex}"
 
 
 def materialize(frame: DataFrame, name: str) -> DataFrame:
@@ -45,7 +58,7 @@ def materialize(frame: DataFrame, name: str) -> DataFrame:
     spark = frame.sparkSession
     path = scratch_path(spark, name)
     frame.write.parquet(path)
-    return spark.read.schema(frame.schema).parquet(path)
+    return spark.read.schema(frame.schema).parquet(files.escape_glob(path))
 
 
 def materialize_measured(frame: DataFrame, name: str, *measures: Column) -> tuple[DataFrame, list]:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from staywise.operators.lookup import Lookup
-from staywise.plans.deliveries import FILE_IDENTITY, INTAKE_FILES, newest_intake_files
+from staywise.plans.deliveries import FILE_IDENTITY, INTAKE_FILES
 from staywise.schema import INTAKE_COLUMNS
 from staywise.sources.changelog import BATCH, ChangeLog
 from staywise.sources.outputs import Outputs
@@ -29,9 +29,15 @@ class IntakeDownloads:
 
     def apply(self, batch: int, data_files: DataFrame) -> None:
         """Take in those of ``data_files`` that are newer than anything seen in their folder."""
-        newer = newest_intake_files(data_files, seen_before=self._files.versions(before=batch))
-        self._records.upsert(batch, INTAKE_FILES.records(newer))
-        self._files.upsert(batch, INTAKE_FILES.check_headers(newer).select(*FILE_IDENTITY, "missing_columns"))
+        seen = self._files.versions(before=batch).select(*FILE_IDENTITY, F.lit(False).alias("_is_new"))
+
+        def newer_than_seen(files: DataFrame) -> DataFrame:
+            rivals = files.withColumn("_is_new", F.lit(True)).unionByName(seen, allowMissingColumns=True)
+            return INTAKE_FILES.choose(rivals).where("_is_new")
+
+        self._records.upsert(batch, INTAKE_FILES.records(newer_than_seen(data_files)))
+        checked = newer_than_seen(INTAKE_FILES.check_headers(data_files))
+        self._files.upsert(batch, checked.select(*FILE_IDENTITY, "missing_columns"))
 
     def records(self) -> DataFrame:
         """The sound records of each folder's newest download."""

@@ -6,7 +6,9 @@ from datetime import datetime
 from random import Random
 
 NBSP, WIDE_SPACE, BYTE_ORDER_MARK = "\N{NO-BREAK SPACE}", "\N{IDEOGRAPHIC SPACE}", "\N{ZERO WIDTH NO-BREAK SPACE}"
-OUTCOME_HEADER = "AnimalID,Name,DateTime,OutcomeType,OutcomeSubtype,AnimalType,SexuponOutcome,AgeuponOutcome,Breed,Color"
+OUTCOME_HEADER = (
+    "AnimalID,Name,DateTime,OutcomeType,OutcomeSubtype,AnimalType,SexuponOutcome,AgeuponOutcome,Breed,Color"
+)
 INTAKE_HEADER = "animal_id,datetime,intake_type,intake_condition,sex_upon_intake,age_upon_intake,breed,color"
 
 _VALUES = {

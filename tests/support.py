@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import io
 import math
 from collections.abc import Iterable, Sequence
+from contextlib import redirect_stdout
 from pathlib import Path
 
 import pandas as pd
@@ -45,8 +47,10 @@ def assert_same_rows(actual: DataFrame | Iterable[Sequence], expected: DataFrame
         assert _same(row, wanted_row), f"{row} != {wanted_row}"
 
 
-def plan_of(frame: DataFrame) -> str:
-    return frame._jdf.queryExecution().executedPlan().toString()
+def plan_of(frame: DataFrame, mode: str = "simple") -> str:
+    with redirect_stdout(io.StringIO()) as printed:
+        frame.explain(mode)
+    return printed.getvalue()
 
 
 def _exact_part(row: tuple) -> list[str]:

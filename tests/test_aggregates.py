@@ -52,14 +52,17 @@ def test_whiskers_leave_out_outliers_and_never_enter_the_box(measurements):
 
 
 def test_rare_values_are_pooled_within_their_group(spark):
-    rows = [("a", "common")] * 196 + [("a", "one percent")] * 2 + [("a", "rare"), ("a", None), ("b", "rare"), (None, "odd")]
+    rows = [("a", "common")] * 196 + [("a", "one percent")] * 2
+    rows += [("a", "rare"), ("a", None), ("b", "rare"), (None, "odd")]
     rows += [("even", f"value{number}") for number in range(100)]
     pooled = frequencies.pool_rare_values(local_table(spark, rows, "g string, v string"), "g", "v", 0.01)
-    assert_same_rows(pooled, [{("a", "rare"): ("a", "Other"), ("a", None): ("a", "Unknown")}.get(row, row) for row in rows])
+    changed = {("a", "rare"): ("a", "Other"), ("a", None): ("a", "Unknown")}
+    assert_same_rows(pooled, [changed.get(row, row) for row in rows])
 
 
 def test_top_values_break_ties_by_code_point_and_count_nulls_as_unknown(spark):
-    frame = local_table(spark, [(1, "b", None), (1, "B", None), (1, "é", "x"), (1, "c", "y")], "g int, u string, v string")
+    rows = [(1, "b", None), (1, "B", None), (1, "é", "x"), (1, "c", "y")]
+    frame = local_table(spark, rows, "g int, u string, v string")
     assert rows_of(frequencies.top_values(frame, ["g"], ["u", "v"])) == [(1, "B", 25.0, "Unknown", 50.0)]
 
 
@@ -70,7 +73,8 @@ def test_crosstab_has_zeros_for_absent_classes(spark):
 
 def test_rank_sums_use_dense_ranks_of_shortened_scores(spark):
     rows = [(0, "a", 3.001, 1.0), (0, "b", 3.002, 1.0), (0, "c", 1.0, 9.0), (0, "d", 2.0, 5.0)]
-    ranked = ranking.rank_by_rank_sum(local_table(spark, rows, "g int, id string, x double, y double"), ["g"], "xy", "id")
+    scores = local_table(spark, rows, "g int, id string, x double, y double")
+    ranked = ranking.rank_by_rank_sum(scores, ["g"], ["x", "y"], "id")
     assert_same_rows(ranked.select("id", "rank_score", "rank_no"), [("a", 4, 1), ("b", 4, 2), ("d", 4, 3), ("c", 4, 4)])
 
 
@@ -85,5 +89,6 @@ def test_summaries_list_columns_without_values(spark, rows):
 
 def test_approximate_cardinality_is_close_and_counts_empty_text(spark):
     frame = spark.range(300_000).select((F.col("id") % 120_000).cast("string").alias("many"), F.lit("").alias("empty"))
-    estimates = {row.column_name: row.distinct_estimate for row in inspection.approximate_cardinality(frame, frame.columns).collect()}
+    counted = inspection.approximate_cardinality(frame, frame.columns)
+    estimates = dict(counted.select("column_name", "distinct_estimate").collect())
     assert estimates == {"many": pytest.approx(120_000, rel=0.03), "empty": 1}

@@ -72,7 +72,8 @@ def test_kmeans_converges_on_all_points(points, components, seeding_points):
 @pytest.mark.parametrize("tile_points", [1000, 7])
 def test_silhouettes_are_exact_for_any_tiling(points, components, tile_points):
     vectors, labels = repeated("blobs", BLOBS), repeated("blobs", SEGMENTS["blobs"][2])
-    scorings = [Scoring(Space("blobs"), 0, 5), Scoring(components["blobs"].space(2), 0, 5), Scoring(Space("pair"), 0, 1)]
+    plane = components["blobs"].space(2)
+    scorings = [Scoring(Space("blobs"), 0, 5), Scoring(plane, 0, 5), Scoring(Space("pair"), 0, 1)]
     assert mean_silhouettes(points, scorings, tile_points) == [
         pytest.approx(brute_force.silhouette(vectors, labels), abs=1e-8),
         pytest.approx(brute_force.silhouette(brute_force.project(vectors, 2), labels), abs=1e-8),

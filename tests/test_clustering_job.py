@@ -39,7 +39,8 @@ def encode(rows, history):
 
 @SPECIES
 def test_labels_are_a_good_kmeans_of_the_reduced_vectors(output, species):
-    stays, settings = table(output, "clustered_stays", species), table(output, "final_profile/settings", species).iloc[0]
+    stays = table(output, "clustered_stays", species)
+    settings = table(output, "final_profile/settings", species).iloc[0]
     vectors, labels = encode(stays, stays), stays.cluster_id.to_numpy()
     variances = brute_force.principal_axes(vectors)[0]
     assert set(stays.n_components) == {(variances.cumsum() < 0.95 * variances.sum()).sum() + 1}
@@ -116,14 +117,16 @@ def test_reports_are_written_and_account_for_every_outcome(output, records):
 def test_a_second_fit_gives_the_same_labels_and_places_arrivals_by_them(spark, data_dir, output, patterns):
     clusters, arrivals = ProductionClusters(patterns), ARRIVALS.read(spark, data_dir)
     first = pd.read_parquet(output / "clustered_stays")
-    assert dict(clusters.stays.select("outcome_row", "cluster_id").collect()) == dict(zip(first.outcome_row, first.cluster_id))
+    labels = dict(clusters.stays.select("outcome_row", "cluster_id").collect())
+    assert labels == dict(zip(first.outcome_row, first.cluster_id))
 
     placed = pandas_of(clusters.place_arrivals(arrivals)).set_index("arrival_id", verify_integrity=True)
     described = pandas_of(with_cluster_inputs(arrivals).distinct()).query("species in ['Cat', 'Dog']")
     assert set(placed.index) == set(described.arrival_id)
     for species, new in described.groupby("species"):
         stays = table(output, "clustered_stays", species)
-        new = new.assign(primary_breed=new.primary_breed.where(new.primary_breed.isin({*stays.primary_breed, "Unknown"}), "Other"))
+        is_kept = new.primary_breed.isin({*stays.primary_breed, "Unknown"})
+        new = new.assign(primary_breed=new.primary_breed.where(is_kept, "Other"))
         axes = brute_force.principal_axes(encode(stays, stays))[1][: stays.n_components[0]]
         centres = brute_force.centres(encode(stays, stays) @ axes.T, stays.cluster_id)
         nearest = brute_force.distances(centres, encode(new, stays) @ axes.T).argmin(axis=0)

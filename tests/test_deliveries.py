@@ -28,7 +28,9 @@ def parse(text):
 
 def header_of(file):
     names = next(iter(parse(file["file_text"])), [])
-    return names if file["file_name"] == "outcomes.csv" else ["_".join(re.findall("[a-z0-9]+", n.lower())) for n in names]
+    if file["file_name"] == "outcomes.csv":
+        return names
+    return ["_".join(re.findall("[a-z0-9]+", name.lower())) for name in names]
 
 
 def missing_from(file):
@@ -41,7 +43,8 @@ def sound_records(text, header, wanted):
     for number, fields in enumerate(parse(text)[1:], 1):
         if len(fields) <= len(header):
             values = dict(reversed(list(zip(header, fields))))
-            yield number, *(None if values.get(name) in csv_text.NULL_SPELLINGS else values.get(name) for name in wanted)
+            filled = {name: value for name, value in values.items() if value not in csv_text.NULL_SPELLINGS}
+            yield number, *map(filled.get, wanted)
 
 
 def downloads(files):
@@ -76,7 +79,8 @@ def test_random_files_parse_like_the_csv_module(spark, large_file_bytes):
         writer.writerow(random.choices("xyz", k=3))
         writer.writerows([random_text(random) for _ in range(random.randrange(5))] for _ in range(random.randrange(25)))
         texts.append(random.choice(["", BYTE_ORDER_MARK]) + out.getvalue())
-    files = local_table(spark, enumerate(texts), "id int, body string").withColumn("header", csv_text.header_names("body"))
+    files = local_table(spark, enumerate(texts), "id int, body string")
+    files = files.withColumn("header", csv_text.header_names("body"))
     parsed = csv_text.parse_records(files, ["id"], "body", "header", {name: name for name in "xyz"}, large_file_bytes)
     expected = [(n, *record) for n, text in enumerate(texts) for record in sound_records(text, parse(text)[0], "xyz")]
     assert_same_rows(parsed.where(F.isnull("overlong_record")).drop("overlong_record"), expected)
@@ -133,14 +137,16 @@ def test_csv_output_reads_back_unchanged_and_replaces_the_last(spark, tmp_path):
 
 
 def test_exports_are_read_from_disk(spark, tmp_path):
-    (tmp_path / "outcomes.csv").write_text(f'{BYTE_ORDER_MARK}{OUTCOME_HEADER}\nX1,None,2024-01-02,Died,,Cat,,,"a,\n""b""",\n')
+    record = 'X1,None,2024-01-02,Died,,Cat,,,"a,\n""b""",'
+    (tmp_path / "outcomes.csv").write_text(f"{BYTE_ORDER_MARK}{OUTCOME_HEADER}\n{record}\n")
     for age, name in enumerate(["intakes (new).csv", "intakes.csv"]):
         (tmp_path / name).write_text(f"{INTAKE_HEADER.replace('_', '. ').upper()}\nX1,2024-01-01,{name},N/A,,,,\n")
         os.utime(tmp_path / name, (1000 - age, 1000 - age))
     outcomes = csv_files.read_outcome_csv(spark, f"{tmp_path}/outcomes.csv")
     intakes = csv_files.read_intake_csv(spark, f"{tmp_path}/intakes*.csv")
     assert rows_of(outcomes.select("animal_id", "animal_name", "breed")) == [("X1", None, 'a,\n"b"')]
-    assert rows_of(intakes.select("intake_type", "intake_condition", "found_location")) == [("intakes (new).csv", None, None)]
+    details = intakes.select("intake_type", "intake_condition", "found_location")
+    assert rows_of(details) == [("intakes (new).csv", None, None)]
     with pytest.raises(FileNotFoundError, match="absent"):
         csv_files.read_intake_csv(spark, f"{tmp_path}/absent*.csv")
     with pytest.raises(schema.SchemaError, match="intake_type, intake_condition"):

@@ -55,7 +55,8 @@ def test_gaps_get_the_exact_median_or_the_smallest_commonest_value(spark):
 
 
 def test_robust_scaling_keeps_a_nearly_constant_flag(spark):
-    rows = [(number, "a", float(number > 0), None) for number in range(10)] + [(10, "b", 4.0, 1.0), (11, "b", 8.0, None)]
+    rows = [(number, "a", float(number > 0), None) for number in range(10)]
+    rows += [(10, "b", 4.0, 1.0), (11, "b", 8.0, None)]
     scaled = robust_scale(local_table(spark, rows, "id int, g string, x double, y double"), "g", {"x": "sx", "y": "sy"})
     expected = [(0, -1.0, None), *((number, 0.0, None) for number in range(1, 10)), (10, -1.0, 0.0), (11, 1.0, 0.0)]
     assert_same_rows(scaled.select("id", "sx", "sy"), expected)

@@ -16,7 +16,10 @@ def comparison(spark, fits):
 
 
 def sweep(spark, fits):
-    rows = [("Dog", "baseline" if fit[0] == "none" else "pca_variance", *fit, 100, 9, 1.5 * fit[1], fit[2] - fit[3]) for fit in fits]
+    rows = [
+        ("Dog", "baseline" if fit[0] == "none" else "pca_variance", *fit, 100, 9, 1.5 * fit[1], fit[2] - fit[3])
+        for fit in fits
+    ]
     return local_table(
         spark,
         rows,
@@ -76,7 +79,9 @@ def test_shortlists_break_ties_by_k_and_then_by_listing(spark):
 def test_threshold_verdicts(spark):
     verdicts = experiments.threshold_verdicts(sweep(spark, SWEPT))
     assert_same_rows(
-        verdicts.select("pca_threshold", "best_full_k", "balanced_k", "baseline_k", "mean_spread_days", "recommendation"),
+        verdicts.select(
+            "pca_threshold", "best_full_k", "balanced_k", "baseline_k", "mean_spread_days", "recommendation"
+        ),
         [
             ("0.95", 3, 2, 2, 3.0, "candidate"),
             ("0.80", 2, 2, 2, 3.0, "keep_baseline"),

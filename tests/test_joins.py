@@ -1,6 +1,7 @@
 """The as-of join and the lookup join against brute force, with and without hot keys."""
 
 from dataclasses import replace
+from datetime import UTC, datetime
 from random import Random
 
 import pytest
@@ -8,7 +9,10 @@ from pyspark.sql import functions as F
 
 from staywise.operators.asof import asof_join
 from staywise.operators.lookup import MAX_BROADCAST_BYTES, Lookup
+from staywise.operators.skew import SLICE, even_slices
+from staywise.plans.stays import merge_animals, merged_outcomes
 from staywise.sources.scratch import local_table
+from staywise.sources.tables import read_history
 from tests.support import assert_same_rows, plan_of
 
 
@@ -40,6 +44,25 @@ def test_asof_join_finds_the_latest_earlier_row(spark, task_rows, right_rows):
     assert_same_rows(joined, expected)
 
 
+def test_slices_keep_microseconds_apart_in_the_hour_that_clocks_repeat(spark):
+    start = int(datetime(2023, 11, 5, 5, tzinfo=UTC).timestamp())
+    rows = spark.range(900).select(
+        "id",
+        F.get(F.lit(['quote"', "back\\slash", "é"]), F.col("id") % 3).alias("k"),
+        F.timestamp_micros(start * 10**6 + F.col("id") * 8_000_001).alias("t"),
+    )
+    joined = join(rows.toDF("l", "k", "lt"), rows.toDF("r", "k", "rt").where("r % 2 = 0"), task_rows=40)
+    expected = [(left, left if left % 2 == 0 else left - 3 if left >= 3 else None) for left in range(900)]
+    assert_same_rows(joined.select("l", "r"), expected)
+
+
+def test_slices_are_even_and_overlap_little(spark):
+    rows, is_anchor = spark.range(200_000), F.col("id") % 2 == 0
+    slices = even_slices([rows], ["id"], 200_000, is_anchor=is_anchor)
+    assert slices.number(rows).groupBy(SLICE).count().agg(F.max("count")).first()[0] < 200_000 / 20
+    assert 100_000 < slices.overlap(rows.where(is_anchor)).count() < 125_000
+
+
 def test_asof_join_spreads_copies_of_one_row_over_tasks(spark):
     session = spark.newSession()
     session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
@@ -56,6 +79,12 @@ def test_asof_join_refuses_clashing_columns(spark):
         join(left, left.toDF("r", "k", "rt", "note"))
 
 
+def test_both_merges_keep_the_same_outcomes(spark, data_dir):
+    history = read_history(spark, data_dir)
+    light = merged_outcomes(*history)
+    assert_same_rows(light, merge_animals(*history).select(light.columns))
+
+
 @pytest.mark.parametrize("how", ["left", "inner"])
 def test_a_lookup_too_large_to_broadcast_gives_the_same_rows(spark, how):
     facts, names = events(3, 500), {"hot": "often", "key1": "seldom", "absent": "never"}

@@ -1,7 +1,12 @@
 """The physical plans that decide the cost at scale."""
 
-from staywise.queries import records, stays
-from staywise.sources.scratch import materialize
+import re
+
+import pytest
+
+from staywise.plans.deliveries import INTAKE_FILES
+from staywise.queries import inspection, records, stays
+from staywise.sources.tables import DATA_FILES
 from tests.support import plan_of
 
 
@@ -21,6 +26,20 @@ def test_choosing_files_reads_no_file_text(spark, data_dir):
     assert "file_text" not in plan_of(records.newest_intake_file(spark, data_dir))
 
 
-def test_intermediate_tables_go_to_the_configured_shared_folder(spark):
-    [stored] = materialize(spark.range(1, numPartitions=1), "probe").inputFiles()
-    assert (spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()[5:]) in stored
+def test_checking_files_shuffles_no_file_text(spark, data_dir):
+    plan = plan_of(INTAKE_FILES.rejections(DATA_FILES.read(spark, data_dir)), "formatted")
+    shuffled = re.findall(r"\) Exchange\nInput \[\d+\]: (.*)", plan)
+    assert shuffled and not any("file_text" in columns for columns in shuffled)
+
+
+@pytest.mark.parametrize(
+    ("query", "intake_columns"),
+    [
+        (inspection.class_balance, {"animal_id", "datetime"}),
+        (stays.approx_stay_quantiles, {"intake_row", "animal_id", "datetime", "intake_condition"}),
+    ],
+)
+def test_only_the_needed_intake_columns_are_read(spark, data_dir, query, intake_columns):
+    plan = plan_of(query(spark, data_dir), "formatted")
+    [read] = re.findall(r"intakes\.parquet\]\n(?:.*\n)?ReadSchema: struct<(.*)>", plan)
+    assert set(re.findall(r"(\w+):", read)) == intake_columns
