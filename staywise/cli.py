@@ -46,6 +46,11 @@ INCREMENTAL_JOBS: dict[str, Callable[[SparkSession, str, str], DataFrame]] = {
     "stream-arrival-scores": stream_score_arrivals,
 }
 JOBS = BATCH_JOBS | INCREMENTAL_JOBS
+# Parameters that some jobs have, and how the command line takes them.
+JOB_OPTIONS = {
+    "files_per_batch": {"type": int, "metavar": "N", "help": "commit after this many input files"},
+    "first_load_before": {"metavar": "TIME", "help": "a new table starts with the records received before this"},
+}
 BAD_INPUT = 1
 
 
@@ -59,13 +64,16 @@ def build_parser() -> argparse.ArgumentParser:
     )
     source.add_argument("--deliveries", metavar="FOLDER", help="folder that holds one folder of CSV files per site")
     common.add_argument("--output", metavar="FOLDER", required=True, help="folder for tables and reports")
+    common.add_argument("--export", action="store_true", help="also write the main table as CSV, under csv/")
     common.add_argument("--master", help="Spark master, if it is not given to spark-submit")
 
     parser = argparse.ArgumentParser(prog="staywise", description="Outcome and length-of-stay analytics for shelters.")
     modes = parser.add_subparsers(dest="mode", metavar="MODE", required=True)
     for name, job in JOBS.items():
         summary = inspect.getdoc(job).splitlines()[0].replace("``", "")
-        modes.add_parser(name, parents=[common], help=summary.replace("%", "%%"), description=summary)
+        mode = modes.add_parser(name, parents=[common], help=summary.replace("%", "%%"), description=summary)
+        for option in _options_of(job):
+            mode.add_argument(f"--{option.replace('_', '-')}", default=argparse.SUPPRESS, **JOB_OPTIONS[option])
     query = modes.add_parser("query", parents=[common], help="Write one analysis as a table of its name.")
     query.add_argument("name", choices=sorted(catalog.all_queries()), metavar="NAME", help="one of %(choices)s")
     return parser
@@ -93,7 +101,16 @@ def _run(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
         imports.import_exports(spark, *arguments.csv, data_dir)
     elif arguments.deliveries:
         imports.import_deliveries(spark, arguments.deliveries, data_dir)
+    outputs, name = Outputs(spark, arguments.output), getattr(arguments, "name", arguments.mode)
     if arguments.mode == "query":
-        table = catalog.all_queries()[arguments.name](spark, data_dir)
-        return Outputs(spark, arguments.output).write(arguments.name, table)
-    return JOBS[arguments.mode](spark, data_dir, arguments.output)
+        table = outputs.write(name, catalog.all_queries()[name](spark, data_dir))
+    else:
+        options = {option: value for option, value in vars(arguments).items() if option in JOB_OPTIONS}
+        table = JOBS[name](spark, data_dir, arguments.output, **options)
+    if arguments.export:
+        outputs.write_csv(f"csv/{name}", table)
+    return table
+
+
+def _options_of(job: Callable[..., DataFrame]) -> list[str]:
+    return [name for name in inspect.signature(job).parameters if name in JOB_OPTIONS]

@@ -39,6 +39,10 @@ class Scaling(NamedTuple):
     scale: float = 1.0
     cuts: Sequence[float] = ()
 
+    def apply(self, name: str) -> Column:
+        """The matrix entry for the column of that name."""
+        return F.expr(f"(coalesce(`{name}`, {self.fill!r}D) - {self.mean!r}D) / {self.scale!r}D")
+
 
 class MatrixEncoder(Estimator):
     """Learns a target encoding, medians and standard scales of numbers, and the levels of categories.
@@ -117,7 +121,7 @@ class MatrixEncoderModel(Model):
 
     @computed_once
     def _added_columns(self) -> tuple[list[Column], list[Column]]:
-        numbers = [(F.coalesce(name, F.lit(by.fill)) - by.mean) / by.scale for name, by in self.scalings.items()]
+        numbers = [scaling.apply(name) for name, scaling in self.scalings.items()]
         levels = [level_number(name, values) for name, values in self.levels.items()]
         indicators = [one_hot(F.get("levels", place), len(values)) for place, values in enumerate(self.levels.values())]
         features = F.concat("numbers", *indicators).alias("features", metadata={"column_names": self.column_names()})

@@ -7,6 +7,7 @@ from collections.abc import Mapping
 
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import Row
 
 from staywise.ml.trees.nodes import SplitRule, Tree
 
@@ -14,6 +15,8 @@ TREE_SCHEMA = "tree int, root int, splits binary, counts binary, gains array<dou
 # ``root`` is the trunk leaf below which a subtree hangs, and this in the row of the trunk itself.
 TRUNK = -1
 
+_CODEC = "zstd"
+
 
 def tree_rows(rule: SplitRule, root: int, trees: Mapping[int, Tree]) -> pa.Table:
     """The rows for the parts that several trees, given by number, have at one ``root``."""
@@ -30,15 +33,17 @@ def tree_rows(rule: SplitRule, root: int, trees: Mapping[int, Tree]) -> pa.Table
     )
 
 
-def read_trees(rows: pa.Table) -> dict[int, Tree]:
-    """The inverse of :func:`tree_rows`."""
-    return {
-        row["tree"]: Tree(np.load(io.BytesIO(row["splits"])), np.load(io.BytesIO(row["counts"])))
-        for row in rows.to_pylist()
-    }
+def read_tree(row: Mapping | Row) -> Tree:
+    """The trunk or subtree in one row. Unpacked it is many times larger, so tasks read one at a time."""
+    return Tree(_from_bytes(row["splits"]), _from_bytes(row["counts"]))
 
 
 def _to_bytes(array: np.ndarray) -> bytes:
-    buffer = io.BytesIO()
-    np.save(buffer, array)
-    return buffer.getvalue()
+    sink = pa.BufferOutputStream()
+    with pa.output_stream(sink, compression=_CODEC) as stream:
+        np.save(stream, array)
+    return sink.getvalue().to_pybytes()
+
+
+def _from_bytes(packed: bytes) -> np.ndarray:
+    return np.load(io.BytesIO(pa.input_stream(pa.py_buffer(packed), compression=_CODEC).read()))

@@ -17,7 +17,7 @@ from staywise.ml.arrays import from_matrix
 from staywise.ml.trees.binning import BinnedRows
 from staywise.ml.trees.nodes import SplitRule, Tree
 from staywise.ml.trees.routing import Trunks, unpack
-from staywise.ml.trees.table import TRUNK, read_trees
+from staywise.ml.trees.table import TRUNK, read_tree
 from staywise.operators.lookup import Lookup
 
 # Votes are summed as integers in this unit, so the sum does not depend on the order of tasks.
@@ -30,26 +30,32 @@ class Variant(NamedTuple):
     trees: int
     max_depth: int | None
 
+    @property
+    def depth(self) -> float:
+        """``max_depth`` as a number."""
+        return math.inf if self.max_depth is None else self.max_depth
+
 
 def cast_votes(
     rows: BinnedRows, trees: DataFrame, rule: SplitRule, variants: Sequence[Variant], task_rows: int, share_rows: bool
 ) -> DataFrame:
     """One row per scored row and bundle of ``trees``, with the bundle's ``votes`` per variant and class."""
     keep = rows.table.drop("codes").schema
-    limits = [(size, math.inf if depth is None else depth) for size, depth in variants]
-    stored_trunks = read_trees(trees.where(F.col("root") == TRUNK).drop("gains").toArrow())
-    trunks = Trunks.broadcast(trees.sparkSession, stored_trunks, share_rows)
+    stored_trunks = trees.where(F.col("root") == TRUNK).drop("gains").collect()
+    trunks = Trunks.broadcast(trees.sparkSession, {row.tree: read_tree(row) for row in stored_trunks}, share_rows)
 
     def vote(key: tuple, parcels: pa.Table, subtree_rows: pa.Table) -> pa.Table:
         _, number, root, _ = (part.as_py() for part in key)
-        (codes, scored), subtrees = unpack(parcels, *keep.names), read_trees(subtree_rows)
-        votes = np.zeros((len(limits), scored.num_rows, rule.classes), np.int64)
-        depths = sorted({depth for _, depth in limits}) if scored.num_rows else []
+        codes, scored = unpack(parcels, *keep.names)
+        stored = {row["tree"]: row for row in subtree_rows.to_pylist()}
+        votes = np.zeros((len(variants), scored.num_rows, rule.classes), np.int64)
+        depths = sorted({variant.depth for variant in variants}) if scored.num_rows else []
         for tree, trunk in trunks.bundle(number).items():
-            for depth, shares in zip(depths, _shares_at_depths(codes, rule, trunk, root, subtrees.get(tree), depths)):
-                for variant, limit in enumerate(limits):
-                    if tree < limit[0] and depth == limit[1]:
-                        votes[variant] += shares
+            subtree = read_tree(stored[tree]) if tree in stored else None
+            for depth, shares in zip(depths, _shares_at_depths(codes, rule, trunk, root, subtree, depths)):
+                for place, variant in enumerate(variants):
+                    if tree < variant.trees and depth == variant.depth:
+                        votes[place] += shares
         return scored.append_column("votes", from_matrix(np.hstack(votes)))
 
     parcels = trunks.route(rows.table, rule.layout)

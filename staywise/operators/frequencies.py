@@ -43,12 +43,11 @@ def top_values(frame: DataFrame, by: Sequence[str], columns: Sequence[str]) -> D
 
     Nulls compete as ``Unknown``; ties go to the smallest value.
     """
-    commonest_first, figures = F.struct(F.negative("row_count"), "value"), []
+    figures = []
     for name in columns:
-        is_of_column = F.col("column_name") == name
-        rows = F.when(is_of_column, F.col("row_count"))
-        figures.append(F.min_by("value", F.when(is_of_column, commonest_first)).alias(f"top_{name}"))
-        figures.append(percent(F.max(rows), F.sum(rows)).alias(f"top_{name}_pct"))
+        of_column = f"FILTER (WHERE column_name = '{name}')"
+        figures.append(F.expr(f"min_by(value, struct(-row_count, value)) {of_column} AS `top_{name}`"))
+        figures.append(F.expr(f"max(row_count) {of_column} * 100D / sum(row_count) {of_column} AS `top_{name}_pct`"))
     return value_counts(frame.fillna(UNKNOWN, list(columns)), columns, by).groupBy(*by).agg(*figures)
 
 

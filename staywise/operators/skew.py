@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
+from staywise.functions.text import constant
 from staywise.session import shuffle_partitions
 
 # A key or group with more rows than this is split over several tasks.
@@ -24,7 +25,7 @@ SLICE = "_slice"
 _SAMPLED_ROWS_OF_HOT_KEY = 100
 _MAX_HOT_KEYS = 10_000
 _SAMPLED_ROWS_OF_SLICE = 10
-_SLICES_PER_TASK = 8
+_SLICES_PER_TASK = 6
 _MAX_SLICES = 20_000
 # With these formats a time comes back from JSON exactly as it went in.
 _EXACT_JSON = {
@@ -58,30 +59,31 @@ class Slices:
 
     def number(self, frame: DataFrame) -> DataFrame:
         """Add ``SLICE``, the slice in which each row lies."""
-        return self._count_reached(frame, self.cuts, SLICE)
+        return self._search(frame).drop("_position")
 
     def overlap(self, frame: DataFrame) -> DataFrame:
-        """Repeat each row for every ``SLICE`` in which it lies once the slices reach back to their anchors."""
-        ranges = self._count_reached(self.number(frame), self.anchors, "_last")
-        return ranges.withColumn(SLICE, F.explode(F.sequence(SLICE, "_last"))).drop("_last")
+        """Repeat each row for every ``SLICE`` in which it lies once the slices reach back to their anchors.
 
-    def _count_reached(self, frame: DataFrame, positions: Sequence[str], count: str) -> DataFrame:
-        """Add as ``count`` how many of the sorted ``positions`` are at or before the row.
-
-        This is a binary search with one projection per step, which keeps it within generated code.
+        A row at or after the next slice's anchor also lies in all slices that share that anchor.
         """
-        searched = frame.withColumns(
-            {
-                "_row": F.when(self.among, F.struct(*self.order.names).cast(self.order)),
-                "_bounds": F.from_json(F.lit(f"[{','.join(positions)}]"), ArrayType(self.order), _EXACT_JSON),
-                count: F.lit(0),
-            }
-        )
-        for power in reversed(range(len(positions).bit_length())):
-            further = f"{count} + {1 << power}"
-            step = f"IF(_row >= try_element_at(_bounds, {further}), {further}, {count})"
-            searched = searched.withColumn(count, F.expr(step))
-        return searched.drop("_row", "_bounds")
+        last_with_anchor = {anchor: number for number, anchor in enumerate(self.anchors, 1)}
+        last_sharing = F.get(constant([last_with_anchor[anchor] for anchor in self.anchors], "array<int>"), SLICE)
+        is_shared = F.col("_position") >= F.get(self._constant(self.anchors), SLICE)
+        served = F.sequence(SLICE, F.when(is_shared, last_sharing).otherwise(F.col(SLICE)))
+        return self._search(frame).withColumn(SLICE, F.explode(served)).drop("_position")
+
+    def _search(self, frame: DataFrame) -> DataFrame:
+        """A binary search among the cuts with one projection per step, which keeps it within generated code."""
+        position = F.when(self.among, F.struct(*self.order.names).cast(self.order))
+        frame = frame.withColumns({"_position": position, "_cuts": self._constant(self.cuts), SLICE: F.lit(0)})
+        for power in reversed(range(len(self.cuts).bit_length())):
+            further = f"{SLICE} + {1 << power}"
+            step = f"IF(_position >= try_element_at(_cuts, {further}), {further}, {SLICE})"
+            frame = frame.withColumn(SLICE, F.expr(step))
+        return frame.drop("_cuts")
+
+    def _constant(self, positions: Sequence[str]) -> Column:
+        return F.from_json(F.lit(f"[{','.join(positions)}]"), ArrayType(self.order), _EXACT_JSON)
 
 
 def find_hot_keys(frames: Sequence[DataFrame], keys: Sequence[str], task_rows: int = TASK_ROWS) -> HotKeys | None:

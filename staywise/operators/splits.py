@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import math
 from bisect import bisect_right
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from fractions import Fraction
 from itertools import accumulate
 
@@ -19,7 +19,6 @@ from staywise.functions.numbers import uniform_draw, value_for
 from staywise.operators.ranking import top_per_group
 from staywise.schema import SEED
 from staywise.session import shuffle_partitions
-from staywise.sources.scratch import local_table
 
 TRAIN, TEST = "train", "test"
 TEST_SHARE = Fraction(1, 5)
@@ -65,28 +64,26 @@ class Shuffle:
 
     def cut(self, sizes: Mapping[str, Sequence[int]]) -> Column:
         """The part of each row, from 0, when every class is cut into consecutive parts of the given sizes."""
-        cuts = []
+        bounds = self._rows_at({name: accumulate(parts) for name, parts in sizes.items()})
+        own_bounds = value_for(self._label, bounds, f"array<{self._drawn.schema['order'].dataType.simpleString()}>")
+        passed = [self._order >= F.get(own_bounds, number) for number in range(max(map(len, bounds.values())))]
+        return sum((F.when(is_passed, 1).otherwise(0) for is_passed in passed), F.lit(0))
+
+    def _rows_at(self, places: Mapping[str, Iterable[int]]) -> dict[str, list[dict]]:
+        """Draw and id of the row at each of some places, from 0, in the order of its class, where there is one."""
+        spots = {name: [] for name in places}
         for name, starts in self._starts.items():
-            for place in accumulate(sizes[name]):
+            for place in places[name]:
                 bucket = bisect_right(starts, place) - 1
-                cuts.append((name, bucket, place - starts[bucket] + 1))
-        keys = [self._label, "bucket"]
-        wanted = local_table(self.rows.sparkSession, cuts, f"`{self._label}` string, bucket bigint, place int")
-        first_of_parts = (
-            self._drawn.join(F.broadcast(wanted), keys, "left_semi")
-            .withColumn("place", F.row_number().over(Window.partitionBy(*keys).orderBy("order")))
-            .join(F.broadcast(wanted), [*keys, "place"])
-            .select(self._label, "order.*")
-            .collect()
+                spots[name].append((bucket, place - starts[bucket] + 1))
+        buckets = {name: [bucket for bucket, _ in own] for name, own in spots.items()}
+        ranked = (
+            self._drawn.where(F.array_contains(value_for(self._label, buckets, "array<bigint>"), F.col("bucket")))
+            .withColumn("rank", F.row_number().over(Window.partitionBy(self._label, "bucket").orderBy("order")))
+            .where(F.array_contains(value_for(self._label, spots, "array<array<bigint>>"), F.array("bucket", "rank")))
         )
-        part, order_type = F.lit(0), self._drawn.schema["order"].dataType.simpleString()
-        bounds = {name: [] for name in sizes}
-        for name, draw, row_id in sorted(first_of_parts):
-            bounds[name].append({"draw": draw, "id": row_id})
-        own_bounds = value_for(self._label, bounds, f"array<{order_type}>")
-        for number in range(max(map(len, bounds.values()))):
-            part += F.when(self._order >= F.get(own_bounds, number), 1).otherwise(0)
-        return part
+        found = {(name, (bucket, rank)): order.asDict() for name, bucket, order, rank in ranked.collect()}
+        return {name: [found[name, spot] for spot in own if (name, spot) in found] for name, own in spots.items()}
 
 
 def stratified_holdout(

@@ -12,6 +12,7 @@ from staywise import schema
 from staywise.functions import animals
 from staywise.functions.text import category
 from staywise.functions.times import LONG_STAY_FLAGS, calendar_features, long_stay_flags, parse_time
+from staywise.operators.copies import drop_copies
 from staywise.operators.frequencies import pool_rare_values
 from staywise.plans.stays import INTAKE_DETAILS, enrich_outcomes
 from staywise.sources.scratch import materialize
@@ -128,11 +129,8 @@ def arrival_features(arrivals: DataFrame) -> DataFrame:
 
 
 def once_per_arrival(frame: DataFrame) -> DataFrame:
-    """Drop resent rows, which are exact copies.
-
-    A stream remembers only the ids. A batch compares whole rows, which needs no sort.
-    """
-    return frame.dropDuplicates(["arrival_id"]) if frame.isStreaming else frame.distinct()
+    """Drop resent rows, which are exact copies."""
+    return drop_copies(frame, "arrival_id")
 
 
 def with_cluster_inputs(frame: DataFrame, intake_prefix: str = "") -> DataFrame:

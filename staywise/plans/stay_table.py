@@ -6,9 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from staywise.functions.text import trim_to_null
+from staywise.functions.times import parse_time
 from staywise.operators.lookup import Lookup
+from staywise.operators.ranking import first_per_group
 from staywise.plans.stays import INTAKE_DETAILS, match_intakes
 from staywise.schema import INTAKE_COLUMNS, OUTCOME_COLUMNS
+from staywise.session import side_by_side
 from staywise.sources.changelog import BATCH, ChangeLog
 from staywise.sources.scratch import materialize
 from staywise.sources.tables import text_fields
@@ -40,8 +43,8 @@ class StayTable:
     def apply(self, batch: int, outcomes: DataFrame, intakes: DataFrame, note: str = "") -> None:
         """Insert new outcomes, and rematch stored ones for which a new intake is better.
 
-        Only the history of animals that occur in the batch is matched, and only rows that changed are
-        written. A batch that is already committed is skipped.
+        Only the recent history of animals that occur in the batch is matched, and only rows that changed
+        are written. A batch that is already committed is skipped.
         """
         if batch <= self.stays.last_batch():
             return
@@ -87,16 +90,33 @@ class StayTable:
         change = F.when(F.col(BATCH) == max(last, 1), F.col("change_kind")).otherwise("unchanged")
         return versions.withColumn("change_kind", change).drop(BATCH)
 
-    def _affected_history(self, batch: int, outcomes: DataFrame, intakes: DataFrame) -> tuple[DataFrame, DataFrame]:
-        """The stored stays that a new intake may change, and the stored intakes of all animals in the batch."""
-        animal = trim_to_null("animal_id").alias("_animal")
-        mentions = outcomes.select(animal, F.lit(False).alias("_admitted")).union(intakes.select(animal, F.lit(True)))
-        touched = Lookup.build(mentions.groupBy("_animal").agg(F.bool_or("_admitted").alias("_admitted")), ["_animal"])
+    def _affected_history(self, batch: int, outcomes: DataFrame, intakes: DataFrame) -> list[DataFrame]:
+        """The stored stays that a new intake may change, and the stored intakes that may still be a match.
+
+        Nothing before an animal's earliest new record can change, and of its intakes up to then only the
+        last matters. Even a very busy id therefore brings in only the time span that the batch covers.
+        """
+        animal, time = trim_to_null("animal_id").alias("_animal"), parse_time("datetime").alias("_time")
+        mentions = outcomes.select(animal, time, F.lit(False).alias("_is_intake")).union(
+            intakes.select(animal, time, F.lit(True))
+        )
+        earliest = mentions.groupBy("_animal").agg(
+            F.min("_time").alias("_first_record"), F.min(F.when(F.col("_is_intake"), F.col("_time"))).alias("_admitted")
+        )
+        touched = Lookup.build(earliest, ["_animal"])
 
         def of_touched_animals(log: ChangeLog) -> DataFrame:
-            return touched.join(log.versions(before=batch).select("*", animal), "inner")
+            return touched.join(log.versions(before=batch).select("*", animal), "inner").select("*", time)
 
-        reopened = self.stays.latest(of_touched_animals(self.stays).where("_admitted")).select(
-            *_OUTCOME_RECORD, F.lit("updated").alias("change_kind"), F.col("intake_row").alias("_matched_before")
-        )
-        return materialize(reopened, "reopened"), of_touched_animals(self.intakes).select(*_INTAKE_RECORD)
+        def reopened_stays() -> DataFrame:
+            stays = self.stays.latest(of_touched_animals(self.stays).where("_time >= _admitted"))
+            marks = [F.lit("updated").alias("change_kind"), F.col("intake_row").alias("_matched_before")]
+            return materialize(stays.select(*_OUTCOME_RECORD, *marks), "reopened")
+
+        def open_intakes() -> DataFrame:
+            own_group = F.when(F.col("_time") > F.col("_first_record"), F.col("intake_row"))
+            grouped = of_touched_animals(self.intakes).withColumn("_group", own_group)
+            latest = first_per_group(grouped, ["_animal", "_group"], [F.desc("_time"), F.desc("intake_row")])
+            return materialize(latest.select(*_INTAKE_RECORD), "open-intakes")
+
+        return side_by_side(outcomes.sparkSession, reopened_stays, open_intakes)

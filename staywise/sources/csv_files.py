@@ -69,9 +69,8 @@ def _read_export(
     # Spark can check that all files have this header only if its names are distinct.
     is_distinct = len({name.lower() for name in header if name}) == len(header)
     fields = [StructField(name if is_distinct else f"_c{place}", StringType()) for place, name in enumerate(header)]
-    raw = spark.read.csv(
-        pattern, StructType(fields), header=True, multiLine=True, escape='"', enforceSchema=not is_distinct
-    )
+    options = {"multiLine": _has_quoted_line_breaks(spark, pattern), "enforceSchema": not is_distinct}
+    raw = spark.read.csv(pattern, StructType(fields), header=True, escape='"', **options)
     spelled = [spell_header(name) for name in header]
     first_of = {spelled.index(name): name for name in columns if name in spelled}
     named = raw.select("*", F.col("_metadata.file_modification_time").cast("timestamp_ntz")).toDF(
@@ -82,3 +81,8 @@ def _read_export(
         *[null_if_spelled_null(header).alias(name) for header, name in columns.items()],
         "received_at",
     )
+
+
+def _has_quoted_line_breaks(spark: SparkSession, pattern: str) -> bool:
+    """Whether any line leaves a quote open. Only files without such a line can be split between tasks."""
+    return not spark.read.text(pattern).where(F.regexp_count("value", F.lit('"')) % 2 == 1).isEmpty()

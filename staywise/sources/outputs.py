@@ -7,6 +7,7 @@ from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from staywise.session import in_parallel
 from staywise.sources import files
@@ -59,7 +60,9 @@ class Outputs:
         return stored.select(*frame.columns)
 
     def write_csv(self, name: str, frame: DataFrame) -> DataFrame:
-        """Write a table as CSV files with a header and return it as read back from them."""
+        """Write a table as CSV files with a header, arrays as JSON, and return it as read back from them."""
+        arrays = {name: F.to_json(name) for name, data_type in frame.dtypes if data_type.startswith("array")}
+        frame = frame.withColumns(arrays)
         with files.replacing(self.spark, self.path(name)) as path:
             frame.write.options(**CSV_OPTIONS).csv(path)
         return self.spark.read.options(**CSV_READ_OPTIONS).csv(files.escape_glob(self.path(name)), frame.schema)

@@ -1,5 +1,7 @@
 """The command line, and what jobs do with missing inputs. File contents are made up for the test."""
 
+import json
+
 import pandas as pd
 import pytest
 
@@ -56,6 +58,19 @@ def test_jobs_and_queries_run_straight_from_csv_exports(site, tmp_path):
     assert pd.read_parquet(tmp_path / "intake_ages").age_days.tolist() == [14.0]
 
 
+def test_a_table_with_arrays_is_exported_as_csv(site, tmp_path):
+    source = ["--deliveries", str(site.parent)]
+    assert cli.main(["query", "file_header_check", *source, "--output", str(tmp_path), "--export"]) == 0
+    exported = pd.concat(map(pd.read_csv, (tmp_path / "csv/file_header_check").glob("*.csv"))).set_index("kind")
+    assert json.loads(exported.column_names["outcomes"]) == OUTCOME_HEADER.split(",")
+
+
+def test_options_reach_their_job(data_dir, tmp_path):
+    everything_first = ["--first-load-before", "2200-01-01"]
+    assert cli.main(["refresh-stays", "--data", data_dir, "--output", str(tmp_path), *everything_first]) == 0
+    assert [batch.name for batch in (tmp_path / "stay_table/stays").iterdir()] == ["batch-0"]
+
+
 def test_a_rerun_on_delivery_folders_replaces_its_output(site, tmp_path):
     output = tmp_path / "out [a]"
     for _ in range(2):

@@ -4,12 +4,13 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from staywise.jobs.clustering import long_stay_clustering_job
+from staywise.jobs.clustering import final_profile_job, long_stay_clustering_job
 from staywise.plans.clustering import ProductionClusters, StayPatterns
 from staywise.plans.features import CLUSTER_CATEGORIES, with_cluster_inputs
+from staywise.queries import clusters, experiments
 from staywise.sources.tables import ARRIVALS, read_history
 from tests import brute_force
-from tests.support import pandas_of
+from tests.support import assert_same_rows, pandas_of
 
 SPECIES = pytest.mark.parametrize("species", ["Cat", "Dog"])
 
@@ -115,12 +116,12 @@ def test_reports_are_written_and_account_for_every_outcome(output, records):
 
 
 def test_a_second_fit_gives_the_same_labels_and_places_arrivals_by_them(spark, data_dir, output, patterns):
-    clusters, arrivals = ProductionClusters(patterns), ARRIVALS.read(spark, data_dir)
+    production, arrivals = ProductionClusters(patterns), ARRIVALS.read(spark, data_dir)
     first = pd.read_parquet(output / "clustered_stays")
-    labels = dict(clusters.stays.select("outcome_row", "cluster_id").collect())
+    labels = dict(production.stays.select("outcome_row", "cluster_id").collect())
     assert labels == dict(zip(first.outcome_row, first.cluster_id))
 
-    placed = pandas_of(clusters.place_arrivals(arrivals)).set_index("arrival_id", verify_integrity=True)
+    placed = pandas_of(production.place_arrivals(arrivals)).set_index("arrival_id", verify_integrity=True)
     described = pandas_of(with_cluster_inputs(arrivals).distinct()).query("species in ['Cat', 'Dog']")
     assert set(placed.index) == set(described.arrival_id)
     for species, new in described.groupby("species"):
@@ -151,3 +152,60 @@ def test_full_space_assignments_carry_their_distances(patterns):
         brute_force.assert_good_kmeans(vectors, labels, 6)
         expected = np.square(vectors - brute_force.centres(vectors, labels)[labels]).sum(axis=1)
         assert stays.squared_distance.to_numpy() == pytest.approx(expected)
+
+
+@pytest.mark.parametrize(
+    ("query", "written"),
+    [
+        (clusters.kmeans_k_selection, "clusters/k_selection"),
+        (clusters.cluster_profile, "clusters/profiles"),
+        (clusters.cluster_feature_separation, "clusters/feature_separation"),
+        (clusters.clustering_settings, "final_profile/settings"),
+        (clusters.cluster_distributions, "final_profile/distributions"),
+        (clusters.cluster_stay_boxes, "final_profile/stay_boxes"),
+        (clusters.cluster_scatter_points, "final_profile/scatter"),
+        (clusters.long_stay_candidates, "final_profile/candidates"),
+        (final_profile_job, "final_profile/profiles"),
+        (experiments.comparison_recommendation, "pca_comparison/recommendations"),
+        (experiments.focus_fit_comparison, "silhouette_validation/rivals"),
+        (experiments.threshold_summary, "threshold_comparison/summary"),
+    ],
+)
+def test_a_table_computed_alone_equals_that_of_the_whole_job(spark, data_dir, output, query, written):
+    assert_same_rows(query(spark, data_dir), spark.read.parquet(str(output / written)))
+
+
+@SPECIES
+def test_distributions_and_separation_follow_from_the_labels(output, species):
+    stays, shares = table(output, "clustered_stays", species), table(output, "final_profile/distributions", species)
+    outcomes = shares.query("dimension == 'outcome'").pivot(index="cluster_id", columns="category", values="share_pct")
+    expected = 100 * pd.crosstab(stays.cluster_id, stays.outcome_type, normalize="index")
+    assert outcomes.to_numpy() == pytest.approx(expected.to_numpy())
+
+    separation = table(output, "clusters/feature_separation", species).set_index("feature").separation_score
+    for name in CLUSTER_CATEGORIES:
+        entries = pd.get_dummies(stays[name], dtype=float)
+        eta2 = entries.groupby(stays.cluster_id).transform("mean").var() / entries.var()
+        assert separation[name] == pytest.approx(eta2.sum())
+
+
+def test_component_tables_equal_the_singular_value_decomposition(spark, data_dir, output, patterns):
+    explained, loadings = pandas_of(patterns.explained_variance()), pandas_of(patterns.top_loadings())
+    projected = pandas_of(clusters.pca_coordinates(spark, data_dir)).set_index("outcome_row")
+    for species, components in explained.groupby("species"):
+        stays = table(output, "clustered_stays", species)
+        vectors = encode(stays, stays)
+        variances, axes = brute_force.principal_axes(vectors)
+        assert components.explained_variance.tolist() == pytest.approx(variances[variances > 1e-10 * variances.sum()])
+        first = loadings.query("species == @species and component == 'PC1'")
+        assert first.loading.tolist() == pytest.approx(sorted(axes[0], key=abs, reverse=True)[:10])
+        plane = projected.loc[stays.outcome_row, ["pc1", "pc2"]]
+        assert plane.to_numpy() == pytest.approx(brute_force.project(vectors, 2))
+
+
+def test_each_rival_clustering_accounts_for_all_dogs(spark, data_dir, output):
+    days = table(output, "clustered_stays", "Dog").length_of_stay_days
+    for _, rival in pandas_of(experiments.focus_cluster_profiles(spark, data_dir)).groupby("method"):
+        assert (len(rival), rival.stays.sum()) == (rival.k.max(), len(days))
+        assert np.average(rival.mean_days, weights=rival.stays) == pytest.approx(days.mean())
+        assert rival.mean_spread_days.to_numpy() == pytest.approx(np.ptp(rival.mean_days))

@@ -151,3 +151,15 @@ def test_exports_are_read_from_disk(spark, tmp_path):
         csv_files.read_intake_csv(spark, f"{tmp_path}/absent*.csv")
     with pytest.raises(schema.SchemaError, match="intake_type, intake_condition"):
         csv_files.read_intake_csv(spark, f"{tmp_path}/outcomes.csv")
+
+
+@pytest.mark.parametrize(("name", "is_split"), [("Bo, the boss", True), ("Bo,\nthe boss", False)])
+def test_a_large_export_is_split_between_tasks_where_that_is_safe(spark, tmp_path, name, is_split):
+    lines = [f'X{number},"{name}",2024-01-02,Died,,Cat,,,,' for number in range(2000)]
+    (tmp_path / "outcomes.csv").write_text("\r\n".join([BYTE_ORDER_MARK + OUTCOME_HEADER, *lines]), newline="")
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.maxPartitionBytes", 20_000)
+    outcomes = csv_files.read_outcome_csv(session, f"{tmp_path}/outcomes.csv")
+    assert (outcomes.select(F.spark_partition_id()).distinct().count() > 1) == is_split
+    in_order = outcomes.orderBy("outcome_row").select("animal_id", "animal_name")
+    assert rows_of(in_order) == [(f"X{number}", name) for number in range(2000)]
