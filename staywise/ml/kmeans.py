@@ -7,8 +7,9 @@ iterations over *all* points then follow, one pass for all unfinished runs, unti
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
+from functools import lru_cache
 from typing import NamedTuple
 
 import numpy as np
@@ -24,7 +25,7 @@ from staywise.schema import SEED
 STARTS = 20
 MAX_ITERATIONS = 300
 # Starting centres are searched among about this many points of a segment.
-SEEDING_POINTS = 20_000
+SEEDING_POINTS = 50_000
 
 # Coordinates and squared distances that agree to this many decimals are equal.
 _DECIMALS = 9
@@ -37,6 +38,10 @@ class Fit(NamedTuple):
     k: int
 
 
+# The current centres of each fit, by start, cluster and dimension.
+Runs = dict[Fit, np.ndarray]
+
+
 @dataclass(frozen=True)
 class Clustering:
     """The result of a fit. Clusters are numbered by falling size in the seeding sample."""
@@ -55,19 +60,22 @@ def fit_clusterings(
     A fit's result does not depend on which other fits are made with it.
     """
     fits = list(dict.fromkeys(fits))
-    runs = _starting_centres(points, fits, starts, seed, seeding_points) if fits else []
-    finished: dict[Fit, list[Clustering]] = {fit: [] for fit, _ in runs}
+    runs = _starting_centres(points, fits, starts, seed, seeding_points) if fits else {}
+    finished: dict[Fit, list[Clustering]] = {fit: [] for fit in runs}
     for iterations_left in reversed(range(MAX_ITERATIONS)):
         if not runs:
             break
-        moving = []
-        for (fit, centres), sums in zip(runs, _cluster_sums(points, runs)):
-            sizes, costs, totals = sums[:, :1], sums[:, 1], sums[:, 2:]
+        moving = {}
+        for (fit, centres), sums in zip(runs.items(), _cluster_sums(points, runs)):
+            sizes, costs, totals = np.split(sums, [1, 2], axis=2)
             means = np.where(sizes > 0, fit.space.project(totals / np.maximum(sizes, 1)), centres)
-            if iterations_left and np.abs(means - centres).max() > 10.0**-_DECIMALS:
-                moving.append((fit, means))
-            else:
-                finished[fit].append(Clustering(fit.space, means, sizes.ravel().astype(int), float(costs.sum())))
+            goes_on = (np.abs(means - centres).max(axis=(1, 2)) > 10.0**-_DECIMALS) & (iterations_left > 0)
+            finished[fit] += [
+                Clustering(fit.space, means[start], sizes[start].ravel().astype(int), float(costs[start].sum()))
+                for start in np.flatnonzero(~goes_on)
+            ]
+            if goes_on.any():
+                moving[fit] = means[goes_on]
         runs = moving
     return {fit: min(found, key=lambda run: (not run.sizes.all(), run.inertia)) for fit, found in finished.items()}
 
@@ -76,10 +84,10 @@ def cluster_labels(clusterings: Sequence[Clustering]) -> Column:
     """For each clustering the nearest cluster of a row's ``features``, or -1 if it is for another ``segment``."""
 
     def label(segment: str, vectors: np.ndarray) -> np.ndarray:
-        labels = np.full((len(vectors), len(clusterings)), -1)
+        labels, project = np.full((len(vectors), len(clusterings)), -1), _projector(vectors)
         for place, clustering in enumerate(clusterings):
             if clustering.space.segment == segment:
-                labels[:, place] = _nearest(clustering.space.project(vectors), clustering.centres)[0]
+                labels[:, place] = _nearest(squared_distances(clustering.centres, project(clustering.space)))
         return labels
 
     return map_vectors(label, len(clusterings)).cast("array<int>")
@@ -91,29 +99,31 @@ def nearest_cluster(clusterings: Iterable[Clustering]) -> dict[str, Column]:
 
     def assign(segment: str, vectors: np.ndarray) -> np.ndarray:
         clustering = of_segment[segment]
-        return np.column_stack(_nearest(clustering.space.project(vectors), clustering.centres))
+        coordinates = clustering.space.project(vectors)
+        labels = _nearest(squared_distances(clustering.centres, coordinates))
+        return np.column_stack([labels, np.square(coordinates - clustering.centres[labels]).sum(axis=1)])
 
     found = map_vectors(assign, 2)
     return {"cluster_id": found[0].cast("int"), "squared_distance": found[1]}
 
 
-def _cluster_sums(points: Points, runs: Sequence[tuple[Fit, np.ndarray]]) -> list[np.ndarray]:
-    """One pass that gives, per run and cluster, its rows, their squared distances and their full vectors summed."""
+def _cluster_sums(points: Points, runs: Runs) -> list[np.ndarray]:
+    """One pass that sums, per fit, start and cluster, its rows, their squared distances and their full vectors."""
 
     def partial_sums(segment: str, vectors: np.ndarray, weights: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
-        for place, (fit, centres) in enumerate(runs):
+        project = _projector(vectors)
+        for place, (fit, centres) in enumerate(runs.items()):
             if fit.space.segment == segment:
-                labels, costs = _nearest(fit.space.project(vectors), centres)
-                members = (labels == np.arange(fit.k)[:, None]) * weights.astype(float)
-                yield place, np.column_stack([members.sum(axis=1), members @ costs, members @ vectors])
+                distances = squared_distances(centres, project(fit.space))
+                members = _is_nearest(distances) * weights.astype(float)
+                yield place, np.dstack([members.sum(axis=2), np.vecdot(members, distances), members @ vectors])
 
-    widths = [centres.shape[1] if fit.space.axes is None else fit.space.axes.shape[1] for fit, centres in runs]
-    return points.add_up(partial_sums, [(fit.k, width + 2) for (fit, _), width in zip(runs, widths)])
+    widths = [centres.shape[2] if fit.space.axes is None else len(fit.space.origin) for fit, centres in runs.items()]
+    shapes = [(*centres.shape[:2], width + 2) for centres, width in zip(runs.values(), widths)]
+    return points.add_up(partial_sums, shapes)
 
 
-def _starting_centres(
-    points: Points, fits: Sequence[Fit], starts: int, seed: int, seeding_points: int
-) -> list[tuple[Fit, np.ndarray]]:
+def _starting_centres(points: Points, fits: Sequence[Fit], starts: int, seed: int, seeding_points: int) -> Runs:
     """The centres that each start settles on in the sample; only the best, if the sample is all the points."""
     is_whole = {name: size.points <= seeding_points for name, size in points.sizes.items()}
     per_row = {name: 1.0 if is_whole[name] else seeding_points / size.rows for name, size in points.sizes.items()}
@@ -126,10 +136,8 @@ def _starting_centres(
         for place in range(task, len(fits), tasks):
             if fits[place].space.segment == segment:
                 ranked = _settle(fits[place].space.project(vectors), weights, fits[place].k, starts, seed)
-                kept = enumerate(ranked[:1] if is_whole[segment] else ranked)
-                found += [{"fit": place, "start": start, "centres": centres.ravel()} for start, centres in kept]
-        fields = {"fit": pa.int64(), "start": pa.int64(), "centres": pa.list_(pa.float64())}
-        return pa.Table.from_pylist(found, pa.schema(fields))
+                found.append({"fit": place, "centres": (ranked[:1] if is_whole[segment] else ranked).ravel()})
+        return pa.Table.from_pylist(found, pa.schema({"fit": pa.int64(), "centres": pa.list_(pa.float64())}))
 
     found = (
         points.frame.where(uniform_draw("point_id", "seeding", seed) < chance)
@@ -137,31 +145,36 @@ def _starting_centres(
         .withColumn("task", F.explode(F.sequence(F.lit(0), F.lit(tasks - 1))))
         .repartitionById(tasks, "task")
         .groupBy("task", "segment")
-        .applyInArrow(search, "fit bigint, start bigint, centres array<double>")
+        .applyInArrow(search, "fit bigint, centres array<double>")
     )
-    return [(fits[row.fit], np.reshape(row.centres, (fits[row.fit].k, -1))) for row in sorted(found.collect())]
+    runs = {}
+    for place, centres in sorted(found.collect()):
+        fit = fits[place]
+        if centres:
+            runs[fit] = np.reshape(centres, (1 if is_whole[fit.space.segment] else starts, fit.k, -1))
+    return runs
 
 
-def _settle(coordinates: np.ndarray, weights: np.ndarray, k: int, starts: int, seed: int) -> Sequence[np.ndarray]:
+def _settle(coordinates: np.ndarray, weights: np.ndarray, k: int, starts: int, seed: int) -> np.ndarray:
     """Run every start to convergence on one task's sample and return their centres, the best first."""
     spots, spot_of = np.unique(coordinates.round(_DECIMALS), axis=0, return_inverse=True)
     if len(spots) < k:
-        return []
+        return np.empty(0)
     weights = np.bincount(spot_of, weights)
     centres = _spread_out(spots, weights, k, starts, np.random.default_rng(seed))
     sizes, costs, moving = np.zeros((starts, k)), np.zeros(starts), np.arange(starts)
     for _ in range(MAX_ITERATIONS):
         before = centres[moving]
         distances = squared_distances(before, spots)
-        members = (distances.argmin(axis=1)[:, None] == np.arange(k)[:, None]) * weights
-        sizes[moving], costs[moving] = members.sum(axis=2), distances.min(axis=1) @ weights
+        members = _is_nearest(distances) * weights
+        sizes[moving], costs[moving] = members.sum(axis=2), np.vecdot(members, distances).sum(axis=1)
         rows = sizes[moving, :, None]
         centres[moving] = np.where(rows > 0, members @ spots / np.maximum(rows, 1e-300), before)
         moving = moving[(centres[moving] != before).any(axis=(1, 2))]
         if not len(moving):
             break
     ranked = np.lexsort((costs.round(_DECIMALS), ~sizes.all(axis=1)))
-    return [centres[start, np.argsort(-sizes[start], kind="stable")] for start in ranked]
+    return np.array([centres[start, np.argsort(-sizes[start], kind="stable")] for start in ranked])
 
 
 def _spread_out(spots: np.ndarray, weights: np.ndarray, k: int, starts: int, random: np.random.Generator) -> np.ndarray:
@@ -178,7 +191,21 @@ def _spread_out(spots: np.ndarray, weights: np.ndarray, k: int, starts: int, ran
     return centres
 
 
-def _nearest(coordinates: np.ndarray, centres: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The nearest centre of each point, ties going to the smaller number, and the squared distance to it."""
-    labels = squared_distances(centres, coordinates).round(_DECIMALS).argmin(axis=0)
-    return labels, np.square(coordinates - centres[labels]).sum(axis=1)
+def _projector(vectors: np.ndarray) -> Callable[[Space], np.ndarray]:
+    """The coordinates of ``vectors`` in a space, worked out once for consecutive fits in the same one."""
+    return lru_cache(maxsize=1)(lambda space: space.project(vectors))
+
+
+def _is_nearest(distances: np.ndarray) -> np.ndarray:
+    """Marks each point's nearest centre in distances by centre and point; ties go to the smaller number."""
+    is_near = distances <= distances.min(axis=-2, keepdims=True) + 10.0**-_DECIMALS
+    is_taken = np.zeros_like(is_near[..., 0, :])
+    for marks in np.moveaxis(is_near, -2, 0):
+        marks &= ~is_taken
+        is_taken |= marks
+    return is_near
+
+
+def _nearest(distances: np.ndarray) -> np.ndarray:
+    """The number of each point's nearest centre."""
+    return _is_nearest(distances).argmax(axis=0)

@@ -1,18 +1,27 @@
 """What the queries compute, restated in plain DuckDB SQL over the input tables, for tests to compare with.
 
-Each file is one ``SELECT``. A line ``-- uses: a, b`` names other files that it reads as tables.
+The files lie in a ``sql`` folder beside the code that they restate, and each is one ``SELECT``. A line
+``-- uses: a, b`` names other files that it reads as tables.
 """
 
 from __future__ import annotations
 
+from functools import cache
 from importlib.resources import files
 
+_PACKAGES = ("queries", "jobs", "streaming")
 _USES = "-- uses:"
 
 
-def names() -> set[str]:
-    """The names of all files."""
-    return {file.name.removesuffix(".sql") for file in files(__name__).iterdir() if file.name.endswith(".sql")}
+@cache
+def texts() -> dict[str, str]:
+    """The text of every file by name."""
+    return {
+        file.name.removesuffix(".sql"): file.read_text(encoding="utf-8")
+        for package in _PACKAGES
+        for file in files("staywise").joinpath(package, "sql").iterdir()
+        if file.name.endswith(".sql")
+    }
 
 
 def statement(name: str) -> str:
@@ -22,7 +31,7 @@ def statement(name: str) -> str:
 
 
 def _with_dependencies(name: str) -> dict[str, str]:
-    text = files(__name__).joinpath(f"{name}.sql").read_text(encoding="utf-8")
+    text = texts()[name]
     steps: dict[str, str] = {}
     for line in text.splitlines():
         if line.startswith(_USES):
