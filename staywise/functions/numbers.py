@@ -51,8 +51,8 @@ def one_hot(number: Column, width: int) -> Column:
 
     The array is a window on one constant strip, so the generated code does not grow with the width.
     """
-    zeros = F.array_repeat(F.lit(0.0), width)
-    return F.slice(F.concat(zeros, F.array(F.lit(1.0)), zeros), width + 2 - number, width)
+    zeros = [0.0] * width
+    return F.slice(constant([*zeros, 1.0, *zeros], "array<double>"), width + 2 - number, width)
 
 
 def arg_max_label(scores: ColumnOrName, labels: Sequence[str], tolerance: float = 0.0) -> Column:

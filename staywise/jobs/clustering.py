@@ -99,7 +99,8 @@ def _report_clusters(outputs: Outputs, enriched: DataFrame, clusters: Production
             display=profiles.readable_profile,
         ),
     }
-    outputs.publish("clusters", "Long-stay risk clusters", sections)
+    lead = "Clusters use only a name flag and five traits at intake; stay lengths describe them afterwards."
+    outputs.publish("clusters", "Long-stay risk clusters", lead, sections)
 
 
 def _report_final_profile(outputs: Outputs, clusters: ProductionClusters, stays: DataFrame) -> DataFrame:
@@ -116,7 +117,8 @@ def _report_final_profile(outputs: Outputs, clusters: ProductionClusters, stays:
         ),
         "scatter": Section("Chart: centres and points", clusters.scatter_points, ["kind", "first_outcome_row"]),
     }
-    return outputs.publish("final_profile", "Final cluster profile", sections)["profiles"]
+    lead = "Candidates rank highest by share of stays over 30 days and median stay. They show association only."
+    return outputs.publish("final_profile", "Final cluster profile", lead, sections)["profiles"]
 
 
 def _report_comparison(outputs: Outputs, grid: DataFrame) -> DataFrame:
@@ -128,7 +130,8 @@ def _report_comparison(outputs: Outputs, grid: DataFrame) -> DataFrame:
         ),
         "fits": Section("All fits", lambda: fits, _FIT),
     }
-    return outputs.publish("pca_comparison", "Reduced against full encoding", sections)["fits"]
+    lead = "Fewer dimensions flatter a silhouette. A fit is lopsided if one cluster is under 5% of another."
+    return outputs.publish("pca_comparison", "Reduced against full encoding", lead, sections)["fits"]
 
 
 def _report_validation(outputs: Outputs, patterns: StayPatterns, grid: DataFrame) -> DataFrame:
@@ -139,7 +142,8 @@ def _report_validation(outputs: Outputs, patterns: StayPatterns, grid: DataFrame
             "All evidence", lambda: experiments.validation_records(patterns, grid, focus), ["record_type", *_FIT]
         ),
     }
-    return outputs.publish("silhouette_validation", "Do reduced-space silhouettes hold up?", sections)["records"]
+    lead = "A large gap means that clusters look better in the reduced space than in the full one."
+    return outputs.publish("silhouette_validation", "Do reduced-space silhouettes hold up?", lead, sections)["records"]
 
 
 def _report_thresholds(outputs: Outputs, patterns: StayPatterns) -> DataFrame:
@@ -151,4 +155,5 @@ def _report_thresholds(outputs: Outputs, patterns: StayPatterns) -> DataFrame:
         "gaps": Section("How much each threshold flatters", lambda: experiments.threshold_gaps(sweep), _THRESHOLD),
         "fits": Section("All fits", lambda: experiments.threshold_table(sweep), [*_THRESHOLD, "k"]),
     }
-    return outputs.publish("threshold_comparison", "Variance thresholds", sections)["fits"]
+    lead = "A threshold is a candidate if its best balanced fit beats no reduction in the full space."
+    return outputs.publish("threshold_comparison", "Variance thresholds", lead, sections)["fits"]

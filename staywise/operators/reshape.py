@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 def melt(frame: DataFrame, by: Sequence[str], columns: Sequence[str], value_type: str = "string") -> DataFrame:
     """One row of ``by``, ``column_name`` and ``value`` per cell of ``columns``, nulls included."""
-    values = [F.col(name).cast(value_type).alias(name) for name in columns]
+    values = [F.expr(f"CAST(`{name}` AS {value_type}) AS `{name}`") for name in columns]
     return frame.unpivot(list(by), values, "column_name", "value")
 
 

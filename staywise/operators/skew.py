@@ -11,11 +11,13 @@ from dataclasses import dataclass
 from functools import reduce
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StructType
+from pyspark.sql.pandas.types import to_arrow_type
+from pyspark.sql.types import ArrayType, DataType, IntegerType, StructType
 
-from staywise.functions.text import constant
 from staywise.session import shuffle_partitions
 
 # A key or group with more rows than this is split over several tasks.
@@ -27,13 +29,6 @@ _MAX_HOT_KEYS = 10_000
 _SAMPLED_ROWS_OF_SLICE = 10
 _SLICES_PER_TASK = 6
 _MAX_SLICES = 20_000
-# With these formats a time comes back from JSON exactly as it went in.
-_EXACT_JSON = {
-    "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXXXX",
-    "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
-}
-# A position whose fields are all null, which sorts before any other.
-_START = "{}"
 
 
 class HotKeys(NamedTuple):
@@ -45,45 +40,40 @@ class HotKeys(NamedTuple):
 
 @dataclass(frozen=True)
 class Slices:
-    """Consecutive ranges of the order of some columns, numbered from 0; each of ``cuts`` begins the next.
+    """Consecutive ranges of an order, numbered from 0 to ``last``; a row without a ``position`` is in slice 0.
 
-    A cut's entry in ``anchors`` is the last sampled anchor row at or before it. Both are JSON rows that
-    become constants in the plan, so every scan and every retried task sees the same slices. Rows for
-    which ``among`` does not hold are in slice 0.
+    The arrays have one entry for each slice after the first: the position at which it begins, its anchor,
+    which is the last sampled anchor row up to there, and the last slice that has the same anchor. They
+    are fixed, so every scan and every retried task sees the same slices.
     """
 
-    order: StructType
-    among: Column
-    cuts: Sequence[str]
-    anchors: Sequence[str]
+    position: Column
+    last: int
+    cuts: Column
+    anchors: Column
+    last_sharing: Column
 
     def number(self, frame: DataFrame) -> DataFrame:
         """Add ``SLICE``, the slice in which each row lies."""
         return self._search(frame).drop("_position")
 
     def overlap(self, frame: DataFrame) -> DataFrame:
-        """Repeat each row for every ``SLICE`` in which it lies once the slices reach back to their anchors.
-
-        A row at or after the next slice's anchor also lies in all slices that share that anchor.
-        """
-        last_with_anchor = {anchor: number for number, anchor in enumerate(self.anchors, 1)}
-        last_sharing = F.get(constant([last_with_anchor[anchor] for anchor in self.anchors], "array<int>"), SLICE)
-        is_shared = F.col("_position") >= F.get(self._constant(self.anchors), SLICE)
-        served = F.sequence(SLICE, F.when(is_shared, last_sharing).otherwise(F.col(SLICE)))
-        return self._search(frame).withColumn(SLICE, F.explode(served)).drop("_position")
+        """Repeat each row for every ``SLICE`` in which it lies once the slices reach back to their anchors."""
+        is_shared = F.col("_position") >= F.get(self.anchors, SLICE)
+        served = F.sequence(SLICE, F.when(is_shared, F.get(self.last_sharing, SLICE)).otherwise(F.col(SLICE)))
+        listed = self._search(frame).withColumn(SLICE, served).drop("_position")
+        # The array is never empty. For a plain ``explode`` Spark would check that by repeating the whole search.
+        return listed.withColumn(SLICE, F.explode_outer(SLICE))
 
     def _search(self, frame: DataFrame) -> DataFrame:
         """A binary search among the cuts with one projection per step, which keeps it within generated code."""
-        position = F.when(self.among, F.struct(*self.order.names).cast(self.order))
-        frame = frame.withColumns({"_position": position, "_cuts": self._constant(self.cuts), SLICE: F.lit(0)})
-        for power in reversed(range(len(self.cuts).bit_length())):
-            further = f"{SLICE} + {1 << power}"
-            step = f"IF(_position >= try_element_at(_cuts, {further}), {further}, {SLICE})"
-            frame = frame.withColumn(SLICE, F.expr(step))
-        return frame.drop("_cuts")
-
-    def _constant(self, positions: Sequence[str]) -> Column:
-        return F.from_json(F.lit(f"[{','.join(positions)}]"), ArrayType(self.order), _EXACT_JSON)
+        position, reached = F.col("_position"), F.col(SLICE)
+        frame = frame.withColumns({"_position": self.position, SLICE: F.lit(0)})
+        for power in reversed(range(self.last.bit_length())):
+            further = reached + (1 << power)
+            is_further = position >= F.try_element_at(self.cuts, further)
+            frame = frame.withColumn(SLICE, F.when(is_further, further).otherwise(reached))
+        return frame
 
 
 def find_hot_keys(frames: Sequence[DataFrame], keys: Sequence[str], task_rows: int = TASK_ROWS) -> HotKeys | None:
@@ -122,8 +112,8 @@ def even_slices(
 
     The cuts come from a sample of ten rows per slice, and there are at most 20,000 slices.
     """
-    tasks = shuffle_partitions(frames[0].sparkSession)
-    count = min(max(_SLICES_PER_TASK * tasks, math.ceil(rows / task_rows)), _MAX_SLICES)
+    spark = frames[0].sparkSession
+    count = min(max(_SLICES_PER_TASK * shuffle_partitions(spark), math.ceil(rows / task_rows)), _MAX_SLICES)
     wanted = count * _SAMPLED_ROWS_OF_SLICE
     among = F.lit(True) if among is None else among
     sample = _sample(frames, order, min(1.0, wanted / rows))
@@ -131,18 +121,29 @@ def even_slices(
         sample.where(among)
         .orderBy(*order)
         .limit(2 * wanted)
-        .select(F.to_json(F.struct(*order), _EXACT_JSON), F.lit(True) if is_anchor is None else is_anchor)
-        .collect()
+        .select(F.struct(*order), F.lit(True) if is_anchor is None else is_anchor)
+        .toArrow()
+    )
+    row_type = sample.schema.toNullable()
+    sampled = drawn[0].cast(to_arrow_type(row_type)).combine_chunks()
+    # Place 0 is a position whose fields are all null, which sorts before any other and so can anchor anything.
+    positions = pa.concat_arrays([pa.array([{}], sampled.type), sampled])
+    places = np.arange(len(positions))
+    cuts = places[:: max(1, len(positions) // count)]
+    anchors = np.maximum.accumulate(places * np.append(True, drawn[1]))[cuts]
+    return Slices(
+        position=F.when(among, F.struct(*order).cast(row_type)),
+        last=len(cuts),
+        cuts=_fixed_array(spark, positions.take(cuts), row_type),
+        anchors=_fixed_array(spark, positions.take(anchors), row_type),
+        last_sharing=_fixed_array(spark, pa.array(anchors.searchsorted(anchors, "right")), IntegerType()),
     )
-    step = max(1, len(drawn) // count)
-    cuts, anchors, last_anchor = [], [], _START
-    for place, (position, can_anchor) in enumerate(drawn):
-        if can_anchor:
-            last_anchor = position
-        if place % step == 0:
-            cuts.append(position)
-            anchors.append(last_anchor)
-    return Slices(sample.schema.toNullable(), among, cuts, anchors)
+
+
+def _fixed_array(spark: SparkSession, values: pa.Array, element_type: DataType) -> Column:
+    """An array that is the same for all rows. As a literal, a long one would slow down every step of planning."""
+    one_row = pa.table({"values": pa.ListArray.from_arrays([0, len(values)], values)})
+    return spark.createDataFrame(one_row, StructType().add("values", ArrayType(element_type))).scalar()
 
 
 def _sample(frames: Sequence[DataFrame], columns: Sequence[str], fraction: float) -> DataFrame:

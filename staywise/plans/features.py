@@ -3,18 +3,19 @@
 from __future__ import annotations
 
 from collections.abc import Collection, Sequence
+from functools import cache
 
 from pyspark.ml import Transformer
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from staywise import schema
 from staywise.functions import animals
 from staywise.functions.text import category
-from staywise.functions.times import LONG_STAY_FLAGS, calendar_features, long_stay_flags, parse_time
+from staywise.functions.times import LONG_STAY_FLAGS, calendar_features, long_stay_flags
 from staywise.operators.copies import drop_copies
 from staywise.operators.frequencies import pool_rare_values
-from staywise.plans.stays import INTAKE_DETAILS, enrich_outcomes
+from staywise.plans.stays import INTAKE_DETAILS, enrich_outcomes, record_time
 from staywise.sources.scratch import materialize
 
 RAW_INPUTS = ("animal_name", "intake_datetime", "animal_type", "sex_upon_intake", "age_upon_intake", "breed", "color")
@@ -74,18 +75,7 @@ def engineer_features(raw: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
     """
     schema.forbid_leaking_inputs(name for name in raw.columns if name not in carry)
     schema.require_columns(raw, RAW_INPUTS, "raw model inputs")
-    features = {
-        "has_name": animals.has_name("animal_name"),
-        "age_days": animals.age_days("age_upon_intake"),
-        **calendar_features("intake_datetime"),
-        "is_mixed_breed": animals.is_mixed_breed("breed"),
-        "animal_type": category("animal_type"),
-        "sex": animals.sex("sex_upon_intake"),
-        "neuter_status": animals.neuter_status("sex_upon_intake"),
-        "primary_breed": animals.primary_breed("breed"),
-        "primary_color": animals.primary_color("color"),
-    }
-    engineered = raw.withColumns(features).select(*carry, *ANIMAL_FEATURES)
+    engineered = raw.withColumns(_animal_features()).select(*carry, *ANIMAL_FEATURES)
     schema.require_exact_columns(engineered.drop(*carry), ANIMAL_FEATURES, "engineered features")
     return engineered
 
@@ -124,7 +114,7 @@ def training_examples(merged: DataFrame) -> DataFrame:
 
 def arrival_features(arrivals: DataFrame) -> DataFrame:
     """``arrival_id`` and the fourteen features, once per admission however often it was sent."""
-    timed = arrivals.withColumn("intake_datetime", parse_time("datetime"))
+    timed = arrivals.withColumn("intake_datetime", record_time())
     return once_per_arrival(AnimalFeatures(["arrival_id"]).transform(timed))
 
 
@@ -135,16 +125,8 @@ def once_per_arrival(frame: DataFrame) -> DataFrame:
 
 def with_cluster_inputs(frame: DataFrame, intake_prefix: str = "") -> DataFrame:
     """Add ``species``, ``intake_age_days`` and the six clustering inputs, with breeds not yet pooled."""
-    inputs = {
-        "species": F.col("animal_type"),
-        "has_name": animals.has_name("animal_name"),
-        "primary_breed": animals.primary_breed("breed"),
-        "intake_type": category(f"{intake_prefix}intake_type"),
-        "intake_condition": category(f"{intake_prefix}intake_condition"),
-        "neuter_status": animals.neuter_status(f"{intake_prefix}sex_upon_intake", merge_spayed=True),
-        "intake_age_days": animals.age_days(f"{intake_prefix}age_upon_intake"),
-    }
-    return frame.withColumns(inputs).withColumn("intake_age_group", animals.age_group("intake_age_days"))
+    described = frame.withColumns(_cluster_inputs(intake_prefix))
+    return described.withColumn("intake_age_group", animals.age_group("intake_age_days"))
 
 
 def describe_stays(enriched: DataFrame) -> DataFrame:
@@ -154,14 +136,7 @@ def describe_stays(enriched: DataFrame) -> DataFrame:
     """
     looks = {name: F.coalesce(f"intake_{name}", name) for name in ("breed", "color")}
     matched = enriched.where(F.isnotnull("intake_row")).withColumns(looks)
-    profile_only = {
-        "sex": animals.sex("intake_sex_upon_intake"),
-        "primary_color": animals.primary_color("color"),
-        "is_mixed_breed": animals.is_mixed_breed("breed"),
-        "duration_category": F.col("length_of_stay_bin"),
-        **long_stay_flags(DAYS),
-    }
-    return with_cluster_inputs(matched, "intake_").withColumns(profile_only).select(*STAY_FEATURES)
+    return with_cluster_inputs(matched, "intake_").withColumns(_profile_features()).select(*STAY_FEATURES)
 
 
 def unpooled_stays(outcomes: DataFrame, intakes: DataFrame, needed: Collection[str] = STAY_FEATURES) -> DataFrame:
@@ -188,3 +163,43 @@ def cats_and_dogs(outcomes: DataFrame) -> DataFrame:
 def cat_and_dog_stays(outcomes: DataFrame, intakes: DataFrame, needed: Collection[str] = STAY_FEATURES) -> DataFrame:
     """``species``, the pooled ``primary_breed`` and the ``needed`` features of all cat and dog stays."""
     return pool_rare_breeds(unpooled_stays(cats_and_dogs(outcomes), intakes, {"species", "primary_breed", *needed}))
+
+
+# Building these takes hundreds of calls into the JVM, so each set is built once per process.
+@cache
+def _animal_features() -> dict[str, Column]:
+    return {
+        "has_name": animals.has_name("animal_name"),
+        "age_days": animals.age_days("age_upon_intake"),
+        **calendar_features("intake_datetime"),
+        "is_mixed_breed": animals.is_mixed_breed("breed"),
+        "animal_type": category("animal_type"),
+        "sex": animals.sex("sex_upon_intake"),
+        "neuter_status": animals.neuter_status("sex_upon_intake"),
+        "primary_breed": animals.primary_breed("breed"),
+        "primary_color": animals.primary_color("color"),
+    }
+
+
+@cache
+def _cluster_inputs(intake_prefix: str) -> dict[str, Column]:
+    return {
+        "species": F.col("animal_type"),
+        "has_name": animals.has_name("animal_name"),
+        "primary_breed": animals.primary_breed("breed"),
+        "intake_type": category(f"{intake_prefix}intake_type"),
+        "intake_condition": category(f"{intake_prefix}intake_condition"),
+        "neuter_status": animals.neuter_status(f"{intake_prefix}sex_upon_intake", merge_spayed=True),
+        "intake_age_days": animals.age_days(f"{intake_prefix}age_upon_intake"),
+    }
+
+
+@cache
+def _profile_features() -> dict[str, Column]:
+    return {
+        "sex": animals.sex("intake_sex_upon_intake"),
+        "primary_color": animals.primary_color("color"),
+        "is_mixed_breed": animals.is_mixed_breed("breed"),
+        "duration_category": F.col("length_of_stay_bin"),
+        **long_stay_flags(DAYS),
+    }

@@ -5,11 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from staywise.functions.text import trim_to_null
-from staywise.functions.times import parse_time
 from staywise.operators.lookup import Lookup
 from staywise.operators.ranking import first_per_group
-from staywise.plans.stays import INTAKE_DETAILS, match_intakes
+from staywise.plans.stays import INTAKE_DETAILS, match_intakes, record_time, trimmed_id
 from staywise.schema import INTAKE_COLUMNS, OUTCOME_COLUMNS
 from staywise.session import side_by_side
 from staywise.sources.changelog import BATCH, ChangeLog
@@ -96,7 +94,7 @@ class StayTable:
         Nothing before an animal's earliest new record can change, and of its intakes up to then only the
         last matters. Even a very busy id therefore brings in only the time span that the batch covers.
         """
-        animal, time = trim_to_null("animal_id").alias("_animal"), parse_time("datetime").alias("_time")
+        animal, time = trimmed_id().alias("_animal"), record_time().alias("_time")
         mentions = outcomes.select(animal, time, F.lit(False).alias("_is_intake")).union(
             intakes.select(animal, time, F.lit(True))
         )

@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import cache
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from staywise.functions.numbers import percent
@@ -29,6 +30,18 @@ MERGED_COLUMNS = (
 )
 
 
+@cache
+def record_time() -> Column:
+    """When an intake, outcome or arrival happened; null if its text cannot be read."""
+    return parse_time("datetime")
+
+
+@cache
+def trimmed_id() -> Column:
+    """The id under which stays are matched; null if it is blank."""
+    return trim_to_null("animal_id")
+
+
 def match_intakes(
     outcomes: DataFrame,
     intakes: DataFrame,
@@ -45,8 +58,7 @@ def match_intakes(
     columns are ``intake_id``, ``intake_datetime``, ``intake_X`` for each of ``details``, and the length
     in days, hours and as a bin. All are null without a match.
     """
-    animal = trim_to_null("animal_id").alias("_animal")
-    time = parse_time("datetime")
+    animal, time = trimmed_id().alias("_animal"), record_time()
     prefixed = [F.col(name).alias(f"intake_{name}") for name in details]
     matched = asof_join(
         outcomes.select("*", animal, time.alias("_left_at")),
@@ -71,8 +83,7 @@ def merge_animals(outcomes: DataFrame, intakes: DataFrame) -> DataFrame:
     Sex, age and time are those at intake, since a model must not see how the animal left. Ids are
     compared exactly here, and animals without an intake at or before an outcome are left out.
     """
-    time = parse_time("datetime")
-    has_id = is_filled("animal_id")
+    has_id, time = is_filled("animal_id"), record_time()
     matched = asof_join(
         outcomes.where(has_id).select("animal_id", "outcome_row", *_MERGED_FROM_OUTCOME, time.alias("_left_at")),
         intakes.where(has_id).select("animal_id", "intake_row", *_MERGED_FROM_INTAKE, time.alias("intake_datetime")),
@@ -91,7 +102,7 @@ def merged_outcomes(outcomes: DataFrame, intakes: DataFrame) -> DataFrame:
     An animal is kept if its first intake is no later than its last outcome, so both tables are reduced to
     one row per animal before they are shuffled.
     """
-    time = parse_time("datetime")
+    time = record_time()
     first_intakes = intakes.groupBy("animal_id").agg(F.min(time).alias("_first_came_at"))
     return (
         _last_per_animal(outcomes.where(is_filled("animal_id")).withColumn("_left_at", time))

@@ -13,7 +13,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from staywise.functions.text import ColumnOrName, as_column
+from staywise.functions.text import ColumnOrName
 
 # The spellings of a missing value that spreadsheets and data frame libraries write.
 NULL_SPELLINGS = (
@@ -45,16 +45,15 @@ _FIELD = r'(?:"(?:[^"]++|"")*+")?+(?:[^,\r\n]++|\r(?!\n))*+'
 _RECORD = rf"(?!\A\x{{FEFF}}|\r?\n|\z){_FIELD}(?:,{_FIELD})*+"
 
 
-def null_if_spelled_null(text: ColumnOrName) -> Column:
-    """Null for an empty field and for ``NA``, ``None`` and the like; any other text unchanged."""
-    value = as_column(text)
-    return F.when(~value.isin(*NULL_SPELLINGS), value)
+def null_if_spelled_null(name: str) -> Column:
+    """Null for an empty field and for ``NA``, ``None`` and the like; any other text of the column unchanged."""
+    return F.expr(f"IF(`{name}` IN {NULL_SPELLINGS}, NULL, `{name}`)")
 
 
 def header_names(file_text: ColumnOrName) -> Column:
     """The fields of a file's first record; an empty array if it has no record."""
     first = F.regexp_extract(file_text, _RECORD, 0)
-    return F.when(first != "", F.transform(_raw_fields(first), _unquote)).otherwise(F.array().cast("array<string>"))
+    return F.when(first != "", _fields(first)).otherwise(F.array().cast("array<string>"))
 
 
 def parse_records(
@@ -71,7 +70,10 @@ def parse_records(
     absent columns and the missing end of a short record are null. A record with more fields than the
     header cannot be trusted: it has its raw text in ``overlong_record``, which is null for all others.
     """
-    places = {f"_place_of_{column}": F.array_position(header, name).cast("int") - 1 for name, column in columns.items()}
+    places = {
+        f"_place_of_{column}": F.expr(f"int(array_position(`{header}`, {name!r})) - 1")
+        for name, column in columns.items()
+    }
     laid_out = files.withColumns({**places, "_width": F.size(header)})
     every_record = F.posexplode(F.regexp_extract_all(file_text, F.lit(_RECORD), 0)).alias("record_no", "_record")
 
@@ -84,8 +86,8 @@ def parse_records(
 
     names = list(columns.values())
     return (
-        records.withColumn("_fields", _raw_fields(F.col("_record")))
-        .withColumns({name: _unquote(F.get("_fields", place)) for name, place in zip(names, places)})
+        records.withColumn("_fields", _fields(F.col("_record")))
+        .withColumns({name: F.get("_fields", place) for name, place in zip(names, places)})
         .select(
             *keys,
             F.col("record_no").cast("bigint"),
@@ -95,9 +97,10 @@ def parse_records(
     )
 
 
-def _raw_fields(record: Column) -> Column:
+def _fields(record: Column) -> Column:
+    """The unquoted fields of a record; one without any quote is simply split."""
     quote_aware = F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(f"({_FIELD}),"), 1)
-    return F.when(record.contains('"'), quote_aware).otherwise(F.split(record, ","))
+    return F.when(record.contains('"'), F.transform(quote_aware, _unquote)).otherwise(F.split(record, ","))
 
 
 def _unquote(field: Column) -> Column:

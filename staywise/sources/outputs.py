@@ -67,8 +67,11 @@ class Outputs:
             frame.write.options(**CSV_OPTIONS).csv(path)
         return self.spark.read.options(**CSV_READ_OPTIONS).csv(files.escape_glob(self.path(name)), frame.schema)
 
-    def publish(self, name: str, title: str, sections: Mapping[str, Section]) -> dict[str, DataFrame]:
-        """Write each section as the table ``name/key``, side by side, and all of them as ``name.md``."""
+    def publish(self, name: str, title: str, lead: str, sections: Mapping[str, Section]) -> dict[str, DataFrame]:
+        """Write each section as the table ``name/key``, side by side, and all of them as the report ``name.md``.
+
+        ``lead`` is the report's first paragraph, which tells its readers how to take the figures.
+        """
 
         def write_section(key: str) -> tuple[DataFrame, str]:
             section = sections[key]
@@ -78,7 +81,7 @@ class Outputs:
 
         tables, texts = zip(*in_parallel(self.spark, write_section, sections))
         with files.replacing(self.spark, self.path(f"{name}.md")) as path:
-            files.write_text(self.spark, path, "\n\n".join([f"# {title}", *texts]) + "\n")
+            files.write_text(self.spark, path, "\n\n".join([f"# {title}", lead, *texts]) + "\n")
         return dict(zip(sections, tables))
 
 

@@ -9,6 +9,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from staywise import schema
 from staywise.sources import files
@@ -28,8 +29,11 @@ class Table:
         return self.conform(spark.read.parquet(self._locate(spark, data_dir)))
 
     def conform(self, frame: DataFrame) -> DataFrame:
-        """Check the required columns and add absent optional ones as nulls."""
-        return schema.with_optional_columns(schema.require_columns(frame, self.required, self.name), self.optional)
+        """Check the required columns, add absent optional ones as nulls, and give all their declared types."""
+        schema.require_columns(frame, self.required, self.name)
+        declared = dict(field.split() for field in self.ddl.split(","))
+        casts = {name: F.col(name).cast(declared[name]) for name, had in frame.dtypes if declared.get(name, had) != had}
+        return schema.with_optional_columns(frame.withColumns(casts) if casts else frame, self.optional)
 
     def stream(self, spark: SparkSession, data_dir: str, files_per_batch: int | None = None) -> DataFrame:
         """Read the table's files as a stream under the declared schema."""

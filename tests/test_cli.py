@@ -8,6 +8,8 @@ import pytest
 from staywise import cli
 from staywise.jobs.stays import stay_enrichment_job
 from staywise.schema import OPTIONAL_INTAKE_COLUMNS
+from staywise.sources.scratch import local_table
+from staywise.sources.tables import OUTCOMES
 from tests.odd_rows import INTAKE_HEADER, OUTCOME_HEADER
 from tests.support import write_table
 
@@ -50,6 +52,12 @@ def test_optional_intake_columns_may_be_absent(spark, records, tmp_path):
     assert matched > 0 and located == 0
 
 
+def test_numeric_ids_are_read_as_text(spark):
+    fields = "outcome_row int, animal_id int, datetime string, outcome_type string, animal_type string"
+    outcomes = OUTCOMES.conform(local_table(spark, [(1, 4711, None, None, None)], fields))
+    assert (dict(outcomes.dtypes)["outcome_row"], outcomes.first().animal_id) == ("bigint", "4711")
+
+
 def test_jobs_and_queries_run_straight_from_csv_exports(site, tmp_path):
     exports = ["--csv", f"{site.parent}/*/outcomes.csv", f"{site.parent}/*/intakes*.csv", "--output", str(tmp_path)]
     assert cli.main(["enrich-stays", *exports]) == 0

@@ -10,9 +10,10 @@ from pyspark.sql import functions as F
 from staywise.operators.asof import asof_join
 from staywise.operators.lookup import MAX_BROADCAST_BYTES, Lookup
 from staywise.operators.skew import SLICE, even_slices
-from staywise.plans.stays import merge_animals, merged_outcomes
+from staywise.plans.stays import enrich_outcomes, merge_animals, merged_outcomes
+from staywise.schema import with_optional_columns
 from staywise.sources.scratch import local_table
-from staywise.sources.tables import read_history
+from staywise.sources.tables import INTAKES, OUTCOMES, read_history
 from tests.support import assert_same_rows, plan_of
 
 
@@ -79,6 +80,24 @@ def test_asof_join_refuses_clashing_columns(spark):
         join(left, left.toDF("r", "k", "rt", "note"))
 
 
+def test_a_placeholder_id_beyond_the_size_of_a_task_is_matched_in_slices(spark):
+    def every_minute(number, start):
+        time = F.timestamp_add("minute", "id", F.lit(start).cast("timestamp_ntz")).cast("string")
+        return spark.range(90_000).select("id", F.lit("X0"), time).toDF(number, "animal_id", "datetime")
+
+    outcomes, intakes = (
+        with_optional_columns(every_minute(number, start), (*table.required, *table.optional))
+        for table, number, start in [
+            (OUTCOMES, "outcome_row", "2023-03-01 00:00:30"),
+            (INTAKES, "intake_row", "2023-03-01 00:00:00"),
+        ]
+    )
+    stays = enrich_outcomes(outcomes, intakes)
+    assert SLICE in plan_of(stays)
+    assert stays.selectExpr("count(*)", "count_if(intake_row = outcome_row)").first() == (90_000, 90_000)
+    assert merge_animals(outcomes, intakes).select("outcome_row", "intake_row").collect() == [(89_999, 89_999)]
+
+
 def test_both_merges_keep_the_same_outcomes(spark, data_dir):
     history = read_history(spark, data_dir)
     light = merged_outcomes(*history)

@@ -34,7 +34,7 @@ def test_a_report_escapes_its_cells_and_says_when_it_is_shortened(spark, tmp_pat
         "long": Section("Long", lambda: spark.range(500), ["id"]),
     }
     for _ in range(2):
-        tables = Outputs(spark, tmp_path).publish("report", "Title", sections)
+        tables = Outputs(spark, tmp_path).publish("report", "Title", "Lead.", sections)
     text = (tmp_path / "report.md").read_text()
     assert r"| a\|b c | 0.5000 |  |" in text
     assert "Only the first 150 rows" in text and tables["long"].count() == 500
