@@ -106,6 +106,13 @@ def test_copies_that_come_after_a_restart_are_dropped(spark, data_dir, tmp_path,
     assert_same_rows(features, arrival_features(ARRIVALS.read(spark, data_dir)))
 
 
+def test_a_row_that_is_resent_without_end_is_written_once(spark, records, tmp_path):
+    first, second = records["arrivals"][0], records["arrivals"][-1]
+    write_table(tmp_path / "arrivals.parquet", "arrivals", [first] * 25_000 + [second, first])
+    written = stream_arrival_features(spark, str(tmp_path)).select("arrival_id")
+    assert_same_rows(written, [(first["arrival_id"],), (second["arrival_id"],)])
+
+
 def test_a_restarted_scoring_stream_keeps_its_model(spark, data_dir, tmp_path, deliver):
     deliver("intakes")
     deliver("outcomes", [0])
