@@ -162,14 +162,17 @@ class HoldoutResult:
 
     @computed_once
     def confusion(self) -> DataFrame:
-        """The stored confusion counts of every model."""
+        """The stored confusion counts of every model; each has at least one cell, even without test rows."""
         predictions = {name: model.predict(self.holdout.test, [ROW_ID, "label"]) for name, model in self.models.items()}
-        return materialize(metrics.confusion_counts(stack("model", predictions), ["model"]), "confusion")
+        counts = metrics.confusion_counts(stack("model", predictions), ["model"])
+        zeros = [(name, CLASSES[0], CLASSES[0], 0) for name in self.models]
+        cells = counts.union(local_table(self.spark, zeros, counts.schema.toDDL()))
+        summed = cells.groupBy("model", "label", "prediction").agg(F.sum("row_count").alias("row_count"))
+        return materialize(summed, "confusion")
 
     def scores(self) -> DataFrame:
         """Accuracy, macro F1 and weighted F1 of every model, with the sizes of both sides."""
-        names = local_table(self.spark, [(name,) for name in self.models], "model string")
-        scores = names.join(metrics.overall_scores(self.confusion, CLASSES, ["model"]), "model", "left")
+        scores = metrics.overall_scores(self.confusion, CLASSES, ["model"])
         return self.holdout.with_sizes(scores).select("model", "train_rows", "test_rows", *metrics.SCORES)
 
     def class_report(self) -> DataFrame:

@@ -8,6 +8,7 @@ from staywise.jobs.classification import holdout_training_job
 from staywise.jobs.clustering import final_profile_job
 from staywise.queries.clusters import kmeans_assignments
 from staywise.queries.inspection import class_balance, table_layouts
+from staywise.queries.models import holdout_class_report
 from staywise.queries.records import match_coverage
 from tests.support import assert_same_rows, rows_of, write_table
 
@@ -40,6 +41,7 @@ def test_reports_on_no_records_have_zeros_and_nulls(spark, empty):
     assert rows_of(match_coverage(spark, empty)) == [(0, 0, 0, None, 0, 0, 0)]
     assert [row[2:] for row in rows_of(class_balance(spark, empty))] == [(0, None, None)] * 5
     assert [row[1:] for row in rows_of(holdout_training_job(spark, empty))] == [(0, 0, None, None, None)] * 3
+    assert [row[2:] for row in rows_of(holdout_class_report(spark, empty))] == [(0, 0.0, 0.0, 0.0)] * 21
     assert final_profile_job(spark, empty).isEmpty()
 
 
