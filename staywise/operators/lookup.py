@@ -7,7 +7,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
+from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
 
 from staywise.operators.skew import TASK_ROWS, find_hot_keys
 from staywise.session import shuffle_partitions
@@ -27,12 +27,23 @@ class Lookup:
     table: DataFrame
     keys: tuple[str, ...]
     size: int
+    broadcast_bytes: int | None = None
 
     @classmethod
-    def build(cls, frame: DataFrame, keys: Sequence[str]) -> Lookup:
-        """Compute ``frame`` once, measuring it on the way."""
+    def build(cls, frame: DataFrame, keys: Sequence[str], broadcast_bytes: int | None = None) -> Lookup:
+        """Compute ``frame`` once, measuring it on the way. ``broadcast_bytes`` replaces the usual limit."""
         table, (size,) = materialize_measured(frame, "lookup", size_in_memory(frame))
-        return cls(table, tuple(keys), size)
+        return cls(table, tuple(keys), size, broadcast_bytes)
+
+    @property
+    def is_small(self) -> bool:
+        """Whether the table may be broadcast."""
+        return self.size <= (MAX_BROADCAST_BYTES if self.broadcast_bytes is None else self.broadcast_bytes)
+
+    @property
+    def hinted(self) -> DataFrame:
+        """The table, marked for broadcast if it is small; otherwise hot keys are left to adaptive execution."""
+        return F.broadcast(self.table) if self.is_small else self.table
 
     def join(self, facts: DataFrame, how: str = "left", task_rows: int = TASK_ROWS) -> DataFrame:
         """Attach the lookup's columns to ``facts`` by a left or inner join.
@@ -42,8 +53,8 @@ class Lookup:
         A stream cannot be sampled beforehand, so there every key is dealt over a few tasks.
         """
         keys = list(self.keys)
-        if self.size <= MAX_BROADCAST_BYTES:
-            return facts.join(F.broadcast(self.table), keys, how)
+        if self.is_small:
+            return facts.join(self.hinted, keys, how)
         if facts.isStreaming:
             salts = F.lit(_STREAM_SALTS)
         elif hot := find_hot_keys([facts], keys, task_rows):
@@ -57,9 +68,18 @@ class Lookup:
 
 def size_in_memory(frame: DataFrame) -> Column:
     """An aggregate that gives the uncompressed bytes of a frame's rows."""
-    fields = frame.schema.fields
-    texts = [field.name for field in fields if isinstance(field.dataType, StringType)]
-    return F.coalesce(F.sum(F.octet_length(F.concat_ws("", *texts)) + _FIELD_BYTES * len(fields)), F.lit(0))
+    return F.coalesce(F.sum(sum(_bytes(F.col(field.name), field.dataType) for field in frame.schema)), F.lit(0))
+
+
+def _bytes(value: Column, kind: DataType) -> Column:
+    slot = F.lit(_FIELD_BYTES).cast("long")
+    if isinstance(kind, StringType | BinaryType):
+        return slot + F.coalesce(F.octet_length(value), F.lit(0))
+    if isinstance(kind, StructType):
+        return sum((_bytes(value[field.name], field.dataType) for field in kind), slot)
+    if isinstance(kind, ArrayType):
+        return F.coalesce(F.aggregate(value, slot, lambda total, item: total + _bytes(item, kind.elementType)), slot)
+    return slot
 
 
 def with_group_total(counts: DataFrame, by: Sequence[str], weight: str, total: str) -> DataFrame:
