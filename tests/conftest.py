@@ -30,9 +30,17 @@ def spark():
 
 
 @pytest.fixture(scope="session")
-def records() -> dict[str, list[dict]]:
+def samples() -> Path:
+    """The folder that holds the sample tables, in one folder per size."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.exit("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytest.ExitCode.USAGE_ERROR)
+    return Path(os.environ["TEST_DATA_DIR"])
+
+
+@pytest.fixture(scope="session")
+def records(samples) -> dict[str, list[dict]]:
     """The rows of the smallest sample tables, followed by hand-made odd ones."""
-    sample = Path(os.environ["TEST_DATA_DIR"]) / "sf0.001"
+    sample = samples / "sf0.001"
     return {name: pq.read_table(sample / f"{name}.parquet").to_pylist() + odd_rows.ROWS[name] for name in TABLES}
 
 
