@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from functools import wraps
 from threading import Lock
 from typing import TypeVar
@@ -43,10 +44,10 @@ def in_parallel(
 ) -> list[Result]:
     """Call ``work`` on every item from its own thread, so that their Spark jobs share the cluster.
 
-    Job groups and scheduler pools of the caller carry over. Results come in the order of ``items``.
+    The caller's job group, scheduler pool and context variables carry over. Results are in the order of ``items``.
     """
     with ThreadPoolExecutor(threads) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(work), item) for item in items]
+        futures = [pool.submit(copy_context().run, inheritable_thread_target(spark)(work), item) for item in items]
         return [future.result() for future in futures]
 
 

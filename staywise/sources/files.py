@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import re
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from datetime import UTC, datetime
 from typing import NamedTuple
@@ -55,18 +55,29 @@ def replacing(spark: SparkSession, path: str) -> Iterator[str]:
     version = f"{name}-{datetime.now(UTC):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
     staged = f"{parent}{separator}_writing-{version}"
     yield staged
-    _move(spark, path, f"{parent}{separator}{REPLACED}/{version}")
-    _move(spark, staged, path)
+    kept = f"{parent}{separator}{REPLACED}/{version}"
+    _move(spark, path, kept)
+    try:
+        _move(spark, staged, path)
+    except BaseException:
+        _move(spark, kept, path)
+        raise
 
 
-def make_temporary_folder(spark: SparkSession, path: str) -> None:
-    """Make a new folder that is removed when the application exits; fails if there already is one."""
+def make_temporary_folder(spark: SparkSession, path: str) -> Callable[[], None]:
+    """Make a new folder; fails if there already is one. It goes at exit, or earlier by the call that is returned."""
     file_system, location = _resolve(spark, path)
     if file_system.exists(location):
         raise FileExistsError(path)
     file_system.mkdirs(location)
     file_system.deleteOnExit(location)
 
+    def remove() -> None:
+        file_system.delete(location, True)
+        file_system.cancelDeleteOnExit(location)
+
+    return remove
+
 
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     """Write one small, new UTF-8 file, such as a report."""

@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Sequence
+from contextlib import contextmanager
+from contextvars import ContextVar
 from threading import Lock
 
 import pyarrow as pa
@@ -17,6 +19,7 @@ from staywise.sources import files
 # This process's own folder within each shared folder that it has used.
 _own_folders: dict[str, str] = {}
 _own_folders_lock = Lock()
+_step_folder: ContextVar[str | None] = ContextVar("step_folder", default=None)
 
 
 class TooLargeError(ValueError):
@@ -26,14 +29,16 @@ class TooLargeError(ValueError):
 def shared_folder(spark: SparkSession) -> str:
     """The folder that all executors can reach, as named by ``spark.checkpoint.dir``.
 
-    Only a local session may leave the setting out; it then gets a temporary folder.
+    Only a local session may leave the setting out; it then gets a temporary folder until the application exits.
     """
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not folder:
         if not context.master.startswith("local"):
             raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-        context.setCheckpointDir(tempfile.mkdtemp(prefix="staywise-"))
+        own = f"file:{tempfile.gettempdir()}/staywise-{uuid.uuid4().hex}"
+        files.make_temporary_folder(spark, own)
+        context.setCheckpointDir(own)
         folder = context.getCheckpointDir()
     return folder.rstrip("/")
 
@@ -46,18 +51,30 @@ def scratch_path(spark: SparkSession, name: str) -> str:
             own = f"{shared}/staywise-scratch-{uuid.uuid4().hex}"
             files.make_temporary_folder(spark, own)
             _own_folders[shared] = own
-        return f"{_own_folders[shared]}/{name}-{uuid.uuid4().hex}"
+        return f"{_step_folder.get() or _own_folders[shared]}/{name}-{uuid.uuid4().hex}"
 
 
-def materialize(frame: DataFrame, name: str) -> DataFrame:
+@contextmanager
+def short_lived_scratch(spark: SparkSession) -> Iterator[None]:
+    """Put the intermediate tables of a block into a new folder that goes when the block ends, as a stream needs."""
+    folder = scratch_path(spark, "step")
+    remove, outer = files.make_temporary_folder(spark, folder), _step_folder.set(folder)
+    try:
+        yield
+    finally:
+        _step_folder.reset(outer)
+        remove()
+
+
+def materialize(frame: DataFrame, name: str, rows_per_file: int = 0) -> DataFrame:
     """Compute a frame once into a Parquet table in the shared folder and return that table.
 
     This cuts the lineage in a way that outlives lost executors, and later steps read only the
-    columns they need.
+    columns they need. A limit on ``rows_per_file`` keeps their batches small where rows are very wide.
     """
     spark = frame.sparkSession
     path = scratch_path(spark, name)
-    frame.write.parquet(path)
+    frame.write.option("maxRecordsPerFile", rows_per_file).parquet(path)
     return spark.read.schema(frame.schema).parquet(files.escape_glob(path))
 
 
