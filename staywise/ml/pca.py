@@ -13,8 +13,8 @@ import numpy as np
 import pyarrow.compute as pc
 from pyspark.sql import functions as F
 
-from staywise.ml.points import MAX_SUMMED_CELLS, Points, Space
-from staywise.sources.scratch import TooLargeError
+from staywise import limits
+from staywise.ml.points import Points, Space
 
 # A component with no more than this share of the variance carries none.
 MIN_VARIANCE_RATIO = 1e-10
@@ -85,8 +85,7 @@ def _second_moments(points: Points, widths: Mapping[str, int]) -> dict[str, np.n
 
     Each vector gets a leading 1, so the first row of a matrix holds the count and the plain sums.
     """
-    if sum((width + 1) ** 2 for width in widths.values()) > MAX_SUMMED_CELLS:
-        raise TooLargeError(f"vectors of {max(widths.values())} entries are too wide for principal components")
+    limits.PCA_WIDTH.check(points.frame.sparkSession, max(widths.values(), default=0))
     entries = "transform(concat(array(1D), features), (value, place) -> struct(place, value))"
     cells = (
         points.frame.selectExpr("segment", "weight", f"filter({entries}, entry -> entry.value != 0) AS entries")

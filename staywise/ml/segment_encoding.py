@@ -9,12 +9,11 @@ from pyspark.ml import Estimator, Model
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from staywise import limits
 from staywise.functions.numbers import level_number, one_hot
 from staywise.ml.imputation import robust_scales
-from staywise.ml.matrix import MAX_LEVELS
 from staywise.operators.reshape import melt
 from staywise.session import computed_once, in_parallel
-from staywise.sources.scratch import collect_bounded
 
 
 class SegmentEncoding(NamedTuple):
@@ -51,9 +50,7 @@ class SegmentEncoder(Estimator):
             lambda: robust_scales(dataset, self.segment, self.numbers, self.weight),
             lambda: melt(dataset, [self.segment], self.categories).dropna().distinct(),
         ]
-        scales, levels = in_parallel(
-            dataset.sparkSession, lambda step: collect_bounded(step(), MAX_LEVELS, "columns to encode"), steps
-        )
+        scales, levels = in_parallel(dataset.sparkSession, lambda step: limits.LEVELS.collect(step()), steps)
         encodings = {
             segment: SegmentEncoding(dict.fromkeys(self.numbers, (0.0, 1.0)), {name: [] for name in self.categories})
             for segment in sorted({row[0] for row in (*scales, *levels)})
