@@ -1,13 +1,13 @@
-"""Many k-means fits with many starts each, all sharing the same few passes over the points.
+"""Many k-means fits with many starts each, all sharing the same passes over the points.
 
-The experiments need thousands of runs, and Spark ML's ``KMeans`` spends dozens of jobs on each. Here one
-job finds starting centres for all fits, spread over the tasks, on a weighted sample of bounded size. Lloyd
-iterations over *all* points then follow, one pass for all unfinished runs, until no centre moves.
+The experiments need thousands of runs, and Spark ML's ``KMeans`` spends dozens of jobs on each. Here one pass draws
+the next starting centre of every run, and one pass makes a Lloyd step of every unfinished run. All passes read all
+points, whatever their number.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from functools import lru_cache
 from typing import NamedTuple
@@ -17,18 +17,20 @@ import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from staywise.functions.numbers import uniform_draw, value_for
-from staywise.ml.arrays import squared_distances, to_matrix
-from staywise.ml.points import Points, Space, map_vectors
+from staywise.functions.numbers import uniform_draw
+from staywise.ml.arrays import from_matrix, squared_distances, to_matrix
+from staywise.ml.points import Points, Space, map_vectors, split_segments
 from staywise.schema import SEED
 
 STARTS = 20
 MAX_ITERATIONS = 300
-# Starting centres are searched among about this many points of a segment.
-SEEDING_POINTS = 50_000
 
-# Coordinates and squared distances that agree to this many decimals are equal.
-_DECIMALS = 9
+# A start that is not the best ends once a step lowers its inertia by less than this share; the best ends at rest.
+_MIN_PROGRESS = 1e-4
+# Each starting centre but the first is the best of this many draws.
+_DRAWS = 3
+# Coordinates and squared distances that differ by no more than this are equal.
+_EQUAL = 1e-9
 
 
 class Fit(NamedTuple):
@@ -38,13 +40,9 @@ class Fit(NamedTuple):
     k: int
 
 
-# The current centres of each fit, by start, cluster and dimension.
-Runs = dict[Fit, np.ndarray]
-
-
 @dataclass(frozen=True)
 class Clustering:
-    """The result of a fit. Clusters are numbered by falling size in the seeding sample."""
+    """The result of a fit. Clusters are numbered by falling size."""
 
     space: Space
     centres: np.ndarray
@@ -53,31 +51,28 @@ class Clustering:
 
 
 def fit_clusterings(
-    points: Points, fits: Iterable[Fit], starts: int = STARTS, seed: int = SEED, seeding_points: int = SEEDING_POINTS
+    points: Points, fits: Iterable[Fit], starts: int = STARTS, seed: int = SEED
 ) -> dict[Fit, Clustering]:
     """The start with the lowest inertia for each fit; one with fewer distinct points than ``k`` is left out.
 
     A fit's result does not depend on which other fits are made with it.
     """
-    fits = list(dict.fromkeys(fits))
-    runs = _starting_centres(points, fits, starts, seed, seeding_points) if fits else {}
-    finished: dict[Fit, list[Clustering]] = {fit: [] for fit in runs}
-    for iterations_left in reversed(range(MAX_ITERATIONS)):
-        if not runs:
+    return refine(points, _starting_centres(points, list(fits), starts, seed), seed)
+
+
+def refine(points: Points, centres: Mapping[Fit, np.ndarray], seed: int = SEED) -> dict[Fit, Clustering]:
+    """Lloyd iterations from centres by start, cluster and dimension. An empty cluster moves to a far-off point."""
+    searches = [_Search(fit.space, own) for fit, own in centres.items()]
+    for iteration in range(MAX_ITERATIONS):
+        if not (unfinished := [search for search in searches if len(search.moving)]):
             break
-        moving = {}
-        for (fit, centres), sums in zip(runs.items(), _cluster_sums(points, runs)):
-            sizes, costs, totals = np.split(sums, [1, 2], axis=2)
-            means = np.where(sizes > 0, fit.space.project(totals / np.maximum(sizes, 1)), centres)
-            goes_on = (np.abs(means - centres).max(axis=(1, 2)) > 10.0**-_DECIMALS) & (iterations_left > 0)
-            finished[fit] += [
-                Clustering(fit.space, means[start], sizes[start].ravel().astype(int), float(costs[start].sum()))
-                for start in np.flatnonzero(~goes_on)
-            ]
-            if goes_on.any():
-                moving[fit] = means[goes_on]
-        runs = moving
-    return {fit: min(found, key=lambda run: (not run.sizes.all(), run.inertia)) for fit, found in finished.items()}
+        for search, sums in zip(unfinished, _cluster_sums(points, [search.open_centres() for search in unfinished])):
+            search.step(sums)
+        if emptied := [search for search in unfinished if not search.sizes.all()]:
+            runs = [(search.space, search.centres) for search in emptied]
+            for search, (_, drawn) in zip(emptied, _draw_far(points, runs, f"refill {iteration}", seed)):
+                search.refill(drawn[:, 0])
+    return {fit: search.result() for fit, search in zip(centres, searches)}
 
 
 def cluster_labels(clusterings: Sequence[Clustering]) -> Column:
@@ -107,88 +102,120 @@ def nearest_cluster(clusterings: Iterable[Clustering]) -> dict[str, Column]:
     return {"cluster_id": found[0].cast("int"), "squared_distance": found[1]}
 
 
-def _cluster_sums(points: Points, runs: Runs) -> list[np.ndarray]:
-    """One pass that sums, per fit, start and cluster, its rows, their squared distances and their full vectors."""
+class _Search:
+    """The starts of one fit on their way."""
+
+    def __init__(self, space: Space, centres: np.ndarray) -> None:
+        self.space, self.centres = space, centres.astype(float)
+        self.sizes, self.inertia = np.zeros(centres.shape[:2]), np.full(len(centres), np.inf)
+        self.moving = np.arange(len(centres))
+
+    def open_centres(self) -> tuple[Space, np.ndarray]:
+        return self.space, self.centres[self.moving]
+
+    def step(self, sums: np.ndarray) -> None:
+        moving, (sizes, costs, totals) = self.moving, np.split(sums, [1, 2], axis=2)
+        means = np.where(sizes > 0, totals / np.maximum(sizes, 1), self.centres[moving])
+        inertia = costs.sum(axis=(1, 2))
+        has_moved = np.abs(means - self.centres[moving]).max(axis=(1, 2)) > _EQUAL
+        has_gained = inertia < (1 - _MIN_PROGRESS) * self.inertia[moving]
+        self.centres[moving], self.sizes[moving], self.inertia[moving] = means, sizes[..., 0], inertia
+        is_best = moving == _first_lowest(self.inertia)
+        self.moving = moving[has_moved & (has_gained | is_best) | ~sizes.all(axis=(1, 2))]
+
+    def refill(self, drawn: np.ndarray) -> None:
+        starts = np.flatnonzero(~self.sizes.all(axis=1) & ~np.isnan(drawn).any(axis=1))
+        self.centres[starts, self.sizes[starts].argmin(axis=1)] = drawn[starts]
+
+    def result(self) -> Clustering:
+        best = _first_lowest(self.inertia)
+        order = np.argsort(-self.sizes[best], kind="stable")
+        sizes = self.sizes[best, order].astype(int)
+        return Clustering(self.space, self.centres[best, order], sizes, float(self.inertia[best]))
+
 
-    def partial_sums(segment: str, vectors: np.ndarray, weights: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
+def _cluster_sums(points: Points, runs: Sequence[tuple[Space, np.ndarray]]) -> list[np.ndarray]:
+    """Per run, start and cluster, the sums of its rows, of their squared distances and of their coordinates."""
+
+    def partial_sums(segment: str, vectors: np.ndarray, weights: np.ndarray, places: range) -> Iterator[tuple]:
         project = _projector(vectors)
-        for place, (fit, centres) in enumerate(runs.items()):
-            if fit.space.segment == segment:
-                distances = squared_distances(centres, project(fit.space))
+        for place in places:
+            space, centres = runs[place]
+            if space.segment == segment:
+                distances = squared_distances(centres, project(space))
                 members = _is_nearest(distances) * weights.astype(float)
-                yield place, np.dstack([members.sum(axis=2), np.vecdot(members, distances), members @ vectors])
-
-    widths = [centres.shape[2] if fit.space.axes is None else len(fit.space.origin) for fit, centres in runs.items()]
-    shapes = [(*centres.shape[:2], width + 2) for centres, width in zip(runs.values(), widths)]
-    return points.add_up(partial_sums, shapes)
-
-
-def _starting_centres(points: Points, fits: Sequence[Fit], starts: int, seed: int, seeding_points: int) -> Runs:
-    """The centres that each start settles on in the sample; only the best, if the sample is all the points."""
-    is_whole = {name: size.points <= seeding_points for name, size in points.sizes.items()}
-    per_row = {name: 1.0 if is_whole[name] else seeding_points / size.rows for name, size in points.sizes.items()}
-    chance = F.least(F.col("weight") * value_for("segment", per_row, "double"), F.lit(1.0))
-    tasks = min(len(fits), points.frame.sparkSession.sparkContext.defaultParallelism)
-
-    def search(key: tuple, sample: pa.Table) -> pa.Table:
-        task, segment = (part.as_py() for part in key)
-        vectors, weights, found = to_matrix(sample["features"]), sample["weight"].to_numpy(), []
-        for place in range(task, len(fits), tasks):
-            if fits[place].space.segment == segment:
-                ranked = _settle(fits[place].space.project(vectors), weights, fits[place].k, starts, seed)
-                found.append({"fit": place, "centres": (ranked[:1] if is_whole[segment] else ranked).ravel()})
-        return pa.Table.from_pylist(found, pa.schema({"fit": pa.int64(), "centres": pa.list_(pa.float64())}))
-
-    found = (
-        points.frame.where(uniform_draw("point_id", "seeding", seed) < chance)
-        .select("segment", "features", (F.col("weight") / chance).alias("weight"))
-        .withColumn("task", F.explode(F.sequence(F.lit(0), F.lit(tasks - 1))))
-        .repartitionById(tasks, "task")
-        .groupBy("task", "segment")
-        .applyInArrow(search, "fit bigint, centres array<double>")
+                yield place, np.dstack([members.sum(axis=2), np.vecdot(members, distances), members @ project(space)])
+
+    return points.add_up(partial_sums, [(*centres.shape[:2], centres.shape[2] + 2) for _, centres in runs])
+
+
+def _starting_centres(points: Points, fits: Sequence[Fit], starts: int, seed: int) -> dict[Fit, np.ndarray]:
+    """Greedy k-means++ (Arthur and Vassilvitskii, 2007). The fits in one space share their leading centres.
+
+    A pass tells which of each start's options, its centres so far with one more, is best, and draws for the next.
+    """
+    wanted = {fit.space: fit.k for fit in sorted(fits, key=lambda fit: fit.k)}
+    options, chosen, count = dict.fromkeys(wanted, np.empty((starts, 1, 0, 0))), {}, 0
+    while options:
+        tried, options = list(options.items()), {}
+        for (space, centres), (costs, drawn) in zip(tried, _draw_far(points, tried, f"centre {count}", seed)):
+            best = np.arange(starts), _first_lowest(costs)
+            chosen[space] = centres[best].reshape(starts, count, drawn.shape[-1])
+            further = drawn[best][:, : _DRAWS if count else 1, None]
+            if count < wanted[space] and not np.isnan(further).any():
+                options[space] = np.concatenate([chosen[space][:, None].repeat(further.shape[1], 1), further], axis=2)
+        count += 1
+    return {fit: chosen[fit.space][:, : fit.k] for fit in fits if chosen[fit.space].shape[1] >= fit.k}
+
+
+def _draw_far(
+    points: Points, runs: Sequence[tuple[Space, np.ndarray]], purpose: str, seed: int
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """For every set of centres in each run: its inertia, and points drawn in proportion to their part of it.
+
+    Each point waits an exponential time, hashed from its id and divided by its part, and the first one is drawn. So
+    a draw is a minimum that Spark aggregates, whatever the partitions. It is NaN if all points lie on centres.
+    """
+    sets = [int(np.prod(centres.shape[:-2])) for _, centres in runs]
+
+    def race(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for segment, rows, vectors in split_segments(batch["segment"], batch["features"]):
+                speeds = -1 / np.log(to_matrix(batch["luck"])[rows].T).reshape(-1, _DRAWS, len(vectors))
+                for run, (space, centres) in enumerate(runs):
+                    if space.segment == segment:
+                        leaders = _leaders(space.project(vectors), batch["weight"].to_numpy()[rows], centres, speeds)
+                        draws = _DRAWS * sum(sets[:run]) + np.arange(_DRAWS * sets[run])
+                        yield pa.record_batch({"draw": draws, **leaders})
+
+    numbers = F.sequence(F.lit(1), F.lit(_DRAWS * max(sets)))
+    luck = F.transform(numbers, lambda number: uniform_draw(F.xxhash64("point_id", number), purpose, seed))
+    winners = (
+        points.frame.select("segment", "weight", "features", luck.alias("luck"))
+        .mapInArrow(race, "draw bigint, cost double, pace double, spot array<double>")
+        .groupBy("draw")
+        .agg(F.sum("cost").alias("cost"), F.max_by("spot", "pace").alias("spot"))
+        .toArrow()
+        .sort_by("draw")
     )
-    runs = {}
-    for place, centres in sorted(found.collect()):
-        fit = fits[place]
-        if centres:
-            runs[fit] = np.reshape(centres, (1 if is_whole[fit.space.segment] else starts, fit.k, -1))
-    return runs
-
-
-def _settle(coordinates: np.ndarray, weights: np.ndarray, k: int, starts: int, seed: int) -> np.ndarray:
-    """Run every start to convergence on one task's sample and return their centres, the best first."""
-    spots, spot_of = np.unique(coordinates.round(_DECIMALS), axis=0, return_inverse=True)
-    if len(spots) < k:
-        return np.empty(0)
-    weights = np.bincount(spot_of, weights)
-    centres = _spread_out(spots, weights, k, starts, np.random.default_rng(seed))
-    sizes, costs, moving = np.zeros((starts, k)), np.zeros(starts), np.arange(starts)
-    for _ in range(MAX_ITERATIONS):
-        before = centres[moving]
-        distances = squared_distances(before, spots)
-        members = _is_nearest(distances) * weights
-        sizes[moving], costs[moving] = members.sum(axis=2), np.vecdot(members, distances).sum(axis=1)
-        rows = sizes[moving, :, None]
-        centres[moving] = np.where(rows > 0, members @ spots / np.maximum(rows, 1e-300), before)
-        moving = moving[(centres[moving] != before).any(axis=(1, 2))]
-        if not len(moving):
-            break
-    ranked = np.lexsort((costs.round(_DECIMALS), ~sizes.all(axis=1)))
-    return np.array([centres[start, np.argsort(-sizes[start], kind="stable")] for start in ranked])
+    for run, (_, centres) in enumerate(runs):
+        own = winners.slice(_DRAWS * sum(sets[:run]), _DRAWS * sets[run])
+        costs = own["cost"].to_numpy().reshape(*centres.shape[:-2], _DRAWS, 1)
+        yield costs[..., 0, 0], np.where(costs > 0, to_matrix(own["spot"]).reshape(*costs.shape[:-1], -1), np.nan)
+
+
+def _leaders(spots: np.ndarray, weights: np.ndarray, centres: np.ndarray, speeds: np.ndarray) -> dict:
+    """Per set of centres and draw: the inertia of some points, and the fastest of them with its pace."""
+    gaps = squared_distances(centres, spots).min(axis=-2) if centres.size else np.ones((len(centres), 1))
+    parts = (gaps * (gaps > _EQUAL) * weights).reshape(-1, 1, len(spots))
+    paces = (speeds[: len(parts)] * parts).reshape(-1, len(spots))
+    fastest = from_matrix(spots[paces.argmax(axis=1)])
+    return {"cost": parts.sum(axis=2).repeat(_DRAWS), "pace": paces.max(axis=1), "spot": fastest}
 
 
-def _spread_out(spots: np.ndarray, weights: np.ndarray, k: int, starts: int, random: np.random.Generator) -> np.ndarray:
-    """Greedy k-means++ (Arthur and Vassilvitskii, 2007): each next centre is the best of a few far-off draws."""
-    centres = np.empty((starts, k, spots.shape[1]))
-    for start in range(starts):
-        nearest, pull = np.inf, weights
-        for cluster in range(k):
-            drawn = spots[random.choice(len(spots), 2 + int(np.log(k)) if cluster else 1, p=pull / pull.sum())]
-            outcomes = np.minimum(squared_distances(drawn, spots), nearest)
-            best = np.argmin(outcomes @ weights)
-            centres[start, cluster], nearest = drawn[best], outcomes[best]
-            pull = weights * np.maximum(nearest, 1e-300)
-    return centres
+def _first_lowest(costs: np.ndarray) -> np.ndarray:
+    """The place of the lowest cost along the last axis, where the order of summing decides no tie."""
+    return np.argmax(costs <= costs.min(axis=-1, keepdims=True) * (1 + _EQUAL) + _EQUAL, axis=-1)
 
 
 def _projector(vectors: np.ndarray) -> Callable[[Space], np.ndarray]:
@@ -198,7 +225,7 @@ def _projector(vectors: np.ndarray) -> Callable[[Space], np.ndarray]:
 
 def _is_nearest(distances: np.ndarray) -> np.ndarray:
     """Marks each point's nearest centre in distances by centre and point; ties go to the smaller number."""
-    is_near = distances <= distances.min(axis=-2, keepdims=True) + 10.0**-_DECIMALS
+    is_near = distances <= distances.min(axis=-2, keepdims=True) + _EQUAL
     is_taken = np.zeros_like(is_near[..., 0, :])
     for marks in np.moveaxis(is_near, -2, 0):
         marks &= ~is_taken

@@ -9,20 +9,25 @@ from __future__ import annotations
 import math
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass, field
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.stat import Summarizer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from staywise.functions.text import constant
 from staywise.ml.arrays import from_matrix, to_matrix
-from staywise.sources.scratch import TooLargeError
 
-# The most numbers, in all, that a sum over the points may return.
-MAX_SUMMED_CELLS = 10_000_000
+# One pass over the points sums about this many numbers; more take further passes.
+CELLS_PER_PASS = 10_000_000
+
+# Takes a segment, some of its vectors, their weights and the places to sum; yields pairs of a place and an array.
+PartialSums = Callable[[str, np.ndarray, np.ndarray, range], Iterable[tuple[int, np.ndarray]]]
 
 
 class SegmentSize(NamedTuple):
@@ -65,33 +70,29 @@ class Points:
         counted = frame.groupBy("segment").agg(F.count("*"), F.sum("weight")).collect()
         return cls(frame, {segment: SegmentSize(points, rows) for segment, points, rows in sorted(counted)})
 
-    def add_up(
-        self,
-        partial_sums: Callable[[str, np.ndarray, np.ndarray], Iterable[tuple[int, np.ndarray]]],
-        shapes: Sequence[tuple[int, ...]],
-    ) -> list[np.ndarray]:
-        """Sum arrays over all points in one pass.
-
-        Tasks call ``partial_sums(segment, vectors, weights)``, which yields pairs of a place in ``shapes``
-        and an array of that shape. Spark adds them cell by cell.
-        """
-        starts = np.cumsum([0, *map(math.prod, shapes)])
-        if starts[-1] > MAX_SUMMED_CELLS:
-            raise TooLargeError(f"sums of {starts[-1]} cells: the vectors are too wide")
-
-        def cells(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            sums = np.zeros(starts[-1])
+    def add_up(self, partial_sums: PartialSums, shapes: Sequence[tuple[int, ...]]) -> list[np.ndarray]:
+        """For each place in ``shapes``, the sum over all points of the arrays of that shape that tasks yield."""
+        passes = np.cumsum([math.prod(shape) for shape in shapes]) // CELLS_PER_PASS
+        totals = [np.zeros(shape) for shape in shapes]
+        for first, end in pairwise([*np.unique(passes, return_index=True)[1].tolist(), len(shapes)]):
+            summed = self._sums(partial_sums, range(first, end)).toArrow()
+            for place, cells in zip(summed["place"].to_pylist(), summed["cells"]):
+                totals[place] = cells.values.to_numpy().reshape(shapes[place])
+        return totals
+
+    def _sums(self, partial_sums: PartialSums, places: range) -> DataFrame:
+        def of_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            sums = {}
             for batch in batches:
                 for segment, rows, vectors in split_segments(batch["segment"], batch["features"]):
-                    for place, values in partial_sums(segment, vectors, batch["weight"].to_numpy()[rows]):
-                        sums[starts[place] : starts[place + 1]] += values.ravel()
-            yield pa.record_batch({"cell": np.flatnonzero(sums), "value": sums[sums != 0]})
-
-        partial = self.frame.select("segment", "weight", "features").mapInArrow(cells, "cell bigint, value double")
-        summed = partial.groupBy("cell").agg(F.sum("value").alias("value")).toArrow()
-        totals = np.zeros(starts[-1])
-        totals[summed["cell"].to_numpy()] = summed["value"].to_numpy()
-        return [totals[start:end].reshape(shape) for start, end, shape in zip(starts, starts[1:], shapes)]
+                    for place, values in partial_sums(segment, vectors, batch["weight"].to_numpy()[rows], places):
+                        sums[place] = sums.get(place, 0.0) + values.ravel()
+            if sums:
+                yield pa.record_batch({"place": list(sums), "cells": list(sums.values())})
+
+        rows = self.frame.select("segment", "weight", "features")
+        total = vector_to_array(Summarizer.sum(array_to_vector("cells")))
+        return rows.mapInArrow(of_task, "place bigint, cells array<double>").groupBy("place").agg(total.alias("cells"))
 
 
 def split_segments(segments: pa.Array, features: pa.Array) -> Iterator[tuple[str, np.ndarray, np.ndarray]]:

@@ -21,7 +21,7 @@ from staywise.operators.splits import uniform_sample
 from staywise.plans import features, profiles
 from staywise.plans.features import CLUSTER_CATEGORIES, CLUSTER_FLAG, CLUSTER_INPUTS, DAYS
 from staywise.schema import OTHER, UNKNOWN
-from staywise.session import computed_once, side_by_side
+from staywise.session import computed_once, shuffle_partitions, side_by_side
 from staywise.sources.scratch import local_table, materialize
 
 CLUSTER_COUNTS = (2, 3, 4, 5, 6)
@@ -33,6 +33,7 @@ TOP_LOADINGS = 10
 
 SILHOUETTE_FIELDS = "silhouette_pca_space double, silhouette_full_space double, silhouette_gap double"
 _PATTERN = ("species", *CLUSTER_INPUTS)
+_POINTS_PER_TASK = 2_000
 
 Silhouettes = tuple[float | None, float | None, float | None]
 
@@ -84,6 +85,14 @@ class StayPatterns:
         """The principal components of each species that has at least two distinct patterns."""
         return fit_components(self.points, {species: len(names) for species, names in self.column_names.items()})
 
+    @computed_once
+    def _stored_points(self) -> Points:
+        """The vectors, encoded once for the many passes of k-means and spread over as many tasks as they keep busy."""
+        count = sum(size.points for size in self.points.sizes.values())
+        tasks = min(1 + count // _POINTS_PER_TASK, shuffle_partitions(self.spark))
+        vectors = self.points.frame.repartition(tasks, "point_id").select("segment", "point_id", "weight", "features")
+        return replace(self.points, frame=materialize(vectors, "points"))
+
     def encode(self, frame: DataFrame) -> DataFrame:
         """Add ``features`` and ``segment`` to rows with a species and the six inputs."""
         return self.encoder.transform(frame).withColumn("segment", F.col("species"))
@@ -98,7 +107,7 @@ class StayPatterns:
         fits = list(fits)
         with self._lock:
             new = [fit for fit in fits if fit not in self._clusterings]
-            self._clusterings |= dict.fromkeys(new) | fit_clusterings(self.points, new)
+            self._clusterings |= dict.fromkeys(new) | fit_clusterings(self._stored_points, new)
             return {fit: self._clusterings[fit] for fit in fits if self._clusterings[fit]}
 
     def score(self, fits: Iterable[Fit]) -> dict[Fit, Silhouettes]:

@@ -2,12 +2,14 @@
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
-from staywise.ml.kmeans import Fit, cluster_labels, fit_clusterings
+from staywise.ml import points as points_module
+from staywise.ml.kmeans import Fit, cluster_labels, fit_clusterings, refine
 from staywise.ml.pca import Components, fit_components, rank_loadings
 from staywise.ml.points import Points, Space
 from staywise.ml.silhouette import Scoring, mean_silhouettes
-from staywise.sources.scratch import local_table
+from staywise.sources.scratch import local_table, materialize
 from tests import brute_force
 from tests.support import pandas_of
 
@@ -30,7 +32,7 @@ def points(spark):
     rows = [(name, *point) for name, columns in SEGMENTS.items() for point in zip(*columns)]
     numbered = [(number, name, vector, weight, [label]) for number, (name, vector, weight, label) in enumerate(rows)]
     fields = "point_id bigint, segment string, features array<double>, weight bigint, labels array<int>"
-    return Points.of(local_table(spark, numbered, fields))
+    return Points.of(local_table(spark, numbered, fields).coalesce(3))
 
 
 @pytest.fixture(scope="module")
@@ -56,10 +58,11 @@ def test_thresholds_and_loadings_forgive_the_last_digits():
     assert rank_loadings(np.array([0.1, -0.7, 0.7 + 1e-12]), 10) == [1, 2, 0]
 
 
-@pytest.mark.parametrize("seeding_points", [1000, 40])
-def test_kmeans_converges_on_all_points(points, components, seeding_points):
+@pytest.mark.parametrize("cells_per_pass", [points_module.CELLS_PER_PASS, 700])
+def test_kmeans_converges_on_all_points(points, components, monkeypatch, cells_per_pass):
+    monkeypatch.setattr(points_module, "CELLS_PER_PASS", cells_per_pass)
     fits = [Fit(Space("blobs"), 5), Fit(components["blobs"].space(2), 3)]
-    fitted = fit_clusterings(points, [*fits, Fit(Space("pair"), 3)], seeding_points=seeding_points)
+    fitted = fit_clusterings(points, [*fits, Fit(Space("pair"), 3)])
     assert list(fitted) == fits
     labelled = points.frame.where("segment = 'blobs'").withColumn("labels", cluster_labels(list(fitted.values())))
     for fit, labels in zip(fits, repeated("blobs", np.stack(pandas_of(labelled).sort_values("point_id").labels)).T):
@@ -69,6 +72,23 @@ def test_kmeans_converges_on_all_points(points, components, seeding_points):
         assert fitted[fit].sizes.tolist() == np.bincount(labels).tolist()
 
 
+def test_an_empty_cluster_gets_a_new_centre(points):
+    fit = Fit(Space("blobs"), 3)
+    stranded = np.array([[BLOBS[0], BLOBS[0], BLOBS[0] + 1000]])
+    assert refine(points, {fit: stranded})[fit].sizes.all()
+
+
+def test_sixty_thousand_points_take_the_same_path(spark):
+    number = F.col("id")
+    features = F.array(*(F.randn(axis) + 6 * (number % (axis + 2)) for axis in range(2)))
+    columns = {"point_id": number, "segment": F.lit("many"), "weight": F.lit(1), "features": features}
+    frame = materialize(spark.range(60_000, numPartitions=4).withColumns(columns), "many")
+    [fitted] = fit_clusterings(Points.of(frame), [Fit(Space("many"), 6)]).values()
+    rows = pandas_of(frame.withColumn("label", cluster_labels([fitted])[0]))
+    brute_force.assert_good_kmeans(np.stack(rows.features), rows.label.to_numpy(), 6)
+    assert fitted.sizes.tolist() == np.bincount(rows.label).tolist() == sorted(fitted.sizes, reverse=True)
+
+
 @pytest.mark.parametrize("tile_points", [1000, 7])
 def test_silhouettes_are_exact_for_any_tiling(points, components, tile_points):
     vectors, labels = repeated("blobs", BLOBS), repeated("blobs", SEGMENTS["blobs"][2])
