@@ -11,12 +11,12 @@ from staywise.plans.classification import ROW_ID, breed_encoder, matrix_encoder,
 from staywise.plans.stays import merge_animals, merged_outcomes
 from staywise.schema import CLASSES
 from staywise.sources.scratch import materialize
-from staywise.sources.tables import ARRIVALS, read_history
+from staywise.sources.tables import ARRIVALS, read_model_history
 
 
 def engineered_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fourteen features of every merged animal, labelled or not."""
-    return features.AnimalFeatures([ROW_ID]).transform(merge_animals(*read_history(spark, data_dir)))
+    return features.AnimalFeatures([ROW_ID]).transform(merge_animals(*read_model_history(spark, data_dir)))
 
 
 def breed_target_encoding(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -40,19 +40,19 @@ def out_of_fold_breed_encoding(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def model_matrix_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fitted preprocessing: every matrix column with its name, fill value, mean and scale."""
-    return matrix_encoder().fit(stored_examples(*read_history(spark, data_dir))).describe()
+    return matrix_encoder().fit(stored_examples(*read_model_history(spark, data_dir))).describe()
 
 
 def model_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every labelled animal as a numeric vector; the entries' names are in the metadata of ``features``."""
-    examples = stored_examples(*read_history(spark, data_dir))
+    examples = stored_examples(*read_model_history(spark, data_dir))
     return matrix_encoder().fit(examples).transform(examples).select(ROW_ID, "label", "features")
 
 
 def arrival_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every new arrival as a vector under the preprocessing fitted on history."""
     arrivals = features.arrival_features(ARRIVALS.read(spark, data_dir))
-    encoder = matrix_encoder().fit(stored_examples(*read_history(spark, data_dir)))
+    encoder = matrix_encoder().fit(stored_examples(*read_model_history(spark, data_dir)))
     return encoder.transform(arrivals).select("arrival_id", "features", "unseen_features")
 
 
@@ -72,11 +72,11 @@ def approx_stratified_holdout(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _labelled(spark: SparkSession, data_dir: str) -> DataFrame:
-    return features.labelled_animals(merged_outcomes(*read_history(spark, data_dir)))
+    return features.labelled_animals(merged_outcomes(*read_model_history(spark, data_dir)))
 
 
 def _breeds(spark: SparkSession, data_dir: str) -> DataFrame:
-    return features.labelled_breeds(merged_outcomes(*read_history(spark, data_dir)))
+    return features.labelled_breeds(merged_outcomes(*read_model_history(spark, data_dir)))
 
 
 def _stored_labels(spark: SparkSession, data_dir: str) -> DataFrame:

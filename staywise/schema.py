@@ -31,6 +31,8 @@ OUTCOME_HEADERS = {
 REQUIRED_OUTCOME_HEADERS = ("AnimalID", "DateTime", "OutcomeType", "AnimalType")
 OUTCOME_COLUMNS = tuple(OUTCOME_HEADERS.values())
 REQUIRED_OUTCOME_COLUMNS = tuple(OUTCOME_HEADERS[header] for header in REQUIRED_OUTCOME_HEADERS)
+# Optional for the stay table, but inputs of the classifiers.
+MODEL_OUTCOME_COLUMNS = ("animal_name", "breed", "color")
 
 INTAKE_COLUMNS = (
     "animal_id",

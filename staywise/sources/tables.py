@@ -6,7 +6,7 @@ A data folder holds ``outcomes.parquet``, ``intakes.parquet`` and, for the jobs
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -82,3 +82,9 @@ DATA_FILES = Table(
 def read_history(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     """The validated outcomes and intakes of a data folder."""
     return OUTCOMES.read(spark, data_dir), INTAKES.read(spark, data_dir)
+
+
+def read_model_history(spark: SparkSession, data_dir: str, *also_required: str) -> tuple[DataFrame, DataFrame]:
+    """The same for the classifiers, which must not learn from columns that were filled with nulls for being absent."""
+    outcomes = replace(OUTCOMES, required=(*OUTCOMES.required, *schema.MODEL_OUTCOME_COLUMNS, *also_required))
+    return outcomes.read(spark, data_dir), INTAKES.read(spark, data_dir)
