@@ -2,26 +2,25 @@
 
 from __future__ import annotations
 
-import json
 import math
 from collections.abc import Mapping, Sequence
 from typing import NamedTuple
 
 from pyspark.ml import Estimator, Model
+from pyspark.ml.param import Param
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from staywise import limits
 from staywise.functions.numbers import level_number, one_hot, value_for
+from staywise.ml.persistence import Persistent
 from staywise.ml.target_encoding import TargetEncoder, TargetEncoderModel
 from staywise.operators.quantiles import Histogram
 from staywise.operators.reshape import melt
 from staywise.schema import forbid_leaking_inputs, require_columns
 from staywise.session import computed_once, side_by_side
-from staywise.sources import files
-from staywise.sources.scratch import collect_bounded, local_table
+from staywise.sources.scratch import local_table
 
-# One-hot encoding is for closed vocabularies; a wider one belongs in a target encoding.
-MAX_LEVELS = 10_000
 # A column with a smaller deviation is constant, and is centred but not scaled.
 MIN_DEVIATION = 1e-12
 # Trees split a number only between this many equally filled bins.
@@ -44,7 +43,7 @@ class Scaling(NamedTuple):
         return F.expr(f"(coalesce(`{name}`, {self.fill!r}D) - {self.mean!r}D) / {self.scale!r}D")
 
 
-class MatrixEncoder(Estimator):
+class MatrixEncoder(Estimator, Persistent):
     """Learns a target encoding, medians and standard scales of numbers, and the levels of categories.
 
     Fit it on training rows only, and again for every fold: the target encoding has seen the labels.
@@ -55,6 +54,25 @@ class MatrixEncoder(Estimator):
         forbid_leaking_inputs([*numbers, *categories])
         self.numbers, self.target, self.categories = tuple(numbers), target, tuple(categories)
 
+    @property
+    def smoothing(self) -> Param:
+        """The parameter of the target encoding, for a search to set."""
+        return self.target.smoothing
+
+    def copy(self, extra: dict | None = None) -> MatrixEncoder:
+        """A copy in which ``extra`` also reaches the target encoding."""
+        copied = super().copy(extra)
+        copied.target = self.target.copy(extra)
+        return copied
+
+    def _store(self, spark: SparkSession, path: str) -> dict:
+        self.target.save(f"{path}/target")
+        return {"numbers": self.numbers, "categories": self.categories}
+
+    @classmethod
+    def _restore(cls, spark: SparkSession, path: str, state: dict) -> MatrixEncoder:
+        return cls(target=TargetEncoder.load(f"{path}/target"), **state)
+
     def _fit(self, dataset: DataFrame) -> MatrixEncoderModel:
         require_columns(dataset, [*self.numbers, self.target.key, *self.categories, self.target.label], "training rows")
 
@@ -67,7 +85,7 @@ class MatrixEncoder(Estimator):
         return MatrixEncoderModel(target, scalings, levels)
 
 
-class MatrixEncoderModel(Model):
+class MatrixEncoderModel(Model, Persistent):
     """Adds ``features``, an array of finite numbers, and ``unseen_features``.
 
     The array has the scaled numbers, then one entry per level of each category. A value that was not
@@ -96,24 +114,14 @@ class MatrixEncoderModel(Model):
             "fill_value double, mean_value double, scale_value double",
         )
 
-    def save(self, path: str) -> None:
-        """Store the fitted state in the new folder ``path``."""
-        encoder, counts = self.target.encoder, self.target.counts.table
-        counts.write.parquet(f"{path}/target_counts")
-        state = {
-            "target": [encoder.key, encoder.label, encoder.classes, encoder.prefix, encoder.smoothing],
-            "scalings": self.scalings,
-            "levels": self.levels,
-        }
-        files.write_text(counts.sparkSession, f"{path}/state.json", json.dumps(state))
+    def _store(self, spark: SparkSession, path: str) -> dict:
+        self.target.save(f"{path}/target")
+        return {"scalings": self.scalings, "levels": self.levels}
 
     @classmethod
-    def load(cls, spark: SparkSession, path: str) -> MatrixEncoderModel:
-        """Read what :meth:`save` stored."""
-        state = json.loads(files.read_text(spark, f"{path}/state.json"))
-        counts = spark.read.parquet(files.escape_glob(f"{path}/target_counts"))
+    def _restore(cls, spark: SparkSession, path: str, state: dict) -> MatrixEncoderModel:
         scalings = {name: Scaling(*values) for name, values in state["scalings"].items()}
-        return cls(TargetEncoder(*state["target"]).from_counts(counts), scalings, state["levels"])
+        return cls(TargetEncoderModel.load(f"{path}/target"), scalings, state["levels"])
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
         compact, expanded = self._added_columns
@@ -153,5 +161,5 @@ def fit_scalings(frame: DataFrame, columns: Sequence[str]) -> dict[str, Scaling]
 
 def fit_levels(frame: DataFrame, columns: Sequence[str]) -> dict[str, list[str]]:
     """The non-null values of each column, ordered by code point."""
-    seen = collect_bounded(melt(frame, [], columns).dropna().distinct(), MAX_LEVELS, "levels to one-hot encode")
+    seen = limits.LEVELS.collect(melt(frame, [], columns).dropna().distinct())
     return {name: sorted(row.value for row in seen if row.column_name == name) for name in columns}

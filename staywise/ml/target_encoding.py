@@ -5,13 +5,16 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.ml import Estimator, Model
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.ml.param import Param, Params, TypeConverters
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from staywise.ml.persistence import Persistent
 from staywise.operators.frequencies import crosstab
 from staywise.operators.lookup import Lookup, size_in_memory
 from staywise.schema import forbid_leaking_inputs
 from staywise.session import computed_once
+from staywise.sources import files
 from staywise.sources.scratch import materialize, materialize_measured
 
 # A value's rates are pulled towards the class priors as if it had this many further, typical rows.
@@ -22,19 +25,23 @@ class NotFittedError(RuntimeError):
     """An encoder was applied before it was fitted."""
 
 
-class TargetEncoder(Estimator):
+class TargetEncoder(Estimator, Persistent):
     """Learns ``(rows of the class + smoothing * prior) / (rows + smoothing)`` per value of ``key``.
 
     All classes are counted in one pass. The fitted table stays in Spark, as it grows with the values.
     """
 
+    smoothing = Param(
+        Params._dummy(), "smoothing", "typical rows that are added to those of every value", TypeConverters.toFloat
+    )
+
     def __init__(
         self, key: str, label: str, classes: Sequence[str], prefix: str, smoothing: float = SMOOTHING
     ) -> None:
         super().__init__()
         forbid_leaking_inputs([key])
-        self.key, self.label, self.classes = key, label, tuple(classes)
-        self.prefix, self.smoothing = prefix, smoothing
+        self.key, self.label, self.classes, self.prefix = key, label, tuple(classes), prefix
+        self._set(smoothing=smoothing)
         self.count_columns = tuple(f"{name.lower()}_rows" for name in classes)
         self.rate_columns = tuple(f"{prefix}{name.lower()}" for name in classes)
 
@@ -46,7 +53,7 @@ class TargetEncoder(Estimator):
         """The model for a table of :meth:`count`."""
         totals = [F.sum(name) for name in self.count_columns]
         table, (size, *class_rows) = materialize_measured(counts, "target-counts", size_in_memory(counts), *totals)
-        return TargetEncoderModel(self, Lookup(table, (self.key,), size), [rows or 0 for rows in class_rows])
+        return TargetEncoderModel(self.copy(), Lookup(table, (self.key,), size), [rows or 0 for rows in class_rows])
 
     def out_of_fold(self, frame: DataFrame, fold: str) -> DataFrame:
         """Encode training rows with counts and priors from the other folds, so no row sees its own label.
@@ -70,9 +77,9 @@ class TargetEncoder(Estimator):
 
     def rates(self, priors: Sequence[Column]) -> dict[str, Column]:
         """The smoothed rates of a row of counts, by column name."""
-        rows = F.col("row_count") + self.smoothing
+        smoothing = self.getOrDefault(self.smoothing)
         return {
-            rate: F.try_divide(F.col(count) + prior * self.smoothing, rows)
+            rate: F.try_divide(F.col(count) + prior * smoothing, F.col("row_count") + smoothing)
             for rate, count, prior in zip(self.rate_columns, self.count_columns, priors)
         }
 
@@ -83,8 +90,15 @@ class TargetEncoder(Estimator):
     def _fit(self, dataset: DataFrame) -> TargetEncoderModel:
         return self.from_counts(self.count(dataset))
 
+    def _store(self, spark: SparkSession, path: str) -> dict:
+        return {"key": self.key, "label": self.label, "classes": self.classes, "prefix": self.prefix}
+
+    @classmethod
+    def _restore(cls, spark: SparkSession, path: str, state: dict) -> TargetEncoder:
+        return cls(**state)
+
 
-class TargetEncoderModel(Model):
+class TargetEncoderModel(Model, Persistent):
     """Adds the rate columns and ``is_seen``; a value that was not seen in fitting gets the priors."""
 
     def __init__(self, encoder: TargetEncoder, counts: Lookup, class_rows: Sequence[int]) -> None:
@@ -98,6 +112,16 @@ class TargetEncoderModel(Model):
     def _transform(self, dataset: DataFrame) -> DataFrame:
         return self.counts.join(dataset).select(*dataset.columns, *self._added_columns)
 
+    def _store(self, spark: SparkSession, path: str) -> dict:
+        self.encoder.save(f"{path}/encoder")
+        self.counts.table.write.parquet(f"{path}/counts")
+        return {}
+
+    @classmethod
+    def _restore(cls, spark: SparkSession, path: str, state: dict) -> TargetEncoderModel:
+        counts = spark.read.parquet(files.escape_glob(f"{path}/counts"))
+        return TargetEncoder.load(f"{path}/encoder").from_counts(counts)
+
     @computed_once
     def _added_columns(self) -> list[Column]:
         priors = self._prior_columns()

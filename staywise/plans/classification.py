@@ -2,19 +2,21 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
+from dataclasses import replace
 from functools import partial
 from itertools import product
 
+from pyspark.ml.tuning import ParamGridBuilder
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from staywise.functions.numbers import arg_max_label, percent
 from staywise.ml import metrics
-from staywise.ml.classifiers import Classifier, ClassifierModel, Majority
+from staywise.ml.classifiers import Classifier, ClassifierModel, ClassifierPipeline, Majority
 from staywise.ml.decision_tree import DecisionTree
 from staywise.ml.forest import Forest, ForestModel
-from staywise.ml.logistic import Logistic
+from staywise.ml.logistic import Logistic, LogisticModel
 from staywise.ml.matrix import MatrixEncoder
 from staywise.ml.target_encoding import TargetEncoder
 from staywise.ml.training import TrainingSet
@@ -53,6 +55,9 @@ SEARCH_GRID = {
         for trees, depth, leaf, inputs in product((100, 200), (10, 20, None), (1, 2, 4), ("sqrt", 0.3))
     },
 }
+SMOOTHINGS = (0, 10, 50, 250)
+# Coefficients that are to be read need a closer fit than predictions do.
+_COEFFICIENT_TOLERANCE = 1e-9
 
 
 def breed_encoder(label: str = "label") -> TargetEncoder:
@@ -76,6 +81,22 @@ def fit_on_all(examples: DataFrame, classifier: Classifier) -> ClassifierModel:
     return ClassifierModel.train(classifier, TrainingSet(examples, matrix_encoder(), ROW_ID))
 
 
+def outcome_coefficients(examples: DataFrame) -> DataFrame:
+    """The logistic model of all examples, as a signed coefficient per class and matrix column; none for one class."""
+    model = fit_on_all(examples, replace(TUNED_MODELS["logistic"], tolerance=_COEFFICIENT_TOLERANCE))
+    fitted = model.classifier.margins if isinstance(model.classifier, LogisticModel) else []
+    margins = {label: margin for label, margin in zip(CLASSES, fitted) if margin}
+    level = sum(margin.intercept / len(margins) for margin in margins.values())
+    rows = [
+        (label, number, coefficient, margin.intercept - level)
+        for label, margin in margins.items()
+        for number, coefficient in enumerate(margin.coefficients())
+    ]
+    fields = "label string, column_no int, coefficient double, intercept double"
+    named = local_table(examples.sparkSession, rows, fields).join(model.encoder.describe(), "column_no")
+    return named.select("label", "column_no", "column_name", "source_feature", "coefficient", "intercept")
+
+
 def class_shares(labelled: DataFrame) -> DataFrame:
     """Rows, share and balancing weight of each of the five classes, whether it occurs or not."""
     counts = crosstab(labelled, [], "label", {name: name for name in CLASSES})
@@ -218,3 +239,33 @@ def search_grid(
     tested = best.join(winners.scores(), "model").select("model", "setting", F.lit(True).alias("is_best"), *test_scores)
     table = holdout.with_sizes(tried).select("model", "setting", "train_rows", "test_rows", "cv_macro_f1")
     return table.join(tested, ["model", "setting"], "left").fillna(False, ["is_best"]), winners
+
+
+def search_smoothing(holdout: Holdout, model_path: str, smoothings: Sequence[int] = SMOOTHINGS) -> DataFrame:
+    """One row per breed smoothing with its cross-validated macro F1; the best, on a tie the smaller, is tested.
+
+    The winner is refitted on the whole training side, saved at ``model_path`` and loaded again for the test.
+    ``adoption_spread`` shows the effect of a smoothing: the deviation of the training rows' encoded adoption rates.
+    """
+    spark = holdout.rows.sparkSession
+    pipeline = ClassifierPipeline(matrix_encoder(), TUNED_MODELS["logistic"], ROW_ID)
+    settings = dict(zip(smoothings, ParamGridBuilder().addGrid(pipeline.smoothing, smoothings).build()))
+
+    def validate(smoothing: int) -> tuple[int, float | None, float | None]:
+        tuned = pipeline.copy(settings[smoothing])
+        encoded = tuned.encoder.target.fit(holdout.train).transform(holdout.train)
+        scores = cross_validate(holdout.train, tuned.encoder, {"logistic": tuned.classifier}, ROW_ID)
+        return smoothing, encoded.agg(F.stddev_pop("breed_te_adoption")).first()[0], scores.first().macro_f1_mean
+
+    tried = in_parallel(spark, validate, smoothings)
+    best, _, _ = min(tried, key=lambda row: (-(row[2] or 0.0), row[0]))
+    pipeline.fit(holdout.train, settings[best]).save(model_path)
+    tested = HoldoutResult(holdout, {"winner": ClassifierModel.load(model_path)}).scores().first()
+    rows = [
+        (smoothing, tested.train_rows, tested.test_rows, *figures, smoothing == best)
+        + tuple(tested[name] if smoothing == best else None for name in metrics.SCORES)
+        for smoothing, *figures in tried
+    ]
+    fields = "train_rows bigint, test_rows bigint, adoption_spread double, cv_macro_f1 double, is_best boolean"
+    test_fields = ", ".join(f"test_{name} double" for name in metrics.SCORES)
+    return local_table(spark, rows, f"smoothing int, {fields}, {test_fields}")

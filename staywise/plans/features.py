@@ -6,13 +6,14 @@ from collections.abc import Collection, Sequence
 from functools import cache
 
 from pyspark.ml import Transformer
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from staywise import schema
 from staywise.functions import animals
 from staywise.functions.text import category
 from staywise.functions.times import LONG_STAY_FLAGS, calendar_features, long_stay_flags
+from staywise.ml.persistence import Persistent
 from staywise.operators.copies import drop_copies
 from staywise.operators.frequencies import pool_rare_values
 from staywise.plans.stays import INTAKE_DETAILS, enrich_outcomes, record_time
@@ -80,7 +81,7 @@ def engineer_features(raw: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
     return engineered
 
 
-class AnimalFeatures(Transformer):
+class AnimalFeatures(Transformer, Persistent):
     """:func:`engineer_features` as the first stage of a ``pyspark.ml.Pipeline``.
 
     Of the columns in ``carry``, those that the frame has pass through; all others are dropped.
@@ -95,6 +96,13 @@ class AnimalFeatures(Transformer):
         schema.require_columns(dataset, RAW_INPUTS, "raw model inputs")
         return engineer_features(dataset.select(*carry, *RAW_INPUTS), carry)
 
+    def _store(self, spark: SparkSession, path: str) -> dict:
+        return {"carry": self.carry}
+
+    @classmethod
+    def _restore(cls, spark: SparkSession, path: str, state: dict) -> AnimalFeatures:
+        return cls(**state)
+
 
 def labelled_animals(merged: DataFrame) -> DataFrame:
     """The merged animals whose outcome is exactly one of the classes, with it as ``label``."""

@@ -8,17 +8,17 @@ from staywise.plans import classification
 from staywise.plans.classification import READABLE_TREE, TUNED_MODELS, Holdout, HoldoutResult, stored_examples
 from staywise.plans.features import labelled_animals, labelled_breeds
 from staywise.plans.stays import merged_outcomes
-from staywise.sources.tables import read_history
+from staywise.sources.tables import read_model_history
 
 
 def majority_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
     """The hold-out scores of always predicting the commonest class: the floor that real models must beat."""
-    return classification.majority_scores(labelled_animals(merged_outcomes(*read_history(spark, data_dir))))
+    return classification.majority_scores(labelled_animals(merged_outcomes(*read_model_history(spark, data_dir))))
 
 
 def breed_baseline_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Confusion counts and per-class scores of predicting the outcome from the breed alone."""
-    return classification.breed_only_report(labelled_breeds(merged_outcomes(*read_history(spark, data_dir))))
+    return classification.breed_only_report(labelled_breeds(merged_outcomes(*read_model_history(spark, data_dir))))
 
 
 def logistic_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -26,6 +26,14 @@ def logistic_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     return _holdout(spark, data_dir).predictions(TUNED_MODELS["logistic"])
 
 
+def outcome_drivers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which characteristics go with a higher or lower chance of each outcome, as signed logistic coefficients.
+
+    No outcome serves as the base, and the intercepts sum to 0.
+    """
+    return classification.outcome_coefficients(stored_examples(*read_model_history(spark, data_dir)))
+
+
 def forest_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every labelled animal's outcome probabilities under the tuned random forest."""
     return _holdout(spark, data_dir).predictions(TUNED_MODELS["forest"])
@@ -52,7 +60,7 @@ def holdout_class_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _holdout(spark: SparkSession, data_dir: str) -> Holdout:
-    return Holdout(stored_examples(*read_history(spark, data_dir)))
+    return Holdout(stored_examples(*read_model_history(spark, data_dir)))
 
 
 def _tuned_forest(spark: SparkSession, data_dir: str) -> HoldoutResult:

@@ -8,7 +8,7 @@ from staywise.ml.classifiers import ClassifierModel
 from staywise.plans.classification import TUNED_MODELS, fit_on_all, stored_examples
 from staywise.plans.features import arrival_features
 from staywise.sources.outputs import Outputs
-from staywise.sources.tables import ARRIVALS, read_history
+from staywise.sources.tables import ARRIVALS, read_model_history
 from staywise.streaming.runner import append_to_table
 
 
@@ -30,6 +30,6 @@ def stream_score_arrivals(
     folder = Outputs(spark, output_dir).path("arrival_scores")
     features = arrival_features(ARRIVALS.stream(spark, data_dir, files_per_batch))
     if not ClassifierModel.is_saved(spark, f"{folder}/model"):
-        examples = stored_examples(*read_history(spark, data_dir))
-        fit_on_all(examples, TUNED_MODELS["logistic"]).save(spark, f"{folder}/model")
-    return append_to_table(ClassifierModel.load(spark, f"{folder}/model").predict(features, ["arrival_id"]), folder)
+        examples = stored_examples(*read_model_history(spark, data_dir))
+        fit_on_all(examples, TUNED_MODELS["logistic"]).save(f"{folder}/model")
+    return append_to_table(ClassifierModel.load(f"{folder}/model").predict(features, ["arrival_id"]), folder)

@@ -47,6 +47,12 @@ def assert_same_rows(actual: DataFrame | Iterable[Sequence], expected: DataFrame
         assert _same(row, wanted_row), f"{row} != {wanted_row}"
 
 
+def typed(frame: DataFrame, fields: str) -> pd.DataFrame:
+    """The rows of a frame that has exactly these columns and types."""
+    assert ", ".join(map(" ".join, frame.dtypes)) == fields
+    return pandas_of(frame)
+
+
 def plan_of(frame: DataFrame, mode: str = "simple") -> str:
     with redirect_stdout(io.StringIO()) as printed:
         frame.explain(mode)
