@@ -45,6 +45,8 @@ def pack(frame: DataFrame, **working: Column) -> DataFrame:
 
 def unpack(frame: DataFrame, **results: Column) -> DataFrame:
     """Undo :func:`pack` and add ``results``; each takes the place of an input column of the same name."""
-    columns = {name.lower(): F.col("row")[name].alias(name) for name in frame.schema["row"].dataType.names}
-    columns |= {name.lower(): column.alias(name) for name, column in results.items()}
-    return frame.select(*columns.values())
+    # Computed on their own, the results cannot mistake a restored column for a working one.
+    computed = frame.select("row", *(column.alias(f"result_{name}") for name, column in results.items()))
+    columns = {name.lower(): computed["row"][name].alias(name) for name in frame.schema["row"].dataType.names}
+    columns |= {name.lower(): computed[f"result_{name}"].alias(name) for name in results}
+    return computed.select(*columns.values())
