@@ -91,7 +91,8 @@ class ClassBigramModel:
         texts = docs.select(F.col(text_column).cast("string").alias("text"))
         partial_counts = texts.mapInArrow(_count_tokens, "word binary, count long")
         counts = materialize(partial_counts.groupBy("word").agg(F.sum("count").alias("count")), "token-counts")
-        common = frequent_words(counts, shared_bytes).toArrow().sort_by([("count", "descending"), ("word", "ascending")])
+        commonest_first = [("count", "descending"), ("word", "ascending")]
+        common = frequent_words(counts, shared_bytes).toArrow().sort_by(commonest_first)
         frequencies = common["count"].to_numpy()
         clustered = min(clustered_words, int(np.count_nonzero(frequencies >= min_count)))
         lexicon = Lexicon(common["word"].combine_chunks(), frequencies, clustered)
@@ -140,7 +141,7 @@ class ClassBigramModel:
                     ["n_tokens", "n_known", "count_score", "class_score", "rare"],
                 )
 
-        scored = docs.select(F.col(id_column).alias("id"), score_common(F.col(text_column).cast("string")).alias("part"))
+        scored = docs.select(id_column, score_common(F.col(text_column).cast("string"))).toDF("id", "part")
         partial = materialize(scored.select(F.monotonically_increasing_id().alias("row"), "id", "part.*"), "scores")
         found = partial.select("row", F.explode("rare").alias("word")).join(self.counts, "word")
         corrections = found.groupBy("row").agg(

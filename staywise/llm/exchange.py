@@ -25,6 +25,7 @@ CONTEXTS = "unit int, neighbours array<int>, counts array<long>"
 
 _MIN_GAIN = 1e-6
 _UNITS_AT_ONCE = 64
+_UNITS_PER_FILE = 512
 
 
 def partial_contexts(left: np.ndarray, right: np.ndarray, units: int) -> pa.RecordBatch:
@@ -51,7 +52,8 @@ def exchange_classes(partials: DataFrame, units: int, n_classes: int, passes: in
     Moves that together lower the likelihood are taken back and fewer units move at once from then on.
     """
     by_unit = partials.repartition("unit").sortWithinPartitions("unit")
-    contexts = materialize(by_unit.mapInArrow(lambda batches: _add_up(batches, units), CONTEXTS), "contexts")
+    summed = by_unit.mapInArrow(lambda batches: _add_up(batches, units), CONTEXTS)
+    contexts = materialize(summed, "contexts", _UNITS_PER_FILE)
     classes = np.minimum(np.arange(units), n_classes - 1)
     bigrams = _class_bigrams(contexts, classes, n_classes)
     shares = 2
