@@ -88,7 +88,7 @@ def move_gains(bigrams: np.ndarray, current: int, after: np.ndarray, before: np.
     changes = _xlogx(rest + after) - base + _xlogx(rest.T + before) - base.T
     np.fill_diagonal(changes, _xlogx(within + after + before + loops) - np.diagonal(base))
     gains = changes.sum(axis=1)
-    for totals, own in ((rest.sum(axis=1), after.sum()), (rest.sum(axis=0), before.sum())):
+    for totals, own in ((rest.sum(axis=1) + before, after.sum()), (rest.sum(axis=0) + after, before.sum())):
         gains -= _xlogx(totals + own + loops) - _xlogx(totals)
     return gains - gains[current]
 
