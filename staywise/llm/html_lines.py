@@ -34,6 +34,8 @@ _FURNITURE_WORDS = frozenset(
 )
 # Class names such as "has-sidebar" describe a layout or a topic, not the element.
 _LAYOUT_WORDS = frozenset("category has no tag with without".split())
+# Eight digits are already beyond Unicode, and Python refuses to convert thousands.
+_ENDLESS_ENTITY = re.compile("&#0*([0-9]{1,8})[0-9]*")
 
 
 class Line(NamedTuple):
@@ -46,7 +48,7 @@ class Line(NamedTuple):
 def text_lines(html: str) -> list[Line]:
     """The non-empty lines of a page in their order. Unclosed and stray tags are tolerated."""
     reader = _LineReader()
-    reader.feed(html.removeprefix("\N{BYTE ORDER MARK}"))
+    reader.feed(_ENDLESS_ENTITY.sub(r"&#\1", html.removeprefix("\N{BYTE ORDER MARK}")))
     reader.close()
     reader.end_line()
     return reader.lines
