@@ -10,10 +10,16 @@ from staywise.sources.outputs import Outputs
 
 
 def import_exports(spark: SparkSession, outcome_pattern: str, intake_pattern: str, data_dir: str) -> None:
-    """Write the outcomes and intakes tables from CSV exports; both are checked before either is written."""
+    """Write the outcomes and intakes tables from CSV exports; both are checked before either is written.
+
+    Records with more fields than their header go to the table ``set_aside`` instead.
+    """
+    outcomes = csv_files.read_outcome_csv(spark, outcome_pattern)
+    intakes = csv_files.read_intake_csv(spark, intake_pattern)
     tables = {
-        "outcomes.parquet": csv_files.read_outcome_csv(spark, outcome_pattern),
-        "intakes.parquet": csv_files.read_intake_csv(spark, intake_pattern),
+        "outcomes.parquet": outcomes.records,
+        "intakes.parquet": intakes.records,
+        "set_aside.parquet": outcomes.set_aside.union(intakes.set_aside),
     }
     in_parallel(spark, lambda name: Outputs(spark, data_dir).write(name, tables[name]), tables)
 

@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import logging
 import re
 from collections.abc import Callable, Mapping, Sequence
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,7 +14,21 @@ from pyspark.sql.types import StringType, StructField, StructType
 from staywise import schema
 from staywise.functions.text import HEADER_SEPARATOR_PATTERN
 from staywise.sources import files
-from staywise.sources.csv_text import null_if_spelled_null
+from staywise.sources.csv_text import null_if_spelled_null, split_fields
+from staywise.sources.scratch import materialize_measured
+
+_log = logging.getLogger(__name__)
+_MISSHAPEN = "_misshapen_record"
+
+
+class Export(NamedTuple):
+    """An export's sound records, and the ``file`` and ``overlong_record`` of those with more fields than the header.
+
+    The values of such a record may stand in the wrong columns, so it is reported rather than loaded.
+    """
+
+    records: DataFrame
+    set_aside: DataFrame
 
 
 def newest_file(spark: SparkSession, pattern: str) -> str:
@@ -23,16 +39,16 @@ def newest_file(spark: SparkSession, pattern: str) -> str:
     return min(matches, key=lambda match: (-match.modified_millis, match.path)).path
 
 
-def read_outcome_csv(spark: SparkSession, pattern: str) -> DataFrame:
-    """The outcomes table from one or many exports with the same header."""
+def read_outcome_csv(spark: SparkSession, pattern: str) -> Export:
+    """The outcomes table from one or many exports with the same header; absent columns stay absent."""
     if not files.glob(spark, pattern):
         raise FileNotFoundError(f"no file matches {pattern}")
     return _read_export(spark, pattern, "outcome_row", schema.OUTCOME_HEADERS, schema.REQUIRED_OUTCOME_HEADERS, str)
 
 
-def read_intake_csv(spark: SparkSession, pattern: str) -> DataFrame:
+def read_intake_csv(spark: SparkSession, pattern: str) -> Export:
     """The intakes table from the newest download that matches, however its headers are spelled."""
-    return _read_export(
+    records, set_aside = _read_export(
         spark,
         files.escape_glob(newest_file(spark, pattern)),
         "intake_row",
@@ -40,6 +56,7 @@ def read_intake_csv(spark: SparkSession, pattern: str) -> DataFrame:
         schema.REQUIRED_INTAKE_COLUMNS,
         lambda header: re.sub(HEADER_SEPARATOR_PATTERN, "_", header.lower()).strip("_"),
     )
+    return Export(schema.with_optional_columns(records, schema.OPTIONAL_INTAKE_COLUMNS), set_aside)
 
 
 def read_delivery_folders(spark: SparkSession, root: str) -> DataFrame:
@@ -63,23 +80,35 @@ def _read_export(
     columns: Mapping[str, str],
     required: Sequence[str],
     spell_header: Callable[[str], str],
-) -> DataFrame:
-    """Read every field as text. Row numbers rise through each file; store the result to fix them."""
+) -> Export:
+    """Read every field as text, once. Row numbers rise through each file."""
     header = [name or "" for name in spark.read.csv(pattern, escape='"').first() or ()]
     # Spark can check that all files have this header only if its names are distinct.
     is_distinct = len({name.lower() for name in header if name}) == len(header)
     fields = [StructField(name if is_distinct else f"_c{place}", StringType()) for place, name in enumerate(header)]
     options = {"multiLine": _has_quoted_line_breaks(spark, pattern), "enforceSchema": not is_distinct}
-    raw = spark.read.csv(pattern, StructType(fields), header=True, escape='"', **options)
+    # Only a parser that reads all columns notices that a record has too many.
+    options |= {"columnNameOfCorruptRecord": _MISSHAPEN, "columnPruning": False, "header": True, "escape": '"'}
+    raw = spark.read.options(**options).csv(pattern, StructType(fields).add(_MISSHAPEN, StringType()))
     spelled = [spell_header(name) for name in header]
     first_of = {spelled.index(name): name for name in columns if name in spelled}
-    named = raw.select("*", F.col("_metadata.file_modification_time").cast("timestamp_ntz")).toDF(
-        *[first_of.get(place, f"_unused{place}") for place in range(len(header))], "received_at"
+    named = raw.select("*", "_metadata.file_path", "_metadata.file_modification_time").toDF(
+        *[first_of.get(place, f"_unused{place}") for place in range(len(header))], _MISSHAPEN, "file", "received_at"
     )
-    return schema.with_optional_columns(schema.require_columns(named, required, pattern), columns).select(
+    is_overlong = F.array_size(split_fields(F.col(_MISSHAPEN))) > len(header)
+    parsed = schema.require_columns(named, required, pattern).select(
         F.monotonically_increasing_id().alias(row_number),
-        *[null_if_spelled_null(header).alias(name) for header, name in columns.items()],
-        "received_at",
+        *[null_if_spelled_null(title).alias(name) for title, name in columns.items() if title in spelled],
+        F.col("received_at").cast("timestamp_ntz"),
+        "file",
+        F.when(is_overlong, F.col(_MISSHAPEN)).alias("overlong_record"),
+    )
+    stored, (overlong,) = materialize_measured(parsed, "export", F.count("overlong_record"))
+    if overlong:
+        _log.warning("%s: %d records have more fields than the header and are set aside", pattern, overlong)
+    return Export(
+        stored.where(F.isnull("overlong_record")).drop("file", "overlong_record"),
+        stored.select("file", "overlong_record").dropna(),
     )
 
 

@@ -53,7 +53,7 @@ def null_if_spelled_null(name: str) -> Column:
 def header_names(file_text: ColumnOrName) -> Column:
     """The fields of a file's first record; an empty array if it has no record."""
     first = F.regexp_extract(file_text, _RECORD, 0)
-    return F.when(first != "", _fields(first)).otherwise(F.array().cast("array<string>"))
+    return F.when(first != "", split_fields(first)).otherwise(F.array().cast("array<string>"))
 
 
 def parse_records(
@@ -86,7 +86,7 @@ def parse_records(
 
     names = list(columns.values())
     return (
-        records.withColumn("_fields", _fields(F.col("_record")))
+        records.withColumn("_fields", split_fields(F.col("_record")))
         .withColumns({name: F.get("_fields", place) for name, place in zip(names, places)})
         .select(
             *keys,
@@ -97,7 +97,7 @@ def parse_records(
     )
 
 
-def _fields(record: Column) -> Column:
+def split_fields(record: Column) -> Column:
     """The unquoted fields of a record; one without any quote is simply split."""
     quote_aware = F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(f"({_FIELD}),"), 1)
     return F.when(record.contains('"'), F.transform(quote_aware, _unquote)).otherwise(F.split(record, ","))

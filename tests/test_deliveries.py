@@ -142,8 +142,8 @@ def test_exports_are_read_from_disk(spark, tmp_path):
     for age, name in enumerate(["intakes (new).csv", "intakes.csv"]):
         (tmp_path / name).write_text(f"{INTAKE_HEADER.replace('_', '. ').upper()}\nX1,2024-01-01,{name},N/A,,,,\n")
         os.utime(tmp_path / name, (1000 - age, 1000 - age))
-    outcomes = csv_files.read_outcome_csv(spark, f"{tmp_path}/outcomes.csv")
-    intakes = csv_files.read_intake_csv(spark, f"{tmp_path}/intakes*.csv")
+    outcomes = csv_files.read_outcome_csv(spark, f"{tmp_path}/outcomes.csv").records
+    intakes = csv_files.read_intake_csv(spark, f"{tmp_path}/intakes*.csv").records
     assert rows_of(outcomes.select("animal_id", "animal_name", "breed")) == [("X1", None, 'a,\n"b"')]
     details = intakes.select("intake_type", "intake_condition", "found_location")
     assert rows_of(details) == [("intakes (new).csv", None, None)]
@@ -159,7 +159,18 @@ def test_a_large_export_is_split_between_tasks_where_that_is_safe(spark, tmp_pat
     (tmp_path / "outcomes.csv").write_text("\r\n".join([BYTE_ORDER_MARK + OUTCOME_HEADER, *lines]), newline="")
     session = spark.newSession()
     session.conf.set("spark.sql.files.maxPartitionBytes", 20_000)
-    outcomes = csv_files.read_outcome_csv(session, f"{tmp_path}/outcomes.csv")
+    outcomes = csv_files.read_outcome_csv(session, f"{tmp_path}/outcomes.csv").records
     assert (outcomes.select(F.spark_partition_id()).distinct().count() > 1) == is_split
     in_order = outcomes.orderBy("outcome_row").select("animal_id", "animal_name")
     assert rows_of(in_order) == [(f"X{number}", name) for number in range(2000)]
+
+
+@pytest.mark.parametrize("name", ["Bo, the boss", "Bo,\nthe boss"])
+def test_export_records_with_too_many_fields_are_set_aside(spark, tmp_path, name, caplog):
+    overlong = ["A2,Rex,Jr,2024-01-02,Adoption,Dog", f'A4,"{name}",2024-01-02,Died,Cat,']
+    header, sound = "AnimalID,Name,DateTime,OutcomeType,AnimalType", [f'A1,"{name}",2024-01-02,Died,Cat', 'A3,",,,,,"']
+    (tmp_path / "outcomes.csv").write_text("\n".join([header, sound[0], overlong[0], sound[1], overlong[1]]))
+    records, set_aside = csv_files.read_outcome_csv(spark, f"{tmp_path}/outcomes.csv")
+    assert_same_rows(records.select("animal_id", "animal_name"), [("A1", name), ("A3", ",,,,,")])
+    assert sorted(row.overlong_record.strip() for row in set_aside.collect()) == overlong
+    assert "2 records have more fields" in caplog.text and "breed" not in records.columns
