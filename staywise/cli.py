@@ -13,7 +13,7 @@ from staywise.jobs import classification, clustering, deliveries, imports, stays
 from staywise.queries import catalog
 from staywise.schema import SchemaError
 from staywise.session import build_session
-from staywise.sources.outputs import Outputs
+from staywise.sources.outputs import CSV_FOLDER, Outputs
 from staywise.streaming.arrivals import stream_arrival_features, stream_score_arrivals
 from staywise.streaming.breeds import stream_breed_outcome_counts
 from staywise.streaming.deliveries import stream_intake_files
@@ -26,7 +26,9 @@ BATCH_JOBS: dict[str, Callable[[SparkSession, str, str], DataFrame]] = {
     "cross-validation": classification.cross_validation_job,
     "holdout": classification.holdout_training_job,
     "grid-search": classification.grid_search_job,
+    "smoothing-search": classification.smoothing_search_job,
     "score-arrivals": classification.score_arrivals,
+    "clustering-export": clustering.clustering_export_job,
     "final-profile": clustering.final_profile_job,
     "pca-comparison": clustering.pca_comparison_job,
     "silhouette-validation": clustering.silhouette_validation_job,
@@ -64,7 +66,7 @@ def build_parser() -> argparse.ArgumentParser:
     )
     source.add_argument("--deliveries", metavar="FOLDER", help="folder that holds one folder of CSV files per site")
     common.add_argument("--output", metavar="FOLDER", required=True, help="folder for tables and reports")
-    common.add_argument("--export", action="store_true", help="also write the main table as CSV, under csv/")
+    common.add_argument("--export", action="store_true", help="also write the tables as CSV, under csv/")
     common.add_argument("--master", help="Spark master, if it is not given to spark-submit")
 
     parser = argparse.ArgumentParser(prog="staywise", description="Outcome and length-of-stay analytics for shelters.")
@@ -108,7 +110,9 @@ def _run(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
         options = {option: value for option, value in vars(arguments).items() if option in JOB_OPTIONS}
         table = JOBS[name](spark, data_dir, arguments.output, **options)
     if arguments.export:
-        outputs.write_csv(f"csv/{name}", table)
+        outputs.export_all()
+        if arguments.mode != "query":
+            outputs.write_csv(f"{CSV_FOLDER}/{name}-result", table)
     return table
 
 

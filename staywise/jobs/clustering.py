@@ -10,7 +10,7 @@ from staywise.plans import experiments, profiles
 from staywise.plans.clustering import ProductionClusters, StayPatterns, long_stay_clusters
 from staywise.plans.features import DAYS, cats_and_dogs, describe_stays, pool_rare_breeds
 from staywise.plans.stays import enrich_outcomes, stay_coverage
-from staywise.session import side_by_side
+from staywise.session import in_parallel, side_by_side
 from staywise.sources.outputs import Outputs, Section
 from staywise.sources.scratch import materialize
 from staywise.sources.tables import read_history
@@ -25,32 +25,21 @@ def long_stay_clustering_job(spark: SparkSession, data_dir: str, output_dir: str
 
     Returns each clustered stay with its length and cluster.
     """
-    outcomes, intakes = read_history(spark, data_dir)
-    outputs = Outputs(spark, output_dir)
+    stays = _cluster_and_report(*read_history(spark, data_dir), Outputs(spark, output_dir))["clustered_stays"]
+    return stays.select("outcome_row", "species", DAYS, "n_components", "k", "cluster_id")
 
-    def cluster() -> tuple[DataFrame, ProductionClusters]:
-        enriched = outputs.write("enriched_stays", enrich_outcomes(outcomes, intakes))
-        patterns = StayPatterns(pool_rare_breeds(describe_stays(cats_and_dogs(enriched))))
-        # Asking for all fits at once lets production and the experiments share their passes.
-        reductions = (*experiments.COMPARED_REDUCTIONS, *experiments.SWEPT_REDUCTIONS)
-        patterns.score(fit for _, fit in experiments.grid_fits(patterns, reductions))
-        return enriched, ProductionClusters(patterns)
 
-    (enriched, clusters), _ = side_by_side(spark, cluster, lambda: report_outcomes(outputs, outcomes))
-    stays, compared = side_by_side(
-        spark,
-        lambda: outputs.write("clustered_stays", clusters.stays, partition_by=["species"]),
-        lambda: experiments.scored_grid(clusters.patterns, experiments.COMPARED_REDUCTIONS),
-    )
-    side_by_side(
-        spark,
-        lambda: _report_clusters(outputs, enriched, clusters, stays),
-        lambda: _report_final_profile(outputs, clusters, stays),
-        lambda: _report_comparison(outputs, compared),
-        lambda: _report_validation(outputs, clusters.patterns, compared),
-        lambda: _report_thresholds(outputs, clusters.patterns),
-    )
-    return stays.select("outcome_row", "species", DAYS, "n_components", "k", "cluster_id")
+def clustering_export_job(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Run the whole clustering and hand over its seven main tables as CSV files that read back unchanged.
+
+    Returns the clustered stays, with their raw columns and features, as read back from their files.
+    """
+    history, outputs = read_history(spark, data_dir), Outputs(spark, output_dir)
+    tables = _cluster_and_report(*history, outputs)
+    features = tables["clustered_stays"].drop("outcome_type", DAYS, "n_components", "k")
+    tables["clustered_stays"] = tables["enriched_stays"].join(features, "outcome_row")
+    written = in_parallel(spark, lambda name: outputs.write_csv(f"export/{name}", tables[name]), tables)
+    return dict(zip(tables, written))["clustered_stays"]
 
 
 def final_profile_job(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -81,6 +70,35 @@ def _patterns(spark: SparkSession, data_dir: str, *profiled: str) -> StayPattern
     return StayPatterns.from_records(*read_history(spark, data_dir), *profiled)
 
 
+def _cluster_and_report(outcomes: DataFrame, intakes: DataFrame, outputs: Outputs) -> dict[str, DataFrame]:
+    """Write every table and report of the clustering, and return the main tables by name."""
+    spark = outputs.spark
+
+    def cluster() -> tuple[DataFrame, ProductionClusters]:
+        enriched = outputs.write("enriched_stays", enrich_outcomes(outcomes, intakes))
+        patterns = StayPatterns(pool_rare_breeds(describe_stays(cats_and_dogs(enriched))))
+        # Asking for all fits at once lets production and the experiments share their passes.
+        reductions = (*experiments.COMPARED_REDUCTIONS, *experiments.SWEPT_REDUCTIONS)
+        patterns.score(fit for _, fit in experiments.grid_fits(patterns, reductions))
+        return enriched, ProductionClusters(patterns)
+
+    (enriched, clusters), _ = side_by_side(spark, cluster, lambda: report_outcomes(outputs, outcomes))
+    stays, compared = side_by_side(
+        spark,
+        lambda: outputs.write("clustered_stays", clusters.stays, partition_by=["species"]),
+        lambda: experiments.scored_grid(clusters.patterns, experiments.COMPARED_REDUCTIONS),
+    )
+    reports = {
+        "profiles": lambda: _report_final_profile(outputs, clusters, stays),
+        "pca_comparison": lambda: _report_comparison(outputs, compared),
+        "silhouette_validation": lambda: _report_validation(outputs, clusters.patterns, compared),
+        "threshold_comparison": lambda: _report_thresholds(outputs, clusters.patterns),
+    }
+    *reported, _ = side_by_side(spark, *reports.values(), lambda: _report_clusters(outputs, enriched, clusters, stays))
+    tables = {"enriched_stays": enriched, "clustered_stays": stays, "settings": clusters.settings()}
+    return tables | dict(zip(reports, reported))
+
+
 def _report_clusters(outputs: Outputs, enriched: DataFrame, clusters: ProductionClusters, stays: DataFrame) -> None:
     coverage = stay_coverage(enriched).withColumn("clustered_stays", stays.agg(F.count("*")).scalar())
     excluded = F.col("matched_stays") + F.col("unmatched_outcomes") - F.col("clustered_stays")
@@ -115,12 +133,18 @@ def _report_final_profile(outputs: Outputs, clusters: ProductionClusters, stays:
             lambda: profiles.stay_distributions(stays, "cluster_id"),
             ["dimension", *_CLUSTER, "category"],
         ),
-        "scatter": Section("Chart: centres and points", clusters.scatter_points, ["kind", "first_outcome_row"]),
+        "scatter": Section("Chart: centres and points", clusters.scatter_points, ["kind", *_CLUSTER], _scatter_ranges),
     }
     lead = "Candidates rank highest by share of stays over 30 days and median stay. They show association only."
     return outputs.publish("final_profile", "Final cluster profile", lead, sections)["profiles"]
 
 
+def _scatter_ranges(scatter: DataFrame) -> DataFrame:
+    """The points grow with the data, so the report says how many each cluster has and where they lie."""
+    ends = [end(axis).alias(f"{end.__name__}_{axis}") for axis in ("pc1", "pc2") for end in (F.min, F.max)]
+    return scatter.groupBy("kind", *_CLUSTER).agg(F.count("*").alias("points"), F.sum("stays").alias("stays"), *ends)
+
+
 def _report_comparison(outputs: Outputs, grid: DataFrame) -> DataFrame:
     fits = experiments.comparison_table(grid)
     sections = {

@@ -13,9 +13,10 @@ from staywise.session import in_parallel
 from staywise.sources import files
 from staywise.sources.scratch import shared_folder
 
-# A report shows this many rows of a table; the stored table always has them all.
-REPORT_ROWS = 150
+# A report prints a table whole, or, if nobody could read that many rows, a summary of all of them.
+READABLE_ROWS = 20_000
 
+CSV_FOLDER = "csv"
 # With these options text, and times down to the microsecond, are read back as they were written.
 CSV_OPTIONS = {
     "header": True,
@@ -67,6 +68,19 @@ class Outputs:
             frame.write.options(**CSV_OPTIONS).csv(path)
         return self.spark.read.options(**CSV_READ_OPTIONS).csv(files.escape_glob(self.path(name)), frame.schema)
 
+    def export_all(self) -> None:
+        """Write every Parquet table of the folder and of its reports once more, as CSV of the same name in ``csv``."""
+        names = {
+            "/".join(file.path.split("/")[-depth - below :][:depth])
+            for pattern, depth, below in (("[^_]*", 1, 1), ("[^_]*/*=*", 1, 2), ("[^_]*/[^_]*", 2, 1))
+            for file in files.glob(self.spark, f"{files.escape_glob(self.folder)}/{pattern}/part-*.parquet")
+        }
+
+        def export(name: str) -> None:
+            self.write_csv(f"{CSV_FOLDER}/{name}", self.spark.read.parquet(files.escape_glob(self.path(name))))
+
+        in_parallel(self.spark, export, [name for name in names if "=" not in name and not name.endswith(".parquet")])
+
     def publish(self, name: str, title: str, lead: str, sections: Mapping[str, Section]) -> dict[str, DataFrame]:
         """Write each section as the table ``name/key``, side by side, and all of them as the report ``name.md``.
 
@@ -85,14 +99,22 @@ class Outputs:
         return dict(zip(sections, tables))
 
 
-def markdown_table(frame: DataFrame, order: Sequence[str] = (), max_rows: int = REPORT_ROWS) -> str:
-    """The first rows of a frame as a Markdown table, with a note if there are more."""
-    rows = (frame.orderBy(*order) if order else frame).take(max_rows + 1)
+def markdown_table(frame: DataFrame, order: Sequence[str] = ()) -> str:
+    """A frame as a Markdown table. One that has grown beyond reading is summarised, never cut."""
+    rows = (frame.orderBy(*order) if order else frame).take(READABLE_ROWS + 1)
     if not rows:
         return "No rows."
-    lines = [frame.columns, ["---"] * len(frame.columns), *[map(_cell, row) for row in rows[:max_rows]]]
-    table = "\n".join(f"| {' | '.join(line)} |" for line in lines)
-    return table if len(rows) <= max_rows else f"{table}\n\nOnly the first {max_rows} rows are shown."
+    if len(rows) <= READABLE_ROWS:
+        return _markdown(frame.columns, rows)
+    ranges = [F.struct(F.count(name), F.min(name), F.max(name)) for name in frame.columns]
+    count, *figures = frame.agg(F.count("*"), *ranges).first()
+    summary = [(name, *own) for name, own in zip(frame.columns, figures)]
+    return f"Summary of all {count} rows:\n\n{_markdown(['column', 'filled', 'least', 'greatest'], summary)}"
+
+
+def _markdown(names: Sequence[str], rows: Sequence[Sequence]) -> str:
+    lines = [names, ["---"] * len(names), *[map(_cell, row) for row in rows]]
+    return "\n".join(f"| {' | '.join(line)} |" for line in lines)
 
 
 def _cell(value: object) -> str:

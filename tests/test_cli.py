@@ -1,13 +1,17 @@
 """The command line, and what jobs do with missing inputs. File contents are made up for the test."""
 
 import json
+from functools import partial
 
 import pandas as pd
 import pytest
 
 from staywise import cli
+from staywise.jobs.classification import classification_job, preprocessing_check_job
 from staywise.jobs.stays import stay_enrichment_job
-from staywise.schema import OPTIONAL_INTAKE_COLUMNS
+from staywise.queries.encoding import engineered_features
+from staywise.queries.models import forest_predictions
+from staywise.schema import OPTIONAL_INTAKE_COLUMNS, SchemaError
 from staywise.sources.scratch import local_table
 from staywise.sources.tables import OUTCOMES
 from tests.odd_rows import INTAKE_HEADER, OUTCOME_HEADER
@@ -44,6 +48,18 @@ def test_missing_inputs_stop_a_job_before_it_writes(mode, records, tmp_path, cap
     assert not (tmp_path / "out").exists()
 
 
+def test_models_name_the_absent_inputs_that_the_stay_table_can_do_without(spark, records, tmp_path):
+    absent = ["animal_name", "breed", "color"]
+    write_table(tmp_path / "outcomes.parquet", "outcomes", records["outcomes"], without=absent)
+    write_table(tmp_path / "intakes.parquet", "intakes", records["intakes"])
+    jobs = [partial(job, output_dir=tmp_path / "out") for job in (preprocessing_check_job, classification_job)]
+    for run in (engineered_features, forest_predictions, *jobs):
+        with pytest.raises(SchemaError, match=", ".join(absent)):
+            run(spark, str(tmp_path))
+    assert not (tmp_path / "out").exists()
+    assert stay_enrichment_job(spark, str(tmp_path)).count() == len(records["outcomes"])
+
+
 def test_optional_intake_columns_may_be_absent(spark, records, tmp_path):
     write_table(tmp_path / "outcomes.parquet", "outcomes", records["outcomes"])
     write_table(tmp_path / "intakes.parquet", "intakes", records["intakes"], without=OPTIONAL_INTAKE_COLUMNS)

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from staywise.sources import files
 from staywise.sources.outputs import Outputs, Section
 from staywise.sources.scratch import TooLargeError, collect_bounded, local_table, materialize, shared_folder
+from tests.support import assert_same_rows
 
 
 def test_a_replaced_table_is_kept_and_its_neighbours_are_untouched(spark, tmp_path):
@@ -28,16 +29,37 @@ def test_a_failed_rerun_leaves_the_earlier_table(spark, tmp_path):
     assert len(pd.read_parquet(tmp_path / "table")) == 3
 
 
-def test_a_report_escapes_its_cells_and_says_when_it_is_shortened(spark, tmp_path):
+def test_a_report_escapes_its_cells_and_never_shows_only_the_first_rows(spark, tmp_path):
     sections = {
         "odd": Section("Odd", lambda: local_table(spark, [("a|b\nc", 0.5, None)], "t string, x double, gap int")),
         "long": Section("Long", lambda: spark.range(500), ["id"]),
+        "huge": Section("Huge", lambda: spark.range(10**6, 2 * 10**6), ["id"]),
     }
     for _ in range(2):
         tables = Outputs(spark, tmp_path).publish("report", "Title", "Lead.", sections)
     text = (tmp_path / "report.md").read_text()
     assert r"| a\|b c | 0.5000 |  |" in text
-    assert "Only the first 150 rows" in text and tables["long"].count() == 500
+    assert all(f"| {number} |" in text for number in range(500)) and tables["long"].count() == 500
+    assert text.endswith("| id | 1000000 | 1000000 | 1999999 |\n") and "| 1000001 |" not in text
+
+
+def test_a_swap_that_fails_halfway_puts_the_earlier_table_back(spark, tmp_path):
+    Outputs(spark, tmp_path).write("table", spark.range(3))
+    with pytest.raises(Exception, match="_writing-table"), files.replacing(spark, f"{tmp_path}/table"):
+        pass
+    assert len(pd.read_parquet(tmp_path / "table")) == 3
+
+
+def test_every_table_of_a_folder_is_exported(spark, tmp_path):
+    outputs, rows = Outputs(spark, tmp_path), local_table(spark, [(1, "a"), (2, "b")], "id int, kind string")
+    for name, parts in {"plain": [], "report/section": [], "partitioned": ["kind"]}.items():
+        outputs.write(name, rows, parts)
+    outputs.write("plain", rows)
+    outputs.export_all()
+    exported = {file.parent for file in (tmp_path / "csv").rglob("*.csv")}
+    assert exported == {tmp_path / "csv" / name for name in ("plain", "report/section", "partitioned")}
+    for folder in exported:
+        assert_same_rows(pd.concat(map(pd.read_csv, folder.glob("*.csv"))).values.tolist(), rows)
 
 
 def test_intermediate_tables_go_to_the_configured_shared_folder(spark):
