@@ -4,13 +4,13 @@ import pytest
 
 from staywise.ml import metrics
 from staywise.ml.imputation import GapFiller, robust_scale
-from staywise.ml.matrix import MatrixEncoder, MatrixEncoderModel, fit_scalings
+from staywise.ml.matrix import MatrixEncoder, MatrixEncoderModel, fit_levels, fit_scalings
 from staywise.ml.target_encoding import NotFittedError, TargetEncoder
 from staywise.plans.features import RAW_INPUTS, engineer_features
-from staywise.queries.encoding import out_of_fold_breed_encoding
+from staywise.queries.encoding import model_matrix_columns, out_of_fold_breed_encoding
 from staywise.schema import CLASSES, SchemaError
-from staywise.sources.scratch import local_table
-from tests.support import assert_same_rows, pandas_of, rows_of
+from staywise.sources.scratch import TooLargeError, local_table
+from tests.support import assert_same_rows, pandas_of, rows_of, write_table
 
 
 def target_encoder():
@@ -75,13 +75,28 @@ def test_standard_scales_use_the_population_deviation(spark):
 def test_a_reloaded_encoder_copes_with_nulls_and_unseen_levels(spark, tmp_path):
     fields = "x double, key string, kind string, label string"
     training = local_table(spark, [(1.0, "a", "dog", "yes"), (3.0, "a", "Dog", "no")], fields)
-    MatrixEncoder(["x"], target_encoder(), ["kind"]).fit(training).save(str(tmp_path))
+    MatrixEncoder(["x"], target_encoder(), ["kind"]).fit(training).save(f"{tmp_path}/encoder [1]")
     new = local_table(spark, [(None, "z", "fox", None), (4.0, "a", "dog", None)], fields)
-    encoded = MatrixEncoderModel.load(spark, str(tmp_path)).transform(new).select("unseen_features", "features")
+    encoded = MatrixEncoderModel.load(f"{tmp_path}/encoder [1]").transform(new).select("unseen_features", "features")
     assert_same_rows(encoded, [(1, [0.0] * 6), (0, [2.0, 0.0, 0.0, 0.0, 0.0, 1.0])])
     assert encoded.schema["features"].metadata["column_names"][-2:] == ["kind_Dog", "kind_dog"]
 
 
+def test_ten_thousand_colors_all_get_a_column(spark, tmp_path):
+    same = {"datetime": "2024-01-01", "outcome_type": "Died"}
+    rows = [{"outcome_row": n, "intake_row": n, "animal_id": f"X{n}", "color": f"C{n}", **same} for n in range(10_050)]
+    for name in ("outcomes", "intakes"):
+        write_table(tmp_path / f"{name}.parquet", name, rows)
+    assert model_matrix_columns(spark, str(tmp_path)).where("source_feature = 'primary_color'").count() == 10_050
+
+
+def test_the_guard_on_levels_is_a_setting(spark):
+    session = spark.newSession()
+    session.conf.set("spark.staywise.maxLevels", 4)
+    with pytest.raises(TooLargeError, match="spark.staywise.maxLevels"):
+        fit_levels(session.range(5), ["id"])
+
+
 @pytest.mark.parametrize("leak", ["animal_id", "outcome_row", "outcome_type", "outcome_subtype"])
 def test_leaking_columns_are_refused_as_inputs(spark, leak):
     with pytest.raises(SchemaError, match=leak):
