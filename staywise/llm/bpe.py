@@ -8,28 +8,37 @@ words are folded by the same expression where they stand, so documents are never
 from __future__ import annotations
 
 import base64
-import json
+import sys
+import unicodedata
 import zlib
 from collections.abc import Iterator, Mapping
 from dataclasses import dataclass
+from functools import cache
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from staywise.functions.text import constant
 from staywise.llm.batches import as_lists, blocks_of, offsets_of
-from staywise.llm.frames import let, pack, positions, unpack
+from staywise.llm.frames import let, pack, unpack
 from staywise.llm.vocabulary import frequent_words
 from staywise.sources.scratch import materialize
 
 # The split pattern that goes with the public 50k byte-level vocabularies.
-SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-
-# Spark searches a map entry by entry, so the ranks are dealt into many maps of about this size.
-_RANKS_PER_MAP = 4
+SPLIT_PATTERN = r"""'(?:s|t|re|ve|m|ll|d)| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+
+# While a word is folded it is a byte array in which each token is one character from here on, four bytes of UTF-8.
+# So a pair is cut out without a scan, and a merge is a replacement that cannot match across tokens.
+_FIRST_SYMBOL = 0x10000
+_SYMBOL_BYTES = 4
+# Appended to a word that has no ranked pair left.
+_FINISHED = "."
+# Spark searches a map entry by entry, so the ranks are dealt into this many, a power of two.
+_RANK_MAPS = 1 << 15
 _WORDS_AT_ONCE = 1 << 21
 
 
@@ -57,14 +66,16 @@ class BytePairEncoding:
         bounds the words whose ids are sent to all tasks and has no effect on the result.
         """
         text = F.coalesce(F.col(text_column).cast("string"), F.lit(""))
-        words = F.regexp_extract_all(text, F.lit(f"(?U){self.pattern}"), 0)
+        words = F.regexp_extract_all(text, F.lit(_java_pattern(docs.sparkSession, self.pattern)), 0)
         counts = docs.select(F.explode(words).alias("word")).groupBy("word").count()
         common = frequent_words(materialize(counts.where(F.col("count") > 1), "words"), shared_bytes)
         rank_maps = self._rank_maps()
-        folded = let(rank_maps, lambda maps: _encode_word(F.col("word"), maps))
+        folded = let(rank_maps, lambda maps: self._encode_word(F.col("word"), maps))
         tasks = docs.sparkSession.sparkContext.defaultParallelism
-        shared = common.repartition(tasks).select("word", folded.alias("ids")).toArrow()
-        shared_words, shared_ids = (column.combine_chunks() for column in shared.columns)
+        shared = common.repartition(tasks).select(F.col("word").cast("binary"), folded.alias("ids")).toArrow()
+        # A word that is in the vocabulary is that token, whatever the merges would make of it.
+        whole_words = pa.table([list(self.ranks), [[rank] for rank in self.ranks.values()]], schema=shared.schema)
+        shared_words, shared_ids = (part.combine_chunks() for part in pa.concat_tables([whole_words, shared]).columns)
 
         @F.arrow_udf("struct<runs: array<array<int>>, rare: array<string>>")
         def place_shared(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
@@ -74,7 +85,7 @@ class BytePairEncoding:
 
         def fold_rare(maps: Column) -> Column:
             def extend(run: Column, word: Column) -> Column:
-                return F.when(word.isNull(), run).otherwise(F.concat(run, _encode_word(word, maps)))
+                return F.when(word.isNull(), run).otherwise(F.concat(run, self._encode_word(word, maps)))
 
             return F.flatten(F.zip_with("placed.runs", "placed.rare", extend))
 
@@ -86,61 +97,73 @@ class BytePairEncoding:
         for piece, rank in self.ranks.items():
             pieces[rank] = base64.b64encode(piece).decode()
         # These casts keep the bytes as they are, and joining strings takes linear time where a fold would not.
-        table = _literal(pieces, "array<binary>").cast("array<string>")
-        return F.concat_ws("", F.transform(token_ids, lambda token: F.get(table, token))).cast("binary")
+        table = constant(pieces, "array<binary>").cast("array<string>")
+        joined = F.concat_ws("", F.transform(token_ids, lambda token: F.get(table, token)))
+        return F.when(token_ids.isNotNull(), joined.cast("binary"))
 
     def _rank_maps(self) -> Column:
-        """The ranks by hexadecimal byte string, in the map that the string's checksum picks."""
-        maps = [{} for _ in range(len(self.ranks) // _RANKS_PER_MAP)]
+        """A literal that maps each pair that spells a later token to that token and the pair, so it sorts by rank."""
+        maps = [{} for _ in range(_RANK_MAPS)]
         for piece, rank in self.ranks.items():
-            key = piece.hex().upper()
-            maps[zlib.crc32(key.encode()) % len(maps)][key] = rank
-        return _literal(maps, "array<map<string, int>>")
+            for cut in range(1, len(piece)):
+                if (left := self.ranks.get(piece[:cut], rank)) < rank > (right := self.ranks.get(piece[cut:], rank)):
+                    pair = _symbols(left, right)
+                    maps[zlib.crc32(pair.encode()) % _RANK_MAPS][pair] = _symbols(rank) + pair
+        return constant(maps, "array<map<string, string>>").cast("array<map<binary, binary>>")
 
+    def _encode_word(self, word: Column, rank_maps: Column) -> Column:
+        """The ids of one word: starting from its bytes, merge the adjacent pair of lowest rank until none has a rank.
 
-def _literal(value: list, data_type: str) -> Column:
-    """A large constant. It reaches Spark as one text, which the optimizer folds into a literal."""
-    return F.from_json(F.lit(json.dumps(value, separators=(",", ":"))), data_type)
+        In a trained vocabulary a merge only makes pairs of higher rank, so all occurrences of a pair can be merged in
+        one step, and a long run of one byte takes few steps.
+        """
 
+        def step(tokens: Column, _: Column) -> Column:
+            def ranked(at: Column) -> Column:
+                pair = F.substring(tokens, at, 2 * _SYMBOL_BYTES)
+                return rank_maps[F.crc32(pair).bitwiseAND(_RANK_MAPS - 1)][pair]
 
-def _encode_word(word: Column, rank_maps: Column) -> Column:
-    """The ids of one word: starting from its bytes, merge the adjacent pair of lowest rank until none has a rank."""
+            def merge(lowest: Column) -> Column:
+                token, pair = F.substring(lowest, 1, _SYMBOL_BYTES), F.substr(lowest, F.lit(_SYMBOL_BYTES + 1))
+                merged = F.replace(tokens.cast("string"), pair.cast("string"), token.cast("string"))
+                return F.coalesce(merged, F.concat(tokens.cast("string"), F.lit(_FINISHED))).cast("binary")
 
-    def rank(piece: Column) -> Column:
-        return rank_maps[F.crc32(piece) % F.size(rank_maps)][piece]
+            pairs = F.transform(F.sequence(F.lit(1), F.length(tokens), F.lit(_SYMBOL_BYTES)), ranked)
+            return F.when(F.length(tokens) % _SYMBOL_BYTES > 0, tokens).otherwise(let(F.array_min(pairs), merge))
 
-    def step(state: Column, _: Column) -> Column:
-        parts = state["parts"]
-        pair_ranks = F.transform(parts, lambda part, at: rank(F.concat(part, F.get(parts, at + 1))))
-        lowest = let(pair_ranks, lambda ranks: F.array_position(ranks, F.array_min(ranks)))
+        every_byte = bytes(range(256))
+        byte_symbols = _symbols(*(self.ranks[bytes([byte])] for byte in every_byte))
+        start = F.translate(F.decode(word.cast("binary"), "ISO-8859-1"), every_byte.decode("latin-1"), byte_symbols)
+        folded = F.aggregate(F.array_repeat(F.lit(0), F.octet_length(word) - 1), start.cast("binary"), step)
+        symbols = F.split(F.replace(folded.cast("string"), F.lit(_FINISHED)), "")
+        return F.transform(symbols, lambda symbol: F.ascii(symbol) - _FIRST_SYMBOL)
 
-        def merge(at: Column) -> Column:
-            merged = F.when(at.isNull(), parts).otherwise(_merge_all(parts, parts[at - 1], parts[at]))
-            return F.struct(merged.alias("parts"), at.isNull().alias("done"))
 
-        return F.when(state["done"], state).otherwise(let(lowest, merge))
+def _java_pattern(spark: SparkSession, pattern: str) -> str:
+    """The pattern with Unicode classes, extended by the letters and numbers that are newer than the JVM's Unicode."""
+    for name, members in _unicode_classes().items():
+        unknown = spark.sql("SELECT regexp_replace(?, ?, '')", [members, name]).first()[0]
+        points = np.array(list(map(ord, unknown)))
+        runs = np.split(points, np.flatnonzero(np.diff(points) > 1) + 1) if unknown else []
+        if ranges := "".join(rf"\x{{{run[0]:X}}}-\x{{{run[-1]:X}}}" for run in runs):
+            pattern = pattern.replace(name, rf"[{name}[\p{{Cn}}&&[{ranges}]]]")
+    return f"(?U){pattern}"
 
-    digits = F.hex(word)
-    start = F.struct(F.regexp_extract_all(digits, F.lit(".."), 0).alias("parts"), F.lit(False).alias("done"))
-    merged = F.aggregate(positions(F.octet_length(word) - 1), start, step, lambda end: F.transform(end["parts"], rank))
-    return F.when(rank(digits).isNotNull(), F.array(rank(digits))).otherwise(merged)
 
+@cache
+def _unicode_classes() -> dict[str, str]:
+    known = list(filter(str.isalnum, map(chr, range(sys.maxunicode + 1))))
+    return {rf"\p{{{kind}}}": "".join(c for c in known if unicodedata.category(c)[0] == kind) for kind in "LN"}
 
-def _merge_all(parts: Column, left: Column, right: Column) -> Column:
-    """Merge every occurrence of a pair from left to right, so that a long run of one byte takes few steps.
 
-    In a trained vocabulary a merge only makes pairs of higher rank, so this equals merging them one at a time.
-    """
-    gap, double_gap = F.lit(" "), F.lit("  ")
-    spaced = F.concat(gap, F.concat_ws("  ", parts), gap)
-    merged = F.replace(spaced, F.concat(gap, left, double_gap, right, gap), F.concat(gap, left, right, gap))
-    return F.split(F.replace(F.trim(merged), double_gap, gap), " ")
+def _symbols(*ranks: int) -> str:
+    return "".join([chr(_FIRST_SYMBOL + rank) for rank in ranks])
 
 
 def _place_shared(texts: pa.ListArray, shared_words: pa.Array, shared_ids: pa.ListArray) -> pa.StructArray:
     """Per list of words, the ``rare`` ones and the ``runs`` of ids before, between and after them."""
     words = texts.flatten()
-    slots = pc.index_in(words, value_set=shared_words)
+    slots = pc.index_in(words.cast(shared_words.type), value_set=shared_words)
     ids = shared_ids.take(slots)
     ids_before = offsets_of(ids.value_lengths().fill_null(0).to_numpy())
     rare = np.flatnonzero(slots.is_null().to_numpy(zero_copy_only=False))
