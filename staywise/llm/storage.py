@@ -41,5 +41,6 @@ def create_file(path: str) -> pa.NativeFile:
 
 
 def _resolve(path: str) -> tuple[FileSystem, str]:
-    # Spark writes paths like URIs, but without their escapes.
-    return FileSystem.from_uri(quote(path, safe="/:@") if re.match(r"\w+:/", path) else path)
+    # Spark writes paths like URIs, but without their escapes, and has its own name for the S3 scheme.
+    is_uri, path = re.match(r"\w+:/", path), re.sub("^s3a:", "s3:", path)
+    return FileSystem.from_uri(quote(path, safe="/:@") if is_uri else path)
