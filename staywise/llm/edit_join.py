@@ -12,9 +12,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from staywise.llm.edit_distance import bounded_distance, characters, fixed_width, piece
-from staywise.llm.frames import let, lookup, positions
-from staywise.operators.lookup import Lookup
+from staywise.llm.edit_distance import bounded_distance, fixed_width, piece
+from staywise.llm.frames import lookup, positions
 from staywise.sources.scratch import materialize
 
 # An index bucket with more lines is cut into parts of about this size, which different tasks search.
@@ -26,22 +25,32 @@ _CLASS_BITS = 4
 _PAIRS_PER_EDIT = 4
 
 
-def segment_keys(wide: Column, max_distance: int) -> Column:
-    """The index keys of the segments of a fixed-width line."""
-    return let(_length_class(characters(wide)), lambda shortest: _keys(wide, shortest, max_distance, shifted=False))
+def with_keys(lines: DataFrame, max_distance: int) -> DataFrame:
+    """Add to each ``line`` its ``length``, the index keys of its ``segments``, and its other ``probes``.
 
+    Under these keys together it finds every line within ``max_distance``. Length classes are so wide that those lie
+    in its own class and at most one other, so the keys are a fixed list of expressions that Spark compiles.
+    """
+    length, own, other = F.col("length"), F.col("own_class"), F.col("other_class")
+    shorter, same, longer = (_length_class(length + sign * max_distance, max_distance) for sign in (-1, 0, 1))
+    classed = lines.withColumn("length", F.length("line")).withColumns(
+        {"own_class": same, "other_class": F.when(shorter != same, shorter).when(longer != same, longer)}
+    )
+    in_place = [(number, 0) for number in range(max_distance + 1)]
+    shifted = [(number, shift) for number in range(max_distance) for shift in range(-number, number + 1) if shift]
+
+    def keys(shortest: Column, segments: list[tuple[int, int]]) -> Column:
+        return F.array(*(_key(shortest, *segment, max_distance) for segment in segments)).cast("array<long>")
 
-def probe_keys(wide: Column, max_distance: int) -> Column:
-    """The keys under which a fixed-width line finds every line within ``max_distance``; they include its own."""
-    near = [_length_class(characters(wide) + change) for change in range(-max_distance, max_distance + 1)]
-    classes = F.array_distinct(F.array(*near))
-    return F.flatten(F.transform(classes, lambda shortest: _keys(wide, shortest, max_distance, shifted=True)))
+    of_other = F.when(other.isNotNull(), keys(other, in_place + shifted)).otherwise(F.array())
+    keyed = classed.withColumns({"segments": keys(own, in_place), "probes": F.concat(keys(own, shifted), of_other)})
+    return keyed.drop("own_class", "other_class")
 
 
 def with_partners(lines: DataFrame) -> DataFrame:
     """The ``id`` of each row of ``id, segments, probes`` whose keys meet another row's, in linear time.
 
-    ``probes`` are the row's probe keys other than its ``segments``. Only these lines need their texts for a join.
+    Only these lines need their texts for a join.
     """
     segments, probes = (lines.select("id", F.explode(keys).alias("key")) for keys in ("segments", "probes"))
     shared = lookup(segments.groupBy("key").count().where(F.col("count") > 1).select("key"), "key").hinted
@@ -58,26 +67,26 @@ class SegmentIndex:
     max_distance: int
     texts: DataFrame
     segments: DataFrame
-    buckets: Lookup
     probes: DataFrame
 
     @classmethod
     def build(cls, lines: DataFrame, max_distance: int) -> SegmentIndex:
         """Index rows of a non-null ``line`` and a unique ``place`` of any sortable type; smaller is earlier."""
-        wide = F.col("wide")
-        entry = F.struct("place", characters(wide).alias("length"), _pair_parities(wide).alias("parities"))
-        keyed = lines.withColumn("wide", fixed_width(F.col("line"))).select(
-            entry.alias("entry"),
-            "line",
-            segment_keys(wide, max_distance).alias("segments"),
-            F.array_distinct(probe_keys(wide, max_distance)).alias("probes"),
-        )
-        stored = materialize(keyed, "indexed-lines")
+        numbered = with_keys(lines, max_distance).withColumn("number", F.monotonically_increasing_id())
+        texts = materialize(numbered, "indexed-lines")
+        signed = texts.join(_pair_parities(texts), "number")
+        entry = F.struct("place", "length", "parities").alias("entry")
+        stored = materialize(signed.select(entry, "segments", "probes"), "line-keys")
         segments = stored.select(F.col("entry").alias("found"), F.explode("segments").alias("key"))
-        buckets = lookup(segments.groupBy("key").agg(F.min("found").alias("first"), F.count("*").alias("lines")), "key")
-        probes = buckets.join(stored.select("entry", F.explode("probes").alias("key")), "inner")
+        by_key = segments.groupBy("key").agg(F.min("found").alias("first"), F.count("*").alias("lines"))
+        buckets = materialize(by_key, "buckets")
+        probes = stored.select("entry", F.explode(F.concat("segments", "probes")).alias("key")).join(buckets, "key")
         useful = materialize(probes.where(F.col("first.place") < F.col("entry.place")), "probes")
-        return cls(max_distance, stored.select("entry.place", "line"), segments, buckets, useful)
+
+        crowded = lookup(buckets.where(F.col("lines") > BUCKET_LINES).select("key", "lines"), "key")
+        part = F.coalesce(F.pmod(F.xxhash64("found.place"), _parts()), F.lit(0))
+        dealt = crowded.join(segments).select("key", part.alias("part"), "found")
+        return cls(max_distance, texts.select("place", "line"), dealt, useful)
 
     def all_pairs(self) -> DataFrame:
         """Every pair of lines within the distance, once: ``place, earlier, distance``."""
@@ -96,10 +105,8 @@ class SegmentIndex:
         return pairs.groupBy("place").agg(F.min(F.struct("earlier", "distance")).alias("one")).select("place", "one.*")
 
     def _search(self, probes: DataFrame) -> DataFrame:
-        parts = F.ceil(F.col("lines") / BUCKET_LINES)
-        segments = self.buckets.join(self.segments, "inner")
-        dealt = segments.select("key", F.pmod(F.xxhash64("found.place"), parts).alias("part"), "found")
-        return probes.select("key", F.explode(positions(parts)).alias("part"), "entry").join(dealt, ["key", "part"])
+        to_every_part = probes.select("key", F.explode(positions(_parts())).alias("part"), "entry")
+        return to_every_part.join(self.segments, ["key", "part"])
 
     def _verify(self, meetings: DataFrame) -> DataFrame:
         """The meetings of ``entry`` and ``found`` that are close. Cheap bounds reject most before texts are fetched."""
@@ -116,30 +123,32 @@ class SegmentIndex:
         return spelled.select("place", "earlier", F.explode(if_close).alias("distance"))
 
 
-def _length_class(length: Column) -> Column:
-    """The shortest length that has the same leading bits."""
-    step = F.pow(2, F.greatest(F.floor(F.log2(length)) + 1 - _CLASS_BITS, F.lit(0))).cast("int")
-    return F.greatest(length - length % step, F.lit(0))
+def _parts() -> Column:
+    """Into how many parts a bucket of so many ``lines`` is cut."""
+    return F.ceil(F.col("lines") / BUCKET_LINES)
 
 
-def _keys(wide: Column, shortest: Column, max_distance: int, shifted: bool) -> Column:
-    """The keys of a line's substrings where a length class has its segments; the last one ends with the line."""
-    width = (shortest / (max_distance + 1)).cast("int")
-    last_width = shortest - max_distance * width
-    substrings = [
-        (number, piece(wide, number * width + shift, width))
-        for number in range(max_distance)
-        for shift in (range(-number, number + 1) if shifted else [0])
-    ]
-    substrings.append((max_distance, piece(wide, characters(wide) - last_width, last_width)))
-    return F.array(*(F.xxhash64(shortest, F.lit(number), substring) for number, substring in substrings))
+def _length_class(length: Column, max_distance: int) -> Column:
+    """The shortest length that has the same leading bits; a class spans at least twice the distance."""
+    spare_bits = F.greatest(F.floor(F.log2(length)) + 1 - _CLASS_BITS, F.lit((2 * max_distance - 1).bit_length()))
+    step = F.call_function("shiftleft", F.lit(1), spare_bits.cast("int"))
+    return length - length % step
 
 
-def _pair_parities(wide: Column) -> Column:
-    """A word in which every pair of adjacent characters has flipped the bit that its hash picks."""
-    one = F.lit(1).cast("long")
+def _key(shortest: Column, number: int, shift: int, max_distance: int) -> Column:
+    """The key of a line's substring where a length class has a segment; the last segment ends with the line."""
+    line, length, width = F.col("line"), F.col("length"), (shortest / (max_distance + 1)).cast("int")
+    count = width if number < max_distance else shortest - max_distance * width
+    first = (number * width + shift if number < max_distance else length - count) + 1
+    # Bytes are cut without a scan, and they are the characters wherever a line is plain ASCII.
+    of_bytes, of_characters = (F.substring(text, first, count).cast("binary") for text in (line.cast("binary"), line))
+    content = F.when(F.octet_length(line) == length, of_bytes).otherwise(of_characters)
+    return F.xxhash64(shortest, F.lit(number), content)
 
-    def flip(bits: Column, at: Column) -> Column:
-        return bits.bitwiseXOR(F.call_function("shiftleft", one, F.hash(piece(wide, at, 2))))
 
-    return F.aggregate(positions(characters(wide) - 1), F.lit(0).cast("long"), flip)
+def _pair_parities(lines: DataFrame) -> DataFrame:
+    """Per line ``number``, a word in which each pair of adjacent characters has flipped the bit of its hash."""
+    wide = lines.select("number", "length", fixed_width(F.col("line")).alias("wide"))
+    pairs = wide.withColumn("at", F.explode_outer(positions(F.col("length") - 1)))
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.hash(piece(F.col("wide"), F.col("at"), 2)))
+    return pairs.groupBy("number").agg(F.bit_xor(bit).alias("parities"))

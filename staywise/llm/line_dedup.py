@@ -9,8 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from staywise.llm.edit_distance import characters, fixed_width
-from staywise.llm.edit_join import SegmentIndex, probe_keys, segment_keys, with_partners
+from staywise.llm.edit_join import SegmentIndex, with_keys, with_partners
 from staywise.llm.frames import document_key, lookup, pack, unpack, without_positions
 from staywise.sources.scratch import materialize
 
@@ -45,7 +44,7 @@ def deduplicate_lines(
 
     has_earlier, is_copy = F.col("earlier").isNotNull(), F.col("place") != F.col("first")
     repeated = distinct.join(near.hinted, "first", "left").where((F.col("copies") > 1) | has_earlier)
-    verdicts = lookup(repeated.select(*_LINE_HASH, "first", "earlier", "distance"), *_LINE_HASH)
+    verdicts = repeated.select(*_LINE_HASH, "first", "earlier", "distance")
     source = F.when(is_copy, F.col("first")).otherwise(F.col("earlier"))
     removal = F.struct(
         "place.line_no",
@@ -53,13 +52,15 @@ def deduplicate_lines(
         source["line_no"].alias("source_line_no"),
         F.when(is_copy, 0).otherwise(F.col("distance")).alias("distance"),
     )
-    doomed = lines.join(verdicts.hinted, list(_LINE_HASH)).where(is_copy | has_earlier)
-    removals = lookup(doomed.groupBy("place.key").agg(F.sort_array(F.collect_set(removal)).alias("removed")), "key")
+    # Verdicts and removals grow in step with the corpus, so they are joined by shuffle, which splits hot lines.
+    doomed = lines.join(verdicts, list(_LINE_HASH)).where(is_copy | has_earlier)
+    by_document = doomed.groupBy("place.key").agg(F.sort_array(F.collect_set(removal)).alias("removed"))
+    removals = materialize(by_document, "removals")
 
     text, removed = F.col("row")[text_column], F.col("removed")
     shortened = F.array_join(without_positions(_split(text), removed["line_no"]), "\n")
     return unpack(
-        pack(docs, key=document_key(id_column, text_column)).join(removals.hinted, "key", "left"),
+        pack(docs, key=document_key(id_column, text_column)).join(removals, "key", "left"),
         **{text_column: F.when(removed.isNull(), text).otherwise(shortened)},
         n_lines=F.coalesce(F.array_size(_split(text)), F.lit(0)).cast("long"),
         removed=F.coalesce(removed, F.array()),
@@ -89,17 +90,14 @@ def _lines(docs: DataFrame, id_column: str, text_column: str) -> DataFrame:
 
 def _distinct_lines(lines: DataFrame, max_distance: int, min_length: int) -> DataFrame:
     """A stored row for each different line, with its keys, ``first`` place and ``copies`` but not its text."""
-    wide = F.col("wide")
-    long_enough = characters(wide) >= min_length
-    keyed = (
-        lines.withColumn("wide", fixed_width(F.col("line")))
-        .withColumn("segments", F.when(long_enough, segment_keys(wide, max_distance)))
-        .withColumn("probes", F.when(long_enough, F.array_except(probe_keys(wide, max_distance), "segments")))
-    )
-    merged = keyed.groupBy(*_LINE_HASH).agg(
-        F.min("place").alias("first"),
-        F.count("*").alias("copies"),
-        F.first("segments").alias("segments"),
-        F.first("probes").alias("probes"),
+    long_enough = F.col("length") >= min_length
+    merged = (
+        with_keys(lines, max_distance)
+        .groupBy(*_LINE_HASH)
+        .agg(
+            F.min("place").alias("first"),
+            F.count("*").alias("copies"),
+            *(F.first(F.when(long_enough, F.col(keys))).alias(keys) for keys in ("segments", "probes")),
+        )
     )
     return materialize(merged, "lines")
