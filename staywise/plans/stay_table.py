@@ -9,36 +9,44 @@ from staywise.operators.lookup import Lookup
 from staywise.operators.ranking import first_per_group
 from staywise.plans.stays import INTAKE_DETAILS, match_intakes, record_time, trimmed_id
 from staywise.schema import INTAKE_COLUMNS, OUTCOME_COLUMNS
-from staywise.session import side_by_side
-from staywise.sources.changelog import BATCH, ChangeLog
-from staywise.sources.scratch import materialize
+from staywise.session import in_parallel, side_by_side
+from staywise.sources.changelog import BATCH, ChangeLog, Layout
+from staywise.sources.scratch import materialize, short_lived_scratch
 from staywise.sources.tables import text_fields
 
 MATCH_COLUMNS = ("intake_row", "intake_datetime", "length_of_stay_days", "length_of_stay_bin")
+# A new table hashes its animals into this many buckets, unless the session has the setting.
+BUCKETS_SETTING, BUCKETS = "spark.staywise.stayTableBuckets", 16
 
+_MATCH_KEYS = "match_id string, match_time timestamp_ntz"
 _OUTCOME_RECORD = ("outcome_row", *OUTCOME_COLUMNS)
 _INTAKE_RECORD = ("intake_row", *INTAKE_COLUMNS)
 _STAY_SCHEMA = f"""
     outcome_row bigint, {text_fields(OUTCOME_COLUMNS)}, intake_row bigint, intake_datetime timestamp_ntz,
     {text_fields(tuple(f"intake_{name}" for name in INTAKE_DETAILS))},
-    length_of_stay_days double, length_of_stay_hours double, length_of_stay_bin string, change_kind string
+    length_of_stay_days double, length_of_stay_hours double, length_of_stay_bin string, change_kind string,
+    {_MATCH_KEYS}
 """
+_INTAKE_SCHEMA = f"intake_row bigint, {text_fields(INTAKE_COLUMNS)}, {_MATCH_KEYS}"
 
 
 class StayTable:
     """The stays at ``path``, together with the intakes seen so far, which later outcomes may need.
 
     A batch counts once its stays are committed. One that was stopped before that is redone from the
-    batches before it, so no row is lost or doubled.
+    batches before it, so no row is lost or doubled. Rows are stored with their trimmed id and parsed time, by id
+    bucket and in time order, so a batch reads only the buckets of its own animals.
     """
 
     def __init__(self, spark: SparkSession, path: str) -> None:
+        self.spark = spark
         self.stays = ChangeLog(spark, f"{path}/stays", _STAY_SCHEMA, ["outcome_row"])
-        self.intakes = ChangeLog(
-            spark, f"{path}/intakes", f"intake_row bigint, {text_fields(INTAKE_COLUMNS)}", ["intake_row"]
-        )
+        self.intakes = ChangeLog(spark, f"{path}/intakes", _INTAKE_SCHEMA, ["intake_row"])
+        last = self.stays.last_batch()
+        buckets = int(self.stays.note(last) if last >= 0 else spark.conf.get(BUCKETS_SETTING, str(BUCKETS)))
+        self.layout = self.stays.layout = self.intakes.layout = Layout("match_id", buckets, ["match_time"])
 
-    def apply(self, batch: int, outcomes: DataFrame, intakes: DataFrame, note: str = "") -> None:
+    def apply(self, batch: int, outcomes: DataFrame, intakes: DataFrame) -> None:
         """Insert new outcomes, and rematch stored ones for which a new intake is better.
 
         Only the recent history of animals that occur in the batch is matched, and only rows that changed
@@ -50,30 +58,37 @@ class StayTable:
             {"change_kind": F.lit("inserted"), "_matched_before": F.lit(None).cast("bigint")}
         )
         candidates = intakes.select(*_INTAKE_RECORD)
-        self.intakes.upsert(batch, candidates)
-        if batch > 0:
-            reopened, earlier_intakes = self._affected_history(batch, outcomes, intakes)
-            pending, candidates = pending.unionByName(reopened), candidates.unionByName(earlier_intakes)
-        changed = match_intakes(pending, candidates).where(
-            "change_kind = 'inserted' OR intake_row IS DISTINCT FROM _matched_before"
-        )
-        self.stays.upsert(batch, changed.drop("_matched_before"), note)
+        self.intakes.upsert(batch, _with_match_keys(candidates))
+        with short_lived_scratch(self.spark):
+            if batch > 0:
+                reopened, earlier_intakes = self._affected_history(batch, outcomes, intakes)
+                pending, candidates = pending.unionByName(reopened), candidates.unionByName(earlier_intakes)
+            changed = match_intakes(pending, candidates).where(
+                "change_kind = 'inserted' OR intake_row IS DISTINCT FROM _matched_before"
+            )
+            self.stays.upsert(batch, _with_match_keys(changed.drop("_matched_before")), note=str(self.layout.buckets))
 
     def load_received(self, outcomes: DataFrame, intakes: DataFrame, before: str | None = None) -> None:
-        """Apply the records whose ``received_at`` lies between the last load and ``before``, or all later ones.
+        """Apply the records that the table does not have yet, or those of them that were received ``before`` a time.
 
-        Each batch is committed with the time up to which it read, so loading again changes nothing.
+        New records are known by their row numbers, not by their times, so it does not matter in which order files
+        land, and loading again changes nothing.
         """
-        last = self.stays.last_batch()
-        received = F.col("received_at")
-        is_new = received >= F.lit(self.stays.note(last)).cast("timestamp_ntz") if last >= 0 else F.lit(True)
-        if before:
-            is_new &= received < F.lit(before).cast("timestamp_ntz")
-        outcomes, intakes = outcomes.where(is_new), intakes.where(is_new)
-        just_after = (F.max(received) + F.expr("INTERVAL 1 MICROSECOND")).cast("string")
-        read_until = outcomes.select(received).union(intakes.select(received)).agg(just_after).first()[0]
-        if read_until or (before and last < 0):
-            self.apply(last + 1, outcomes, intakes, note=read_until or before)
+        batch = self.stays.last_batch() + 1
+        in_time = F.col("received_at") < F.lit(before).cast("timestamp_ntz") if before else F.lit(True)
+        tables = {self.stays: outcomes.where(in_time), self.intakes: intakes.where(in_time)}
+        if batch == 0:
+            self.apply(batch, *tables.values())
+            return
+
+        def unseen(log: ChangeLog) -> Lookup:
+            stored = log.versions(before=batch).select(*log.key)
+            return Lookup.build(tables[log].select(*log.key).join(stored, list(log.key), "left_anti"), log.key)
+
+        with short_lived_scratch(self.spark):
+            new = in_parallel(self.spark, unseen, tables)
+            if any(numbers.size for numbers in new):
+                self.apply(batch, *(numbers.join(rows, "inner") for numbers, rows in zip(new, tables.values())))
 
     def current(self) -> DataFrame:
         """Every outcome with its best match, and in ``change_kind`` what the latest refresh did to it.
@@ -86,7 +101,7 @@ class StayTable:
             newest = Lookup.build(rematches.agg(F.max(BATCH).alias("_newest")), ["outcome_row"])
             versions = newest.join(versions).where(F.col(BATCH) == F.coalesce("_newest", BATCH)).drop("_newest")
         change = F.when(F.col(BATCH) == max(last, 1), F.col("change_kind")).otherwise("unchanged")
-        return versions.withColumn("change_kind", change).drop(BATCH)
+        return versions.withColumn("change_kind", change).drop(BATCH, "match_id", "match_time")
 
     def _affected_history(self, batch: int, outcomes: DataFrame, intakes: DataFrame) -> list[DataFrame]:
         """The stored stays that a new intake may change, and the stored intakes that may still be a match.
@@ -94,27 +109,36 @@ class StayTable:
         Nothing before an animal's earliest new record can change, and of its intakes up to then only the
         last matters. Even a very busy id therefore brings in only the time span that the batch covers.
         """
-        animal, time = trimmed_id().alias("_animal"), record_time().alias("_time")
-        mentions = outcomes.select(animal, time, F.lit(False).alias("_is_intake")).union(
-            intakes.select(animal, time, F.lit(True))
-        )
-        earliest = mentions.groupBy("_animal").agg(
-            F.min("_time").alias("_first_record"), F.min(F.when(F.col("_is_intake"), F.col("_time"))).alias("_admitted")
+        time = F.col("match_time")
+        mentions = _with_match_keys(outcomes).select("match_id", time, F.lit(None).alias("_admitted"))
+        earliest = (
+            mentions.union(_with_match_keys(intakes).select("match_id", time, time))
+            .groupBy("match_id")
+            .agg(F.min(time).alias("_first_record"), F.min("_admitted").alias("_admitted"))
         )
-        touched = Lookup.build(earliest, ["_animal"])
-
-        def of_touched_animals(log: ChangeLog) -> DataFrame:
-            return touched.join(log.versions(before=batch).select("*", animal), "inner").select("*", time)
+        touched = Lookup.build(earliest, ["match_id"])
+        bucket = self.layout.bucket()
+        buckets, admitting_buckets, first_admission = touched.table.agg(
+            F.collect_set(bucket),
+            F.collect_set(F.when(F.isnotnull("_admitted"), bucket)),
+            F.min("_admitted").cast("string"),
+        ).first()
 
         def reopened_stays() -> DataFrame:
-            stays = self.stays.latest(of_touched_animals(self.stays).where("_time >= _admitted"))
+            stored = self.stays.versions(batch, admitting_buckets)
+            recent = stored.where(time >= F.lit(first_admission).cast("timestamp_ntz"))
+            stays = self.stays.latest(touched.join(recent, "inner").where(time >= F.col("_admitted")))
             marks = [F.lit("updated").alias("change_kind"), F.col("intake_row").alias("_matched_before")]
             return materialize(stays.select(*_OUTCOME_RECORD, *marks), "reopened")
 
         def open_intakes() -> DataFrame:
-            own_group = F.when(F.col("_time") > F.col("_first_record"), F.col("intake_row"))
-            grouped = of_touched_animals(self.intakes).withColumn("_group", own_group)
-            latest = first_per_group(grouped, ["_animal", "_group"], [F.desc("_time"), F.desc("intake_row")])
+            own_group = F.when(time > F.col("_first_record"), F.col("intake_row"))
+            grouped = touched.join(self.intakes.versions(batch, buckets), "inner").withColumn("_group", own_group)
+            latest = first_per_group(grouped, ["match_id", "_group"], [time.desc(), F.desc("intake_row")])
             return materialize(latest.select(*_INTAKE_RECORD), "open-intakes")
 
-        return side_by_side(outcomes.sparkSession, reopened_stays, open_intakes)
+        return side_by_side(self.spark, reopened_stays, open_intakes)
+
+
+def _with_match_keys(records: DataFrame) -> DataFrame:
+    return records.withColumns({"match_id": trimmed_id(), "match_time": record_time()})

@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Iterable, Sequence
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from staywise.operators.ranking import first_per_group
@@ -12,26 +13,46 @@ from staywise.sources import files
 from staywise.sources.scratch import local_table
 
 BATCH = "batch_no"
-# After this many batches the current rows are written as one snapshot, from which readers then start.
+# After this many batches a bucket's current rows are written as a snapshot, from which readers then start.
 SNAPSHOT_EVERY = 50
 
 _MARKER = "_COMMITTED"
 
 
+class Layout(NamedTuple):
+    """Rows lie in one folder per hash bucket of a column, sorted within each file, so that readers can skip most."""
+
+    column: str
+    buckets: int = 1
+    sort_by: Sequence[str] = ()
+
+    def bucket(self) -> Column:
+        """The bucket of a row."""
+        return F.pmod(F.hash(self.column), F.lit(self.buckets)).alias("bucket")
+
+
 class ChangeLog:
     """A keyed table to which batches of new or changed rows are added.
 
     A batch costs only its own rows to write and becomes visible when its marker file appears, so a
-    writer that was stopped leaves the table as it was and can simply write the same batch again.
+    writer that was stopped leaves the table as it was and can simply write the same batch again. The buckets take
+    turns at being compacted, so no batch rewrites them all. All versions of a key must fall into one bucket.
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, ddl: str, key: Sequence[str], snapshot_every: int = SNAPSHOT_EVERY
+        self,
+        spark: SparkSession,
+        path: str,
+        ddl: str,
+        key: Sequence[str],
+        layout: Layout | None = None,
+        snapshot_every: int = SNAPSHOT_EVERY,
     ) -> None:
         self.spark = spark
         self.path = path
         self.ddl = f"{ddl}, {BATCH} bigint"
         self.key = tuple(key)
+        self.layout = layout or Layout(self.key[0])
         self.snapshot_every = snapshot_every
 
     def last_batch(self) -> int:
@@ -42,24 +63,37 @@ class ChangeLog:
         """The text that was committed with a batch."""
         return files.read_text(self.spark, f"{self.path}/batch-{batch}/{_MARKER}").removesuffix("\n")
 
-    def upsert(self, batch: int, rows: DataFrame, note: str = "") -> None:
-        """Store ``rows`` as the batch of that number; batches are written in rising order."""
-        self._write(f"batch-{batch}", rows.withColumn(BATCH, F.lit(batch).cast("bigint")), note)
-        if (batch + 1) % self.snapshot_every == 0:
-            self._write(f"snapshot-{batch}", self.latest(self.versions(before=batch + 1)), "")
-
-    def versions(self, before: int | None = None) -> DataFrame:
-        """The stored rows with their ``BATCH``, superseded ones included, as they were before a batch."""
-
-        def visible(kind: str) -> list[int]:
-            return [number for number in self._complete(kind) if before is None or number < before]
+    def upsert(
+        self, batch: int, rows: DataFrame, note: str = "", still_needed: Callable[[DataFrame], DataFrame] | None = None
+    ) -> None:
+        """Store ``rows`` as the batch of that number; batches are written in rising order.
 
-        start = max(visible("snapshot"), default=-1)
-        folders = [f"snapshot-{start}"] if start >= 0 else []
-        folders += [f"batch-{number}" for number in visible("batch") if number > start]
-        if not folders:
-            return local_table(self.spark, [], self.ddl)
-        return self.spark.read.schema(self.ddl).parquet(*[f"{files.escape_glob(self.path)}/{name}" for name in folders])
+        ``still_needed`` may leave rows out of a snapshot for good.
+        """
+        self._write(f"batch-{batch}", rows.withColumn(BATCH, F.lit(batch).cast("bigint")), note)
+        if due := [bucket for bucket in range(self.layout.buckets) if self._is_due(bucket, batch)]:
+            versions = self.versions(before=batch + 1, buckets=due)
+            self._write(f"snapshot-{batch}", self.latest(still_needed(versions) if still_needed else versions), "")
+
+    def versions(self, before: int | None = None, buckets: Iterable[int] | None = None) -> DataFrame:
+        """The rows of some or all buckets as they were before a batch, with their ``BATCH``, superseded ones too."""
+        batches, snapshots = (
+            [number for number in self._complete(kind) if before is None or number < before]
+            for kind in ("batch", "snapshot")
+        )
+        wanted = set()
+        for bucket in range(self.layout.buckets) if buckets is None else buckets:
+            start = max((number for number in snapshots if self._is_due(bucket, number)), default=-1)
+            folders = [f"snapshot-{start}", *(f"batch-{number}" for number in batches if number > start)]
+            wanted |= {(folder, f"bucket={bucket}") for folder in folders}
+        root = files.escape_glob(self.path)
+        present = [
+            f"{root}/{folder}/{name}"
+            for folder in sorted({folder for folder, _ in wanted})
+            for found in files.glob(self.spark, f"{root}/{folder}/bucket=*")
+            if (folder, name := found.path.rpartition("/")[2]) in wanted
+        ]
+        return self.spark.read.schema(self.ddl).parquet(*present) if present else local_table(self.spark, [], self.ddl)
 
     def latest(self, versions: DataFrame) -> DataFrame:
         """The current row of each key in ``versions``; filter them by key first to shuffle less."""
@@ -69,9 +103,13 @@ class ChangeLog:
         """The table as it stands."""
         return self.latest(self.versions()).drop(BATCH)
 
+    def _is_due(self, bucket: int, batch: int) -> bool:
+        return (batch + 1 + bucket) % self.snapshot_every == 0
+
     def _write(self, folder: str, rows: DataFrame, note: str) -> None:
+        laid_out = rows.select("*", self.layout.bucket()).sortWithinPartitions("bucket", *self.layout.sort_by)
         with files.replacing(self.spark, f"{self.path}/{folder}") as path:
-            rows.write.parquet(path)
+            laid_out.write.partitionBy("bucket").parquet(path)
         files.write_text(self.spark, f"{self.path}/{folder}/{_MARKER}", f"{note}\n")
 
     def _complete(self, kind: str) -> list[int]:

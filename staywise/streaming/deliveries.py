@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from staywise.operators.lookup import Lookup
 from staywise.plans.deliveries import FILE_IDENTITY, INTAKE_FILES
 from staywise.schema import INTAKE_COLUMNS
-from staywise.sources.changelog import BATCH, ChangeLog
+from staywise.sources.changelog import BATCH, SNAPSHOT_EVERY, ChangeLog
 from staywise.sources.outputs import Outputs
 from staywise.sources.tables import DATA_FILES, text_fields
 from staywise.streaming.runner import catch_up
@@ -20,12 +20,15 @@ _RECORDS = f"folder string, record_no bigint, file_id bigint, {text_fields(INTAK
 class IntakeDownloads:
     """The records of every download that was once its folder's newest, and which download is so now.
 
-    Replacing a folder's records therefore changes one row, after the new records are safely written.
+    Replacing a folder's records therefore changes one row, after the new records are safely written. The records of
+    downloads that have been replaced are left out of the next snapshot.
     """
 
-    def __init__(self, spark: SparkSession, path: str) -> None:
-        self._files = ChangeLog(spark, f"{path}/files", _FILES, ["folder"])
-        self._records = ChangeLog(spark, f"{path}/records", _RECORDS, ["file_id", "record_no"])
+    def __init__(self, spark: SparkSession, path: str, snapshot_every: int = SNAPSHOT_EVERY) -> None:
+        def log(name: str, ddl: str, *key: str) -> ChangeLog:
+            return ChangeLog(spark, f"{path}/{name}", ddl, key, snapshot_every=snapshot_every)
+
+        self._files, self._records = log("files", _FILES, "folder"), log("records", _RECORDS, "file_id", "record_no")
 
     def apply(self, batch: int, data_files: DataFrame) -> None:
         """Take in those of ``data_files`` that are newer than anything seen in their folder."""
@@ -35,7 +38,12 @@ class IntakeDownloads:
             rivals = files.withColumn("_is_new", F.lit(True)).unionByName(seen, allowMissingColumns=True)
             return INTAKE_FILES.choose(rivals).where("_is_new")
 
-        self._records.upsert(batch, INTAKE_FILES.records(newer_than_seen(data_files)))
+        def not_replaced(records: DataFrame) -> DataFrame:
+            """What this batch replaces must stay until the batch is committed."""
+            newest = INTAKE_FILES.choose(seen).select("file_id").union(newer_than_seen(data_files).select("file_id"))
+            return records.join(newest, "file_id", "left_semi")
+
+        self._records.upsert(batch, INTAKE_FILES.records(newer_than_seen(data_files)), still_needed=not_replaced)
         checked = newer_than_seen(INTAKE_FILES.check_headers(data_files))
         self._files.upsert(batch, checked.select(*FILE_IDENTITY, "missing_columns"))
 

@@ -1,23 +1,28 @@
 """Refreshes and streams give the batch result, whatever the order of their input and wherever they stop."""
 
+from datetime import datetime
+from pathlib import Path
 from random import Random
 
 import pandas as pd
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from staywise.jobs.deliveries import ingest_intake_files
 from staywise.jobs.stays import stay_enrichment_job, stay_table_refresh
 from staywise.ml.classifiers import ClassifierModel
 from staywise.plans.features import arrival_features
+from staywise.plans.stay_table import BUCKETS, StayTable
 from staywise.sources import files
-from staywise.sources.changelog import ChangeLog
-from staywise.sources.scratch import local_table
-from staywise.sources.tables import ARRIVALS
+from staywise.sources.changelog import ChangeLog, Layout
+from staywise.sources.scratch import local_table, scratch_path
+from staywise.sources.tables import ARRIVALS, DATA_FILES, read_history
 from staywise.streaming.arrivals import stream_arrival_features, stream_score_arrivals
 from staywise.streaming.breeds import stream_breed_outcome_counts
-from staywise.streaming.deliveries import stream_intake_files
+from staywise.streaming.deliveries import IntakeDownloads, stream_intake_files
 from staywise.streaming.stays import stream_stay_enrichment
+from tests.odd_rows import INTAKE_HEADER
 from tests.support import assert_same_rows, rows_of, write_table
 
 PARTS = 3
@@ -64,6 +69,57 @@ def test_a_change_log_reads_from_its_last_snapshot(spark, tmp_path):
     assert (log.last_batch(), log.note(1)) == (2, "note 1")
 
 
+def test_buckets_take_turns_at_being_compacted(spark, tmp_path):
+    log = ChangeLog(spark, str(tmp_path), "k bigint, v int", ["k"], Layout("k", buckets=4), snapshot_every=2)
+    for batch in range(3):
+        log.upsert(batch, spark.range(10 * batch, 40, numPartitions=1).selectExpr("id AS k", f"{batch} AS v"))
+    assert_same_rows(log.current(), [(key, min(key // 10, 2)) for key in range(40)])
+    assert sorted(path.name for path in tmp_path.glob("snapshot-2/bucket=*")) == ["bucket=1", "bucket=3"]
+
+
+def test_a_refresh_takes_tied_and_lagging_records(spark, tmp_path):
+    def land(name, row, day, received):
+        record = {f"{name[:-1]}_row": row, "animal_id": "X1", "datetime": day, "received_at": received}
+        write_table(tmp_path / f"{name}.parquet" / f"{row}.parquet", name, [record])
+
+    land("intakes", 1, "2023-01-01", datetime(2023, 1, 1))
+    land("outcomes", 1, "2024-03-10", datetime(2024, 3, 11))
+    assert stay_table_refresh(spark, str(tmp_path), tmp_path).first().length_of_stay_days == 434
+    land("outcomes", 2, "2024-03-11", datetime(2024, 3, 11))
+    land("intakes", 2, "2024-03-05", datetime(2024, 3, 5))
+    refreshed = stay_table_refresh(spark, str(tmp_path), tmp_path)
+    assert_same_rows(refreshed.select("change_kind", "length_of_stay_days"), [("updated", 5.0), ("inserted", 6.0)])
+    matches = refreshed.drop("change_kind")
+    assert_same_rows(matches, stay_enrichment_job(spark, str(tmp_path)).select(matches.columns))
+
+
+def test_a_small_batch_reads_only_its_bucket_and_leaves_no_scratch(spark, data_dir, tmp_path, monkeypatch):
+    history, table, read = read_history(spark, data_dir), StayTable(spark, str(tmp_path)), []
+    table.apply(0, *(rows.where("animal_id IS DISTINCT FROM 'X1'") for rows in history))
+    versions, scratch = ChangeLog.versions, Path(scratch_path(spark, "probe").removeprefix("file:")).parent
+
+    def spied(*arguments, **options):
+        rows = versions(*arguments, **options)
+        read.extend(rows.inputFiles())
+        return rows
+
+    monkeypatch.setattr(ChangeLog, "versions", spied)
+    before = set(scratch.iterdir())
+    table.apply(1, *(rows.where("animal_id = 'X1'").withColumn("datetime", F.lit("2024-01-01")) for rows in history))
+    assert len({Path(file).parent for file in read}) == 2
+    assert len(list(tmp_path.glob("*/batch-0/bucket=*"))) == 2 * BUCKETS
+    assert set(scratch.iterdir()) == before
+
+
+def test_snapshots_leave_out_replaced_downloads(spark, tmp_path):
+    downloads = IntakeDownloads(spark, str(tmp_path), snapshot_every=3)
+    for batch, folder in enumerate(["north", "north", "south"]):
+        file = (batch, folder, "intakes.csv", datetime(2024, 1, 1 + batch), f"{INTAKE_HEADER}\nX{batch}")
+        downloads.apply(batch, local_table(spark, [file], DATA_FILES.ddl))
+    assert sorted(pd.read_parquet(tmp_path / "records/snapshot-2").animal_id) == ["X1", "X2"]
+    assert_same_rows(downloads.records().select("folder", "animal_id"), [("north", "X1"), ("south", "X2")])
+
+
 def test_a_stopped_or_repeated_refresh_gives_the_same_table(spark, data_dir, tmp_path, stop_before_commit):
     expected = rows_of(stay_table_refresh(spark, data_dir))
     assert {row[-1] for row in expected} == {"inserted", "updated", "unchanged"}
@@ -117,7 +173,7 @@ def test_a_restarted_scoring_stream_keeps_its_model(spark, data_dir, tmp_path, d
     deliver("intakes")
     deliver("outcomes", [0])
     stream_score_arrivals(spark, deliver("arrivals", [0]), tmp_path)
-    model = ClassifierModel.load(spark, f"{tmp_path}/arrival_scores/model")
+    model = ClassifierModel.load(f"{tmp_path}/arrival_scores/model")
     deliver("outcomes", [1, 2])
     scores = stream_score_arrivals(spark, deliver("arrivals", [1, 2]), tmp_path)
     assert_same_rows(scores, model.predict(arrival_features(ARRIVALS.read(spark, data_dir)), ["arrival_id"]))
