@@ -4,15 +4,23 @@ import numpy as np
 import pandas as pd
 import pytest
 
+from staywise.jobs import clustering as jobs
 from staywise.jobs.clustering import final_profile_job, long_stay_clustering_job
+from staywise.ml.kmeans import fit_clusterings
 from staywise.plans.clustering import ProductionClusters, StayPatterns
 from staywise.plans.features import CLUSTER_CATEGORIES, with_cluster_inputs
+from staywise.plans.profiles import INTAKE_TRAITS
 from staywise.queries import clusters, experiments
+from staywise.sources.outputs import CSV_READ_OPTIONS
 from staywise.sources.tables import ARRIVALS, read_history
 from tests import brute_force
-from tests.support import assert_same_rows, pandas_of
+from tests.support import assert_same_rows, pandas_of, typed
 
 SPECIES = pytest.mark.parametrize("species", ["Cat", "Dog"])
+FIT = "species string, method string, pca_setting string, k int"
+KEPT = "n_components int, explained_variance_ratio_sum double"
+SILHOUETTES = "silhouette_pca_space double, silhouette_full_space double, silhouette_gap double"
+SIZES = "cluster_size_summary string, min_cluster_size bigint, max_cluster_size bigint"
 
 
 @pytest.fixture(scope="module")
@@ -28,6 +36,23 @@ def patterns(spark, data_dir):
     return StayPatterns.from_records(*(table.repartition(5) for table in read_history(spark, data_dir)))
 
 
+@pytest.fixture(scope="module")
+def known_fits():
+    return {}
+
+
+@pytest.fixture
+def shared_fits(output, known_fits, monkeypatch):
+    """Single queries make each fit once among them, though apart from the whole job that they are compared with."""
+
+    def fit_once(points, fits):
+        new = [fit for fit in fits if fit not in known_fits]
+        known_fits.update(fit_clusterings(points, new))
+        return {fit: known_fits[fit] for fit in fits if fit in known_fits}
+
+    monkeypatch.setattr("staywise.plans.clustering.fit_clusterings", fit_once)
+
+
 def table(output, name, species):
     return pd.read_parquet(output / name).query("species == @species").reset_index(drop=True)
 
@@ -171,7 +196,7 @@ def test_full_space_assignments_carry_their_distances(patterns):
         (experiments.threshold_summary, "threshold_comparison/summary"),
     ],
 )
-def test_a_table_computed_alone_equals_that_of_the_whole_job(spark, data_dir, output, query, written):
+def test_a_table_computed_alone_equals_that_of_the_whole_job(spark, data_dir, output, shared_fits, query, written):
     assert_same_rows(query(spark, data_dir), spark.read.parquet(str(output / written)))
 
 
@@ -209,3 +234,112 @@ def test_each_rival_clustering_accounts_for_all_dogs(spark, data_dir, output):
         assert (len(rival), rival.stays.sum()) == (rival.k.max(), len(days))
         assert np.average(rival.mean_days, weights=rival.stays) == pytest.approx(days.mean())
         assert rival.mean_spread_days.to_numpy() == pytest.approx(np.ptp(rival.mean_days))
+
+
+@pytest.mark.parametrize(
+    ("query", "written", "fields"),
+    [
+        (jobs.pca_comparison_job, "pca_comparison/fits", f"{FIT}, {KEPT}, inertia double, silhouette double, {SIZES}"),
+        (
+            jobs.threshold_comparison_job,
+            "threshold_comparison/fits",
+            f"species string, pca_threshold string, k int, method string, encoded_dimensions int, {KEPT}, "
+            f"inertia double, {SILHOUETTES}, {SIZES}, min_cluster_ratio double, max_cluster_ratio double",
+        ),
+        (
+            jobs.silhouette_validation_job,
+            "silhouette_validation/records",
+            f"record_type string, {FIT}, cluster_id int, component string, feature string, encoded_dimensions int, "
+            f"explained_variance_ratio_sum double, {SILHOUETTES}, stays bigint, ratio_pct double, "
+            + "".join(f"top_{name} string, top_{name}_pct double, " for name in INTAKE_TRAITS)
+            + "has_name_pct double, mean_days double, median_days double, long_stay_30_pct double, "
+            "long_stay_60_pct double, loading double, abs_loading double",
+        ),
+        (
+            experiments.comparison_shortlists,
+            "pca_comparison/shortlists",
+            f"species string, list_name string, rank_no int, method string, pca_setting string, k int, {KEPT}, "
+            "silhouette double, cluster_size_summary string, imbalanced_total int",
+        ),
+        (
+            experiments.threshold_gap_summary,
+            "threshold_comparison/gaps",
+            "species string, pca_threshold string, fits int, mean_gap double, max_gap double, mean_full double, "
+            "mean_pca double",
+        ),
+    ],
+    ids=["comparison", "thresholds", "validation", "shortlists", "gaps"],
+)
+def test_an_experiment_alone_equals_that_of_the_whole_job(spark, data_dir, output, shared_fits, query, written, fields):
+    alone = query(spark, data_dir)
+    assert len(typed(alone, fields))
+    assert_same_rows(alone, spark.read.parquet(str(output / written)))
+
+
+def test_the_validation_report_shows_all_its_evidence(output):
+    evidence = (output / "silhouette_validation.md").read_text().partition("## All evidence")[2]
+    assert sum(line.startswith("| ") for line in evidence.splitlines()) == 2 + 156
+
+
+def test_without_a_reduction_both_silhouettes_are_equal(spark, data_dir, shared_fits):
+    fields = f"{FIT}, explained_variance_ratio_sum double, {SILHOUETTES}"
+    grid = typed(experiments.dual_silhouette_grid(spark, data_dir), fields)
+    assert len(grid) == 120 and not grid.query("method == 'baseline'").silhouette_gap.any()
+    assert grid.silhouette_gap.tolist() == pytest.approx(list(grid.silhouette_pca_space - grid.silhouette_full_space))
+
+
+def test_component_counts_and_loadings_agree_with_the_explained_variance(spark, data_dir):
+    shares = "explained_variance double, variance_ratio double, cumulative_ratio double"
+    explained = typed(clusters.pca_explained_variance(spark, data_dir), f"species string, component_no int, {shares}")
+    fields = f"species string, pca_threshold string, {KEPT}, encoded_dimensions int, stays bigint"
+    for row in typed(clusters.pca_component_counts(spark, data_dir), fields).itertuples():
+        enough = explained.query(f"species == '{row.species}' and cumulative_ratio >= {row.pca_threshold}")
+        assert row.n_components == enough.component_no.min()
+    fields = "species string, component string, rank_no int, feature string, loading double, abs_loading double"
+    loadings = typed(clusters.pca_top_loadings(spark, data_dir), fields).sort_values("rank_no")
+    assert len(loadings) == 40
+    for _, axis in loadings.groupby(["species", "component"]):
+        assert axis.abs_loading.is_monotonic_decreasing and 0.5 < np.square(axis.loading).sum() <= 1
+
+
+def test_profile_texts_and_placed_arrivals_carry_the_figures_of_their_cluster(spark, data_dir, output, shared_fits):
+    cluster = ["species", "cluster_id"]
+    profiles = pd.read_parquet(output / "clusters/profiles").set_index(cluster)
+    texts = pandas_of(clusters.cluster_profile_text(spark, data_dir)).set_index(cluster)
+    assert texts.columns.tolist() == profiles.columns[~profiles.columns.str.fullmatch("top_.*_pct")].tolist()
+    for key, (value, percent) in texts.top_sex.str.extract(r"(.*) \((.*)%\)").iterrows():
+        assert (value, float(percent)) == (profiles.top_sex[key], pytest.approx(profiles.top_sex_pct[key], abs=0.051))
+
+    fields = "arrival_id bigint, species string, primary_breed string, cluster_id int, median_days double"
+    placed = typed(clusters.assign_arrival_clusters(spark, data_dir), f"{fields}, long_stay_30_pct double")
+    assert placed.arrival_id.is_unique
+    assert placed.median_days.tolist() == profiles.median_days[pd.MultiIndex.from_frame(placed[cluster])].tolist()
+
+
+def test_a_sample_of_3000_stays_estimates_the_silhouette_of_all(spark, samples):
+    folder, sized = str(samples / "sf0.01"), "species string, stays bigint"
+    exact = typed(clusters.grouping_silhouette(spark, folder), f"{sized}, group_count int, {SILHOUETTES}")
+    sampled = typed(clusters.sampled_silhouette(spark, folder), f"{sized}, sample_rows bigint, {SILHOUETTES}")
+    errors = (sampled.set_index("species") - exact.set_index("species")).abs()
+    assert (sampled.stays > 3000).all() and set(sampled.sample_rows) == {3000}
+    assert 0 < errors.silhouette_full_space.max() < 0.03 and errors.silhouette_pca_space.max() < 0.08
+
+
+def test_the_exported_tables_read_back_unchanged(spark, data_dir, output, shared_fits, tmp_path):
+    returned = jobs.clustering_export_job(spark, data_dir, tmp_path)
+    enriched, stays = (spark.read.parquet(str(output / name)) for name in ("enriched_stays", "clustered_stays"))
+    labelled = stays.drop("n_components", "k")
+    assert len(returned.columns) == 40
+    assert_same_rows(returned.select(labelled.columns), labelled)
+    assert_same_rows(returned.select(returned.columns[:24]), enriched.join(stays, "outcome_row", "left_semi"))
+    written = {
+        "enriched_stays": "enriched_stays",
+        "pca_comparison": "pca_comparison/fits",
+        "silhouette_validation": "silhouette_validation/records",
+        "threshold_comparison": "threshold_comparison/fits",
+        "settings": "final_profile/settings",
+        "profiles": "final_profile/profiles",
+    }
+    for name, path in written.items():
+        stored = spark.read.parquet(str(output / path))
+        assert_same_rows(spark.read.options(**CSV_READ_OPTIONS).csv(f"{tmp_path}/export/{name}", stored.schema), stored)
