@@ -1,18 +1,29 @@
 """The classification jobs end to end on the dirty sample."""
 
+from dataclasses import replace
+
 import numpy as np
 import pandas as pd
 import pytest
 
+from staywise.jobs import classification as jobs
 from staywise.jobs.classification import PreprocessingError, check_preprocessing, classification_job, score_arrivals
+from staywise.ml.classifiers import ClassifierModel
+from staywise.ml.logistic import Logistic
 from staywise.ml.metrics import SCORES
-from staywise.plans.classification import SEARCH_GRID, Holdout, search_grid, stored_examples
+from staywise.plans.classification import stored_examples
 from staywise.plans.stays import merge_animals
+from staywise.queries import models
+from staywise.queries.encoding import model_matrix
 from staywise.queries.models import forest_predictions, majority_baseline
 from staywise.schema import CLASSES
 from staywise.sources.outputs import Outputs
 from staywise.sources.tables import read_history
-from tests.support import pandas_of
+from tests.support import assert_same_rows, pandas_of, typed
+
+PREDICTIONS = "outcome_row bigint, label string, split string, prediction string, probabilities array<double>"
+SIDES = "train_rows bigint, test_rows bigint"
+CHOICE = "cv_macro_f1 double, is_best boolean, test_accuracy double, test_macro_f1 double, test_weighted_f1 double"
 
 
 @pytest.fixture(scope="module")
@@ -27,6 +38,13 @@ def examples(spark, data_dir):
     return stored_examples(*read_history(spark, data_dir))
 
 
+@pytest.fixture
+def short_logistic_fits(monkeypatch):
+    """Searches make dozens of fits, and how they choose among them does not need each to converge."""
+    fit = Logistic.fit
+    monkeypatch.setattr(Logistic, "fit", lambda settings, training: fit(replace(settings, max_iterations=8), training))
+
+
 def test_both_models_beat_the_baseline_at_both_stages(output, records):
     summary = pd.read_parquet(output / "classification_summary").set_index(["stage", "model"], verify_integrity=True)
     labelled = summary.labelled_rows.iloc[0]
@@ -63,21 +81,76 @@ def test_a_second_forest_gives_the_reported_confusions(spark, data_dir, output):
     assert reported.loc[list(CLASSES)].values.tolist() == counted.values.tolist()
 
 
-def test_the_search_tests_only_the_best_setting_of_each_model(examples):
-    assert [len(settings) for settings in SEARCH_GRID.values()] == [8, 36]
-    tried = {
-        "logistic": ["C=0.01,weights=none", "C=0.01,weights=balanced"],
-        "forest": ["trees=100,depth=10,leaf=4,inputs=0.3", "trees=200,depth=none,leaf=4,inputs=0.3"],
-    }
-    grid = {model: {name: SEARCH_GRID[model][name] for name in names} for model, names in tried.items()}
-    settings = pandas_of(search_grid(Holdout(examples), grid)[0])
+def test_the_search_tries_every_setting_and_tests_only_the_best_of_each_model(spark, data_dir, short_logistic_fits):
+    settings = typed(jobs.grid_search_job(spark, data_dir), f"model string, setting string, {SIDES}, {CHOICE}")
     best = settings[settings.is_best].set_index("model", verify_integrity=True)
-    assert len(settings) == 5 and set(best.index) == {"majority", "logistic", "forest"}
+    assert settings.groupby("model").cv_macro_f1.count().to_dict() == {"majority": 0, "logistic": 8, "forest": 36}
+    assert len(settings) == 45 and set(best.index) == {"majority", "logistic", "forest"}
     assert best.cv_macro_f1.dropna().to_dict() == settings.groupby("model").cv_macro_f1.max().dropna().to_dict()
     for score in SCORES:
         assert settings[f"test_{score}"].notna().tolist() == settings.is_best.tolist()
 
 
+def test_the_best_smoothing_is_saved_and_tested(spark, data_dir, tmp_path, short_logistic_fits):
+    found = jobs.smoothing_search_job(spark, data_dir, tmp_path).orderBy("smoothing")
+    tried = typed(found, f"smoothing int, {SIDES}, adoption_spread double, {CHOICE}").set_index("smoothing")
+    [best] = tried.index[tried.is_best]
+    assert tried.index.tolist() == [0, 10, 50, 250] and (tried.adoption_spread.diff().dropna() < 0).all()
+    assert best == tried.cv_macro_f1.idxmax() and tried.test_macro_f1.dropna().index.tolist() == [best]
+    assert ClassifierModel.load(f"{tmp_path}/tuned_model").encoder.target.encoder.getOrDefault("smoothing") == best
+
+
+def test_the_signed_coefficients_are_the_optimum_on_the_model_matrix(spark, data_dir):
+    fields = "label string, column_no int, column_name string, source_feature string, coefficient double"
+    found = typed(models.outcome_drivers(spark, data_dir), f"{fields}, intercept double")
+    weights = found.pivot(index="column_no", columns="label", values="coefficient").to_numpy()
+    intercepts, rows = found.groupby("label").intercept.max().to_numpy(), pandas_of(model_matrix(spark, data_dir))
+    odds = np.exp(np.stack(rows.features) @ weights + intercepts)
+    errors = odds / odds.sum(axis=1, keepdims=True) - (rows.label.to_numpy()[:, None] == CLASSES)
+    assert np.abs(np.stack(rows.features).T @ errors + weights).max() < 0.01
+    assert np.abs(errors.sum(axis=0)).max() < 0.01 and intercepts.sum() == pytest.approx(0, abs=1e-9)
+
+
+def test_logistic_predictions_have_the_reported_accuracy(spark, data_dir, output):
+    tested = typed(models.logistic_predictions(spark, data_dir), PREDICTIONS).query("split == 'test'")
+    reported = pd.read_parquet(output / "holdout/scores").set_index("model").accuracy["logistic"]
+    assert (tested.label == tested.prediction).mean() == pytest.approx(reported)
+
+
+def test_tree_probabilities_follow_from_the_training_rows_of_each_leaf(spark, data_dir):
+    predicted = typed(models.tree_predictions(spark, data_dir), f"{PREDICTIONS}, leaf_id bigint")
+    trained = predicted.query("split == 'train'")
+    weights = pd.crosstab(trained.leaf_id, trained.label, normalize="columns")
+    shares = weights.div(weights.sum(axis=1), axis=0).loc[trained.leaf_id]
+    assert np.stack(trained.probabilities) == pytest.approx(shares.to_numpy())
+    assert trained.leaf_id.value_counts().min() >= 10
+
+
+@pytest.mark.parametrize(
+    ("query", "written", "fields"),
+    [
+        (
+            jobs.cross_validation_job,
+            "cross_validation/scores",
+            "model string, scored_rows bigint" + "".join(f", {name}_mean double, {name}_std double" for name in SCORES),
+        ),
+        (
+            models.forest_feature_importance,
+            "holdout/forest_importances",
+            "rank_no int, feature string, importance double",
+        ),
+        (
+            models.forest_confusion_matrix,
+            "holdout/forest_confusion",
+            "label string, support bigint" + "".join(f", predicted_{name.lower()} bigint" for name in CLASSES),
+        ),
+    ],
+    ids=["cross_validation", "importances", "confusions"],
+)
+def test_a_table_computed_alone_equals_that_of_the_whole_job(spark, data_dir, output, query, written, fields):
+    assert_same_rows(typed(query(spark, data_dir), fields).values.tolist(), spark.read.parquet(str(output / written)))
+
+
 def test_every_arrival_is_scored_once(spark, data_dir, records, tmp_path):
     scored = pandas_of(score_arrivals(spark, data_dir, tmp_path)).set_index("arrival_id", verify_integrity=True)
     assert set(scored.index) == {row["arrival_id"] for row in records["arrivals"]}
