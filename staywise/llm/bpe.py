@@ -37,9 +37,9 @@ _FIRST_SYMBOL = 0x10000
 _SYMBOL_BYTES = 4
 # Appended to a word that has no ranked pair left.
 _FINISHED = "."
-# Spark searches a map entry by entry, so the ranks are dealt into this many, a power of two.
-_RANK_MAPS = 1 << 15
-_WORDS_AT_ONCE = 1 << 21
+# Spark searches a map entry by entry, so the rank map is a hash table with this many buckets, a power of two.
+_BUCKETS = 1 << 16
+_WORDS_AT_ONCE = 1 << 20
 
 
 @dataclass(frozen=True)
@@ -65,31 +65,29 @@ class BytePairEncoding:
         Null and empty texts have no tokens, and texts and words of any length are encoded whole. ``shared_bytes``
         bounds the words whose ids are sent to all tasks and has no effect on the result.
         """
-        text = F.coalesce(F.col(text_column).cast("string"), F.lit(""))
-        words = F.regexp_extract_all(text, F.lit(_java_pattern(docs.sparkSession, self.pattern)), 0)
+        spark, text = docs.sparkSession, F.coalesce(F.col(text_column).cast("string"), F.lit(""))
+        words = F.regexp_extract_all(text, F.lit(_java_pattern(spark, self.pattern)), 0)
         counts = docs.select(F.explode(words).alias("word")).groupBy("word").count()
         common = frequent_words(materialize(counts.where(F.col("count") > 1), "words"), shared_bytes)
-        rank_maps = self._rank_maps()
-        folded = let(rank_maps, lambda maps: self._encode_word(F.col("word"), maps))
-        tasks = docs.sparkSession.sparkContext.defaultParallelism
-        shared = common.repartition(tasks).select(F.col("word").cast("binary"), folded.alias("ids")).toArrow()
-        # A word that is in the vocabulary is that token, whatever the merges would make of it.
-        whole_words = pa.table([list(self.ranks), [[rank] for rank in self.ranks.values()]], schema=shared.schema)
-        shared_words, shared_ids = (part.combine_chunks() for part in pa.concat_tables([whole_words, shared]).columns)
+        spread = materialize(common.select("word").repartition(spark.sparkContext.defaultParallelism), "common-words")
+        rank_map = self._rank_map()
+        folded = let(rank_map, lambda buckets: self._encode_word(F.col("word"), buckets))
+        shared = self._with_whole_words(spread.select(F.col("word").cast("binary"), folded.alias("ids")).toArrow())
 
         @F.arrow_udf("struct<runs: array<array<int>>, rare: array<string>>")
         def place_shared(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
+            shared_words, shared_ids = (part.combine_chunks() for part in pa.ipc.open_stream(shared).read_all())
             for column in columns:
                 for block in blocks_of(column, _WORDS_AT_ONCE):
                     yield _place_shared(block, shared_words, shared_ids)
 
-        def fold_rare(maps: Column) -> Column:
+        def fold_rare(buckets: Column) -> Column:
             def extend(run: Column, word: Column) -> Column:
-                return F.when(word.isNull(), run).otherwise(F.concat(run, self._encode_word(word, maps)))
+                return F.when(word.isNull(), run).otherwise(F.concat(run, self._encode_word(word, buckets)))
 
             return F.flatten(F.zip_with("placed.runs", "placed.rare", extend))
 
-        return unpack(pack(docs, placed=place_shared(words)), token_ids=let(rank_maps, fold_rare))
+        return unpack(pack(docs, placed=place_shared(words)), token_ids=let(rank_map, fold_rare))
 
     def decode(self, token_ids: Column) -> Column:
         """The bytes that an array of ids stands for; null for null. Null and unknown ids stand for no bytes."""
@@ -101,17 +99,29 @@ class BytePairEncoding:
         joined = F.concat_ws("", F.transform(token_ids, lambda token: F.get(table, token)))
         return F.when(token_ids.isNotNull(), joined.cast("binary"))
 
-    def _rank_maps(self) -> Column:
-        """A literal that maps each pair that spells a later token to that token and the pair, so it sorts by rank."""
-        maps = [{} for _ in range(_RANK_MAPS)]
+    def _with_whole_words(self, folded: pa.Table) -> bytes:
+        """Words and their ids as a compressed Arrow stream, led by the vocabulary: a word in it is that token."""
+        whole_words = pa.table([list(self.ranks), [[rank] for rank in self.ranks.values()]], schema=folded.schema)
+        sink = pa.BufferOutputStream()
+        with pa.ipc.new_stream(sink, folded.schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as stream:
+            stream.write_table(pa.concat_tables([whole_words, folded]))
+        return sink.getvalue().to_pybytes()
+
+    def _rank_map(self) -> Column:
+        """A literal with every pair that spells a later token, as ``pair:token:left:right:`` in the pair's bucket.
+
+        What follows a pair in its bucket therefore sorts by rank, and before any whole bucket. Byte strings, unlike
+        nested maps, keep the plan's text and the tasks small.
+        """
+        buckets = [b"~"] * _BUCKETS
         for piece, rank in self.ranks.items():
             for cut in range(1, len(piece)):
                 if (left := self.ranks.get(piece[:cut], rank)) < rank > (right := self.ranks.get(piece[cut:], rank)):
-                    pair = _symbols(left, right)
-                    maps[zlib.crc32(pair.encode()) % _RANK_MAPS][pair] = _symbols(rank) + pair
-        return constant(maps, "array<map<string, string>>").cast("array<map<binary, binary>>")
+                    pair, value = _symbols(left, right).encode(), ":".join(_symbols(rank, left, right)).encode()
+                    buckets[zlib.crc32(pair) % _BUCKETS] += b"%b:%b:" % (pair, value)
+        return constant([base64.b64encode(bucket).decode() for bucket in buckets], "array<binary>")
 
-    def _encode_word(self, word: Column, rank_maps: Column) -> Column:
+    def _encode_word(self, word: Column, buckets: Column) -> Column:
         """The ids of one word: starting from its bytes, merge the adjacent pair of lowest rank until none has a rank.
 
         In a trained vocabulary a merge only makes pairs of higher rank, so all occurrences of a pair can be merged in
@@ -121,15 +131,22 @@ class BytePairEncoding:
         def step(tokens: Column, _: Column) -> Column:
             def ranked(at: Column) -> Column:
                 pair = F.substring(tokens, at, 2 * _SYMBOL_BYTES)
-                return rank_maps[F.crc32(pair).bitwiseAND(_RANK_MAPS - 1)][pair]
+                bucket = buckets[F.crc32(pair).bitwiseAND(_BUCKETS - 1)]
+                return F.call_function("substring_index", bucket.cast("string"), pair.cast("string"), F.lit(-1))
 
             def merge(lowest: Column) -> Column:
-                token, pair = F.substring(lowest, 1, _SYMBOL_BYTES), F.substr(lowest, F.lit(_SYMBOL_BYTES + 1))
-                merged = F.replace(tokens.cast("string"), pair.cast("string"), token.cast("string"))
-                return F.coalesce(merged, F.concat(tokens.cast("string"), F.lit(_FINISHED))).cast("binary")
-
-            pairs = F.transform(F.sequence(F.lit(1), F.length(tokens), F.lit(_SYMBOL_BYTES)), ranked)
-            return F.when(F.length(tokens) % _SYMBOL_BYTES > 0, tokens).otherwise(let(F.array_min(pairs), merge))
+                token, left, right = (
+                    F.substring(lowest, 2 + field * (1 + _SYMBOL_BYTES), _SYMBOL_BYTES).cast("string")
+                    for field in range(3)
+                )
+                merged = F.replace(tokens.cast("string"), F.concat(left, right), token)
+                finished = F.concat(tokens.cast("string"), F.lit(_FINISHED))
+                return F.when(lowest.cast("string").startswith(":"), merged).otherwise(finished).cast("binary")
+
+            last_pair = F.greatest(F.length(tokens) - _SYMBOL_BYTES, F.lit(1))
+            pairs = F.transform(F.sequence(F.lit(1), last_pair, F.lit(_SYMBOL_BYTES)), ranked)
+            stepped = let(F.array_min(pairs).cast("binary"), merge)
+            return F.when(F.length(tokens) % _SYMBOL_BYTES > 0, tokens).otherwise(stepped)
 
         every_byte = bytes(range(256))
         byte_symbols = _symbols(*(self.ranks[bytes([byte])] for byte in every_byte))
