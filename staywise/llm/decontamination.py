@@ -16,8 +16,8 @@ from staywise.llm.frames import document_key, lookup, pack, positions, unpack, w
 
 WINDOW_WORDS = 10
 
-# The ASCII characters other than letters and digits.
-_SEPARATORS = r"\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F"
+# The ASCII characters other than letters and digits. Listed one by one, they are matched by a table, not by ranges.
+_SEPARATORS = "".join(f"\\x{code:02X}" for code in range(128) if not chr(code).isalnum())
 _WORD = f"[^{_SEPARATORS}]+"
 
 
