@@ -20,7 +20,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from staywise.llm.batches import BLOCK_BYTES, as_lists, blocks_of, offsets_of
+from staywise.llm.batches import as_lists, blocks_of, offsets_of
 from staywise.llm.exchange import CONTEXTS, exchange_classes, partial_contexts
 from staywise.llm.vocabulary import frequent_words
 from staywise.sources.scratch import materialize
@@ -28,7 +28,6 @@ from staywise.sources.scratch import materialize
 # Rare and unknown words are clustered in groups, by the checksum of their last bytes.
 _ENDING_BYTES = 4
 _ENDING_GROUPS = 4096
-_TEXT_BYTES = 2 * BLOCK_BYTES
 _PARTIAL_SCORE = "struct<n_tokens: long, n_known: long, count_score: double, class_score: double, rare: array<binary>>"
 
 
@@ -173,7 +172,7 @@ class ClassBigramModel:
 def _tokenized(columns: Iterator[pa.Array]) -> Iterator[tuple[pa.Array, np.ndarray]]:
     """The tokens of blocks of texts, and each text's offset. Rolled by one, every token is under its predecessor."""
     for column in columns:
-        for texts in blocks_of(column.cast(pa.string()), _TEXT_BYTES):
+        for texts in blocks_of(column.cast(pa.string())):
             trimmed = pc.ascii_trim_whitespace(pc.ascii_lower(texts.fill_null("")))
             # Splitting leaves an empty word after a final space, and of an empty text: the end token.
             ended = pc.ascii_ltrim_whitespace(pc.binary_join_element_wise(trimmed, "", " "))

@@ -16,12 +16,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from staywise.llm.batches import as_lists, offsets_of
+from staywise.llm.batches import offsets_of
 from staywise.sources.scratch import materialize
 
 # Partial counts of the bigrams of one unit. With ``units`` in all, neighbour ``n`` follows the unit and neighbour
-# ``units + n`` precedes it.
-CONTEXTS = "unit int, neighbours array<int>, counts array<long>"
+# ``units + n`` precedes it. Both lists hold ``size`` unsigned integers, packed as narrowly as their values allow.
+CONTEXTS = "unit long, size long, neighbours binary, counts binary"
 
 _MIN_GAIN = 1e-6
 _UNITS_AT_ONCE = 64
@@ -30,19 +30,11 @@ _UNITS_PER_FILE = 512
 
 def partial_contexts(left: np.ndarray, right: np.ndarray, units: int) -> pa.RecordBatch:
     """The bigrams of a block of text as rows of ``CONTEXTS``."""
-    bigrams, counts = np.unique(left.astype(np.int64) * units + right, return_counts=True)
-    first, second = np.divmod(bigrams, units)
-    owners, neighbours = np.concatenate([first, second]), np.concatenate([second, first + units]).astype(np.int32)
-    order = np.argsort(owners.astype(np.min_scalar_type(units)), kind="stable")
-    sizes = np.bincount(owners)
-    offsets = offsets_of(sizes[sizes > 0])
-    return pa.record_batch(
-        {
-            "unit": np.flatnonzero(sizes).astype(np.int32),
-            "neighbours": as_lists(offsets, neighbours[order]),
-            "counts": as_lists(offsets, np.tile(counts, 2)[order]),
-        }
-    )
+    bigrams, counts = np.unique(_narrow(left.astype(np.int64) * units + right), return_counts=True)
+    first, second = (part.astype(np.min_scalar_type(2 * units)) for part in np.divmod(bigrams, np.uint32(units)))
+    owners, neighbours = np.concatenate([first, second]), np.concatenate([second, first + units])
+    order, sizes = np.argsort(owners, kind="stable"), np.bincount(owners)
+    return _contexts(np.flatnonzero(sizes), sizes[sizes > 0], neighbours[order], np.tile(_narrow(counts), 2)[order])
 
 
 def exchange_classes(partials: DataFrame, units: int, n_classes: int, passes: int) -> tuple[np.ndarray, np.ndarray]:
@@ -97,12 +89,23 @@ def _xlogx(counts: np.ndarray) -> np.ndarray:
     return counts * np.log(np.maximum(counts, 1))
 
 
+def _narrow(values: np.ndarray) -> np.ndarray:
+    return values.astype(np.min_scalar_type(values.max()), copy=False)
+
+
+def _contexts(owners: np.ndarray, sizes: np.ndarray, neighbours: np.ndarray, counts: np.ndarray) -> pa.RecordBatch:
+    def packed(values: np.ndarray) -> pa.Array:
+        offsets = (offsets_of(sizes) * values.itemsize).astype(np.int32)
+        return pa.Array.from_buffers(pa.binary(), len(sizes), [None, pa.py_buffer(offsets), pa.py_buffer(values)])
+
+    lists = [packed(_narrow(values)) for values in (neighbours, counts)]
+    return pa.record_batch([owners, sizes, *lists], names=["unit", "size", "neighbours", "counts"])
+
+
 def _rows(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
     for batch in batches:
-        neighbours, counts = (batch[name].flatten().to_numpy() for name in ("neighbours", "counts"))
-        offsets = offsets_of(batch["counts"].value_lengths().to_numpy()).tolist()
-        for unit, start, end in zip(batch["unit"].to_pylist(), offsets, offsets[1:]):
-            yield unit, neighbours[start:end], counts[start:end]
+        for unit, size, *lists in zip(*(column.to_pylist() for column in batch.columns)):
+            yield unit, *(np.frombuffer(packed, f"u{len(packed) // size}") for packed in lists)
 
 
 def _add_up(batches: Iterator[pa.RecordBatch], units: int) -> Iterator[pa.RecordBatch]:
@@ -110,17 +113,16 @@ def _add_up(batches: Iterator[pa.RecordBatch], units: int) -> Iterator[pa.Record
 
     def merged() -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
         for unit, parts in groupby(_rows(batches), itemgetter(0)):
-            totals = np.zeros(2 * units, np.int64)
+            totals = np.zeros(2 * units, np.uint64)
             for _, neighbours, counts in parts:
                 totals[neighbours] += counts
             seen = np.flatnonzero(totals > 0)
-            yield unit, seen.astype(np.int32), totals[seen]
+            yield unit, seen, totals[seen]
 
     for rows in batched(merged(), _UNITS_AT_ONCE):
         owners, neighbours, counts = zip(*rows)
-        offsets = offsets_of(np.array([len(part) for part in counts]))
-        lists = [as_lists(offsets, np.concatenate(parts)) for parts in (neighbours, counts)]
-        yield pa.record_batch([pa.array(owners, pa.int32()), *lists], names=["unit", "neighbours", "counts"])
+        sizes = np.array([len(part) for part in counts])
+        yield _contexts(np.array(owners), sizes, np.concatenate(neighbours), np.concatenate(counts))
 
 
 def _class_bigrams(contexts: DataFrame, classes: np.ndarray, n_classes: int) -> np.ndarray:
