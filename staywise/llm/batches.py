@@ -32,8 +32,21 @@ def ranges_of(sizes: np.ndarray, budget: int) -> Iterator[tuple[int, int]]:
 def blocks_of(values: pa.Array, budget: int = BLOCK_BYTES) -> Iterator[pa.Array]:
     """Slices of a column with about ``budget`` bytes of text, or ``budget`` list elements, each."""
     measure = pc.list_value_length if pa.types.is_nested(values.type) else pc.binary_length
+    _release_memory()
     for start, end in ranges_of(measure(values).fill_null(0).to_numpy(), budget):
         yield values[start:end]
+    _release_memory()
+
+
+def map_by_length(texts: pa.Array, work: Callable[[pa.Array], pa.Array], budget: int) -> Iterator[pa.Array]:
+    """Apply ``work`` to blocks of texts of similar length, and yield its results in the order of ``texts``."""
+    sizes = pc.binary_length(texts).fill_null(0).to_numpy()
+    order = np.argsort(sizes, kind="stable")
+    _release_memory()
+    results = [work(texts.take(order[start:end])) for start, end in ranges_of(sizes[order], budget)]
+    _release_memory()
+    if results:
+        yield pa.concat_arrays(results).take(np.argsort(order))
 
 
 def as_lists(offsets: np.ndarray, values: pa.Array | np.ndarray) -> pa.ListArray:
@@ -62,6 +75,12 @@ def map_records(frame: DataFrame, work: Callable[[Iterator[dict]], Iterable[dict
     return frame.mapInArrow(run, schema)
 
 
+def _release_memory() -> None:
+    """Hand freed memory back to the system. Spark reuses its workers, so what they keep weighs on all later stages."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
+
+
 def _records(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
     for batch in batches:
         for start in range(0, batch.num_rows, _ROWS_AT_ONCE):

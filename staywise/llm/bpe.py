@@ -180,8 +180,11 @@ def _symbols(*ranks: int) -> str:
 def _place_shared(texts: pa.ListArray, shared_words: pa.Array, shared_ids: pa.ListArray) -> pa.StructArray:
     """Per list of words, the ``rare`` ones and the ``runs`` of ids before, between and after them."""
     words = texts.flatten()
-    slots = pc.index_in(words.cast(shared_words.type), value_set=shared_words)
-    ids = shared_ids.take(slots)
+    spelled = words.cast(shared_words.type)
+    # Only the words that occur here go into a hash table, which is far smaller than one of all shared words.
+    occurs = pc.is_in(shared_words, value_set=spelled.unique())
+    slots = pc.index_in(spelled, value_set=shared_words.filter(occurs))
+    ids = shared_ids.filter(occurs).take(slots)
     ids_before = offsets_of(ids.value_lengths().fill_null(0).to_numpy())
     rare = np.flatnonzero(slots.is_null().to_numpy(zero_copy_only=False))
     text_offsets = offsets_of(texts.value_lengths().to_numpy())

@@ -17,7 +17,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from staywise.llm.batches import BLOCK_BYTES, as_lists, blocks_of, offsets_of, ranges_of
+from staywise.llm.batches import BLOCK_BYTES, as_lists, blocks_of, map_by_length, offsets_of, ranges_of
 from staywise.llm.frames import pack, unpack
 from staywise.llm.scripts import SCRIPTS, Alphabet, Words, alphabet
 from staywise.sources.scratch import collect_bounded
@@ -36,6 +36,8 @@ _SMOOTHING = 0.02
 _MIN_SCRIPT_SHARE = 0.02
 _RULED_OUT = -1e6
 _LETTERS_AT_ONCE = 1 << 16
+# Labelling takes several dozen times as much memory as the text that is labelled.
+_BYTES_AT_ONCE = 1 << 20
 _RESULT = "struct<lang_pred: string, score: double, spans: array<struct<start: long, end: long, lang: string>>>"
 
 
@@ -86,13 +88,16 @@ class LanguageIdentifier:
         nothing was learned. Texts of any length are read whole.
         """
         letters = alphabet()
-        block_bytes = BLOCK_BYTES // (1 + len(self.languages) // 8)
+        block_bytes = _BYTES_AT_ONCE // (1 + len(self.languages) // 8)
+
+        def label_block(texts: pa.Array) -> pa.Array:
+            return self._label(letters.words(texts), len(texts), switch_penalty)
 
         @F.arrow_udf(_RESULT)
         def label(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
+            # The search takes a step per word of a block's longest text, so long texts are searched together.
             for column in columns:
-                for texts in blocks_of(column, block_bytes):
-                    yield self._label(letters.words(texts), len(texts), switch_penalty)
+                yield from map_by_length(column, label_block, block_bytes)
 
         unknown = F.struct(F.lit(UNDETERMINED), F.lit(0.0), F.array()).cast(_RESULT)
         labelled = pack(docs, result=label(F.col(text_column).cast("string")) if self.languages else unknown)
