@@ -10,8 +10,7 @@ from __future__ import annotations
 import base64
 import sys
 import unicodedata
-import zlib
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from dataclasses import dataclass
 from functools import cache
 from pathlib import Path
@@ -25,6 +24,7 @@ from pyspark.sql import functions as F
 from staywise.functions.text import constant
 from staywise.llm.batches import as_lists, blocks_of, offsets_of
 from staywise.llm.frames import let, pack, unpack
+from staywise.llm.rank_map import RANK_ZERO, RankMap
 from staywise.llm.vocabulary import frequent_words
 from staywise.sources.scratch import materialize
 
@@ -37,8 +37,6 @@ _FIRST_SYMBOL = 0x10000
 _SYMBOL_BYTES = 4
 # Appended to a word that has no ranked pair left.
 _FINISHED = "."
-# Spark searches a map entry by entry, so the rank map is a hash table with this many buckets, a power of two.
-_BUCKETS = 1 << 16
 _WORDS_AT_ONCE = 1 << 20
 
 
@@ -59,6 +57,11 @@ class BytePairEncoding:
         fields = Path(path).read_bytes().split()
         return cls(dict(zip(map(base64.b64decode, fields[::2]), map(int, fields[1::2]), strict=True)), pattern)
 
+    @property
+    def n_ids(self) -> int:
+        """One more than the largest id."""
+        return max(self.ranks.values()) + 1
+
     def encode(self, docs: DataFrame, text_column: str = "text", shared_bytes: int = 16 << 20) -> DataFrame:
         """Add ``token_ids`` to every row, in place of a column of that name; no text is a special token.
 
@@ -71,7 +74,7 @@ class BytePairEncoding:
         common = frequent_words(materialize(counts.where(F.col("count") > 1), "words"), shared_bytes)
         spread = materialize(common.select("word").repartition(spark.sparkContext.defaultParallelism), "common-words")
         rank_map = self._rank_map()
-        folded = let(rank_map, lambda buckets: self._encode_word(F.col("word"), buckets))
+        folded = rank_map.bind(lambda look_up: self._encode_word(F.col("word"), look_up))
         shared = self._with_whole_words(spread.select(F.col("word").cast("binary"), folded.alias("ids")).toArrow())
 
         @F.arrow_udf("struct<runs: array<array<int>>, rare: array<string>>")
@@ -81,17 +84,17 @@ class BytePairEncoding:
                 for block in blocks_of(column, _WORDS_AT_ONCE):
                     yield _place_shared(block, shared_words, shared_ids)
 
-        def fold_rare(buckets: Column) -> Column:
+        def fold_rare(look_up: Callable[[Column], Column]) -> Column:
             def extend(run: Column, word: Column) -> Column:
-                return F.when(word.isNull(), run).otherwise(F.concat(run, self._encode_word(word, buckets)))
+                return F.array(run, F.when(word.isNull(), F.array()).otherwise(self._encode_word(word, look_up)))
 
-            return F.flatten(F.zip_with("placed.runs", "placed.rare", extend))
+            return F.flatten(F.flatten(F.zip_with("placed.runs", "placed.rare", extend)))
 
-        return unpack(pack(docs, placed=place_shared(words)), token_ids=let(rank_map, fold_rare))
+        return unpack(pack(docs, placed=place_shared(words)), token_ids=rank_map.bind(fold_rare))
 
     def decode(self, token_ids: Column) -> Column:
         """The bytes that an array of ids stands for; null for null. Null and unknown ids stand for no bytes."""
-        pieces = [None] * (max(self.ranks.values()) + 1)
+        pieces = [None] * self.n_ids
         for piece, rank in self.ranks.items():
             pieces[rank] = base64.b64encode(piece).decode()
         # These casts keep the bytes as they are, and joining strings takes linear time where a fold would not.
@@ -107,46 +110,39 @@ class BytePairEncoding:
             stream.write_table(pa.concat_tables([whole_words, folded]))
         return sink.getvalue().to_pybytes()
 
-    def _rank_map(self) -> Column:
-        """A literal with every pair that spells a later token, as ``pair:token:left:right:`` in the pair's bucket.
-
-        What follows a pair in its bucket therefore sorts by rank, and before any whole bucket. Byte strings, unlike
-        nested maps, keep the plan's text and the tasks small.
-        """
-        buckets = [b"~"] * _BUCKETS
+    def _rank_map(self) -> RankMap:
+        """The rank of every pair of tokens that spells a later token."""
+        pairs = {}
         for piece, rank in self.ranks.items():
             for cut in range(1, len(piece)):
                 if (left := self.ranks.get(piece[:cut], rank)) < rank > (right := self.ranks.get(piece[cut:], rank)):
-                    pair, value = _symbols(left, right).encode(), ":".join(_symbols(rank, left, right)).encode()
-                    buckets[zlib.crc32(pair) % _BUCKETS] += b"%b:%b:" % (pair, value)
-        return constant([base64.b64encode(bucket).decode() for bucket in buckets], "array<binary>")
+                    pairs[_symbols(left, right).encode()] = rank
+        return RankMap.build(pairs, self.n_ids)
 
-    def _encode_word(self, word: Column, buckets: Column) -> Column:
+    def _encode_word(self, word: Column, look_up: Callable[[Column], Column]) -> Column:
         """The ids of one word: starting from its bytes, merge the adjacent pair of lowest rank until none has a rank.
 
         In a trained vocabulary a merge only makes pairs of higher rank, so all occurrences of a pair can be merged in
         one step, and a long run of one byte takes few steps.
         """
+        every_symbol = F.lit(_symbols(*range(self.n_ids)).encode())
 
         def step(tokens: Column, _: Column) -> Column:
-            def ranked(at: Column) -> Column:
-                pair = F.substring(tokens, at, 2 * _SYMBOL_BYTES)
-                bucket = buckets[F.crc32(pair).bitwiseAND(_BUCKETS - 1)]
-                return F.call_function("substring_index", bucket.cast("string"), pair.cast("string"), F.lit(-1))
-
-            def merge(lowest: Column) -> Column:
-                token, left, right = (
-                    F.substring(lowest, 2 + field * (1 + _SYMBOL_BYTES), _SYMBOL_BYTES).cast("string")
-                    for field in range(3)
-                )
-                merged = F.replace(tokens.cast("string"), F.concat(left, right), token)
-                finished = F.concat(tokens.cast("string"), F.lit(_FINISHED))
-                return F.when(lowest.cast("string").startswith(":"), merged).otherwise(finished).cast("binary")
-
-            last_pair = F.greatest(F.length(tokens) - _SYMBOL_BYTES, F.lit(1))
-            pairs = F.transform(F.sequence(F.lit(1), last_pair, F.lit(_SYMBOL_BYTES)), ranked)
-            stepped = let(F.array_min(pairs).cast("binary"), merge)
-            return F.when(F.length(tokens) % _SYMBOL_BYTES > 0, tokens).otherwise(stepped)
+            def pair(at: Column) -> Column:
+                return F.substring(tokens, at, 2 * _SYMBOL_BYTES)
+
+            def merge(ranks: Column) -> Column:
+                lowest = F.array_min(ranks)
+                best = pair(F.array_position(ranks, lowest) * _SYMBOL_BYTES + (1 - _SYMBOL_BYTES))
+                token = F.substring(every_symbol, lowest.bitwiseXOR(RANK_ZERO) * _SYMBOL_BYTES + 1, _SYMBOL_BYTES)
+                merged = F.replace(tokens.cast("string"), best.cast("string"), token.cast("string")).cast("binary")
+                finished = F.concat(tokens, F.lit(_FINISHED.encode()))
+                return F.when(lowest < RANK_ZERO + self.n_ids, merged).otherwise(finished)
+
+            size = F.length(tokens)
+            starts = F.sequence(F.lit(1), size - _SYMBOL_BYTES, F.lit(_SYMBOL_BYTES))
+            stepped = let(F.transform(F.transform(starts, lambda at: F.xxhash64(pair(at))), look_up), merge)
+            return F.when((size % _SYMBOL_BYTES > 0) | (size == _SYMBOL_BYTES), tokens).otherwise(stepped)
 
         every_byte = bytes(range(256))
         byte_symbols = _symbols(*(self.ranks[bytes([byte])] for byte in every_byte))
@@ -180,11 +176,12 @@ def _symbols(*ranks: int) -> str:
 def _place_shared(texts: pa.ListArray, shared_words: pa.Array, shared_ids: pa.ListArray) -> pa.StructArray:
     """Per list of words, the ``rare`` ones and the ``runs`` of ids before, between and after them."""
     words = texts.flatten()
-    spelled = words.cast(shared_words.type)
     # Only the words that occur here go into a hash table, which is far smaller than one of all shared words.
-    occurs = pc.is_in(shared_words, value_set=spelled.unique())
-    slots = pc.index_in(spelled, value_set=shared_words.filter(occurs))
-    ids = shared_ids.filter(occurs).take(slots)
+    distinct = words.cast(shared_words.type).dictionary_encode()
+    shared_codes = pc.index_in(shared_words, value_set=distinct.dictionary)
+    codes = np.arange(len(distinct.dictionary), dtype=np.int32)
+    slots = pc.index_in(codes, value_set=shared_codes).take(distinct.indices)
+    ids = shared_ids.take(slots)
     ids_before = offsets_of(ids.value_lengths().fill_null(0).to_numpy())
     rare = np.flatnonzero(slots.is_null().to_numpy(zero_copy_only=False))
     text_offsets = offsets_of(texts.value_lengths().to_numpy())
