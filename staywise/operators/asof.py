@@ -56,6 +56,9 @@ def asof_join(
     if hot := find_hot_keys([left, right], on, task_rows):
         requests, offers = _slice_hot_keys(requests, offers, on, hot, task_rows)
         timeline_of.append(SLICE)
+    # Drops what cannot match before the shuffle. A filter would be pushed down and compute keys and times twice.
+    kept = F.explode(F.when(F.isnotnull(_MATCH), F.array(F.lit(False))))
+    offers = offers.withColumn(_IS_LEFT, kept)
 
     so_far = Window.partitionBy(*timeline_of).orderBy(*_TIMELINE).rowsBetween(Window.unboundedPreceding, 0)
     return (
