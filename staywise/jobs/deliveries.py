@@ -28,13 +28,16 @@ def folder_stay_job(spark: SparkSession, data_dir: str, output_dir: str | None =
     A folder that lacks a file, or whose file lacks a required column, is listed in ``rejected_folders``.
     """
     data_files, outputs = DATA_FILES.read(spark, data_dir), Outputs(spark, output_dir)
-    problems = OUTCOME_FILES.rejections(data_files).union(INTAKE_FILES.rejections(data_files))
-    rejected = outputs.write("rejected_folders", problems)
+    kinds = [OUTCOME_FILES, INTAKE_FILES]
+    chosen = dict(in_parallel(spark, lambda kind: (kind.name, kind.store_chosen(data_files)), kinds))
+    outcome_problems, intake_problems = (kind.rejections(data_files, chosen[kind.name]) for kind in kinds)
+    rejected = outputs.write("rejected_folders", outcome_problems.union(intake_problems))
 
     def load(kind: FileKind) -> DataFrame:
-        return _write_records(outputs, kind, kind.choose(data_files).join(rejected, "folder", "left_anti"))
+        usable = chosen[kind.name].join(rejected, "folder", "left_anti")
+        return _write_records(outputs, kind, kind.records_of_checked(usable))
 
-    outcomes, intakes = in_parallel(spark, load, [OUTCOME_FILES, INTAKE_FILES])
+    outcomes, intakes = in_parallel(spark, load, kinds)
     stays = match_intakes(
         outcomes.drop("file_id"),
         intakes.withColumnRenamed("record_no", "intake_record_no"),
@@ -49,14 +52,14 @@ def _ingest(kind: FileKind, spark: SparkSession, data_dir: str, output_dir: str
     data_files, outputs = DATA_FILES.read(spark, data_dir), Outputs(spark, output_dir)
     records, _ = side_by_side(
         spark,
-        lambda: _write_records(outputs, kind, kind.choose(data_files)),
+        lambda: _write_records(outputs, kind, kind.records(kind.choose(data_files))),
         lambda: outputs.write(f"{kind.name}_rejected", kind.rejections(data_files)),
     )
     return records
 
 
-def _write_records(outputs: Outputs, kind: FileKind, files: DataFrame) -> DataFrame:
+def _write_records(outputs: Outputs, kind: FileKind, records: DataFrame) -> DataFrame:
     """Parse once, setting records with too many fields aside in a partition of their own; returns the others."""
     status = F.when(F.isnull("overlong_record"), "accepted").otherwise("too_many_fields")
-    stored = outputs.write(f"{kind.name}_records", kind.records(files).withColumn("status", status), ["status"])
+    stored = outputs.write(f"{kind.name}_records", records.withColumn("status", status), ["status"])
     return stored.where("status = 'accepted'").drop("status", "overlong_record")

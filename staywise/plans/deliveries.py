@@ -12,6 +12,7 @@ from staywise import schema
 from staywise.functions.text import normalise_header
 from staywise.operators.ranking import first_per_group
 from staywise.sources import csv_text
+from staywise.sources.scratch import materialize
 
 OUTCOME_FILE_NAME = "outcomes.csv"
 INTAKE_FILE_PREFIX, INTAKE_FILE_SUFFIX = "intakes", ".csv"
@@ -69,14 +70,25 @@ class FileKind:
 
     def records(self, files: DataFrame) -> DataFrame:
         """The records of the valid ones among ``files``, overlong ones marked in ``overlong_record``."""
-        valid = self.check_headers(files).where("is_valid")
+        return self.records_of_checked(self.check_headers(files))
+
+    def records_of_checked(self, checked: DataFrame) -> DataFrame:
+        """Like :meth:`records`, for files that have been through :meth:`check_headers`."""
+        valid = checked.where("is_valid")
         parsed = csv_text.parse_records(valid, ["folder", "file_id"], "file_text", "column_names", self.columns)
         return parsed.select("folder", "record_no", "file_id", *self.columns.values(), "overlong_record")
 
-    def rejections(self, data_files: DataFrame) -> DataFrame:
-        """One row per folder whose file of this kind is absent or lacks required columns."""
+    def store_chosen(self, data_files: DataFrame) -> DataFrame:
+        """The checked files that count, stored so that the text of all deliveries is read only once."""
+        return materialize(self.check_headers(self.choose(data_files)), f"{self.name}-files")
+
+    def rejections(self, data_files: DataFrame, chosen: DataFrame | None = None) -> DataFrame:
+        """One row per folder whose file of this kind is absent or lacks required columns.
+
+        Given the result of :meth:`store_chosen`, no text is read.
+        """
         # Checking before choosing keeps the text of the files out of the shuffle.
-        checked = self.choose(self.check_headers(data_files))
+        checked = self.choose(self.check_headers(data_files)) if chosen is None else chosen
         problem = F.when(F.isnull("file_name"), "missing_file").otherwise("missing_columns")
         return (
             data_files.select("folder")
