@@ -14,6 +14,9 @@ from pyspark.sql import SparkSession
 # The folder, beside an output, that keeps its earlier versions. Spark's readers skip names with an underscore.
 REPLACED = "_replaced"
 
+_STAGED = "_writing-"
+_ANY_VERSION = "????????T??????-????????"
+
 
 class FileInfo(NamedTuple):
     """A file or folder, when it was last changed, and its bytes."""
@@ -48,22 +51,40 @@ def replacing(spark: SparkSession, path: str) -> Iterator[str]:
     Whatever was there stays in place until then, so a run that fails destroys nothing. It is then kept
     under ``_replaced`` for the owner of the folder to expire.
     """
-    if not exists(spark, path):
+    if not settle(spark, path):
         yield str(path)
         return
     parent, separator, name = str(path).rstrip("/").rpartition("/")
     version = f"{name}-{datetime.now(UTC):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
-    staged = f"{parent}{separator}_writing-{version}"
+    staged = f"{parent}{separator}{_STAGED}{version}"
     yield staged
     kept = f"{parent}{separator}{REPLACED}/{version}"
     _move(spark, path, kept)
     try:
         _move(spark, staged, path)
     except BaseException:
-        _move(spark, kept, path)
+        if not exists(spark, path):
+            _move(spark, kept, path)
         raise
 
 
+def settle(spark: SparkSession, path: str) -> bool:
+    """Finish a replacement whose process was killed between its two moves; returns whether ``path`` is then there.
+
+    The earlier output is set aside, under the new version's name, only once that version is complete. That name
+    therefore marks a staged output as safe to publish, and one that was only half written is never taken.
+    """
+    if exists(spark, path):
+        return True
+    parent, separator, name = str(path).rstrip("/").rpartition("/")
+    for staged in glob(spark, escape_glob(f"{parent}{separator}{_STAGED}{name}-") + _ANY_VERSION):
+        version = staged.path.rpartition("/")[2].removeprefix(_STAGED)
+        if exists(spark, f"{parent}{separator}{REPLACED}/{version}"):
+            _move(spark, staged.path, path)
+            return True
+    return False
+
+
 def make_temporary_folder(spark: SparkSession, path: str) -> Callable[[], None]:
     """Make a new folder; fails if there already is one. It goes at exit, or earlier by the call that is returned."""
     file_system, location = _resolve(spark, path)

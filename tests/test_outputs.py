@@ -50,6 +50,17 @@ def test_a_swap_that_fails_halfway_puts_the_earlier_table_back(spark, tmp_path):
     assert len(pd.read_parquet(tmp_path / "table")) == 3
 
 
+def test_a_swap_that_was_killed_halfway_is_finished_by_the_next_run(spark, tmp_path):
+    version = "table-20240101T000000-0000000b"
+    spark.range(1).write.parquet(f"{tmp_path}/_writing-table-20240101T000000-0000000a")
+    assert not files.settle(spark, f"{tmp_path}/table")
+    spark.range(2).write.parquet(f"{tmp_path}/_writing-{version}")
+    spark.range(3).write.parquet(f"{tmp_path}/{files.REPLACED}/{version}")
+    with pytest.raises(InterruptedError), files.replacing(spark, f"{tmp_path}/table"):
+        raise InterruptedError
+    assert len(pd.read_parquet(tmp_path / "table")) == 2
+
+
 def test_every_table_of_a_folder_is_exported(spark, tmp_path):
     outputs, rows = Outputs(spark, tmp_path), local_table(spark, [(1, "a"), (2, "b")], "id int, kind string")
     for name, parts in {"plain": [], "report/section": [], "partitioned": ["kind"]}.items():
