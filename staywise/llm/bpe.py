@@ -13,6 +13,7 @@ import unicodedata
 from collections.abc import Callable, Iterator, Mapping
 from dataclasses import dataclass
 from functools import cache
+from itertools import pairwise
 from pathlib import Path
 
 import numpy as np
@@ -111,13 +112,9 @@ class BytePairEncoding:
         return sink.getvalue().to_pybytes()
 
     def _rank_map(self) -> RankMap:
-        """The rank of every pair of tokens that spells a later token."""
-        pairs = {}
-        for piece, rank in self.ranks.items():
-            for cut in range(1, len(piece)):
-                if (left := self.ranks.get(piece[:cut], rank)) < rank > (right := self.ranks.get(piece[cut:], rank)):
-                    pairs[_symbols(left, right).encode()] = rank
-        return RankMap.build(pairs, self.n_ids)
+        """The rank of each merge, by the pair of tokens that it joins."""
+        merges = ((_last_merge(piece, self.ranks), rank) for piece, rank in self.ranks.items())
+        return RankMap.build({_symbols(*pair).encode(): rank for pair, rank in merges if pair}, self.n_ids)
 
     def _encode_word(self, word: Column, look_up: Callable[[Column], Column]) -> Column:
         """The ids of one word: starting from its bytes, merge the adjacent pair of lowest rank until none has a rank.
@@ -125,9 +122,8 @@ class BytePairEncoding:
         In a trained vocabulary a merge only makes pairs of higher rank, so all occurrences of a pair can be merged in
         one step, and a long run of one byte takes few steps.
         """
-        every_symbol = F.lit(_symbols(*range(self.n_ids)).encode())
 
-        def step(tokens: Column, _: Column) -> Column:
+        def step(tokens: Column, every_symbol: Column) -> Column:
             def pair(at: Column) -> Column:
                 return F.substring(tokens, at, 2 * _SYMBOL_BYTES)
 
@@ -147,7 +143,11 @@ class BytePairEncoding:
         every_byte = bytes(range(256))
         byte_symbols = _symbols(*(self.ranks[bytes([byte])] for byte in every_byte))
         start = F.translate(F.decode(word.cast("binary"), "ISO-8859-1"), every_byte.decode("latin-1"), byte_symbols)
-        folded = F.aggregate(F.array_repeat(F.lit(0), F.octet_length(word) - 1), start.cast("binary"), step)
+        steps = F.array_repeat(F.lit(0), F.octet_length(word) - 1)
+        folded = let(
+            F.lit(_symbols(*range(self.n_ids)).encode()),
+            lambda every_symbol: F.aggregate(steps, start.cast("binary"), lambda tokens, _: step(tokens, every_symbol)),
+        )
         symbols = F.split(F.replace(folded.cast("string"), F.lit(_FINISHED)), "")
         return F.transform(symbols, lambda symbol: F.ascii(symbol) - _FIRST_SYMBOL)
 
@@ -169,6 +169,17 @@ def _unicode_classes() -> dict[str, str]:
     return {rf"\p{{{kind}}}": "".join(c for c in known if unicodedata.category(c)[0] == kind) for kind in "LN"}
 
 
+def _last_merge(piece: bytes, ranks: Mapping[bytes, int]) -> list[int]:
+    """The two tokens that earlier merges make of a token's bytes, if they do; no other pair ever merges into it."""
+    rank, parts = ranks[piece], [bytes([byte]) for byte in piece]
+    while len(parts) > 2:
+        lowest, at = min((ranks.get(left + right, rank), at) for at, (left, right) in enumerate(pairwise(parts)))
+        if lowest >= rank:
+            break
+        parts[at : at + 2] = [parts[at] + parts[at + 1]]
+    return [ranks[part] for part in parts] if len(parts) == 2 else []
+
+
 def _symbols(*ranks: int) -> str:
     return "".join([chr(_FIRST_SYMBOL + rank) for rank in ranks])
 

@@ -37,6 +37,14 @@ def test_ids_equal_tiktoken_and_decode_to_the_text(spark, encoding, shared_bytes
         assert (ids, decoded) == (library.encode_ordinary(text or ""), (text or "").encode())
 
 
+def test_every_merge_of_the_vocabulary_is_made_as_tiktoken_makes_it(spark, encoding):
+    # With a letter added, few words are tokens themselves, so they have to be folded.
+    words = [piece.decode(errors="ignore") + "q" for piece in encoding.ranks]
+    texts = ["\n".join(words[start::50]) for start in range(50)]
+    encoded, library = encoding.encode(documents(spark, enumerate(texts))), tiktoken_for(encoding)
+    assert [row.token_ids for row in encoded.collect()] == [library.encode_ordinary(text) for text in texts]
+
+
 def test_the_lowest_rank_merges_first_and_ties_go_to_the_left(spark):
     encoding = BytePairEncoding(SINGLE_BYTES | {b"bc": 256, b"ab": 257, b"aa": 258, b"abc": 259})
     encoded = encoding.encode(documents(spark, enumerate(["abcd", "aaa", "aaab"])))

@@ -15,5 +15,5 @@ def test_keys_get_their_ranks_and_all_others_sort_after_them(spark, n_keys, rank
     keys = [number.to_bytes(8) for number in random.sample(range(20_000), 10_000)]
     ranks = {key: random.randrange(rank_limit) for key in keys[:n_keys]}
     found = RankMap.build(ranks, rank_limit).bind(lambda look_up: look_up(F.xxhash64("key")))
-    rows = local_table(spark, zip(keys), "key binary").select("key", found).collect()
+    rows = local_table(spark, zip(keys), "key binary").repartition(1).select("key", found).collect()
     assert {bytes(key): value - RANK_ZERO for key, value in rows if value < RANK_ZERO + rank_limit} == ranks
