@@ -3,8 +3,9 @@
 P(word | previous word) = P(class | previous class) * P(word | class). Tokens are the words between ASCII white
 space, with A to Z in lower case, and one end token per text, which also precedes the first word.
 
-The exact count of every token is kept in a table. The commonest are also sent to the tasks; the others are found
-by a join, which therefore has no frequent keys and moves a small part of the corpus.
+The exact count and the class of every token are kept in a table. The commonest are also sent to the tasks; the
+others are found by a join, which therefore has no frequent keys and moves a small part of the corpus. Which way a
+token takes changes neither the model nor a score.
 """
 
 from __future__ import annotations
@@ -20,20 +21,26 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from staywise.llm.batches import as_lists, blocks_of, offsets_of
+from staywise.llm.batches import as_lists, blocks_of, offsets_of, ranges_of
 from staywise.llm.exchange import CONTEXTS, exchange_classes, partial_contexts
-from staywise.llm.vocabulary import frequent_words
+from staywise.llm.vocabulary import frequent_words, ranked_words
 from staywise.sources.scratch import materialize
 
-# Rare and unknown words are clustered in groups, by the checksum of their last bytes.
+# Words under the minimum count and unknown words are clustered in groups, by the checksum of their last bytes.
 _ENDING_BYTES = 4
 _ENDING_GROUPS = 4096
-_PARTIAL_SCORE = "struct<n_tokens: long, n_known: long, count_score: double, class_score: double, rare: array<binary>>"
+_TOKENS_AT_ONCE = 1 << 19
+# A text's ``rare`` tokens, those outside the lexicon, and where each is ``at`` among the units or classes ``nearby``.
+_EXCERPT = "rare array<struct<word: binary, at: int>>, nearby array<int>"
+_PARTIAL_SCORE = f"n_tokens long, n_known long, count_score double, class_score double, {_EXCERPT}"
 
 
 @dataclass(frozen=True)
 class Lexicon:
-    """The commonest tokens, in falling order, and their counts. The first ``clustered`` are units of their own."""
+    """The commonest tokens, in falling order, and their counts.
+
+    The first ``clustered`` tokens of the whole vocabulary, which may be more than are here, are units of their own.
+    """
 
     words: pa.Array
     counts: np.ndarray
@@ -45,25 +52,19 @@ class Lexicon:
         return self.clustered + _ENDING_GROUPS
 
     def look_up(self, tokens: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """Each token's place in the lexicon, or -1, and its unit."""
+        """Each token's place in the lexicon and its unit, or else -1 and the unit that it has if it is unknown."""
         places = pc.index_in(tokens, value_set=self.words).fill_null(-1).to_numpy()
         grouped = (places < 0) | (places >= self.clustered)
-        endings = pc.binary_slice(tokens.filter(grouped), -_ENDING_BYTES, np.iinfo(np.int32).max).dictionary_encode()
-        groups = np.array([zlib.crc32(ending) % _ENDING_GROUPS for ending in endings.dictionary.to_pylist()], np.int32)
         units = places.copy()
-        units[grouped] = self.clustered + groups[endings.indices.to_numpy()]
+        units[grouped] = self.clustered + _ending_groups(tokens.filter(grouped))
         return places, units
 
-    def only_clustered(self) -> Lexicon:
-        """The part that is enough to find units."""
-        return Lexicon(pa.concat_arrays([self.words[: self.clustered]]), self.counts[: self.clustered], self.clustered)
-
 
 @dataclass(frozen=True)
 class ClassBigramModel:
-    """Token counts, the class of each unit, and the counts of class bigrams and of each class's different tokens."""
+    """The table of tokens, each unit's class, and the counts of class bigrams and of each class's different tokens."""
 
-    counts: DataFrame
+    words: DataFrame
     lexicon: Lexicon
     classes: np.ndarray
     bigrams: np.ndarray
@@ -78,34 +79,29 @@ class ClassBigramModel:
         n_classes: int = 32,
         passes: int = 8,
         smoothing: float = 0.1,
-        clustered_words: int = 20_000,
         min_count: int = 5,
         shared_bytes: int = 8 << 20,
     ) -> ClassBigramModel:
         """Learn from every token of every row; a null text is an empty one, and repeated rows count again.
 
-        The ``clustered_words`` commonest tokens with at least ``min_count`` occurrences are exchanged between
-        classes one by one, all others in groups with the same ending. ``shared_bytes`` bounds the lexicon.
+        Every token with at least ``min_count`` occurrences is exchanged between classes by itself. The others, with
+        too few contexts to judge by, move in groups with the same ending, which also give unknown tokens their class.
+        ``shared_bytes`` bounds the lexicon that is sent to the tasks and does not affect the model.
         """
         texts = docs.select(F.col(text_column).cast("string").alias("text"))
         partial_counts = texts.mapInArrow(_count_tokens, "word binary, count long")
         counts = materialize(partial_counts.groupBy("word").agg(F.sum("count").alias("count")), "token-counts")
         commonest_first = [("count", "descending"), ("word", "ascending")]
         common = frequent_words(counts, shared_bytes).toArrow().sort_by(commonest_first)
-        frequencies = common["count"].to_numpy()
-        clustered = min(clustered_words, int(np.count_nonzero(frequencies >= min_count)))
-        lexicon = Lexicon(common["word"].combine_chunks(), frequencies, clustered)
-        unit_lexicon = lexicon.only_clustered()
-
-        def count_bigrams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for tokens, _ in _tokenized(batch["text"] for batch in batches):
-                _, units = unit_lexicon.look_up(tokens)
-                yield partial_contexts(np.roll(units, 1), units, unit_lexicon.units)
-
-        classes, bigrams = exchange_classes(texts.mapInArrow(count_bigrams, CONTEXTS), lexicon.units, n_classes, passes)
-        sizes = dict(_with_classes(counts, unit_lexicon, classes).groupBy("word_class").count().collect())
+        ranked = ranked_words(counts.where(F.col("count") >= min_count))
+        lexicon = Lexicon(common["word"].combine_chunks(), common["count"].to_numpy(), ranked.count())
+        partials = _common_contexts(texts, lexicon).union(_rare_contexts(texts, lexicon, ranked))
+        classes, bigrams = exchange_classes(partials, lexicon.units, n_classes, passes)
+        vocabulary = ranked.unionByName(counts.where(F.col("count") < min_count), allowMissingColumns=True)
+        words = materialize(_with_classes(vocabulary, lexicon.clustered, classes), "word-classes")
+        sizes = dict(words.groupBy("word_class").count().collect())
         class_words = np.array([sizes.get(number, 0) for number in range(n_classes)])
-        return cls(counts, lexicon, classes, bigrams, class_words, smoothing)
+        return cls(words, lexicon, classes, bigrams, class_words, smoothing)
 
     @property
     def train_tokens(self) -> int:
@@ -114,7 +110,7 @@ class ClassBigramModel:
 
     def word_classes(self) -> DataFrame:
         """Every learned token as ``word, count, word_class``; the end token is the empty word."""
-        return _with_classes(self.counts, self.lexicon.only_clustered(), self.classes)
+        return self.words
 
     def score(self, docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
         """For every row its id, ``n_tokens``, ``n_known``, ``base_score``, ``score`` and ``perplexity``.
@@ -136,20 +132,29 @@ class ClassBigramModel:
                 by_token = [(~rare).astype(np.int64), log_counts[places], steps[np.roll(emitted, 1), emitted]]
                 sums = [np.add.reduceat(values, offsets[:-1]) for values in by_token]
                 yield pa.StructArray.from_arrays(
-                    [np.diff(offsets), *sums, as_lists(offsets_of(rare)[offsets], tokens.filter(rare))],
-                    ["n_tokens", "n_known", "count_score", "class_score", "rare"],
+                    [np.diff(offsets), *sums, *_excerpts(tokens, offsets, rare, emitted)],
+                    ["n_tokens", "n_known", "count_score", "class_score", "rare", "nearby"],
                 )
 
+        @F.arrow_udf("double")
+        def class_correction(nearby: pa.Array, found: pa.Array) -> pa.Array:
+            assumed, actual = nearby.flatten().to_numpy(), _corrected(nearby, found)
+            changes = steps[np.roll(actual, 1), actual] - steps[np.roll(assumed, 1), assumed]
+            return pa.array(np.add.reduceat(changes, _starts(nearby)))
+
         scored = docs.select(id_column, score_common(F.col(text_column).cast("string"))).toDF("id", "part")
         partial = materialize(scored.select(F.monotonically_increasing_id().alias("row"), "id", "part.*"), "scores")
-        found = partial.select("row", F.explode("rare").alias("word")).join(self.counts, "word")
+        found = partial.select("row", F.inline("rare")).join(self.words, "word")
         corrections = found.groupBy("row").agg(
-            F.count("*").alias("n_found"), F.sum(F.log10(F.col("count") / smoothing + 1)).alias("found_score")
+            F.count("*").alias("n_found"),
+            F.sum(F.log10(F.col("count") / smoothing + 1)).alias("found_score"),
+            _gather("word_class"),
         )
         count_score, n_tokens = F.col("count_score") + F.coalesce("found_score", F.lit(0.0)), F.col("n_tokens")
         unigram_mass = self.train_tokens + smoothing * (int(self.class_words.sum()) + 1)
-        score = count_score + F.col("class_score")
-        return partial.join(corrections, "row", "left").select(
+        corrected = partial.join(corrections, "row", "left").withColumn("change", class_correction("nearby", "found"))
+        score = count_score + F.col("class_score") + F.col("change")
+        return corrected.select(
             F.col("id").alias(id_column),
             n_tokens,
             (F.col("n_known") + F.coalesce("n_found", F.lit(0))).alias("n_known"),
@@ -185,9 +190,88 @@ def _count_tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         yield pa.record_batch(tokens.value_counts().flatten(), names=["word", "count"])
 
 
-def _with_classes(counts: DataFrame, lexicon: Lexicon, classes: np.ndarray) -> DataFrame:
+def _ending_groups(tokens: pa.Array) -> np.ndarray:
+    endings = pc.binary_slice(tokens, -_ENDING_BYTES, np.iinfo(np.int32).max).dictionary_encode()
+    groups = np.array([zlib.crc32(ending) % _ENDING_GROUPS for ending in endings.dictionary.to_pylist()], np.int32)
+    return groups[endings.indices.to_numpy()]
+
+
+def _common_contexts(texts: DataFrame, lexicon: Lexicon) -> DataFrame:
+    """Partial counts of the bigrams with both tokens in the lexicon."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for tokens, _ in _tokenized(batch["text"] for batch in batches):
+            places, units = lexicon.look_up(tokens)
+            counted = (places >= 0) & np.roll(places >= 0, 1)
+            yield partial_contexts(np.roll(units, 1)[counted], units[counted], lexicon.units)
+
+    return texts.mapInArrow(count, CONTEXTS)
+
+
+def _rare_contexts(texts: DataFrame, lexicon: Lexicon, ranked: DataFrame) -> DataFrame:
+    """Partial counts of all other bigrams, whose units a join finds among the ``ranked`` words."""
+    n_units = lexicon.units
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for tokens, offsets in _tokenized(batch["text"] for batch in batches):
+            places, units = lexicon.look_up(tokens)
+            yield pa.record_batch(_excerpts(tokens, offsets, places < 0, units), names=["rare", "nearby"])
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for start, end in ranges_of(batch["nearby"].value_lengths().to_numpy(), _TOKENS_AT_ONCE):
+                nearby, found, places = batch[start:end].columns
+                units = _corrected(nearby, found)
+                rare = np.bincount(_flat_places(nearby, places, places.flatten()), minlength=len(units)) > 0
+                counted = rare | np.roll(rare, 1)
+                yield partial_contexts(np.roll(units, 1)[counted], units[counted], n_units)
+
+    excerpts = materialize(texts.mapInArrow(cut, _EXCERPT).withColumn("row", F.monotonically_increasing_id()), "rare")
+    unshared = ranked.where(F.col("rank") >= len(lexicon.words))
+    found = excerpts.select("row", F.inline("rare")).join(unshared, "word").groupBy("row").agg(_gather("rank"))
+    return excerpts.join(found, "row", "left").select("nearby", "found", "rare.at").mapInArrow(count, CONTEXTS)
+
+
+def _excerpts(tokens: pa.Array, offsets: np.ndarray, rare: np.ndarray, values: np.ndarray) -> list[pa.Array]:
+    """The columns of ``_EXCERPT``, with the ``values`` of the rare tokens, of their neighbours and of the end token.
+
+    Since every excerpt ends as a text does, rolling any series of them keeps each bigram that has a rare token.
+    """
+    kept = rare | np.roll(rare, 1) | np.roll(rare, -1)
+    kept[offsets[1:] - 1] = True
+    places, rare_offsets = offsets_of(kept), offsets_of(rare)[offsets]
+    at = places[:-1][rare] - np.repeat(places[offsets[:-1]], np.diff(rare_offsets))
+    words = pa.StructArray.from_arrays([tokens.filter(rare), at.astype(np.int32)], ["word", "at"])
+    return [as_lists(rare_offsets, words), as_lists(places[offsets], values[kept].astype(np.int32))]
+
+
+def _gather(column: str) -> Column:
+    """The aggregate ``found``: the values that a join gave to the rare tokens of an excerpt."""
+    return F.collect_list(F.struct("at", F.col(column).cast("int").alias("value"))).alias("found")
+
+
+def _corrected(nearby: pa.Array, found: pa.Array) -> np.ndarray:
+    """The values of consecutive excerpts, with those that were ``found`` put in their places."""
+    values, entries = nearby.flatten().to_numpy().copy(), found.flatten()
+    values[_flat_places(nearby, found, entries.field("at"))] = entries.field("value").to_numpy()
+    return values
+
+
+def _flat_places(nearby: pa.Array, lists: pa.Array, at: pa.Array) -> np.ndarray:
+    """For the entries of one list per excerpt, their places among the values of all excerpts."""
+    return np.repeat(_starts(nearby), lists.value_lengths().fill_null(0).to_numpy()) + at.to_numpy()
+
+
+def _starts(lists: pa.Array) -> np.ndarray:
+    return offsets_of(lists.value_lengths().to_numpy())[:-1]
+
+
+def _with_classes(vocabulary: DataFrame, clustered: int, classes: np.ndarray) -> DataFrame:
+    """Replace each word's ``rank``, which is null if it moves with its ending, by its ``word_class``."""
+
     @F.arrow_udf("int")
-    def word_class(words: pa.Array) -> pa.Array:
-        return pa.array(classes[lexicon.look_up(words)[1]], pa.int32())
+    def word_class(words: pa.Array, ranks: pa.Array) -> pa.Array:
+        units = pc.coalesce(ranks, pa.array(clustered + _ending_groups(words), ranks.type))
+        return pa.array(classes[units.to_numpy()], pa.int32())
 
-    return counts.withColumn("word_class", word_class("word"))
+    return vocabulary.select("word", "count", word_class("word", "rank").alias("word_class"))

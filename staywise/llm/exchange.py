@@ -1,40 +1,46 @@
 """Exchange clustering (Kneser and Ney, 1993): classes under which a class bigram model fits a corpus best.
 
-The distributed form follows Uszkoreit and Brants (2008). A stored table has a row for each clustered unit with the
-counts of its neighbours. In a pass, tasks find the best class for a share of the units, all against the same class
-counts, and the counts are then taken anew. Only the classes and their counts leave the tasks.
+The distributed form follows Uszkoreit and Brants (2008). A stored table has a row for each shard of the clustered
+units, with the counts of each unit's neighbours. In a pass, tasks find the best class for a share of the units, all
+against the same class counts, and the counts are then taken anew. Only the classes, a byte per unit for up to 256
+classes, and their counts leave the tasks.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from itertools import batched, groupby
+from collections.abc import Iterator, Sequence
+from itertools import groupby
 from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from staywise.llm.batches import offsets_of
 from staywise.sources.scratch import materialize
 
-# Partial counts of the bigrams of one unit. With ``units`` in all, neighbour ``n`` follows the unit and neighbour
-# ``units + n`` precedes it. Both lists hold ``size`` unsigned integers, packed as narrowly as their values allow.
-CONTEXTS = "unit long, size long, neighbours binary, counts binary"
+# How often each unit comes after, and before, the units of a shard. Unit ``u`` is member ``u // shards`` of shard
+# ``u % shards``. Both sides are packed counts under the keys ``member * units + neighbour``.
+CONTEXTS = "shard long, after binary, before binary"
 
 _MIN_GAIN = 1e-6
-_UNITS_AT_ONCE = 64
-_UNITS_PER_FILE = 512
+_MIN_SHARDS = 1024
+_UNITS_PER_SHARD = 1024
+_SHARDS_PER_FILE = 32
+_PENDING_BYTES = 1 << 20
 
 
 def partial_contexts(left: np.ndarray, right: np.ndarray, units: int) -> pa.RecordBatch:
     """The bigrams of a block of text as rows of ``CONTEXTS``."""
-    bigrams, counts = np.unique(_narrow(left.astype(np.int64) * units + right), return_counts=True)
-    first, second = (part.astype(np.min_scalar_type(2 * units)) for part in np.divmod(bigrams, np.uint32(units)))
-    owners, neighbours = np.concatenate([first, second]), np.concatenate([second, first + units])
-    order, sizes = np.argsort(owners, kind="stable"), np.bincount(owners)
-    return _contexts(np.flatnonzero(sizes), sizes[sizes > 0], neighbours[order], np.tile(_narrow(counts), 2)[order])
+    shards, span, sides = _shards(units), _UNITS_PER_SHARD * units, []
+    for owners, neighbours in ((left, right), (right, left)):
+        members, homes = np.divmod(owners.astype(np.int64), shards)
+        keys, counts = np.unique(homes * span + members * units + neighbours, return_counts=True)
+        cuts = np.searchsorted(keys, np.arange(1, shards) * span)
+        sides.append(zip(np.split(keys % span, cuts), np.split(counts, cuts)))
+    filled = ((shard, *both) for shard, both in enumerate(zip(*sides)) if any(len(keys) for keys, _ in both))
+    return _contexts([(shard, _pack(*after), _pack(*before)) for shard, after, before in filled])
 
 
 def exchange_classes(partials: DataFrame, units: int, n_classes: int, passes: int) -> tuple[np.ndarray, np.ndarray]:
@@ -43,14 +49,14 @@ def exchange_classes(partials: DataFrame, units: int, n_classes: int, passes: in
     The first units, which should be the commonest, start in classes of their own and all others in the last class.
     Moves that together lower the likelihood are taken back and fewer units move at once from then on.
     """
-    by_unit = partials.repartition("unit").sortWithinPartitions("unit")
-    summed = by_unit.mapInArrow(lambda batches: _add_up(batches, units), CONTEXTS)
-    contexts = materialize(summed, "contexts", _UNITS_PER_FILE)
-    classes = np.minimum(np.arange(units), n_classes - 1)
+    summed = partials.repartition("shard").sortWithinPartitions("shard").mapInArrow(_add_up, CONTEXTS)
+    contexts = materialize(summed, "contexts", _SHARDS_PER_FILE)
+    classes = np.full(units, n_classes - 1, np.min_scalar_type(n_classes - 1))
+    classes[:n_classes] = np.arange(min(units, n_classes))
     bigrams = _class_bigrams(contexts, classes, n_classes)
     shares = 2
     for number in range(passes):
-        proposed = _best_classes(contexts.where(F.col("unit") % shares == number % shares), classes, bigrams)
+        proposed = _best_classes(contexts, classes, bigrams, number % shares, shares)
         if np.array_equal(proposed, classes):
             continue
         counted = _class_bigrams(contexts, proposed, n_classes)
@@ -66,96 +72,138 @@ def log_likelihood(bigrams: np.ndarray) -> float:
     return _xlogx(bigrams).sum() - _xlogx(bigrams.sum(axis=0)).sum() - _xlogx(bigrams.sum(axis=1)).sum()
 
 
-def move_gains(bigrams: np.ndarray, current: int, after: np.ndarray, before: np.ndarray, loops: int) -> np.ndarray:
-    """How the log likelihood changes if one unit goes to each class.
+def move_gains(
+    bigrams: np.ndarray, current: np.ndarray | int, after: np.ndarray, before: np.ndarray, loops: np.ndarray | int
+) -> np.ndarray:
+    """How the log likelihood changes if a unit alone goes to each class; for one unit, or for a row per unit.
 
     The unit is followed and preceded by other units of each class as often as ``after`` and ``before`` say, and
     follows itself ``loops`` times.
     """
-    rest = bigrams.astype(float)
-    rest[current] -= after
-    rest[:, current] -= before
-    rest[current, current] -= loops
-    base, within = _xlogx(rest), np.diagonal(rest)
-    changes = _xlogx(rest + after) - base + _xlogx(rest.T + before) - base.T
-    np.fill_diagonal(changes, _xlogx(within + after + before + loops) - np.diagonal(base))
-    gains = changes.sum(axis=1)
-    for totals, own in ((rest.sum(axis=1) + before, after.sum()), (rest.sum(axis=0) + after, before.sum())):
-        gains -= _xlogx(totals + own + loops) - _xlogx(totals)
-    return gains - gains[current]
+    shape, bigrams = after.shape, bigrams.astype(float)
+    after, before, loops = np.atleast_2d(after), np.atleast_2d(before), np.reshape(loops, (-1, 1))
+    is_current = np.reshape(current, (-1, 1)) == np.arange(len(bigrams))
+
+    def growth(counts: np.ndarray, own: np.ndarray, is_included: np.ndarray) -> np.ndarray:
+        rest = counts - is_included * own
+        return _xlogx(rest + own) - _xlogx(rest)
+
+    gains = growth(np.diagonal(bigrams), after + before + loops, is_current)
+    for table, side, opposite in ((bigrams.T, after, before), (bigrams, before, after)):
+        gains -= growth(table.sum(axis=0), side.sum(axis=1, keepdims=True) + loops, is_current)
+        # Most units meet only a few classes, and the counts of the others do not change.
+        rows, met = np.nonzero(side)
+        counts, is_own_class = table[met], is_current[rows, met]
+        counts[is_own_class] -= opposite[rows[is_own_class]]
+        changes = growth(counts, side[rows, met][:, None], is_current[rows])
+        changes[np.arange(len(met)), met] = 0
+        firsts = np.flatnonzero(np.diff(rows, prepend=-1))
+        gains[rows[firsts]] += np.add.reduceat(changes, firsts)
+    return (gains - gains[is_current][:, None]).reshape(shape)
 
 
 def _xlogx(counts: np.ndarray) -> np.ndarray:
     return counts * np.log(np.maximum(counts, 1))
 
 
-def _narrow(values: np.ndarray) -> np.ndarray:
-    return values.astype(np.min_scalar_type(values.max()), copy=False)
+def _shards(units: int) -> int:
+    """A power of two, like the number of shares, so that a pass reads only the shards of its share."""
+    return max(_MIN_SHARDS, 1 << ((units - 1) // _UNITS_PER_SHARD).bit_length())
 
 
-def _contexts(owners: np.ndarray, sizes: np.ndarray, neighbours: np.ndarray, counts: np.ndarray) -> pa.RecordBatch:
-    def packed(values: np.ndarray) -> pa.Array:
-        offsets = (offsets_of(sizes) * values.itemsize).astype(np.int32)
-        return pa.Array.from_buffers(pa.binary(), len(sizes), [None, pa.py_buffer(offsets), pa.py_buffer(values)])
+def _pack(keys: np.ndarray, counts: np.ndarray) -> bytes:
+    """The steps between rising keys, and their counts, with bytes of equal weight together, which compresses well."""
+    if not len(keys):
+        return b""
+    values = np.array([keys, counts], "<i8")
+    values[0, 1:] -= keys[:-1]
+    widths = [(most.bit_length() + 7) // 8 for most in values.max(axis=1).tolist()]
+    planes = [own.view(np.uint8).reshape(-1, 8).T[:width].tobytes() for own, width in zip(values, widths)]
+    return bytes(widths) + zstandard.compress(b"".join(planes), 1)
 
-    lists = [packed(_narrow(values)) for values in (neighbours, counts)]
-    return pa.record_batch([owners, sizes, *lists], names=["unit", "size", "neighbours", "counts"])
 
+def _unpack(packed: bytes) -> tuple[np.ndarray, np.ndarray]:
+    if not packed:
+        return np.zeros(0, np.int64), np.zeros(0, np.int64)
+    places = [*range(packed[0]), *range(8, 8 + packed[1])]
+    planes = np.frombuffer(zstandard.decompress(packed[2:]), np.uint8).reshape(len(places), -1)
+    values = np.zeros((planes.shape[1], 16), np.uint8)
+    for place, plane in zip(places, planes):
+        values[:, place] = plane
+    steps, counts = values.view("<i8").T
+    return steps.cumsum(), counts
 
-def _rows(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+
+def _sum_packed(parts: Sequence[bytes]) -> bytes:
+    keys, counts = map(np.concatenate, zip(*map(_unpack, parts)))
+    order = np.argsort(keys)
+    firsts = np.flatnonzero(np.diff(keys[order], prepend=-1))
+    return _pack(keys[order[firsts]], np.add.reduceat(counts[order], firsts))
+
+
+def _contexts(rows: Sequence[tuple[int, bytes, bytes]]) -> pa.RecordBatch:
+    schema = pa.schema({"shard": pa.int64(), "after": pa.binary(), "before": pa.binary()})
+    return pa.RecordBatch.from_pylist([dict(zip(schema.names, row)) for row in rows], schema)
+
+
+def _rows(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
     for batch in batches:
-        for unit, size, *lists in zip(*(column.to_pylist() for column in batch.columns)):
-            yield unit, *(np.frombuffer(packed, f"u{len(packed) // size}") for packed in lists)
+        yield from zip(*(column.to_pylist() for column in batch.columns))
 
 
-def _add_up(batches: Iterator[pa.RecordBatch], units: int) -> Iterator[pa.RecordBatch]:
-    """Fold the consecutive partial rows of each unit into one, holding only its running totals."""
+def _add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Fold the consecutive partial rows of each shard into one, holding only its totals and a few pending rows."""
+    for shard, parts in groupby(_rows(batches), itemgetter(0)):
+        held, pending = [], 0
+        for _, *sides in parts:
+            if pending > _PENDING_BYTES:
+                held, pending = [list(map(_sum_packed, zip(*held)))], 0
+            held.append(sides)
+            pending += sum(map(len, sides))
+        yield _contexts([(shard, *map(_sum_packed, zip(*held)))])
 
-    def merged() -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-        for unit, parts in groupby(_rows(batches), itemgetter(0)):
-            totals = np.zeros(2 * units, np.uint64)
-            for _, neighbours, counts in parts:
-                totals[neighbours] += counts
-            seen = np.flatnonzero(totals > 0)
-            yield unit, seen, totals[seen]
 
-    for rows in batched(merged(), _UNITS_AT_ONCE):
-        owners, neighbours, counts = zip(*rows)
-        sizes = np.array([len(part) for part in counts])
-        yield _contexts(np.array(owners), sizes, np.concatenate(neighbours), np.concatenate(counts))
+def _profiles(shard: int, side: bytes, classes: np.ndarray, n_classes: int) -> tuple[np.ndarray, np.ndarray]:
+    """For each member of a shard, its neighbours on one side by class, and how often it is its own neighbour."""
+    units, (keys, counts) = len(classes), _unpack(side)
+    shards, members = _shards(units), keys // units
+    neighbours, size = keys - members * units, len(range(shard, units, shards))
+    by_class = np.bincount(members * n_classes + classes[neighbours], counts, size * n_classes)
+    is_loop = neighbours == members * shards + shard
+    return by_class.reshape(size, n_classes), np.bincount(members[is_loop], counts[is_loop], size)
 
 
 def _class_bigrams(contexts: DataFrame, classes: np.ndarray, n_classes: int) -> np.ndarray:
-    sided = np.concatenate([classes, classes + n_classes])
+    shards = _shards(len(classes))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bigrams = np.zeros((n_classes, n_classes))
-        for unit, neighbours, counts in _rows(batches):
-            bigrams[classes[unit]] += np.bincount(sided[neighbours], counts, n_classes)[:n_classes]
+        for shard, after in _rows(batches):
+            np.add.at(bigrams, classes[shard::shards], _profiles(shard, after, classes, n_classes)[0])
         cells = np.flatnonzero(bigrams)
         yield pa.record_batch({"cell": cells, "count": bigrams.ravel()[cells].astype(np.int64)})
 
-    totals = contexts.mapInArrow(count, "cell long, count long").groupBy("cell").agg(F.sum("count")).toArrow()
-    cells, counts = (column.to_numpy() for column in totals.columns)
+    partial = contexts.select("shard", "after").mapInArrow(count, "cell long, count long")
+    cells, counts = (column.to_numpy() for column in partial.groupBy("cell").agg(F.sum("count")).toArrow().columns)
     return np.bincount(cells, counts, n_classes**2).reshape(n_classes, n_classes)
 
 
-def _best_classes(contexts: DataFrame, classes: np.ndarray, bigrams: np.ndarray) -> np.ndarray:
-    n_classes = len(bigrams)
-    sided = np.concatenate([classes, classes + n_classes])
+def _best_classes(contexts: DataFrame, classes: np.ndarray, bigrams: np.ndarray, share: int, shares: int) -> np.ndarray:
+    """The classes after each unit whose number is ``share`` modulo ``shares`` has made its best move."""
+    n_classes, shards = len(bigrams), _shards(len(classes))
 
     def move(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        moves = {}
-        for unit, neighbours, counts in _rows(batches):
-            profile = np.bincount(sided[neighbours], counts, 2 * n_classes).reshape(2, n_classes)
-            loops = counts[neighbours == unit].sum()
-            profile[:, classes[unit]] -= loops
-            gains = move_gains(bigrams, classes[unit], *profile, loops)
-            if gains.max() > _MIN_GAIN:
-                moves[unit] = int(gains.argmax())
-        yield pa.record_batch([pa.array(list(part), pa.int32()) for part in (moves, moves.values())], ["unit", "to"])
-
-    moves = contexts.mapInArrow(move, "unit int, to int").toArrow()
-    proposed = classes.copy()
-    proposed[moves["unit"].to_numpy()] = moves["to"].to_numpy()
+        for shard, *sides in _rows(batches):
+            (after, loops), (before, _) = (_profiles(shard, side, classes, n_classes) for side in sides)
+            current = classes[shard::shards]
+            own = np.eye(n_classes)[current] * loops[:, None]
+            gains = move_gains(bigrams, current, after - own, before - own, loops)
+            moves = (gains.max(axis=1) > _MIN_GAIN) & (np.arange(shard, len(classes), shards) % shares == share)
+            chosen = np.where(moves, gains.argmax(axis=1), current).astype(classes.dtype)
+            yield pa.record_batch({"shard": [shard], "classes": [chosen.tobytes()]})
+
+    period, proposed = min(shares, shards), classes.copy()
+    moved = contexts.where(F.col("shard") % period == share % period).mapInArrow(move, "shard long, classes binary")
+    for shard, chosen in moved.collect():
+        proposed[shard::shards] = np.frombuffer(chosen, classes.dtype)
     return proposed

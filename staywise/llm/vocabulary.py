@@ -1,10 +1,12 @@
-"""The frequent end of a vocabulary, which is small enough to send to every task."""
+"""The ranks of a vocabulary, and its frequent end, which is small enough to send to every task."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from staywise.sources.scratch import local_table, materialize
+
 _ENTRY_BYTES = 8
 _LEVELS_PER_DOUBLING = 4
 
@@ -22,3 +24,18 @@ def frequent_words(counts: DataFrame, max_bytes: int) -> DataFrame:
         if max_bytes < 0:
             return counts.where(level > value)
     return counts
+
+
+def ranked_words(counts: DataFrame) -> DataFrame:
+    """A table of ``word, count`` with each word's ``rank`` from 0, by falling count and then by word.
+
+    Every task numbers its own range of that order; only the sizes of the ranges are collected.
+    """
+    ordered = counts.orderBy(F.desc("count"), "word")
+    marks = {"part": F.spark_partition_id(), "row": F.monotonically_increasing_id()}
+    stored, shifts, rank = materialize(ordered.withColumns(marks), "ranked-words"), [], 0
+    for part, first, size in sorted(stored.groupBy("part").agg(F.min("row"), F.count("*")).collect()):
+        shifts.append((part, rank - first))
+        rank += size
+    shifted = stored.join(F.broadcast(local_table(counts.sparkSession, shifts, "part int, shift long")), "part")
+    return shifted.select("word", "count", (F.col("row") + F.col("shift")).alias("rank"))

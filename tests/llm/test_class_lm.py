@@ -84,6 +84,27 @@ def test_scores_are_transitions_times_emissions(spark, model):
     assert_same_rows(sorted(found, key=lambda row: row[3]), sorted(expected, key=lambda row: row[3]))
 
 
+def test_every_word_of_a_large_vocabulary_is_classed_by_its_own_contexts(spark):
+    """All 24,000 words end alike, so only their neighbours tell the two kinds apart."""
+    frames = ["the {} runs", "we {} it"]
+    texts = [frames[number % 2].format(f"{number:05}ling") for number in range(24_000)] * 5
+    fitted = ClassBigramModel.fit(documents(spark, enumerate(texts)).coalesce(2), n_classes=8, passes=4)
+    rows = [row for row in fitted.word_classes().collect() if row.word.endswith(b"ling")]
+    nouns, verbs = ({row.word_class for row in rows if int(row.word[:5]) % 2 == kind} for kind in range(2))
+    assert len(rows) == 24_000 and not nouns & verbs
+
+
+@pytest.mark.parametrize("shared_bytes", [0, 60])
+def test_the_size_of_the_lexicon_changes_neither_classes_nor_scores(spark, model, shared_bytes):
+    docs = documents(spark, enumerate(TRAINING)).coalesce(2)
+    joined = ClassBigramModel.fit(docs, n_classes=8, passes=4, shared_bytes=shared_bytes)
+    assert len(joined.lexicon.words) < len(model.lexicon.words)
+    assert np.array_equal(joined.bigrams, model.bigrams)
+    assert sorted(joined.word_classes().collect()) == sorted(model.word_classes().collect())
+    unseen = documents(spark, enumerate([*sentences("unseen", 20), None, "owl owl gnu yeti the", "gnu"]))
+    assert_same_rows(joined.score(unseen), model.score(unseen).collect())
+
+
 def test_to_a_model_of_nothing_every_token_is_unknown(spark):
     model = ClassBigramModel.fit(documents(spark, []), passes=1)
     [row] = model.score(documents(spark, [(1, "two words")])).collect()
