@@ -85,6 +85,10 @@ def read_archives(files: DataFrame, split_bytes: int = 2 << 30) -> DataFrame:
     reports the bytes up to there as a row of ``record_type`` ``gap`` with the failed check as ``damage``. So the
     rows' ``offset`` and ``length`` account for every byte of a file.
 
+    A member with several records, such as a file compressed as a whole, is streamed whatever its size and salvaged in
+    the same way; its records and the gaps between them share its offset and length. If it breaks off, the records up
+    to there are kept; if it is corrupt, those that have a digest to vouch for them.
+
     ``fields`` has the header by lower-case name. ``payload_bytes`` and the base32 SHA-1 ``payload_digest`` are
     computed from the payload; a revisit has none and gives what its headers state about the original's. Files that
     are listed twice are read once, and null or empty ones give no rows. A file larger than ``split_bytes`` is shared
@@ -140,15 +144,18 @@ def _salvage(split: dict) -> Iterator[dict]:
             return
         while offset < archive.size:
             try:
-                records, following = archive.records_at(offset)
+                parts, following, damage = archive.records_at(offset)
                 if offset >= end:
                     return
-                rows = map(_describe, records)
-            except Damage as damage:
+                place = {"path": path, "offset": offset, "length": following - offset}
+                yield from (_describe(part) | place for part in parts)
+                offset = following
+            except Damage as error:
+                damage = error
+            if damage:
                 following = archive.next_sound(offset + 1, archive.size)
-                rows = [{"record_type": GAP, "damage": str(damage)}]
-            yield from (row | {"path": path, "offset": offset, "length": following - offset} for row in rows)
-            offset = following
+                yield _describe(damage) | {"path": path, "offset": offset, "length": following - offset}
+                offset = following
 
 
 def _reaches(splits: Iterator[dict]) -> Iterator[dict]:
@@ -158,8 +165,10 @@ def _reaches(splits: Iterator[dict]) -> Iterator[dict]:
         yield {"path": split["path"], "start": split["end"], "reach": reach}
 
 
-def _describe(record: Record) -> dict:
-    fields, http_header, payload = record
+def _describe(part: Record | Damage) -> dict:
+    if isinstance(part, Damage):
+        return {"record_type": GAP, "damage": str(part)}
+    fields, http_header, payload = part
     row = {
         "record_type": fields["warc-type"],
         "target_uri": fields.get("warc-target-uri"),

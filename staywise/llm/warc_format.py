@@ -4,14 +4,16 @@ from __future__ import annotations
 
 import base64
 import hashlib
+import math
 import re
 import zlib
-from collections.abc import Mapping
+from collections.abc import Iterable, Iterator, Mapping
+from contextlib import suppress
 from typing import NamedTuple
 
 import pyarrow as pa
 
-# A length or a compressed member that claims more than a row can hold is taken for damage.
+# A record that claims more than a row can hold is taken for damage.
 MAX_RECORD_BYTES = 1 << 30
 
 _BLANK_LINE = b"\r\n\r\n"
@@ -22,6 +24,7 @@ _MARKER = re.compile(re.escape(_GZIP_MAGIC) + b"|" + _VERSION_LINE.pattern)
 _GZIP_WINDOW = 16 + zlib.MAX_WBITS
 _MANDATORY_FIELDS = {"warc-type", "warc-record-id", "warc-date", "content-length"}
 _DIGESTS = ("md5", "sha1", "sha256", "sha512")
+_TRUNCATED = "truncated gzip member"
 _MAX_HEADER_BYTES = 1 << 20
 _BUFFER_BYTES = 4 << 20
 _STEP_BYTES = 1 << 14
@@ -52,27 +55,30 @@ def serialize(fields: Mapping[str, object], block: bytes, compression_level: int
     return record if compression_level is None else zlib.compress(record, compression_level, _GZIP_WINDOW)
 
 
-class Archive:
-    """Buffered reads at any offset of a file of plain records, gzip members, or both."""
+class Span(NamedTuple):
+    """The records of some bytes and the damage between them, where they end, and any damage that cuts them short."""
+
+    parts: Iterable[Record | Damage]
+    end: int
+    broken_by: Damage | None = None
 
-    def __init__(self, file: pa.NativeFile) -> None:
-        self.size = file.size()
-        self._file, self._buffer, self._buffer_start = file, b"", 0
 
-    def records_at(self, offset: int) -> tuple[list[Record], int]:
-        """The records of the member or plain record at ``offset``, and where it ends; raises :class:`Damage`."""
-        compressed = self._read(offset, len(_GZIP_MAGIC)) == _GZIP_MAGIC
-        content, end = self._member_at(offset) if compressed else self._plain_at(offset)
-        records, position = [], 0
-        while not records or position < len(content):
-            record, position = _parse_record(content, position)
-            records.append(record)
-        return records, end
+class _Reader:
+    """Plain records at any offset of the ``size`` bytes that a subclass can ``_read``."""
+
+    size: int
+    _marker = _VERSION_LINE
+
+    def records_at(self, offset: int) -> Span:
+        """The record at ``offset``; raises :class:`Damage`."""
+        content, end = self._plain_at(offset)
+        return Span([_parse_record(content, 0)[0]], end)
 
     def next_sound(self, offset: int, before: int) -> int:
-        """The first offset in a range where a member or version line passes all checks, or else the range's end."""
+        """The first offset in a range where a member or version line gives a sound record, or else the range's end."""
         while offset < before:
-            marker = _MARKER.search(self._read(offset, _STEP_BYTES + _VERSION_BYTES))
+            self._release(offset)
+            marker = self._marker.search(self._read(offset, _STEP_BYTES + _VERSION_BYTES))
             offset += marker.start() if marker else _STEP_BYTES
             if marker and offset < before:
                 try:
@@ -82,20 +88,6 @@ class Archive:
                     offset += 1
         return before
 
-    def _member_at(self, offset: int) -> tuple[bytes, int]:
-        inflater, parts, size = zlib.decompressobj(_GZIP_WINDOW), [], 0
-        while not inflater.eof:
-            if not (chunk := self._read(offset, _STEP_BYTES)):
-                raise Damage("truncated gzip member")
-            try:
-                parts.append(inflater.decompress(chunk))
-            except zlib.error as error:
-                raise Damage("corrupt gzip member") from error
-            offset, size = offset + len(chunk), size + len(parts[-1])
-            if size > MAX_RECORD_BYTES:
-                raise Damage("oversized gzip member")
-        return b"".join(parts), offset - len(inflater.unused_data)
-
     def _plain_at(self, offset: int) -> tuple[bytes, int]:
         head = self._read(offset, _STEP_BYTES)
         _, _, block_end = _parse_header(head if _BLANK_LINE in head else self._read(offset, _MAX_HEADER_BYTES), 0)
@@ -104,6 +96,110 @@ class Archive:
         length = block_end + len(_BLANK_LINE)
         return self._read(offset, length), offset + length
 
+    def _read(self, offset: int, count: int) -> bytes:
+        raise NotImplementedError
+
+    def _release(self, offset: int) -> None:
+        """No byte before ``offset`` will be read again."""
+
+
+class _Member:
+    """One reading of a gzip member: how far it got in the file, the ``size`` it gave, and any ``damage`` it met."""
+
+    def __init__(self, archive: Archive, offset: int) -> None:
+        self.end, self.size, self.damage = offset, 0, None
+        self._archive, self._inflater, self._step = archive, zlib.decompressobj(_GZIP_WINDOW), _STEP_BYTES
+
+    def inflate(self, count: int) -> bytes:
+        """The next ``count`` bytes, or those up to the member's end or its damage."""
+        parts, wanted = [], self.size + count
+        while self.size < wanted and not self._inflater.eof and not self.damage:
+            chunk, before = self._archive._read(self.end, self._step), self._inflater.copy()
+            try:
+                parts.append(self._inflater.decompress(chunk, wanted - self.size))
+            except zlib.error:
+                # A failed call gives nothing, so the bytes up to the fault are fed again one by one.
+                self.damage = Damage("corrupt gzip member") if self._step == 1 else None
+                self._inflater, self._step = before, 1
+                continue
+            left = self._inflater.unused_data if self._inflater.eof else self._inflater.unconsumed_tail
+            self.end, self.size = self.end + len(chunk) - len(left), self.size + len(parts[-1])
+            if not chunk and not parts[-1]:
+                self.damage = Damage(_TRUNCATED)
+        return b"".join(parts)
+
+    def skip_to(self, size: float) -> int:
+        """Inflate without keeping anything, until ``size`` bytes are given in all; returns the place in the file."""
+        while self.inflate(min(size - self.size, _BUFFER_BYTES)):
+            pass
+        return self.end
+
+
+class _Content(_Reader):
+    """The inflated bytes of a member as a stream, held only from the current record on."""
+
+    def __init__(self, member: _Member, size: int) -> None:
+        self.size, self._member, self._held, self._start = size, member, bytearray(), 0
+
+    def parts(self, needs_digest: bool) -> Iterator[tuple[Record | Damage, int]]:
+        """Every sound record and every gap, each with its end."""
+        offset = 0
+        while offset < self.size:
+            self._release(offset)
+            try:
+                [part], offset, _ = self.records_at(offset)
+                if needs_digest and not _has_digest(part.fields):
+                    part = Damage("no digest in a corrupt gzip member")
+            except Damage as damage:
+                part, offset = damage, self.next_sound(offset + 1, self.size)
+            yield part, offset
+
+    def _read(self, offset: int, count: int) -> bytes:
+        self._held += self._member.inflate(offset + count - self._member.size)
+        return bytes(memoryview(self._held)[offset - self._start : offset - self._start + count])
+
+    def _release(self, offset: int) -> None:
+        del self._held[: offset - self._start]
+        self._start = offset
+
+
+class Archive(_Reader):
+    """Buffered reads at any offset of a file of plain records, gzip members, or both."""
+
+    _marker = _MARKER
+
+    def __init__(self, file: pa.NativeFile) -> None:
+        self.size = file.size()
+        self._file, self._buffer, self._buffer_start = file, b"", 0
+
+    def records_at(self, offset: int) -> Span:
+        """The member or plain record at ``offset``; raises :class:`Damage` unless it has a sound record."""
+        if self._read(offset, len(_GZIP_MAGIC)) != _GZIP_MAGIC:
+            return super().records_at(offset)
+        member = _Member(self, offset)
+        head, end = member.inflate(_BUFFER_BYTES), member.skip_to(math.inf)
+        # The usual member, one small and sound record, is inflated only once.
+        with suppress(Damage):
+            record, length = _parse_record(head, 0)
+            if length == member.size and not member.damage:
+                return Span([record], end)
+
+        def parts() -> Iterator[tuple[Record | Damage, int]]:
+            is_corrupt = member.damage is not None and str(member.damage) != _TRUNCATED
+            return _Content(_Member(self, offset), member.size).parts(needs_digest=is_corrupt)
+
+        sound = ((number, until) for number, (part, until) in enumerate(parts()) if isinstance(part, Record))
+        if not member.damage:
+            if not any(sound):
+                raise next((part for part, _ in parts()), Damage("no version line"))
+            return Span((part for part, _ in parts()), end)
+        last = max(sound, default=None)
+        # A record that has a member to itself stands or falls with the member's checksum.
+        if last in (None, (0, member.size)):
+            raise member.damage
+        saved = (part for part, until in parts() if until <= last[1])
+        return Span(saved, _Member(self, offset).skip_to(last[1] - 1) - 1, member.damage)
+
     def _read(self, offset: int, count: int) -> bytes:
         if (count := min(count, self.size - offset)) <= 0:
             return b""
@@ -151,6 +247,12 @@ def _parse_record(content: bytes, start: int) -> tuple[Record, int]:
     return Record(fields, http_header, payload), block_end + len(_BLANK_LINE)
 
 
+def _has_digest(fields: Mapping[str, str]) -> bool:
+    """Whether a record with these fields has had its content checked."""
+    of_payload = "" if fields["warc-type"] == "revisit" else fields.get("warc-payload-digest", "")
+    return fields.get("warc-block-digest", of_payload).lower().partition(":")[0] in _DIGESTS
+
+
 def _check_digest(labelled: str, content: bytes, what: str) -> None:
     algorithm, _, stated = labelled.lower().partition(":")
     if algorithm in _DIGESTS:

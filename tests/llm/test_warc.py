@@ -7,8 +7,10 @@ from itertools import accumulate
 from pathlib import Path
 from random import Random
 
+import pyarrow as pa
 import pytest
 
+from staywise.llm import warc_format
 from staywise.llm.queries import archived_pages
 from staywise.llm.storage import list_files
 from staywise.llm.warc import quarantined_gaps, read_archives, write_archives
@@ -83,6 +85,37 @@ def test_a_file_compressed_as_a_whole_is_read(spark, tmp_path):
     assert [row.target_uri for row in read_archives(list_files(spark, str(tmp_path))).collect()] == ["a", "b"]
 
 
+def test_the_size_limit_holds_for_each_record_of_a_member(monkeypatch):
+    monkeypatch.setattr(warc_format, "MAX_RECORD_BYTES", 2_000)
+    monkeypatch.setattr(warc_format, "_BUFFER_BYTES", 5_000)
+    names = [str(number) for number in range(300)]
+    content = gzip.compress(b"".join(map(record, names)) + record("large", block=b"x" * 2_001))
+    (*records, damage), end, *_ = warc_format.Archive(pa.BufferReader(content)).records_at(0)
+    assert [one.fields["warc-target-uri"] for one in records] == names
+    assert (str(damage), end) == ("impossible content length", len(content))
+
+
+def test_damage_in_a_member_spares_its_other_records(spark, tmp_path):
+    a, b, c = map(record, "abc")
+    unsigned = b.replace(b"WARC-Block-Digest", b"Comment")
+    cases = {
+        "record": (gzip.compress(a + flipped(b, -30) + c), ["a", "block digest differs", "c"]),
+        "tail": (gzip.compress(a + b + c)[:-40], ["a", "b", "truncated gzip member"]),
+        "stored": (gzip.compress(a + b + c, 0)[:-40] + record("d", level=6), ["a", "b", "corrupt gzip member", "d"]),
+        "checksum": (
+            flipped(gzip.compress(a + unsigned + c), -6),
+            ["a", "no digest in a corrupt gzip member", "c", "corrupt gzip member"],
+        ),
+    }
+    for name, (content, _) in cases.items():
+        (tmp_path / name).write_bytes(content)
+    rows = read_archives(list_files(spark, str(tmp_path)), split_bytes=333).collect()
+    for name, (content, expected) in cases.items():
+        own = sorted((row for row in rows if row.path.endswith(name)), key=lambda row: row.offset)
+        assert [row.damage or row.target_uri for row in own] == expected
+        assert sum(length for _, length in {(row.offset, row.length) for row in own}) == len(content)
+
+
 @pytest.mark.parametrize("level", [None, 1])
 def test_payloads_read_back_and_revisits_point_to_their_response(spark, tmp_path, level):
     twin, long = "<p>twin é</p>\r\n\r\nWARC/1.1\r\n", "<p>long</p>" * 500_000
