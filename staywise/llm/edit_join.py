@@ -25,6 +25,11 @@ _CLASS_BITS = 4
 _PAIRS_PER_EDIT = 4
 
 
+def allowed_edits(length: Column, max_distance: int, full_length: int) -> Column:
+    """``max_distance`` from ``full_length`` characters on, and below that fewer edits in proportion, rounded down."""
+    return F.when(length >= full_length, max_distance).otherwise(F.floor(length * max_distance / max(full_length, 1)))
+
+
 def with_keys(lines: DataFrame, max_distance: int) -> DataFrame:
     """Add to each ``line`` its ``length``, the index keys of its ``segments``, and its other ``probes``.
 
@@ -65,13 +70,17 @@ class SegmentIndex:
     """Indexed lines, and those of their probes that lead to a bucket with an earlier line."""
 
     max_distance: int
+    full_length: int
     texts: DataFrame
     segments: DataFrame
     probes: DataFrame
 
     @classmethod
-    def build(cls, lines: DataFrame, max_distance: int) -> SegmentIndex:
-        """Index rows of a non-null ``line`` and a unique ``place`` of any sortable type; smaller is earlier."""
+    def build(cls, lines: DataFrame, max_distance: int, full_length: int = 0) -> SegmentIndex:
+        """Index rows of a non-null ``line`` and a unique ``place`` of any sortable type; smaller is earlier.
+
+        Two lines are close if they are within the :func:`allowed_edits` of the longer one.
+        """
         numbered = with_keys(lines, max_distance).withColumn("number", F.monotonically_increasing_id())
         texts = materialize(numbered, "indexed-lines")
         signed = texts.join(_pair_parities(texts), "number")
@@ -86,7 +95,7 @@ class SegmentIndex:
         crowded = lookup(buckets.where(F.col("lines") > BUCKET_LINES).select("key", "lines"), "key")
         part = F.coalesce(F.pmod(F.xxhash64("found.place"), _parts()), F.lit(0))
         dealt = crowded.join(segments).select("key", part.alias("part"), "found")
-        return cls(max_distance, texts.select("place", "line"), dealt, useful)
+        return cls(max_distance, full_length, texts.select("place", "line"), dealt, useful)
 
     def all_pairs(self) -> DataFrame:
         """Every pair of lines within the distance, once: ``place, earlier, distance``."""
@@ -119,7 +128,9 @@ class SegmentIndex:
         pairs = plausible.select(entry["place"].alias("place"), found["place"].alias("earlier")).distinct()
         spelled = pairs.join(self.texts, "place").join(self.texts.toDF("earlier", "earlier_line"), "earlier")
         distance = bounded_distance(F.col("line"), F.col("earlier_line"), self.max_distance)
-        if_close = F.filter(F.array(distance), lambda value: value <= self.max_distance)
+        longer = F.greatest(F.length("line"), F.length("earlier_line"))
+        allowed = allowed_edits(longer, self.max_distance, self.full_length)
+        if_close = F.filter(F.array(distance), lambda value: value <= allowed)
         return spelled.select("place", "earlier", F.explode(if_close).alias("distance"))
 
 

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from staywise.llm.edit_join import SegmentIndex, with_keys, with_partners
+from staywise.llm.edit_join import SegmentIndex, allowed_edits, with_keys, with_partners
 from staywise.llm.frames import document_key, lookup, pack, unpack, without_positions
 from staywise.sources.scratch import materialize
 
@@ -29,7 +29,8 @@ def deduplicate_lines(
     """All rows, each text without the lines that are within ``max_distance`` edits of any earlier line.
 
     Lines end at line feeds and are ordered by document id, null first, and then by position. Blank lines always
-    stay. Lines under ``min_length`` characters, where a few edits make a different line, only match their copies.
+    stay. A few edits make a short line a different one, so if the longer of two lines has under ``min_length``
+    characters, the distance shrinks in proportion: by default it is one edit for every ten characters, up to two.
 
     Adds ``n_lines``, counted before the removal, and ``removed``: for each removed line its ``line_no`` from 0, the
     ``source_id`` and ``source_line_no`` of an earlier line that it repeats, and their ``distance``. Input columns
@@ -40,7 +41,8 @@ def deduplicate_lines(
     distinct = _distinct_lines(lines, max_distance, min_length)
     suspects = lookup(with_partners(distinct), "id").hinted
     spelled = lines.join(suspects, "id", "left_semi").groupBy("line").agg(F.min("place").alias("place"))
-    near = lookup(SegmentIndex.build(spelled, max_distance).earlier_matches().withColumnRenamed("place", "first"))
+    index = SegmentIndex.build(spelled, max_distance, min_length)
+    near = lookup(index.earlier_matches().withColumnRenamed("place", "first"))
 
     has_earlier, is_copy = F.col("earlier").isNotNull(), F.col("place") != F.col("first")
     repeated = distinct.join(near.hinted, "first", "left").where((F.col("copies") > 1) | has_earlier)
@@ -90,14 +92,15 @@ def _lines(docs: DataFrame, id_column: str, text_column: str) -> DataFrame:
 
 def _distinct_lines(lines: DataFrame, max_distance: int, min_length: int) -> DataFrame:
     """A stored row for each different line, with its keys, ``first`` place and ``copies`` but not its text."""
-    long_enough = F.col("length") >= min_length
+    # A line needs no keys if not even its longest possible partner is allowed an edit.
+    may_match = allowed_edits(F.col("length") + max_distance, max_distance, min_length) > 0
     merged = (
         with_keys(lines, max_distance)
         .groupBy(*_LINE_HASH)
         .agg(
             F.min("place").alias("first"),
             F.count("*").alias("copies"),
-            *(F.first(F.when(long_enough, F.col(keys))).alias(keys) for keys in ("segments", "probes")),
+            *(F.first(F.when(may_match, F.col(keys))).alias(keys) for keys in ("segments", "probes")),
         )
     )
     return materialize(merged, "lines")

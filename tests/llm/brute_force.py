@@ -34,8 +34,8 @@ def without_repeated_lines(texts: Iterable[str | None], limit: int = 2, min_leng
     for text in texts:
         kept = []
         for line in (text or "").split("\n"):
-            rivals = [other for other in seen if min(len(line), len(other)) >= min_length]
-            repeats = line in seen or any(edit_distance(line, other, limit) <= limit for other in rivals)
+            allowed = {other: min(limit, max(len(line), len(other)) * limit // min_length) for other in seen}
+            repeats = line in seen or any(edit_distance(line, other, limit) <= most for other, most in allowed.items())
             kept += [] if repeats and line.strip() else [line]
             seen |= {line} if line.strip() else set()
         cleaned.append(None if text is None else "\n".join(kept))

@@ -68,6 +68,14 @@ def test_each_removed_line_names_an_earlier_one_also_without_broadcasts(spark, m
             assert edit_distance(line, source, 2) == distance <= 2
 
 
+def test_short_lines_are_allowed_fewer_edits(spark):
+    first = ["Posted 3 days ago", "Share with a friend", "Read more", "Open on Monday", "cat"]
+    second = ["Posted 5 days ago", "Share with a friend!!", "Read more!", "Open on Sunday", "car"]
+    rows = sorted(deduplicate_lines(documents(spark, enumerate(map("\n".join, (first, second))))).collect())
+    assert [row.text.split("\n") for row in rows] == [first, second[3:]]
+    assert [removal.distance for removal in rows[1].removed] == [1, 2, 1]
+
+
 def test_nulls_repeated_rows_long_lines_and_clashing_columns(spark):
     long = prose("line", 20_000)
     cases = [
