@@ -2,29 +2,36 @@
 
 In the order of host and path, the page with the longest common path is a direct neighbour. That order is cut into
 even slices whatever the size of a host, and the pages at a cut are also lent to the slice on its other side. So
-pages are shuffled once, as compressed lines, a task holds three at a time, and the cuts do not affect the result.
+pages are shuffled once, as compressed lines. A run of copies counts as one page and may span many slices, so each
+slice is also told the pages beyond the runs at its ends. The cuts therefore do not affect the result.
 """
 
 from __future__ import annotations
 
 import json
+import pickle
 from bisect import bisect_left
+from collections import Counter
 from collections.abc import Iterator, Sequence
-from itertools import chain, groupby
+from itertools import chain, groupby, pairwise
 from operator import itemgetter
 from os.path import commonprefix
+from tempfile import SpooledTemporaryFile
 
 import numpy as np
 import zstandard
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from staywise.llm.batches import map_records
+from staywise.llm.batches import BLOCK_BYTES, map_records
 from staywise.llm.html_lines import ARTICLE, FURNITURE, PROSE, UNMARKED, Line, text_lines
 from staywise.session import shuffle_partitions
 
 # The host, and the path with its query, of a URL.
 _URL = r"^\s*(?:[A-Za-z][A-Za-z0-9+.-]*:)?//(?:[^/?#]*@)?([^/?#]*)([^#]*)"
+# Near copies differ by no more than a date line or a counter: so many characters, and such a share of their text.
+_NEAR_COPY_CHARACTERS = 80
+_NEAR_COPY_SHARE = 0.1
 
 
 def extract_main_text(pages: DataFrame) -> DataFrame:
@@ -36,8 +43,9 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
     paragraphs of an article are never deleted, and ``n_furniture`` more lines go because the markup puts them
     outside it. What is left is joined by blank lines.
 
-    Null HTML gives an empty text. A page without a host, or alone on it, has no partner and is judged by its markup.
-    Copies and repeated rows do not empty each other. Pages of any size are read whole; other columns are ignored.
+    Neighbours that are copies or near copies count as one page: their partner is the nearest page of the host before
+    or after their run. A page without a host, or alone on it but for its copies, has no partner and is judged by its
+    markup. Null HTML gives an empty text. Pages of any size are read whole; other columns are ignored.
     """
     host = F.lower(F.regexp_extract("url", _URL, 1))
     html = F.col("html").cast("binary")
@@ -60,8 +68,9 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
     placed = f"{page}, host string, key binary, lines binary, slice int, lent boolean"
     extracted = f"{page}, text string, partner_id {id_type}, n_shared int, n_furniture int"
     lined = map_records(keyed, split_into_lines, placed)
-    ordered = lined.repartitionById(max(len(lasts), 1), "slice").sortWithinPartitions("slice", "key", "lines")
-    return map_records(ordered, _difference, extracted)
+    dealt, order = lined.repartitionById(max(len(lasts), 1), "slice"), ("slice", "key", "lines")
+    told = dealt.join(F.broadcast(_beyond_slices(dealt.sortWithinPartitions(*order))), ["slice", "key"], "left")
+    return map_records(told.sortWithinPartitions(*order), _difference, extracted)
 
 
 def common_subsequence(left: Sequence[str], right: Sequence[str]) -> set[int]:
@@ -103,15 +112,71 @@ def _slice_ends(keys: DataFrame) -> tuple[list[bytes], list[bytes]]:
     return sorted(bytes(end["first"]) for end in ends), sorted(bytes(end["last"]) for end in ends)
 
 
-def _difference(rows: Iterator[dict]) -> Iterator[dict]:
-    decompress = zstandard.ZstdDecompressor().decompress
+def _beyond_slices(ordered: DataFrame) -> DataFrame:
+    """Under each ``slice`` and its first ``key``, the pickled pages ``before`` its first run and ``after`` its last."""
+    borders = map_records(ordered, _run_borders, "slice int, key binary, first_start binary, last_end binary")
+    earlier, later = (
+        Window.orderBy(order).rowsBetween(Window.unboundedPreceding, -1) for order in (F.asc("slice"), F.desc("slice"))
+    )
+    before, after = F.last("last_end", True).over(earlier), F.last("first_start", True).over(later)
+    return borders.select("slice", "key", before.alias("before"), after.alias("after"))
+
+
+def _run_borders(rows: Iterator[dict]) -> Iterator[dict]:
+    """Of each slice's own pages, the first that starts a run and the last that ends one, if any does."""
+    for first, pages in _slices(rows):
+        start = end = None
+        for page, following in pairwise(pages):
+            if not _are_copies(page, following):
+                start = start or (None if following["lent"] else following["packed"])
+                end = end if page["lent"] else page["packed"]
+        borders = {"first_start": start and pickle.dumps(start), "last_end": end and pickle.dumps(end)}
+        yield {"slice": first["slice"], "key": first["key"]} | borders
+
+
+def _slices(rows: Iterator[dict]) -> Iterator[tuple[dict, Iterator[dict]]]:
+    """Each slice's first row, and all its pages with their lines unpacked."""
     for _, in_slice in groupby(rows, itemgetter("slice")):
-        pages = (row | {"lines": [Line(*line) for line in json.loads(decompress(row["lines"]))]} for row in in_slice)
-        before, page = None, next(pages)
-        for after in chain(pages, [None]):
-            if not page["lent"]:
-                yield _main_text(page, [other for other in (before, after) if _same_host(page, other)])
-            before, page = page, after
+        first = next(in_slice)
+        yield first, map(_unpacked, chain([first], in_slice))
+
+
+def _unpacked(row: dict) -> dict:
+    """A page with its ``lines``, the counts of those that may be ``content``, and its ``packed`` form."""
+    packed = {name: row[name] for name in ("page_id", "url", "host", "key", "lines", "lent")}
+    lines = [Line(*line) for line in json.loads(zstandard.decompress(row["lines"]))]
+    content = Counter(line.text for line in lines if line.role != FURNITURE)
+    return packed | {"lines": lines, "content": content, "packed": packed}
+
+
+def _difference(rows: Iterator[dict]) -> Iterator[dict]:
+    for first, pages in _slices(rows):
+        before, beyond = (first[side] and _unpacked(pickle.loads(first[side])) for side in ("before", "after"))
+        # A run waits for the page after it, on disk if it is long.
+        with SpooledTemporaryFile(BLOCK_BYTES) as held:
+            waiting = 0
+            for page, after in pairwise(chain(pages, [None])):
+                if _are_copies(page, after):
+                    pickle.dump(page["packed"], held)
+                    waiting += 1
+                    continue
+                held.seek(0)
+                neighbours = [other for other in (before, after or beyond) if _same_host(page, other)]
+                run = chain((_unpacked(pickle.load(held)) for _ in range(waiting)), [page])
+                yield from (_main_text(member, neighbours) for member in run if not member["lent"])
+                held.seek(0)
+                before, waiting = page, 0
+
+
+def _are_copies(page: dict, other: dict | None) -> bool:
+    """Whether two pages of one host have the same text, or nearly, apart from their furniture."""
+
+    def adds_little(own: Counter, rest: Counter) -> bool:
+        added, whole = (sum(map(len, lines.elements())) for lines in (own - rest, own))
+        return added <= min(_NEAR_COPY_CHARACTERS, _NEAR_COPY_SHARE * whole)
+
+    both_ways = ((page, other), (other, page))
+    return _same_host(page, other) and all(adds_little(a["content"], b["content"]) for a, b in both_ways)
 
 
 def _same_host(page: dict, other: dict | None) -> bool:

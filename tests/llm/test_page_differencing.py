@@ -91,6 +91,22 @@ def test_other_hosts_are_no_partners_and_copies_keep_their_article(spark):
     assert_same_rows(texts_of(spark, [row[:3] for row in rows]), [(row[0], row[3]) for row in rows])
 
 
+@pytest.mark.parametrize("slices", [1, 7])
+def test_runs_of_copies_and_near_copies_are_compared_to_the_nearest_different_page(spark, slices):
+    session = spark.newSession()
+    session.conf.set("spark.sql.shuffle.partitions", slices)
+    page, dates = unmarked_page("news", 1), {n: f"Printed on day {n}" for n in range(10, 18)}
+    rows = [
+        *[(n, f"http://a.example/1?v={n}", page, story(1), 8) for n in range(8)],
+        (8, "http://a.example/2", unmarked_page("news", 2), story(2), 7),
+        (9, "http://b.example/0", unmarked_page("news", 0), story(0), 10),
+        *[(n, f"http://b.example/1?v={n}", f"{page}<div>{day}</div>", [*story(1), day], 9) for n, day in dates.items()],
+    ]
+    found = extract_main_text(local_table(session, [row[:3] for row in rows], PAGES))
+    expected = [(id_, "\n\n".join(lines), partner) for id_, _, _, lines, partner in rows]
+    assert_same_rows(found.select("page_id", "text", "partner_id"), expected)
+
+
 def test_furniture_that_changes_goes_and_shared_paragraphs_stay(spark):
     def page(n):
         return f"""<body class="has-sidebar"><header>Site {n}</header><div><a href=/>Home {n}</a> | <a>Up</a></div>
