@@ -2,15 +2,12 @@
 
 from __future__ import annotations
 
-import re
-from urllib.parse import quote
-
 import pyarrow as pa
-from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from staywise.llm.frames import positions
+from staywise.sources.task_files import resolve
 
 
 def list_files(spark: SparkSession, pattern: str) -> DataFrame:
@@ -29,18 +26,12 @@ def byte_ranges(files: DataFrame, range_bytes: int) -> DataFrame:
 
 def open_file(path: str) -> pa.NativeFile:
     """Open a file for reads at any offset."""
-    file_system, location = _resolve(path)
+    file_system, location = resolve(path)
     return file_system.open_input_file(location)
 
 
 def create_file(path: str) -> pa.NativeFile:
     """Open a new file, and the folders above it, for writing bytes as they are."""
-    file_system, location = _resolve(path)
+    file_system, location = resolve(path)
     file_system.create_dir(location.rpartition("/")[0])
     return file_system.open_output_stream(location, compression=None, buffer_size=1 << 20)
-
-
-def _resolve(path: str) -> tuple[FileSystem, str]:
-    # Spark writes paths like URIs, but without their escapes, and has its own name for the S3 scheme.
-    is_uri, path = re.match(r"\w+:/", path), re.sub("^s3a:", "s3:", path)
-    return FileSystem.from_uri(quote(path, safe="/:@") if is_uri else path)

@@ -11,6 +11,7 @@ from pathlib import Path
 import pandas as pd
 import pyarrow as pa
 import pyarrow.parquet as pq
+from pyspark.serializers import CloudPickleSerializer
 from pyspark.sql import DataFrame
 
 from staywise.sources import tables
@@ -59,6 +60,18 @@ def plan_of(frame: DataFrame, mode: str = "simple") -> str:
     return printed.getvalue()
 
 
+def record_task_functions(monkeypatch) -> list[int]:
+    """A list that gets the pickled size of every Python function that is sent to tasks from now on."""
+    sizes, dumps = [], CloudPickleSerializer.dumps
+
+    def measured(serializer, function):
+        sizes.append(len(pickled := dumps(serializer, function)))
+        return pickled
+
+    monkeypatch.setattr(CloudPickleSerializer, "dumps", measured)
+    return sizes
+
+
 def _exact_part(row: tuple) -> list[str]:
     return [repr(value) for value in row if not isinstance(value, float | list)]
 
