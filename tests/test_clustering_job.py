@@ -3,6 +3,7 @@
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from staywise.jobs import clustering as jobs
 from staywise.jobs.clustering import final_profile_job, long_stay_clustering_job
@@ -10,11 +11,12 @@ from staywise.ml.kmeans import fit_clusterings
 from staywise.plans.clustering import ProductionClusters, StayPatterns
 from staywise.plans.features import CLUSTER_CATEGORIES, with_cluster_inputs
 from staywise.plans.profiles import INTAKE_TRAITS
+from staywise.plans.stays import enrich_outcomes
 from staywise.queries import clusters, experiments
 from staywise.sources.outputs import CSV_READ_OPTIONS
 from staywise.sources.tables import ARRIVALS, read_history
 from tests import brute_force
-from tests.support import assert_same_rows, pandas_of, typed
+from tests.support import assert_same_rows, pandas_of, plan_of, typed
 
 SPECIES = pytest.mark.parametrize("species", ["Cat", "Dog"])
 FIT = "species string, method string, pca_setting string, k int"
@@ -343,3 +345,24 @@ def test_the_exported_tables_read_back_unchanged(spark, data_dir, output, shared
     for name, path in written.items():
         stored = spark.read.parquet(str(output / path))
         assert_same_rows(spark.read.options(**CSV_READ_OPTIONS).csv(f"{tmp_path}/export/{name}", stored.schema), stored)
+
+
+def test_packing_the_texts_for_the_shuffle_changes_no_stay(spark, data_dir):
+    # Corrupted texts, made up for this test, with the control characters that packing uses.
+    odd = F.lit([None, "", "\x1f", "\x1b", "\x1bs", "\x1be\x1f\x1f", " é😀\n"])
+    changes = {name: odd[F.pmod(F.hash("datetime", F.lit(name)), F.size(odd))] for name in ("breed", "color")}
+    outcomes, intakes = (table.withColumns(changes) for table in read_history(spark, data_dir))
+    outcomes = outcomes.withColumn("animal_name", F.reverse("color"))
+    packed, plain = enrich_outcomes(outcomes, intakes, packed=True), enrich_outcomes(outcomes, intakes)
+    assert packed.dtypes == plain.dtypes
+    assert_same_rows(packed, plain)
+
+
+def test_whole_records_get_their_clusters_without_a_join_by_row(spark, output, patterns):
+    enriched, stays = (spark.read.parquet(str(output / name)) for name in ("enriched_stays", "clustered_stays"))
+    labelled = ProductionClusters(patterns).label_records(enriched)
+    plan = plan_of(labelled)
+    assert " Exchange" not in plan and "Join [outcome_row" not in plan
+    joined = enriched.join(stays.drop("outcome_type", "length_of_stay_days", "n_components", "k"), "outcome_row")
+    assert sorted(labelled.columns) == sorted(joined.columns)
+    assert_same_rows(labelled, joined.select(labelled.columns))
