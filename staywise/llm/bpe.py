@@ -1,7 +1,7 @@
 """Byte-level byte pair encoding and decoding with Spark's higher-order functions.
 
 The merges are a fold over a word's bytes that looks ranks up in a literal map. The distinct words of the corpus are
-folded once each, and as many of the commonest as fit a fixed budget are sent to all tasks. The remaining, rare
+folded once each, and as many of the commonest as fit a fixed budget are stored for all tasks. The remaining, rare
 words are folded by the same expression where they stand, so documents are never shuffled.
 """
 
@@ -10,7 +10,7 @@ from __future__ import annotations
 import base64
 import sys
 import unicodedata
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from dataclasses import dataclass
 from functools import cache
 from itertools import pairwise
@@ -28,6 +28,7 @@ from staywise.llm.frames import let, pack, unpack
 from staywise.llm.rank_map import RANK_ZERO, RankMap
 from staywise.llm.vocabulary import frequent_words
 from staywise.sources.scratch import materialize
+from staywise.sources.task_files import read_parts
 
 # The split pattern that goes with the public 50k byte-level vocabularies.
 SPLIT_PATTERN = r"""'(?:s|t|re|ve|m|ll|d)| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -39,6 +40,7 @@ _SYMBOL_BYTES = 4
 # Appended to a word that has no ranked pair left.
 _FINISHED = "."
 _WORDS_AT_ONCE = 1 << 20
+_SHARED_SCHEMA = pa.schema({"word": pa.binary(), "ids": pa.list_(pa.int32())})
 
 
 @dataclass(frozen=True)
@@ -67,7 +69,7 @@ class BytePairEncoding:
         """Add ``token_ids`` to every row, in place of a column of that name; no text is a special token.
 
         Null and empty texts have no tokens, and texts and words of any length are encoded whole. ``shared_bytes``
-        bounds the words whose ids are sent to all tasks and has no effect on the result.
+        bounds the words whose ids all tasks read from the shared folder and has no effect on the result.
         """
         spark, text = docs.sparkSession, F.coalesce(F.col(text_column).cast("string"), F.lit(""))
         words = F.regexp_extract_all(text, F.lit(_java_pattern(spark, self.pattern)), 0)
@@ -76,11 +78,13 @@ class BytePairEncoding:
         spread = materialize(common.select("word").repartition(spark.sparkContext.defaultParallelism), "common-words")
         rank_map = self._rank_map()
         folded = rank_map.bind(lambda look_up: self._encode_word(F.col("word"), look_up))
-        shared = self._with_whole_words(spread.select(F.col("word").cast("binary"), folded.alias("ids")).toArrow())
+        shared = materialize(spread.select(F.col("word").cast("binary"), folded.alias("ids")), "word-ids")
+        # The vocabulary comes first: a word that is in it is that token.
+        uris = [*self._whole_words(spark).inputFiles(), *shared.inputFiles()]
 
         @F.arrow_udf("struct<runs: array<array<int>>, rare: array<string>>")
         def place_shared(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            shared_words, shared_ids = (part.combine_chunks() for part in pa.ipc.open_stream(shared).read_all())
+            shared_words, shared_ids = _read_shared(uris)
             for column in columns:
                 for block in blocks_of(column, _WORDS_AT_ONCE):
                     yield _place_shared(block, shared_words, shared_ids)
@@ -103,13 +107,12 @@ class BytePairEncoding:
         joined = F.concat_ws("", F.transform(token_ids, lambda token: F.get(table, token)))
         return F.when(token_ids.isNotNull(), joined.cast("binary"))
 
-    def _with_whole_words(self, folded: pa.Table) -> bytes:
-        """Words and their ids as a compressed Arrow stream, led by the vocabulary: a word in it is that token."""
-        whole_words = pa.table([list(self.ranks), [[rank] for rank in self.ranks.values()]], schema=folded.schema)
-        sink = pa.BufferOutputStream()
-        with pa.ipc.new_stream(sink, folded.schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as stream:
-            stream.write_table(pa.concat_tables([whole_words, folded]))
-        return sink.getvalue().to_pybytes()
+    def _whole_words(self, spark: SparkSession) -> DataFrame:
+        """A stored table with each token as a ``word`` and its own id as ``ids``."""
+        ids = as_lists(np.arange(len(self.ranks) + 1), pa.array(self.ranks.values(), pa.int32()))
+        # As one row, since every row of a local table is an object in each copy of the plan.
+        words = pa.table({"word": [list(self.ranks)], "ids": as_lists(np.array([0, len(ids)]), ids)})
+        return materialize(spark.createDataFrame(words).select(F.inline(F.arrays_zip("word", "ids"))), "tokens")
 
     def _rank_map(self) -> RankMap:
         """The rank of each merge, by the pair of tokens that it joins."""
@@ -184,6 +187,12 @@ def _symbols(*ranks: int) -> str:
     return "".join([chr(_FIRST_SYMBOL + rank) for rank in ranks])
 
 
+def _read_shared(uris: Iterable[str]) -> list[pa.Array]:
+    """The words and the ids in some stored files, as one array each."""
+    shared = pa.concat_tables(part.cast(_SHARED_SCHEMA) for part in read_parts(uris))
+    return [column.combine_chunks() for column in shared]
+
+
 def _place_shared(texts: pa.ListArray, shared_words: pa.Array, shared_ids: pa.ListArray) -> pa.StructArray:
     """Per list of words, the ``rare`` ones and the ``runs`` of ids before, between and after them."""
     words = texts.flatten()

@@ -11,7 +11,7 @@ from staywise.llm.queries import production_encoding, token_digests
 from staywise.sources.scratch import local_table
 from tests.llm.brute_force import tiktoken_for
 from tests.llm.corpus import CLASHING_NAMES, documents, with_clashing_columns
-from tests.support import assert_same_rows, plan_of
+from tests.support import assert_same_rows, plan_of, record_task_functions
 
 # Kinds of white space, digits, letters and marks; the last two are letters of recent Unicode versions.
 PIECES = [*" \n\t\r\x00\x1c\x85\xa0\u3000'.=1²٣aeéß漢😀\u0301\U00031350\ua7c0", "  ", "'s", "'LL", "the", "aaa"]
@@ -45,6 +45,14 @@ def test_every_merge_of_the_vocabulary_is_made_as_tiktoken_makes_it(spark, encod
     assert [row.token_ids for row in encoded.collect()] == [library.encode_ordinary(text) for text in texts]
 
 
+def test_tasks_read_the_common_words_from_their_files(spark, monkeypatch):
+    random = Random(0)
+    text = " ".join("".join(random.choices("abcdefghijklmnop", k=12)) for _ in range(10_000))
+    docs, sent = documents(spark, enumerate([text, text])), record_task_functions(monkeypatch)
+    assert [row.token_ids for row in BytePairEncoding(SINGLE_BYTES).encode(docs).collect()] == [list(text.encode())] * 2
+    assert max(sent) < 20_000
+
+
 def test_the_lowest_rank_merges_first_and_ties_go_to_the_left(spark):
     encoding = BytePairEncoding(SINGLE_BYTES | {b"bc": 256, b"ab": 257, b"aa": 258, b"abc": 259})
     encoded = encoding.encode(documents(spark, enumerate(["abcd", "aaa", "aaab"])))
