@@ -59,7 +59,8 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Each row's ``doc_id`` and ``token_ids``, none for a null text, with digests of the ids and of their decoding."""
     encoding = production_encoding()
-    return encoding.encode(docs).select("doc_id", *token_summary(encoding, F.col("token_ids")), "token_ids")
+    summary = token_summary(encoding, F.col("token_ids"), docs.sparkSession)
+    return encoding.encode(docs).select("doc_id", *summary, "token_ids")
 
 
 STAGES = [

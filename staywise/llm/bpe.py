@@ -22,12 +22,11 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from staywise.functions.text import constant
 from staywise.llm.batches import as_lists, blocks_of, offsets_of
-from staywise.llm.frames import let, pack, unpack
+from staywise.llm.frames import let, pack, session_constant, unpack
 from staywise.llm.rank_map import RANK_ZERO, RankMap
 from staywise.llm.vocabulary import frequent_words
-from staywise.sources.scratch import materialize
+from staywise.sources.scratch import local_table, materialize
 from staywise.sources.task_files import read_parts
 
 # The split pattern that goes with the public 50k byte-level vocabularies.
@@ -77,7 +76,7 @@ class BytePairEncoding:
         common = frequent_words(materialize(counts.where(F.col("count") > 1), "words"), shared_bytes)
         spread = materialize(common.select("word").repartition(spark.sparkContext.defaultParallelism), "common-words")
         rank_map = self._rank_map()
-        folded = rank_map.bind(lambda look_up: self._encode_word(F.col("word"), look_up))
+        folded = rank_map.bind(lambda look_up: self._encode_word(F.col("word"), look_up), spark)
         shared = materialize(spread.select(F.col("word").cast("binary"), folded.alias("ids")), "word-ids")
         # The vocabulary comes first: a word that is in it is that token.
         uris = [*self._whole_words(spark).inputFiles(), *shared.inputFiles()]
@@ -95,15 +94,18 @@ class BytePairEncoding:
 
             return F.flatten(F.flatten(F.zip_with("placed.runs", "placed.rare", extend)))
 
-        return unpack(pack(docs, placed=place_shared(words)), token_ids=rank_map.bind(fold_rare))
+        return unpack(pack(docs, placed=place_shared(words)), token_ids=rank_map.bind(fold_rare, spark))
 
-    def decode(self, token_ids: Column) -> Column:
-        """The bytes that an array of ids stands for; null for null. Null and unknown ids stand for no bytes."""
+    def decode(self, token_ids: Column, spark: SparkSession | None = None) -> Column:
+        """The bytes that an array of ids stands for; null for null. Null and unknown ids stand for no bytes.
+
+        The column is for frames of ``spark``, by default the active session.
+        """
         pieces = [None] * self.n_ids
         for piece, rank in self.ranks.items():
-            pieces[rank] = base64.b64encode(piece).decode()
+            pieces[rank] = piece
         # These casts keep the bytes as they are, and joining strings takes linear time where a fold would not.
-        table = constant(pieces, "array<binary>").cast("array<string>")
+        table = session_constant(spark or SparkSession.active(), pieces, "array<binary>", cast_to="array<string>")
         joined = F.concat_ws("", F.transform(token_ids, lambda token: F.get(table, token)))
         return F.when(token_ids.isNotNull(), joined.cast("binary"))
 
@@ -158,7 +160,9 @@ class BytePairEncoding:
 def _java_pattern(spark: SparkSession, pattern: str) -> str:
     """The pattern with Unicode classes, extended by the letters and numbers that are newer than the JVM's Unicode."""
     for name, members in _unicode_classes().items():
-        unknown = spark.sql("SELECT regexp_replace(?, ?, '')", [members, name]).first()[0]
+        # As a row, since a parameter would be spelled out in the plan and in the name of the result.
+        row = local_table(spark, [(members,)], "members string")
+        unknown = row.select(F.regexp_replace("members", name, "")).first()[0]
         points = np.array(list(map(ord, unknown)))
         runs = np.split(points, np.flatnonzero(np.diff(points) > 1) + 1) if unknown else []
         if ranges := "".join(rf"\x{{{run[0]:X}}}-\x{{{run[-1]:X}}}" for run in runs):

@@ -3,11 +3,14 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from hashlib import sha256
 
-from pyspark.sql import Column, DataFrame
+from pyspark.errors import AnalysisException
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from staywise.operators.lookup import Lookup
+from staywise.sources.scratch import local_table
 
 # Tasks hold whole documents beside their lookup tables, so only modest tables are broadcast.
 BROADCAST_BYTES = 32 << 20
@@ -18,6 +21,25 @@ def lookup(frame: DataFrame, *keys: str) -> Lookup:
     return Lookup.build(frame, keys, BROADCAST_BYTES)
 
 
+def session_constant(spark: SparkSession, values: list, data_type: str, cast_to: str | None = None) -> Column:
+    """A large constant array for the frames of one session, which keeps it in a variable named after its content.
+
+    Spark spells a literal out in every description of a plan, and retains those of its last thousand queries. A
+    variable's value is one packed block that they only name. Casting the column would unpack it, hence ``cast_to``.
+    """
+    held_type = cast_to or data_type
+    name = f"staywise_{sha256(repr((values, data_type, held_type)).encode()).hexdigest()}"
+    try:
+        # Replacing the variable would show a null to other threads until it is set again.
+        spark.sql(f"DECLARE VARIABLE {name} {held_type}")
+    except AnalysisException as error:
+        if error.getCondition() != "VARIABLE_ALREADY_EXISTS":
+            raise
+    row = local_table(spark, [(values,)], f"value {data_type}")
+    spark.sql(f"SET VARIABLE ({name}) = (SELECT CAST(value AS {held_type}) FROM {{row}})", row=row)
+    return F.col(name)
+
+
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
     """``body(value)``, with ``value`` computed once however often ``body`` uses it."""
     return F.transform(F.array(value), lambda bound: body(bound))[0]

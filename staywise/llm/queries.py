@@ -104,15 +104,15 @@ def token_digests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's number of tokens, with digests of its ids and of the bytes that they decode to."""
     encoding = production_encoding()
     encoded = encoding.encode(DOCUMENTS.read(spark, data_dir))
-    return encoded.select("doc_id", *token_summary(encoding, F.col("token_ids")))
+    return encoded.select("doc_id", *token_summary(encoding, F.col("token_ids"), spark))
 
 
-def token_summary(encoding: BytePairEncoding, token_ids: Column) -> list[Column]:
+def token_summary(encoding: BytePairEncoding, token_ids: Column, spark: SparkSession | None = None) -> list[Column]:
     """The columns ``n_tokens``, ``ids_sha256`` and ``decoded_sha256``, by which an encoding can be audited."""
     return [
         F.size(token_ids).cast("long").alias("n_tokens"),
         F.sha2(F.concat_ws(" ", token_ids.cast("array<string>")), 256).alias("ids_sha256"),
-        F.sha2(encoding.decode(token_ids), 256).alias("decoded_sha256"),
+        F.sha2(encoding.decode(token_ids, spark), 256).alias("decoded_sha256"),
     ]
 
 

@@ -1,6 +1,6 @@
 """A literal map from eight-byte keys to ranks that a column expression reads in constant time.
 
-Spark searches a map literal entry by entry, so this one is a perfect hash table in two array literals, built by hash
+Spark searches a map literal entry by entry, so this one is a perfect hash table in two constant arrays, built by hash
 and displace (Pagh, 1999). XXH64 is one-to-one on inputs of eight bytes, so to compare hashes is to compare keys.
 """
 
@@ -12,11 +12,10 @@ from dataclasses import dataclass
 from itertools import count
 
 import xxhash
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
-from staywise.functions.text import constant
-from staywise.llm.frames import let
+from staywise.llm.frames import let, session_constant
 
 # A lookup gives this plus the key's rank, so that ranked keys sort by rank and before all others.
 RANK_ZERO = -(1 << 63)
@@ -47,8 +46,12 @@ class RankMap:
             slots[(hashed ^ displacements[hashed >> shift]) % size] = hashed ^ rank
         return cls(displacements, [RANK_ZERO + slot for slot in slots])
 
-    def bind(self, body: Callable[[Callable[[Column], Column]], Column]) -> Column:
-        """``body(look_up)``, where ``look_up`` takes the ``xxhash64`` of a key to ``RANK_ZERO`` plus its rank."""
+    def bind(self, body: Callable[[Callable[[Column], Column]], Column], spark: SparkSession | None = None) -> Column:
+        """``body(look_up)``, where ``look_up`` takes the ``xxhash64`` of a key to ``RANK_ZERO`` plus its rank.
+
+        The column is for frames of ``spark``, by default the active session.
+        """
+        spark = spark or SparkSession.active()
         shift, mask = 64 - (len(self.displacements) - 1).bit_length(), len(self.slots) - 1
 
         def with_tables(displacements: Column, slots: Column) -> Column:
@@ -58,7 +61,7 @@ class RankMap:
 
             return body(look_up)
 
-        tables = F.array(*(constant(table, "array<bigint>") for table in (self.displacements, self.slots)))
+        tables = session_constant(spark, [self.displacements, self.slots], "array<array<bigint>>")
         return let(tables, lambda both: F.zip_with(F.array(both[0]), F.array(both[1]), with_tables)[0])
 
 

@@ -53,6 +53,31 @@ def test_tasks_read_the_common_words_from_their_files(spark, monkeypatch):
     assert max(sent) < 20_000
 
 
+def test_no_plan_spells_out_the_vocabulary_or_the_alphabet(spark, encoding, monkeypatch):
+    text = "a wordlet, that wordlet again, and a rarelet"
+    docs, sizes = documents(spark, [(1, text)]), []
+
+    def measured(action):
+        def run(frame):
+            sizes.append(len(plan_of(frame, "formatted")))
+            return action(frame)
+
+        return run
+
+    monkeypatch.setattr(type(docs), "collect", measured(type(docs).collect))
+    monkeypatch.setattr(type(docs), "write", property(measured(type(docs).write.fget)))
+    assert encoding.encode(docs).select(encoding.decode(F.col("token_ids"))).collect() == [(text.encode(),)]
+    assert max(sizes) < 50_000
+
+
+def test_two_vocabularies_work_side_by_side_in_a_session_that_is_not_the_active_one(spark):
+    other = spark.newSession()
+    first, second = (BytePairEncoding(SINGLE_BYTES | {piece: 256}) for piece in (b"ab", b"cd"))
+    decoded = [encoding.decode(F.col("token_ids"), other) for encoding in (first, second)]
+    docs = documents(other, [(1, "abcd")]).withColumns({"system": F.lit(""), "session": F.lit("")})
+    assert first.encode(docs).select("token_ids", *decoded).collect() == [([256, 99, 100], b"abcd", b"cdcd")]
+
+
 def test_the_lowest_rank_merges_first_and_ties_go_to_the_left(spark):
     encoding = BytePairEncoding(SINGLE_BYTES | {b"bc": 256, b"ab": 257, b"aa": 258, b"abc": 259})
     encoded = encoding.encode(documents(spark, enumerate(["abcd", "aaa", "aaab"])))
